@@ -1,0 +1,34 @@
+"""Sort a table and number its rows from 1 without gaps, in parallel."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from itertools import accumulate
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rowtide.scratch import shared_folder
+
+
+def sorted_with_row_numbers(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Return ``rows`` sorted by ``order``, with their numbers in a leading column ``name``.
+
+    Spark's range sort leaves consecutive ids within each partition. The sorted rows are
+    checkpointed, which fixes those ids for good, and each partition is then shifted by the number
+    of rows before it. Only one count per partition is collected.
+    """
+    shared_folder(rows.sparkSession)
+    ordered = (
+        rows.orderBy(*order)
+        .withColumns({"_partition": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
+        .checkpoint()
+    )
+    partitions = sorted(ordered.groupBy("_partition").agg(F.count("*"), F.min("_id")).collect())
+    first_numbers = accumulate((size for _, size, _ in partitions), initial=1)
+    shifts = {
+        partition: first_number - first_id
+        for (partition, _, first_id), first_number in zip(partitions, first_numbers)
+    }
+    shift = F.lit([shifts.get(partition, 0) for partition in range(max(shifts, default=0) + 1)])
+    return ordered.select((F.col("_id") + F.get(shift, "_partition")).alias(name), *rows.columns)

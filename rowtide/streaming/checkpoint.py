@@ -1,0 +1,53 @@
+"""A change stream's checkpoint: Spark's own, and the offset range of its latest micro-batch."""
+
+from __future__ import annotations
+
+from dataclasses import asdict, dataclass
+
+from pyspark.sql import SparkSession
+
+from rowtide.tables.journal import Journal
+
+_FRESH = {"generation": 0, "latest": None}
+
+
+@dataclass(frozen=True)
+class BatchRecord:
+    """Written before a batch is delivered, so that Spark's retry of it gets the same rows."""
+
+    micro_batch_id: int
+    number: int
+    after: str | None
+    through: str
+
+
+class StreamCheckpoint:
+    """The progress of one application on one source table."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._folder = folder
+        self._journal = Journal(spark, f"{folder}/ranges")
+        self._state = self._journal.read() or _FRESH
+
+    @property
+    def spark_location(self) -> str:
+        return f"{self._folder}/query-{self._state['generation']}"
+
+    @property
+    def latest(self) -> BatchRecord | None:
+        return BatchRecord(**self._state["latest"]) if self._state["latest"] else None
+
+    def record(self, batch: BatchRecord) -> None:
+        self._save({**self._state, "latest": asdict(batch)})
+
+    def clear(self) -> None:
+        """Forget all progress. Spark is given a new folder, so nothing has to be deleted."""
+        self._save({**_FRESH, "generation": self._state["generation"] + 1})
+
+    def _save(self, state: dict) -> None:
+        def checked(stored: dict | None) -> dict:
+            if (stored or _FRESH) != self._state:
+                raise RuntimeError(f"another stream is using the checkpoint {self._folder}")
+            return state
+
+        self._state = self._journal.update(checked)
