@@ -27,7 +27,7 @@ def bucketed_target_load(
     billing = Billing(spark, data_dir, out_dir)
     table = billing.warehouse.keyed_table("adjustment_target")
     table.create(billing.table("adjustment_target"), ADJUSTMENTS.keys, buckets=ADJUSTMENT_BUCKETS)
-    return table.read_with_buckets()
+    return table.read(with_bucket=True)
 
 
 def split_operations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

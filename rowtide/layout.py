@@ -95,7 +95,7 @@ class ChangeLayout:
 
     @property
     def has_key(self) -> Column:
-        return reduce(and_, [F.col(name).isNotNull() for name in self.keys])
+        return reduce(and_, map(F.isnotnull, self.keys))
 
     @property
     def position_text(self) -> list[Column]:

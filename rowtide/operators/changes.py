@@ -48,9 +48,8 @@ def with_commit_time(rows: DataFrame, lsn_times: DataFrame, lsn: str) -> DataFra
     log, so the join strategy is left to adaptive execution, which broadcasts it only when it
     measures small and splits the partition of a very large transaction.
     """
-    times = lsn_times.select(F.col("start_lsn").alias("_lsn"), F.col("tran_end_time"))
-    joined = rows.join(times, F.col(lsn) == F.col("_lsn"), "left")
-    return joined.select(*rows.columns, times["tran_end_time"].alias(COMMIT_TIME))
+    times = lsn_times.select("start_lsn", "tran_end_time").toDF("_lsn", COMMIT_TIME)
+    return rows.join(times, F.col(lsn) == F.col("_lsn"), "left").drop("_lsn")
 
 
 def applicable(changes: DataFrame, layout: ChangeLayout) -> DataFrame:

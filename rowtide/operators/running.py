@@ -42,7 +42,7 @@ class Running:
     value: Column | str
     span: Span
     aggregate: Callable[[Column | str], Column]
-    combine: Callable[[Column, Column], Column]
+    combine: Callable[[str, str], Column]
 
 
 def running_sum(value: Column | str, span: Span = Span.THROUGH) -> Running:
@@ -105,10 +105,8 @@ def with_running(
         }
     )
     joined = within_pieces.join(F.broadcast(carried), F.struct(*piece) == F.col("_piece"), "left")
-    return joined.select(
-        *rows.columns,
-        *[
-            spec.combine(F.col(f"_own_{name}"), F.col(f"_carried_{name}")).alias(name)
-            for name, spec in columns.items()
-        ],
-    )
+    combined = {
+        name: spec.combine(f"_own_{name}", f"_carried_{name}") for name, spec in columns.items()
+    }
+    partial_results = [f"_{kind}_{name}" for kind in ("own", "carried") for name in columns]
+    return joined.withColumns(combined).drop("_group", "_slice", "_piece", *partial_results)

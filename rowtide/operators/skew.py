@@ -19,7 +19,7 @@ def top_row_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     struct, it also lets unused columns be pruned from the scan.
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
 def salted_join(

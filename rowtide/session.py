@@ -8,6 +8,8 @@ from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
+    # Streams build a plan for every batch; noting each column's call site would double that cost.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -102,13 +102,14 @@ class Source(ABC):
         return offset_range(known, column, self._literal(after), self._literal(through))
 
     def _project(self, rows: DataFrame, after: Offset | None, through: Offset | None) -> DataFrame:
-        spec = self.spec
+        spec, derived = self.spec, [self.spec.text_column]
         text = spec.offset_format.column_to_text(F.col(spec.offset_column))
-        columns = [*(spec.columns or rows.columns), text.alias(spec.text_column)]
-        if self._times is None:
-            return rows.select(*columns)
-        times = self._in_range(self._times, "start_lsn", after, through)
-        return with_commit_time(rows, times, spec.offset_column).select(*columns, COMMIT_TIME)
+        rows = rows.withColumn(spec.text_column, text)
+        if self._times is not None:
+            times = self._in_range(self._times, "start_lsn", after, through)
+            rows = with_commit_time(rows, times, spec.offset_column)
+            derived.append(COMMIT_TIME)
+        return rows.select(*spec.columns, *derived) if spec.columns else rows
 
 
 class TableSource(Source):

@@ -1,8 +1,8 @@
 """Stored tables with one row per key.
 
-Rewriting a large table for every small batch would make a stream's cost grow with the table. So a
-batch is written as a part of its own, and parts are combined per key when they are read or merged.
-Each part has at most one row per key, so combining them has no hot keys.
+Rewriting a large table for every small batch would make a stream's cost grow with the table. So
+a batch is written as a part of its own, and parts are combined per key when they are read or
+merged. Each part has at most one row per key, so combining them meets no hot keys.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from pyspark.sql.types import StructType
 from rowtide.functions.values import typed_literal
 from rowtide.operators.frames import stack
 from rowtide.operators.skew import top_row_per_key
-from rowtide.tables.stored import BUCKET, Buckets, StoredTable
+from rowtide.tables.manifest import BUCKET, Buckets, Manifest
+from rowtide.tables.stored import StoredTable
 
 _DELETED = "_deleted"
 
@@ -43,87 +44,80 @@ class KeyedTable(StoredTable):
         """
         if not keys or (buckets and buckets.column not in keys):
             raise ValueError("a keyed table needs a key, which must include the bucket column")
-        return self._define(rows, buckets, offset, keys=list(keys), version_by=list(version_by))
+        return self._define(
+            rows, keys=tuple(keys), version_by=tuple(version_by), buckets=buckets, offset=offset
+        )
 
     @property
     def keys(self) -> tuple[str, ...]:
-        return tuple(self._manifest()["keys"])
-
-    def merge(self, rows: DataFrame, is_delete: Column, offset: str | None = None) -> None:
-        """Apply ``rows``, one per key, in one commit: delete where told to, and otherwise put."""
-        self._add(rows.select(*self.schema.names, is_delete.alias(_DELETED)), offset)
+        return self.manifest.keys
 
     def put(self, rows: DataFrame, offset: str | None = None) -> None:
         """Insert ``rows``, one per key, each wholly replacing the row with its key."""
-        self.merge(rows, F.lit(False), offset)
+        self.append(rows, offset)
+
+    def merge(self, rows: DataFrame, is_delete: Column, offset: str | None = None) -> None:
+        """Apply ``rows``, one per key, in one commit: delete where told to, and otherwise put."""
+        self.append(rows.withColumn(_DELETED, is_delete), offset)
 
     def delete(self, rows: DataFrame, offset: str | None = None) -> None:
         """Remove the rows whose key is in ``rows``; other columns play no part."""
-        held = self.read().join(rows.select(*self.keys).distinct(), list(self.keys), "left_semi")
+        keys = list(self.keys)
+        held = self.read().join(rows.select(keys).distinct(), keys, "left_semi")
         self.merge(held, F.lit(True), offset)
 
-    def rewrite(self, rows: DataFrame, offset: str | None = None) -> None:
-        """Replace all rows, which suits a change about as large as the table."""
-        manifest = self._manifest()
-        self.create(
-            rows.select(*self.schema.names).to(self.schema),
-            manifest["keys"],
-            version_by=manifest["version_by"],
-            buckets=self.buckets,
-            offset=offset or manifest["offset"],
-        )
-
     def lookup(self, **values: object) -> DataFrame:
-        """The rows with the given column values. Naming the bucket column reads only one bucket."""
-        schema, buckets = self.schema, self.buckets
-        rows = self.read_with_buckets() if buckets else self.read()
+        """The rows with the given column values. Naming the bucket column reads one bucket."""
+        schema, buckets = self.manifest.schema, self.manifest.buckets
+        rows = self.read(with_bucket=True)
         for name, value in values.items():
             literal = typed_literal(value, schema[name].dataType)
             rows = rows.where(F.col(name) == literal)
             if buckets and name == buckets.column:
                 rows = rows.where(F.col(BUCKET) == buckets.of(literal))
-        return rows.select(*schema.names)
+        return rows.select(schema.names)
 
-    def _file_schema(self, manifest: dict) -> StructType:
+    def _file_schema(self, manifest: Manifest) -> StructType:
         return super()._file_schema(manifest).add(_DELETED, "boolean")
 
-    def _combine(self, manifest: dict, parts: list[DataFrame]) -> DataFrame:
-        aged = stack(part.withColumn("_part_no", F.lit(number)) for number, part in enumerate(parts))
-        keys = manifest["keys"] + ([BUCKET] if manifest["buckets"] else [])
-        order = [F.desc(name) for name in (*manifest["version_by"], "_part_no")]
-        return top_row_per_key(aged, keys, order).drop("_part_no")
+    def _combine(self, manifest: Manifest, parts: list[DataFrame]) -> DataFrame:
+        rows = stack(part.withColumn("_part_no", F.lit(no)) for no, part in enumerate(parts))
+        keys = [*manifest.keys, BUCKET] if manifest.buckets else manifest.keys
+        order = [F.desc(name) for name in (*manifest.version_by, "_part_no")]
+        return top_row_per_key(rows, keys, order).drop("_part_no")
 
-    def _visible(self, manifest: dict, rows: DataFrame) -> DataFrame:
-        return rows.where(~F.col(_DELETED).eqNullSafe(True))
+    def _visible(self, manifest: Manifest, rows: DataFrame) -> DataFrame:
+        return rows.where(f"{_DELETED} IS NOT TRUE").drop(_DELETED)
 
 
 class TotalsTable(StoredTable):
     """A table in which appended rows are added to the row with their key, column by column.
 
-    Negative amounts take back earlier ones, and a key whose totals are all zero is left out. A null
-    is a key like any other.
+    Negative amounts take back earlier ones, and a key whose totals are all zero is left out. A
+    null is a key like any other.
     """
 
     def create(
         self, rows: DataFrame | StructType, keys: Sequence[str], *, offset: str | None = None
     ) -> Self:
         """Define the table and load the opening totals, one row per key."""
-        return self._define(rows, None, offset, keys=list(keys))
+        return self._define(rows, keys=tuple(keys), offset=offset)
 
     def append(self, rows: DataFrame, offset: str | None = None) -> None:
         """Add the amounts in ``rows`` to the totals of their keys."""
-        super().append(self._combine(self._manifest(), [rows]), offset)
+        super().append(self._combine(self.manifest, [rows]), offset)
 
     def negated(self, rows: DataFrame) -> DataFrame:
         """The rows that take back the amounts in ``rows``."""
-        return rows.withColumns({name: -F.col(name) for name in self._measures(self._manifest())})
+        return rows.withColumns({name: F.negative(name) for name in _measures(self.manifest)})
+
+    def _combine(self, manifest: Manifest, parts: list[DataFrame]) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in _measures(manifest)]
+        return stack(parts).groupBy(*manifest.keys).agg(*sums)
 
-    def _measures(self, manifest: dict) -> list[str]:
-        return [name for name in self._file_schema(manifest).names if name not in manifest["keys"]]
+    def _visible(self, manifest: Manifest, rows: DataFrame) -> DataFrame:
+        return rows.where(reduce(or_, [F.col(name) != 0 for name in _measures(manifest)]))
 
-    def _combine(self, manifest: dict, parts: list[DataFrame]) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in self._measures(manifest)]
-        return stack(parts).groupBy(*manifest["keys"]).agg(*sums)
 
-    def _visible(self, manifest: dict, rows: DataFrame) -> DataFrame:
-        return rows.where(reduce(or_, [F.col(name) != 0 for name in self._measures(manifest)]))
+def _measures(manifest: Manifest) -> list[str]:
+    return [name for name in manifest.schema.names if name not in manifest.keys]

@@ -1,8 +1,8 @@
 """A table made of Parquet folders, to which a batch is added together with its offset.
 
 Plain Parquet has no transactions, so each write goes to a new folder, a *part*, and counts only
-once the table's manifest lists it. The manifest also holds the offset that the table stands at, so
-rows and offset move together, and a write that fails half-way is never seen.
+once the table's manifest lists it. The manifest also holds the offset that the table stands at,
+so rows and offset move together, and a write that fails half-way is never seen.
 """
 
 from __future__ import annotations
@@ -10,66 +10,52 @@ from __future__ import annotations
 import time
 import uuid
 from collections import deque
-from dataclasses import asdict, dataclass
-from typing import Self
+from collections.abc import Callable
+from dataclasses import replace
+from typing import Any, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rowtide import files
 from rowtide.operators.frames import stack
 from rowtide.tables.journal import Journal
+from rowtide.tables.manifest import BUCKET, Buckets, Manifest, Part
 
-BUCKET = "bucket_no"
 PARTS_PER_MERGE = 8
 # How long a part that has been merged away stays readable for queries that had started on it.
 GRACE_SECONDS = 3600
 
 
-@dataclass(frozen=True)
-class Buckets:
-    """Spreads a table over ``count`` folders by the hash of one column."""
-
-    column: str
-    count: int = 32
-
-    def of(self, value: Column | str) -> Column:
-        return F.pmod(F.xxhash64(value), F.lit(self.count)).cast("int")
-
-
 class StoredTable:
     """An append-only table. Subclasses say how rows with the same key combine."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self.path = path
-        self._journal = Journal(spark, f"{path}/manifest")
+        self.path = path.rstrip("/")
+        self.name = self.path.rpartition("/")[2]
+        self._journal = Journal(spark, f"{self.path}/manifest")
         self._own = files.OwnPaths(spark)
-        self._retired: deque[tuple[float, str]] = deque()
+        self._retired: deque[tuple[float, Part]] = deque()
 
     def __repr__(self) -> str:
         return f"{type(self).__name__}({self.path!r})"
 
-    @property
-    def name(self) -> str:
-        return self.path.rstrip("/").rpartition("/")[2]
-
     @property
     def exists(self) -> bool:
         return self._journal.read() is not None
 
     @property
-    def schema(self) -> StructType:
-        return StructType.fromJson(self._manifest()["schema"])
-
-    @property
-    def buckets(self) -> Buckets | None:
-        return _buckets(self._manifest())
+    def manifest(self) -> Manifest:
+        """The table's definition and contents as they stand now."""
+        stored = self._journal.read()
+        if stored is None:
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        return Manifest.from_json(stored)
 
     @property
     def offset(self) -> str | None:
-        """The offset through which the source has been written to the table, as text."""
+        """The offset through which the source has been written to the table, if there is one."""
         return (self._journal.read() or {}).get("offset")
 
     def create(
@@ -83,122 +69,110 @@ class StoredTable:
 
         An earlier table at this path is replaced, though its files are left alone.
         """
-        return self._define(rows, buckets, offset)
+        return self._define(rows, buckets=buckets, offset=offset)
 
-    def read(self) -> DataFrame:
-        """The table as it stands now; later writes don't change the result."""
-        manifest = self._manifest()
-        return self._current(manifest).select(*StructType.fromJson(manifest["schema"]).names)
+    def read(self, *, with_bucket: bool = False) -> DataFrame:
+        """The table as it stands now; later writes don't change the result.
 
-    def read_with_buckets(self) -> DataFrame:
-        """Like :meth:`read`, with the folder of each row in ``bucket_no``, which filters prune."""
-        return self._current(self._manifest()).select(*self.schema.names, BUCKET)
+        ``with_bucket`` adds each row's folder as ``bucket_no``. A filter on it skips the others.
+        """
+        manifest = self.manifest
+        rows = self._visible(manifest, self._combined(manifest))
+        return rows if with_bucket or not manifest.buckets else rows.drop(BUCKET)
 
     def append(self, rows: DataFrame, offset: str | None = None) -> None:
         """Add ``rows`` and move the table's offset. The cost follows the rows, not the table."""
-        self._add(rows.select(*self.schema.names), offset)
+        part = self._write_part(self.manifest, rows)
+        manifest = self._commit(
+            lambda old: replace(old, parts=(*old.parts, part), offset=offset or old.offset)
+        )
+        # A part is rewritten only once as much has been added after it. So a row is rewritten a
+        # logarithmic number of times, and the number of parts stays logarithmic too.
+        sizes = [part.n_bytes for part in manifest.parts]
+        for first in range(len(sizes) - PARTS_PER_MERGE + 1):
+            if sizes[first] <= sum(sizes[first + 1 :]):
+                self._merge_parts(manifest, first)
+                break
+
+    def rewrite(self, rows: DataFrame, offset: str | None = None) -> None:
+        """Replace all rows in one commit, which suits a change about as large as the table."""
+        part = self._write_part(self.manifest, rows)
+        self._commit(lambda old: replace(old, parts=(part,), offset=offset or old.offset))
 
     def compact(self) -> None:
         """Rewrite the table as one part, which makes reading it a plain scan."""
-        manifest = self._manifest()
-        if len(manifest["parts"]) > 1:
-            self._merge_from(manifest, 0)
+        manifest = self.manifest
+        if len(manifest.parts) > 1:
+            self._merge_parts(manifest, first=0)
 
     def unused_folders(self) -> list[str]:
-        """The folders that earlier runs left behind, which may be removed while none is running."""
-        listed = {part["name"] for part in self._manifest()["parts"]}
+        """The folders left behind by earlier runs, which may be removed while none is running."""
+        listed = {part.name for part in self.manifest.parts}
         names = files.list_names(self.spark, f"{self.path}/parts")
         return [self._folder(name) for name in sorted(names) if name not in listed]
 
-    def _file_schema(self, manifest: dict) -> StructType:
-        return StructType.fromJson(manifest["schema"])
+    def _file_schema(self, manifest: Manifest) -> StructType:
+        return StructType(list(manifest.schema))
 
-    def _combine(self, manifest: dict, parts: list[DataFrame]) -> DataFrame:
+    def _combine(self, manifest: Manifest, parts: list[DataFrame]) -> DataFrame:
         """What several consecutive parts amount to."""
         return stack(parts)
 
-    def _visible(self, manifest: dict, rows: DataFrame) -> DataFrame:
-        """Leave out the rows that only serve to cancel rows of earlier parts."""
+    def _visible(self, manifest: Manifest, rows: DataFrame) -> DataFrame:
+        """Leave out whatever only serves to cancel rows of earlier parts."""
         return rows
 
-    def _manifest(self) -> dict:
-        manifest = self._journal.read()
-        if manifest is None:
-            raise FileNotFoundError(f"there is no table at {self.path}")
-        return manifest
+    def _folder(self, part_name: str) -> str:
+        return f"{self.path}/parts/{part_name}"
 
-    def _folder(self, name: str) -> str:
-        return f"{self.path}/parts/{name}"
+    def _commit(self, change: Callable[[Manifest], Manifest]) -> Manifest:
+        stored = self._journal.update(lambda old: change(Manifest.from_json(old)).to_json())
+        return Manifest.from_json(stored)
 
-    def _define(
-        self, rows: DataFrame | StructType, buckets: Buckets | None, offset: str | None, **more: list
-    ) -> Self:
-        is_empty = isinstance(rows, StructType)
-        manifest = {
-            "schema": (rows if is_empty else rows.schema).toNullable().jsonValue(),
-            "buckets": asdict(buckets) if buckets else None,
-            "offset": offset,
-            **more,
-        }
-        manifest["parts"] = [] if is_empty else [self._write_part(manifest, rows)]
-        self._journal.update(lambda _: manifest)
+    def _define(self, rows: DataFrame | StructType, **definition: Any) -> Self:
+        schema = rows if isinstance(rows, StructType) else rows.schema
+        manifest = Manifest(schema.toNullable(), **definition)
+        if isinstance(rows, DataFrame):
+            manifest = replace(manifest, parts=(self._write_part(manifest, rows),))
+        self._journal.update(lambda _: manifest.to_json())
         return self
 
-    def _write_part(self, manifest: dict, rows: DataFrame) -> dict:
-        name = uuid.uuid4().hex
-        folder = self._folder(name)
+    def _write_part(self, manifest: Manifest, rows: DataFrame) -> Part:
+        if missing := [name for name in manifest.schema.names if name not in rows.columns]:
+            raise ValueError(f"the rows for {self} lack these columns: {', '.join(missing)}")
         rows = rows.to(self._file_schema(manifest))
-        if buckets := _buckets(manifest):
+        if buckets := manifest.buckets:
             # Rebalancing splits a hot bucket between tasks and joins small ones.
             rows = rows.withColumn(BUCKET, buckets.of(buckets.column)).hint("rebalance", BUCKET)
-        rows.write.parquet(folder, partitionBy=BUCKET if buckets else None)
-        self._own.add(folder)
-        return {"name": name, "bytes": files.size_in_bytes(self.spark, folder)}
+        name = uuid.uuid4().hex
+        rows.write.parquet(self._folder(name), partitionBy=BUCKET if buckets else None)
+        self._own.add(self._folder(name))
+        return Part(name, files.size_in_bytes(self.spark, self._folder(name)))
 
-    def _combined(self, manifest: dict, first: int = 0) -> DataFrame:
+    def _combined(self, manifest: Manifest) -> DataFrame:
         schema = self._file_schema(manifest)
-        if manifest["buckets"]:
-            schema = schema.add(BUCKET, "integer")
+        if manifest.buckets:
+            schema.add(BUCKET, "integer")
         reader = self.spark.read.schema(schema)
-        parts = [reader.parquet(self._folder(part["name"])) for part in manifest["parts"][first:]]
-        if not parts:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(*nulls)
-        return parts[0] if len(parts) == 1 else self._combine(manifest, parts)
-
-    def _current(self, manifest: dict) -> DataFrame:
-        return self._visible(manifest, self._combined(manifest))
-
-    def _add(self, rows: DataFrame, offset: str | None) -> None:
-        part = self._write_part(self._manifest(), rows)
-        manifest = self._journal.update(
-            lambda old: {**old, "parts": [*old["parts"], part], "offset": offset or old["offset"]}
-        )
-        # A part is rewritten only once as much has been added after it. So a row is rewritten a
-        # logarithmic number of times, and the number of parts stays logarithmic too.
-        sizes = [part["bytes"] for part in manifest["parts"]]
-        for first in range(len(sizes) - PARTS_PER_MERGE + 1):
-            if sizes[first] <= sum(sizes[first + 1 :]):
-                self._merge_from(manifest, first)
-                break
-
-    def _merge_from(self, manifest: dict, first: int) -> None:
-        old_parts = manifest["parts"]
-        rows = self._combined(manifest, first) if first else self._current(manifest)
-        merged = self._write_part(manifest, rows)
-
-        def swap(current: dict) -> dict:
-            if current["parts"][: len(old_parts)] != old_parts:
+        folders = [self._folder(part.name) for part in manifest.parts]
+        if len(folders) <= 1:
+            return reader.parquet(*folders)
+        return self._combine(manifest, [reader.parquet(folder) for folder in folders])
+
+    def _merge_parts(self, manifest: Manifest, first: int) -> None:
+        """Replace the parts from number ``first`` on by one."""
+        kept, merged = manifest.parts[:first], manifest.parts[first:]
+        rows = self._combined(replace(manifest, parts=merged))
+        part = self._write_part(manifest, rows if kept else self._visible(manifest, rows))
+
+        def swap(current: Manifest) -> Manifest:
+            n_known = len(manifest.parts)
+            if current.parts[:n_known] != manifest.parts:
                 raise RuntimeError(f"another writer has rewritten {self}")
-            later = current["parts"][len(old_parts) :]
-            return {**current, "parts": [*old_parts[:first], merged, *later]}
+            return replace(current, parts=(*kept, part, *current.parts[n_known:]))
 
-        self._journal.update(swap)
+        self._commit(swap)
         now = time.monotonic()
-        self._retired.extend((now, self._folder(part["name"])) for part in old_parts[first:])
+        self._retired.extend((now, old_part) for old_part in merged)
         while self._retired and now - self._retired[0][0] >= GRACE_SECONDS:
-            self._own.remove_if_own(self._retired.popleft()[1])
-
-
-def _buckets(manifest: dict) -> Buckets | None:
-    return Buckets(**manifest["buckets"]) if manifest["buckets"] else None
+            self._own.remove_if_own(self._folder(self._retired.popleft()[1].name))
