@@ -17,7 +17,6 @@ from pyspark.sql import SparkSession
 
 from rowtide.apps.common import COMMON_DEFAULTS, application_session, run_streams
 from rowtide.options import Options, parse_arguments
-from rowtide.sources import BatchRule, RowBudget
 
 DEFAULTS = COMMON_DEFAULTS | {
     "appName": "fan_out",
@@ -40,13 +39,11 @@ def with_defaults(arguments: Sequence[str]) -> Options:
     return DEFAULTS | parse_arguments(arguments)
 
 
-def fan_out(
-    spark: SparkSession, arguments: Sequence[str], batch_rule: BatchRule = RowBudget()
-) -> None:
+def fan_out(spark: SparkSession, arguments: Sequence[str]) -> None:
     """Run one stream for each of the comma-separated source ``tables``."""
     options = with_defaults(arguments)
-    sources = [name.strip() for name in options.require("tables").split(",")]
-    run_streams(spark, options, {source: target_names(source) for source in sources}, batch_rule)
+    targets = {source: target_names(source) for source in options.names("tables")}
+    run_streams(spark, options, targets)
 
 
 def main(arguments: Sequence[str]) -> None:

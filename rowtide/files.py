@@ -79,3 +79,7 @@ class OwnPaths:
             self._made.discard(path)
             fs, location = _locate(self._spark, path)
             fs.delete(location, True)
+
+    def remove_all(self) -> None:
+        for path in list(self._made):
+            self.remove_if_own(path)

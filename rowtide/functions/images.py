@@ -5,11 +5,11 @@ Null equals only null, and text compares exactly.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructType
 
 from rowtide.functions.values import as_text
 
@@ -24,19 +24,10 @@ def differing_names(left: str, right: str, names: Sequence[str]) -> Column:
     return F.concat_ws(",", *[F.when(differs(left, right, name), name) for name in names])
 
 
-def differing_cells(left: str, right: str, fields: Iterable[StructField]) -> Column:
-    """An array with one entry for each field on which two images disagree.
-
-    An entry holds ``column_name`` and both values as text, in ``<left>_value`` and
-    ``<right>_value``.
-    """
-
-    def cell(field: StructField) -> Column:
-        texts = [
-            as_text(F.col(f"{side}.{field.name}"), field.dataType).alias(f"{side}_value")
-            for side in (left, right)
-        ]
-        entry = F.struct(F.lit(field.name).alias("column_name"), *texts)
-        return F.when(differs(left, right, field.name), entry)
-
-    return F.array_compact(F.array(*[cell(field) for field in fields]))
+def field_text(image: str, schema: StructType, name: Column) -> Column:
+    """As text, the field of the image whose name is in the column ``name``."""
+    texts = [
+        F.when(name == field.name, as_text(F.col(image)[field.name], field.dataType))
+        for field in schema
+    ]
+    return F.coalesce(*texts)

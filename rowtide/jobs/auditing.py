@@ -34,7 +34,14 @@ def redelivered_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.redelivered_runs(Billing(spark, data_dir).table("adjustment_changes"), ADJUSTMENTS)
 
 
-def row_version_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def commit_time_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The commits at which the source's clock ran backwards, which a watermark must allow for."""
+    return audit.backdated_commits(Billing(spark, data_dir).table("lsn_times"))
+
+
+def row_version_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Write every version of every adjustment, with the span in which it held."""
     billing = Billing(spark, data_dir, out_dir)
     changes, target, times = billing.tables("adjustment_changes", "adjustment_target", "lsn_times")

@@ -63,6 +63,13 @@ FROM (SELECT *, place - row_number() OVER (ORDER BY place) AS run FROM transacti
 GROUP BY run
 """
 
+BACKDATED_COMMITS = f"""
+SELECT {hex_sql("start_lsn")} AS strlsn, tran_end_time AS lsn_time,
+       max(tran_end_time) OVER (ORDER BY start_lsn) AS clock_time,
+       epoch_us(clock_time) - epoch_us(lsn_time) AS behind_us
+FROM lsn_times QUALIFY behind_us > 0
+"""
+
 _VERSIONS = f"""(
 SELECT *, lead(start_lsn) OVER per_key AS next_lsn, lead(op_code) OVER per_key AS next_op
 FROM {_TIMELINE} WINDOW per_key AS {_PER_KEY} QUALIFY op_code <> 1

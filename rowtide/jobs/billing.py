@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import logging
 from functools import cached_property
 from typing import Any
@@ -10,7 +9,6 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rowtide import files
 from rowtide.functions.lsn import parse_lsn
 from rowtide.layout import ChangeLayout
 from rowtide.operators.changes import ApplyMode
@@ -18,6 +16,7 @@ from rowtide.operators.validation import TargetRules
 from rowtide.plans.transactions import transaction_sizes
 from rowtide.sources import BatchRule, EqualShares, FixedEnds, SourceSpec, TableSource, parquet_table
 from rowtide.streaming import ReplicaSink
+from rowtide.streaming.landed import landed_changes
 from rowtide.tables import Buckets, KeyedTable, OffsetTable, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -110,6 +109,11 @@ class Billing:
         """A change table as a source."""
         return self.source(name, SourceSpec(batch_rule=rule), commit_times=commit_times)
 
+    def landed(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+        """As a stream, a table's files and any that land beside it as ``<name>.parquet.<tag>``."""
+        pattern, schema = f"{self._path(name)}*", self.table(name).schema
+        return landed_changes(self._spark, pattern, schema, files_per_batch)
+
     def stored_copy(
         self,
         name: str,
@@ -139,10 +143,9 @@ class Billing:
         return ReplicaSink([table], layout, self.warehouse.quarantine(table.name), mode)
 
     def report(self, name: str, **figures: object) -> None:
-        """Log a job's key figures, and keep them as JSON next to its output."""
-        text = json.dumps(figures)
-        logger.info("%s: %s", name, text)
-        files.write_new_text(self._spark, self.warehouse.output_folder(f"{name}.json"), text)
+        """Log a job's key figures, and keep them in the warehouse."""
+        logger.info("%s: %s", name, figures)
+        self.warehouse.report(name).update(lambda _: figures)
 
     def _path(self, name: str) -> str:
         return f"{self._data_dir}/{name}.parquet"

@@ -54,7 +54,7 @@ def replicate_and_validate(
 
     source = billing.table("adjustment_source")
     found = reconcile.mismatches(source, table.read(), ADJUSTMENTS.keys)
-    mismatches = write_and_read(found, billing.warehouse.output_folder("mismatches"))
+    mismatches = billing.warehouse.table("mismatches").create(found, offset=extract_offset).read()
     billing.report("validation", **reconcile.verdict(source, mismatches)._asdict())
     return mismatches
 
@@ -88,6 +88,12 @@ def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.counts_by(source, target, ADJUSTMENTS.keys, "bill_ent_id")
 
 
+def reconcile_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the billing entities in which extract and target differ, without shuffling any row."""
+    source, target = Billing(spark, data_dir).tables("adjustment_source", "adjustment_target")
+    return reconcile.differing_slices(source, target, "bill_ent_id")
+
+
 def reconcile_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell in which extract and target differ, with both values."""
     source, target = Billing(spark, data_dir).tables("adjustment_source", "adjustment_target")
@@ -134,7 +140,14 @@ def lookup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
         "adjustment_checks", "adjustment_changes", "adjustment_target"
     )
     lower, upper = map(F.col, CHECK_BOUNDS)
-    points = checks.where(lower == upper).select("check_id", lower.alias("adj_id"), *CHECK_CONDITIONS)
+    points = checks.where(lower == upper).select(
+        "check_id", lower.alias("adj_id"), *CHECK_CONDITIONS
+    )
+    # Only the part of the replica that is asked for has to be worked out.
+    ids = points.select("adj_id")
+    target, changes = (
+        rows.join(ids, "adj_id", "left_semi").select(rows.columns) for rows in (target, changes)
+    )
     replica = apply_changes(target, changes, ADJUSTMENTS)
     return point_lookups(points, replica, "adj_id", CHECK_CONDITIONS)
 

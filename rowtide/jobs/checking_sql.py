@@ -63,6 +63,10 @@ FROM (SELECT bill_ent_id, status FROM ({_DRIFT})
 GROUP BY bill_ent_id
 """
 
+DRIFTED_ENTITIES = f"""
+SELECT bill_ent_id, n_source, n_target FROM ({DRIFT_PER_ENTITY}) WHERE NOT in_sync
+"""
+
 
 def _text(value: str) -> str:
     is_time = value.endswith(("vld_frm_dt", "vld_to_dt"))

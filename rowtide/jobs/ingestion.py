@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +20,11 @@ from rowtide.jobs.billing import (
 from rowtide.layout import COMMIT_TIME, LSN_TEXT
 from rowtide.operators.changes import compact, offset_range, readable, with_commit_time
 from rowtide.operators.numbering import sorted_with_row_numbers
-from rowtide.operators.validation import problem_report, with_problems
+from rowtide.operators.validation import problem_report, validate
 from rowtide.plans.batches import DEFAULT_MAX_EVENTS
 from rowtide.plans.consumers import low_mark
 from rowtide.scratch import write_and_read
+from rowtide.session import run_together
 from rowtide.sources import NUMBER_OFFSETS, BatchRule, RowBudget, SourceSpec
 from rowtide.streaming import AppendSink, ChangeStream
 
@@ -97,14 +100,17 @@ def quarantine_bad_changes(
 ) -> DataFrame:
     """Set aside the adjustment changes that the target would refuse, and list their problems.
 
-    One pass writes the rows, whole, to the folders ``verdict=quarantine`` and ``verdict=clean``.
+    They are written whole, with their problems, to ``quarantine``, and all others to ``clean``.
     """
     billing = Billing(spark, data_dir, out_dir)
-    checked = with_problems(billing.table("adjustment_changes"), ADJUSTMENTS, ADJUSTMENT_RULES)
-    verdict = F.when(F.size("problems") > 0, "quarantine").otherwise("clean")
-    folder = billing.warehouse.output_folder("checked_changes")
-    stored = write_and_read(checked.withColumn("verdict", verdict), folder, ["verdict"])
-    return problem_report(stored.where(F.col("verdict") == "quarantine"), ADJUSTMENTS)
+    sound, refused = validate(billing.table("adjustment_changes"), ADJUSTMENTS, ADJUSTMENT_RULES)
+    folder = billing.warehouse.output_folder
+    writes = [
+        partial(write_and_read, refused, folder("quarantine")),
+        partial(write_and_read, sound, folder("clean")),
+    ]
+    quarantined, _ = run_together(spark, writes)
+    return problem_report(quarantined, ADJUSTMENTS)
 
 
 def change_range_export(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,13 @@ from rowtide.functions.lsn import hex_bytes, hex_text, increment
 from rowtide.jobs.billing import ADJUSTMENTS, BILLING_APP, CHANGE_TABLES, Billing
 from rowtide.layout import LSN_TEXT
 from rowtide.operators.frames import stack, stack_labelled
-from rowtide.plans.batches import DEFAULT_MAX_EVENTS, BudgetPolicy, assign_batches, describe_batches
+from rowtide.plans.batches import (
+    DEFAULT_MAX_EVENTS,
+    BudgetPolicy,
+    batch_ends,
+    describe_batches,
+    index_transactions,
+)
 from rowtide.plans.consumers import lag, next_offsets
 from rowtide.plans.transactions import (
     log_extent,
@@ -20,6 +27,7 @@ from rowtide.plans.transactions import (
     with_row_positions,
 )
 from rowtide.scratch import materialize
+from rowtide.session import run_together
 
 # A budget for trying things out, and the default one.
 BUDGETS = (100, DEFAULT_MAX_EVENTS)
@@ -67,10 +75,11 @@ def next_offset_inclusive(
 
 
 def _batch_plans(changes: DataFrame, budgets: Sequence[int], policy: BudgetPolicy) -> DataFrame:
-    transactions = materialize(with_row_positions(transaction_sizes(changes, ADJUSTMENTS.lsn)))
+    index = materialize(index_transactions(transaction_sizes(changes, ADJUSTMENTS.lsn)))
     n_rows = changes.count()
-    return stack(
-        describe_batches(assign_batches(transactions, n_rows, budget, policy)).select(
+
+    def plan(budget: int) -> DataFrame:
+        return describe_batches(batch_ends(index, n_rows, budget, policy)).select(
             F.lit(budget).alias("max_events"),
             "batch_no",
             hex_text("after").alias("after_lsn"),
@@ -78,8 +87,8 @@ def _batch_plans(changes: DataFrame, budgets: Sequence[int], policy: BudgetPolic
             "n_transactions",
             "n_rows",
         )
-        for budget in budgets
-    )
+
+    return stack(run_together(changes.sparkSession, [partial(plan, budget) for budget in budgets]))
 
 
 def batch_plan_ranked(

@@ -20,17 +20,22 @@ from rowtide.jobs.billing import (
     CHANGE_TABLES,
     CRM_APP,
     CUSTOMERS,
+    EXTRACT_OFFSET,
+    FIRST_POLL_OFFSET,
     THREE_POLLS,
     Billing,
 )
-from rowtide.operators.changes import ApplyMode
+from rowtide.operators.changes import ApplyMode, with_null_position
 from rowtide.operators.frames import stack_labelled
 from rowtide.options import format_properties
 from rowtide.plans.batches import DEFAULT_MAX_EVENTS
 from rowtide.scratch import new_folder
+from rowtide.session import run_together
 from rowtide.sources import TIMESTAMP_OFFSETS, BatchRule, RowBudget, SourceSpec
 from rowtide.streaming import Batch, ChangeStream, LiveTotalsSink, SoftDeleteSink, StreamBuilder
+from rowtide.streaming.landed import UnorderedReplica, take_available
 from rowtide.streaming.stream import DEFAULT_POLL_SECONDS
+from rowtide.tables import KeyedTable
 
 TABLE_MAP = {"adjustment_changes": "adjustment_target", "customer_changes": "customer_target"}
 
@@ -42,20 +47,53 @@ def replicate_table_stream(
     *,
     max_events: int = DEFAULT_MAX_EVENTS,
     poll_seconds: float = DEFAULT_POLL_SECONDS,
+    follow: bool = False,
 ) -> DataFrame:
-    """Keep the bucketed adjustment table current from its change table, applied in log order."""
+    """Keep the bucketed adjustment table current from its change table, applied in log order.
+
+    The job ends when it has caught up. With ``follow``, it polls until its query is stopped.
+    """
     billing = Billing(spark, data_dir, out_dir)
     replica = billing.stored_copy("adjustment_target", ADJUSTMENTS, buckets=ADJUSTMENT_BUCKETS)
-    ChangeStream(
+    stream = ChangeStream(
         billing.changes("adjustment_changes", RowBudget(max_events)),
         billing.replica_sink(replica, ADJUSTMENTS),
         billing.warehouse,
         app_name=BILLING_APP,
         poll_seconds=poll_seconds,
-    ).catch_up()
+    )
+    if follow:
+        stream.follow()
+    else:
+        stream.catch_up()
     return replica.read()
 
 
+def replicate_landed_files(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    files_per_batch: int = 10_000,
+) -> DataFrame:
+    """Replicate adjustments from the log's files as they landed, in any order and with repeats.
+
+    A stream that polls by offset misses a transaction that arrives below its offset. This one
+    goes by files instead, and a later run with the same ``out_dir`` takes just the new ones.
+    """
+    billing = Billing(spark, data_dir, out_dir)
+    first_load = with_null_position(billing.table("adjustment_target"), ADJUSTMENTS)
+    replica = billing.stored_copy(
+        "adjustment_by_files", ADJUSTMENTS, first_load, version_by=ADJUSTMENTS.position
+    )
+    take_available(
+        billing.landed("adjustment_changes", files_per_batch),
+        UnorderedReplica(replica, ADJUSTMENTS, billing.warehouse.quarantine(replica.name)),
+        billing.warehouse.checkpoint_folder("landed_files", replica.name),
+    )
+    return replica.read().drop(*ADJUSTMENTS.position)
+
+
 def replicate_mapped_tables(
     spark: SparkSession,
     data_dir: str,
@@ -120,13 +158,21 @@ def fan_out_customer_stream(
     """
     billing = Billing(spark, data_dir, out_dir)
     first_loads = {"base": "customer_target", "person": "customer_person", "addr": "customer_addr"}
-    targets = {
-        label: billing.stored_copy(target, CUSTOMERS, billing.table(first_load))
-        for (label, first_load), target in zip(first_loads.items(), target_names("customer_changes"))
-    }
-    arguments = [f"path={data_dir}", f"warehouse={billing.warehouse.root}", "once=true"]
-    fan_out(spark, arguments, THREE_POLLS)
-    return stack_labelled({label: table.read() for label, table in targets.items()}, "target_table")
+    names = dict(zip(first_loads, target_names("customer_changes")))
+
+    def target(label: str) -> KeyedTable:
+        return billing.stored_copy(names[label], CUSTOMERS, billing.table(first_loads[label]))
+
+    arguments = [
+        f"path={data_dir}",
+        f"warehouse={billing.warehouse.root}",
+        f"batchEnds={FIRST_POLL_OFFSET},{EXTRACT_OFFSET}",
+        "once=true",
+    ]
+    targets = run_together(spark, [partial(target, label) for label in first_loads])
+    fan_out(spark, arguments)
+    rows = {label: table.read() for label, table in zip(first_loads, targets)}
+    return stack_labelled(rows, "target_table")
 
 
 def with_segment_and_nation(changes: DataFrame, nation: DataFrame) -> DataFrame:

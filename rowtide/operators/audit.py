@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.images import differing_names
 from rowtide.functions.lsn import hex_text
-from rowtide.layout import AFTER_UPDATE, BEFORE_UPDATE, DELETE, INSERT, ChangeLayout
+from rowtide.functions.values import micros_between
+from rowtide.layout import (
+    AFTER_UPDATE,
+    BEFORE_UPDATE,
+    COMMIT_TIME,
+    DELETE,
+    INSERT,
+    LSN_TEXT,
+    ChangeLayout,
+)
 from rowtide.operators.changes import applicable
 from rowtide.operators.history import with_first_load
 from rowtide.operators.running import Span, running_max, running_sum, with_running
@@ -81,6 +90,19 @@ def old_image_conflicts(changes: DataFrame, initial: DataFrame, layout: ChangeLa
     )
 
 
+def backdated_commits(lsn_times: DataFrame) -> DataFrame:
+    """The commits whose time lies before that of an earlier LSN, and by how much, ``behind_us``."""
+    timed = lsn_times.select("start_lsn", F.col("tran_end_time").alias(COMMIT_TIME)).dropna()
+    line = with_running(timed, {"clock_time": running_max(COMMIT_TIME)}, order=["start_lsn"])
+    time, clock = F.col(COMMIT_TIME), F.col("clock_time")
+    return line.where(time < clock).select(
+        hex_text("start_lsn").alias(LSN_TEXT),
+        time,
+        clock,
+        micros_between(time, clock).alias("behind_us"),
+    )
+
+
 def redelivered_runs(changes: DataFrame, layout: ChangeLayout) -> DataFrame:
     """The longest runs of consecutive transactions that each hold a repeated change."""
     copies = changes.groupBy(*layout.position).agg(F.count("*").alias("copies"))

@@ -52,6 +52,12 @@ def with_commit_time(rows: DataFrame, lsn_times: DataFrame, lsn: str) -> DataFra
     return rows.join(times, F.col(lsn) == F.col("_lsn"), "left").drop("_lsn")
 
 
+def with_null_position(rows: DataFrame, layout: ChangeLayout) -> DataFrame:
+    """Give the rows of a first load the position columns, as nulls, which sort before the log."""
+    types = zip(layout.position, ("binary", "binary", "int"))
+    return rows.withColumns({name: F.lit(None).cast(data_type) for name, data_type in types})
+
+
 def applicable(changes: DataFrame, layout: ChangeLayout) -> DataFrame:
     """The changes that can be applied: deletes and upserts that have a whole key."""
     return changes.where(layout.is_write & layout.has_key)
@@ -120,7 +126,7 @@ def upserts_with_fate(changes: DataFrame, layout: ChangeLayout) -> DataFrame:
         writes.where(layout.is_delete).groupBy(*layout.keys).agg(F.max(moment).alias("_deleted"))
     )
     upserts = writes.where(layout.is_upsert)
-    joined = salted_join(upserts, last_deletes, layout.keys, "left", spread_by=layout.position)
+    joined = salted_join(upserts, last_deletes, layout.keys, "left")
     superseded = F.coalesce(F.col("_deleted") > moment, F.lit(False))
     return joined.select(*changes.columns, superseded.alias("superseded"))
 

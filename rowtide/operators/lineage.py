@@ -74,7 +74,7 @@ def conflict_groups(changes: DataFrame, layout: ChangeLayout) -> DataFrame:
     node = F.col(layout.lsn).alias("node")
     touches = materialize(applicable(changes, layout).select(*layout.keys, node).distinct())
     openers = touches.groupBy(*layout.keys).agg(F.min("node").alias("opener"))
-    links = salted_join(touches, openers, layout.keys, "inner", spread_by=["node"])
+    links = salted_join(touches, openers, layout.keys, "inner")
     components = connected_components(links.select("node", "opener").toDF("a", "b"))
 
     members = materialize(
@@ -86,6 +86,6 @@ def conflict_groups(changes: DataFrame, layout: ChangeLayout) -> DataFrame:
     groups = members.groupBy("component").agg(
         hex_text(F.min("node")).alias("group_lsn"), F.count("*").alias("group_size")
     )
-    return salted_join(members, groups, ["component"], "inner", spread_by=["node"]).select(
+    return salted_join(members, groups, ["component"], "inner").select(
         hex_text("node").alias(LSN_TEXT), "group_lsn", "group_size"
     )

@@ -20,13 +20,26 @@ def point_lookups(
     """The rows that match each request on ``column`` and on its non-null ``optional`` columns.
 
     A null in a row meets no condition. The result has the requests' other columns, then the row.
+
+    Comparing every request with every row of its value would take quadratic time. So each row is
+    offered once for each combination of conditions that its value is asked with, with the other
+    columns blanked, and an equi-join on all conditions finds exactly the matches.
     """
-    conditions = [F.col(f"request.{column}") == F.col(f"row.{column}")]
-    for name in optional:
-        asked = F.col(f"request.{name}")
-        conditions.append(asked.isNull() | (asked == F.col(f"row.{name}")))
-    labels = [f"request.{name}" for name in requests.columns if name not in (column, *optional)]
-    return requests.alias("request").join(rows.alias("row"), conditions).select(*labels, "row.*")
+    labels = [name for name in requests.columns if name not in (column, *optional)]
+    asked = requests.select(
+        *labels,
+        column,
+        F.array(*map(F.isnotnull, optional)).alias("_given"),
+        F.struct(column, *optional).alias("_wanted"),
+    )
+    blanked = [
+        F.when(F.col("_given")[index], F.col(name)).alias(name)
+        for index, name in enumerate(optional)
+    ]
+    offered = rows.join(asked.select(column, "_given").distinct(), column).select(
+        *rows.columns, "_given", F.struct(column, *blanked).alias("_wanted")
+    )
+    return asked.drop(column).join(offered, ["_given", "_wanted"]).select(*labels, *rows.columns)
 
 
 def first_sightings(
@@ -59,7 +72,7 @@ def marker_status(
     status = (
         F.when(F.col("_held"), "present").when(F.isnotnull("seen_at"), "arrived").otherwise("never")
     )
-    return salted_join(requests, known, [column], "left", spread_by=requests.columns).select(
+    return salted_join(requests, known, [column], "left").select(
         *requests.columns,
         status.alias("status"),
         F.when(F.isnull("_held"), hex_text("seen_at")).alias("visible_lsn"),

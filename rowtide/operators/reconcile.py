@@ -11,8 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.images import differing_cells, differing_names
+from rowtide.functions.images import differing_names, differs, field_text
 from rowtide.layout import AFTER_UPDATE, DELETE, INSERT, ChangeLayout
+from rowtide.operators.frames import stack_labelled
 from rowtide.operators.intervals import with_interval_totals
 
 
@@ -91,11 +92,44 @@ def counts_by(source: DataFrame, target: DataFrame, keys: Sequence[str], by: str
     )
 
 
+def differing_slices(source: DataFrame, target: DataFrame, by: str) -> DataFrame:
+    """The values of column ``by`` whose rows differ, with ``n_source`` and ``n_target``.
+
+    Each task adds up a hash of its rows per slice, so only those sums are shuffled. This is the
+    cheap first look at a large table; a difference goes unnoticed once in about 2**64 slices.
+    """
+    # The hash skips nulls, so it is also told where they are.
+    columns = target.columns
+    row_hash = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(20)").alias("row_hash")
+    sides = {"source": source.select(by, row_hash), "target": target.select(by, row_hash)}
+    is_source = F.col("side") == "source"
+    slices = stack_labelled(sides, "side").groupBy(by)
+    totals = slices.agg(
+        F.count_if(is_source).alias("n_source"),
+        F.count_if(~is_source).alias("n_target"),
+        F.sum(F.when(is_source, F.col("row_hash")).otherwise(-F.col("row_hash"))).alias("balance"),
+    )
+    return totals.where("balance <> 0 OR n_source <> n_target").drop("balance")
+
+
+def unequal_cells(pairs: DataFrame, left: str, right: str) -> DataFrame:
+    """Turn the struct columns ``left`` and ``right`` into one row per field on which they differ.
+
+    The other columns are followed by ``column_name``, ``<left>_value`` and ``<right>_value``.
+    """
+    labels = [name for name in pairs.columns if name not in (left, right)]
+    schema = pairs.schema[left].dataType
+    unequal = F.array(*[F.when(differs(left, right, name), name) for name in schema.names])
+    name = F.col("column_name")
+    texts = [field_text(side, schema, name).alias(f"{side}_value") for side in (left, right)]
+    cells = pairs.withColumn("column_name", F.explode_outer(unequal)).where(name.isNotNull())
+    return cells.select(*labels, name, *texts)
+
+
 def cell_differences(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per unequal cell of the keys that both sides hold, with both values as text."""
-    fields = [target.schema[name] for name in _value_columns(target, keys)]
     changed = pair_rows(source, target, keys, "inner").where(F.col("source") != F.col("target"))
-    return changed.select(*keys, F.inline(differing_cells("source", "target", fields)))
+    return unequal_cells(changed, "source", "target")
 
 
 def repairs(source: DataFrame, target: DataFrame, layout: ChangeLayout) -> DataFrame:

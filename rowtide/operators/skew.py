@@ -22,20 +22,13 @@ def top_row_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
-def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    how: str,
-    *,
-    spread_by: Sequence[str],
-) -> DataFrame:
+def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Join ``rows``, which may have hot keys, to a ``lookup`` with one row per key.
 
-    The rows of a hot key are dealt out over as many salts as the hottest key has slices, by the
-    hash of ``spread_by``. Only the lookup rows of hot keys are repeated for each salt. Adaptive
-    execution can't do this when ``lookup`` is an aggregate on the join key. ``how`` is an inner
-    or left kind of join.
+    Hot keys are found in a sample. Their rows are salted by their content and by the partition
+    they come from, which spreads even exact copies, and only their lookup rows are repeated for
+    each salt. Adaptive execution can't do this when ``lookup`` is an aggregate on the join key.
+    ``how`` is an inner or left kind of join.
     """
     key = F.xxhash64(*on)
     cuts_per_key = Counter(Slices.of(rows.select(key.alias("key"))).values("key"))
@@ -43,6 +36,7 @@ def salted_join(
     if not hot_keys:
         return rows.join(lookup, list(on), how)
     n_salts = F.when(key.isin(hot_keys), max(cuts_per_key.values())).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), n_salts))
+    spread = F.hash(F.spark_partition_id(), *rows.columns)
+    salted = rows.withColumn("_salt", F.pmod(spread, n_salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")

@@ -5,49 +5,65 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.images import differing_cells, differs
+from rowtide.functions.images import differing_names
 from rowtide.functions.lsn import mask_has_bit
 from rowtide.layout import AFTER_UPDATE, BEFORE_UPDATE, ChangeLayout
+from rowtide.operators.reconcile import unequal_cells
+from rowtide.operators.skew import top_row_per_key
 
 
 def paired_images(changes: DataFrame, layout: ChangeLayout) -> DataFrame:
-    """One row per update: its position, its mask and its images in the structs ``old`` and ``new``.
+    """One row per update: its position, its mask and its images, the structs ``old`` and ``new``.
 
-    ``old`` is null where the log has no before-image. Copies of an image count once.
+    ``old`` is null where the log has no before-image. Copies of an image count once; dropping
+    them leaves both sides partitioned and sorted as the join needs them.
     """
-    moment, payload = [layout.lsn, layout.seq], layout.payload(changes)
+    moment, image = [layout.lsn, layout.seq], F.struct(*layout.payload(changes))
 
     def images(op: int, name: str, *extra: str) -> DataFrame:
-        rows = changes.where(F.col(layout.op) == op).select(*moment, *extra, *payload)
-        return rows.dropDuplicates(moment).select(*moment, *extra, F.struct(*payload).alias(name))
+        once = top_row_per_key(changes.where(F.col(layout.op) == op), moment, [F.col(layout.op)])
+        return once.select(*moment, *extra, image.alias(name))
 
-    return images(AFTER_UPDATE, "new", layout.mask).join(
-        images(BEFORE_UPDATE, "old"), moment, "left"
-    )
+    new, old = images(AFTER_UPDATE, "new", layout.mask), images(BEFORE_UPDATE, "old")
+    return new.join(old, moment, "left")
 
 
 def changed_cells(changes: DataFrame, layout: ChangeLayout) -> DataFrame:
     """One row per update and column that it changed, with the new key and both values as text."""
-    fields = [changes.schema[name] for name in layout.payload(changes)]
     updates = paired_images(changes, layout).where(F.isnotnull("old"))
-    cells = updates.select("*", F.inline(differing_cells("old", "new", fields)))
     new_key = [f"new.{name}" for name in layout.keys]
-    return cells.select(*layout.position_text, "column_name", *new_key, "old_value", "new_value")
+    pairs = updates.select(layout.lsn, layout.seq, *new_key, "old", "new")
+    return unequal_cells(pairs, "old", "new").select(
+        *layout.position_text, "column_name", *layout.keys, "old_value", "new_value"
+    )
 
 
 def column_activity(changes: DataFrame, layout: ChangeLayout) -> DataFrame:
-    """One row per payload column: how many updates flag it, change it, and set it to null."""
-    has_old_image = F.isnotnull("old")
+    """One row per payload column: how many updates flag it, change it, and set it to null.
+
+    Updates follow few patterns, so they are counted by pattern before the columns are told apart.
+    """
+    names = layout.payload(changes)
+    changed = F.when(F.isnotnull("old"), differing_names("old", "new", names))
+    null = F.concat_ws(",", *[F.when(F.isnull(f"new.{name}"), name) for name in names])
+    patterns = (
+        paired_images(changes, layout)
+        .groupBy(layout.mask, changed.alias("changed"), null.alias("left_null"))
+        .count()
+    )
+
+    def n_updates(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, F.col("count"))))
 
     def activity(bit: int, name: str) -> Column:
-        is_changed = has_old_image & differs("old", "new", name)
+        is_changed, is_null = (F.find_in_set(F.lit(name), of) > 0 for of in ("changed", "left_null"))
         return F.struct(
             F.lit(name).alias("column_name"),
             F.lit(bit + 1).alias("column_no"),
-            F.count_if(mask_has_bit(layout.mask, bit)).alias("n_flagged"),
-            F.count_if(is_changed).alias("n_changed"),
-            F.count_if(is_changed & F.isnull(f"new.{name}")).alias("n_nulled"),
+            n_updates(mask_has_bit(layout.mask, bit)).alias("n_flagged"),
+            n_updates(is_changed).alias("n_changed"),
+            n_updates(is_changed & is_null).alias("n_nulled"),
         )
 
-    columns = F.array(*[activity(bit, name) for bit, name in enumerate(layout.payload(changes))])
-    return paired_images(changes, layout).agg(columns.alias("all")).select(F.inline("all"))
+    columns = F.array(*[activity(bit, name) for bit, name in enumerate(names)])
+    return patterns.agg(columns.alias("all")).select(F.inline("all"))

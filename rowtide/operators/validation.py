@@ -20,15 +20,13 @@ class TargetRules:
     max_lengths: Mapping[str, int] = field(default_factory=dict)
 
 
-def _problem(found: Column, column_name: str, reason: str) -> Column:
-    entry = F.struct(F.lit(column_name).alias("column_name"), F.lit(reason).alias("reason"))
-    return F.when(found, entry)
+def validate(
+    changes: DataFrame, layout: ChangeLayout, rules: TargetRules
+) -> tuple[DataFrame, DataFrame]:
+    """Split the changes into the sound ones and those that the target would refuse.
 
-
-def with_problems(changes: DataFrame, layout: ChangeLayout, rules: TargetRules) -> DataFrame:
-    """Add ``problems``, an array of (``column_name``, ``reason``) that is empty for a sound row.
-
-    Lengths are in Unicode code points, trailing spaces included.
+    The latter have ``problems``, an array of (``column_name``, ``reason``). Lengths are in Unicode
+    code points, trailing spaces included.
 
     Raises:
         ValueError: if ``changes`` lacks a metadata column or a column of the target.
@@ -37,21 +35,24 @@ def with_problems(changes: DataFrame, layout: ChangeLayout, rules: TargetRules)
     if missing:
         raise ValueError(f"the change table lacks these columns: {', '.join(missing)}")
     checks = [
-        _problem(~F.col(layout.op).between(DELETE, AFTER_UPDATE), layout.op, "unknown_op"),
-        *[_problem(F.isnull(name), name, "null_key") for name in layout.keys],
-        *[_problem(F.isnull(name), name, "null_required") for name in rules.required],
-        *[
-            _problem(F.length(name) > max_length, name, "too_long")
-            for name, max_length in rules.max_lengths.items()
-        ],
+        (layout.op, "unknown_op", ~F.col(layout.op).between(DELETE, AFTER_UPDATE)),
+        *[(name, "null_key", F.isnull(name)) for name in layout.keys],
+        *[(name, "null_required", F.isnull(name)) for name in rules.required],
+        *[(name, "too_long", F.length(name) > width) for name, width in rules.max_lengths.items()],
+    ]
+    problems = [
+        F.when(is_found, F.struct(F.lit(name).alias("column_name"), F.lit(reason).alias("reason")))
+        for name, reason, is_found in checks
     ]
-    return changes.withColumn("problems", F.array_compact(F.array(*checks)))
+    is_sound = F.isnull(F.coalesce(*problems))
+    refused = changes.where(~is_sound).withColumn("problems", F.array_compact(F.array(*problems)))
+    return changes.where(is_sound), refused
 
 
-def problem_report(checked: DataFrame, layout: ChangeLayout) -> DataFrame:
-    """One row per change and problem from :func:`with_problems`, with the change's ``n_copies``."""
+def problem_report(refused: DataFrame, layout: ChangeLayout) -> DataFrame:
+    """One row per refused change and problem, with the change's ``n_copies``."""
     return (
-        checked.select(*layout.position, F.inline("problems"))
+        refused.select(*layout.position, F.inline("problems"))
         .groupBy(*layout.position, "column_name", "reason")
         .agg(F.count("*").alias("n_copies"))
         .select(*layout.position_text, layout.op, "column_name", "reason", "n_copies")

@@ -47,11 +47,20 @@ class Options(Mapping[str, str]):
             raise ValueError(f"the option {name} is required")
         return self[name]
 
+    def names(self, name: str) -> list[str]:
+        """A required, comma-separated list."""
+        return [item.strip() for item in self.require(name).split(",")]
+
+    def choice[T](self, name: str, choices: Mapping[str, T], default: T) -> T:
+        """The one of ``choices`` that the option names, in any case."""
+        known = {text.lower(): value for text, value in choices.items()}
+        text = self.get(name, "").strip().lower()
+        if text and text not in known:
+            raise ValueError(f"the option {name} must be one of: {', '.join(known)}")
+        return known.get(text, default)
+
     def flag(self, name: str, default: bool = False) -> bool:
-        text = (self.get(name) or str(default)).strip().lower()
-        if text not in ("true", "false"):
-            raise ValueError(f"the option {name} must be true or false")
-        return text == "true"
+        return self.choice(name, {"true": True, "false": False}, default)
 
     def for_table(self, table: str, all_tables: Iterable[str] = ()) -> Options:
         """The settings that hold for one table, without those meant for others in ``all_tables``.

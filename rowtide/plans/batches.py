@@ -2,22 +2,27 @@
 
 Each batch begins where the one before it ended, which looks like work for a single task. But a
 block of the log needs to know only one thing about all earlier blocks: which of its first few
-transactions opens a batch. So each block works out, for every such entry, how it would leave off.
-These summaries form a shorter log of the same kind, which is solved in the same way, and then
-every block is cut from its true entry. No task holds more than one block.
+transactions closes a batch. So each block works out, for every such *entry*, how it would leave
+off. These summaries form a shorter log of the same kind, which is solved in the same way, and then
+every block is walked from its true entry. No task holds more than one block.
+
+Transactions and summaries are both *steps* with these columns:
+
+* ``reach``: the row that must fit into the open batch for the batch to go on past this step;
+* ``limit``: the last row that fits into the next batch if the step closes the open one;
+* ``n_closed``: how many batches the step closes in that case.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.values import quotient
-from rowtide.operators.slices import with_cuts_below
+from rowtide.operators.running import Span, running_min, running_sum, with_running
 from rowtide.scratch import materialize
 
 DEFAULT_MAX_EVENTS = 50_000
@@ -29,6 +34,8 @@ MAX_BUDGETS_PER_BLOCK = 64
 # small job to find the end of each is cheap.
 MAX_BLOCKWISE_BUDGET = 1_000_000
 
+_BEYOND_ALL_ROWS = 2**62
+
 
 class BudgetPolicy(Enum):
     """How a row budget treats the transaction that straddles it."""
@@ -39,173 +46,159 @@ class BudgetPolicy(Enum):
     RANKED = "ranked"
     """A transaction joins a batch if its first row fits, so the last one may overshoot."""
 
-    @property
-    def reach(self) -> Column:
-        """The number of the transaction's row that has to fit."""
-        return F.col("running_rows" if self is BudgetPolicy.STRICT else "first_rank")
+    def rows_to_fit(self, n_rows: Column) -> Column:
+        """How many of a transaction's ``n_rows`` have to fit."""
+        return n_rows if self is BudgetPolicy.STRICT else F.when(n_rows > 0, 1)
+
 
+def index_transactions(sizes: DataFrame) -> DataFrame:
+    """Prepare :func:`~rowtide.plans.transactions.transaction_sizes` for :func:`batch_ends`.
 
-def assign_batches(
-    transactions: DataFrame,
+    Adds the rows and transactions up to and including each one, and the one that follows it.
+    """
+    columns = {
+        "running_rows": running_sum("n_rows"),
+        "running_transactions": running_sum(F.lit(1)),
+        "following": running_min(F.struct("offset", "n_rows"), Span.AFTER),
+    }
+    return with_running(materialize(sizes), columns, order=["offset"])
+
+
+def batch_ends(
+    index: DataFrame,
     n_rows: int,
     max_events: int = DEFAULT_MAX_EVENTS,
     policy: BudgetPolicy = BudgetPolicy.STRICT,
     *,
     first_alone: bool = True,
 ) -> DataFrame:
-    """Give each transaction its ``batch_no``, counting from 0.
+    """The transactions that end a batch, each with its ``batch_no``, counting from 0.
 
     Every batch takes at least one transaction, so one that exceeds the budget stalls nothing.
 
     Args:
-        transactions: the result of :func:`~rowtide.plans.transactions.with_row_positions`.
+        index: the result of :func:`index_transactions`.
         n_rows: the number of rows in the log.
         first_alone: whether batch 0 is the first transaction alone, as for a new consumer.
     """
     if max_events < 1:
         raise ValueError("the row budget must be positive")
-    rows_before = F.col("first_rank") - 1
-    room = F.when(F.lit(first_alone) & (rows_before == 0), 0).otherwise(max_events)
-    # A step that opens a batch is followed by the first step whose reach exceeds its limit.
-    steps = transactions.select(
-        policy.reach.alias("reach"),
-        F.greatest(rows_before + room, policy.reach).alias("limit"),
-        rows_before.alias("rows_before"),
-        F.lit(1).cast("bigint").alias("n_opened"),
-        "offset",
-        "n_rows",
+    done = F.col("running_rows")
+    reach = F.nvl(done + policy.rows_to_fit(F.col("following.n_rows")), F.lit(_BEYOND_ALL_ROWS))
+    carried = ["offset", "running_rows", "running_transactions"]
+    steps = index.select(
+        reach.alias("reach"),
+        F.greatest(done + max_events, reach).alias("limit"),
+        F.lit(1).cast("bigint").alias("n_closed"),
+        *carried,
     )
+    if not first_alone:
+        steps = steps.where(F.col("reach") > max_events)
     if max_events > MAX_BLOCKWISE_BUDGET:
-        numbered = _number_one_by_one(steps)
+        closing = _close_one_by_one(materialize(steps))
     else:
-        growth = max(MIN_BUDGETS_PER_BLOCK, min(MAX_BUDGETS_PER_BLOCK, ROWS_PER_BLOCK // max_events))
-        numbered = _Blocks(max_events, growth, n_rows).number(steps, growth * max_events)
-    return numbered.select("offset", "n_rows", F.col("batch_no").cast("bigint"))
+        closing = _close_blockwise(steps, max_events, max_events, n_rows)
+    return closing.select("batch_no", *carried)
 
 
-def describe_batches(assigned: DataFrame) -> DataFrame:
-    """One row per batch of :func:`assign_batches`: its range (``after``, ``through``] and size."""
-    batches = assigned.groupBy("batch_no").agg(
-        F.max("offset").alias("through"),
-        F.count("*").alias("n_transactions"),
-        F.sum("n_rows").alias("n_rows"),
-    )
-    # Each batch is sent to its own number and to the next one, which begins where it ends.
-    own_and_next = batches.withColumn("ahead", F.explode(F.array(F.lit(0), F.lit(1))))
-    is_own = F.col("ahead") == 0
+def describe_batches(ends: DataFrame) -> DataFrame:
+    """One row for each of :func:`batch_ends`: its range (``after``, ``through``] and its size."""
+    ends = materialize(ends)
+    follows = F.col("own.batch_no") == F.col("previous.batch_no") + 1
+
+    def grown(total: str) -> Column:
+        return F.col(f"own.{total}") - F.zeroifnull(f"previous.{total}")
+
     return (
-        own_and_next.groupBy((F.col("batch_no") + F.col("ahead")).alias("batch_no"))
-        .agg(
-            F.max(F.when(~is_own, F.col("through"))).alias("after"),
-            *[F.max(F.when(is_own, F.col(name))).alias(name) for name in batches.columns[1:]],
+        ends.alias("own")
+        .join(ends.alias("previous"), follows, "left")
+        .select(
+            "own.batch_no",
+            F.col("previous.offset").alias("after"),
+            F.col("own.offset").alias("through"),
+            grown("running_transactions").alias("n_transactions"),
+            grown("running_rows").alias("n_rows"),
         )
-        .where(F.isnotnull("through"))
     )
 
 
-def _number_one_by_one(steps: DataFrame) -> DataFrame:
-    steps = materialize(steps)
-    limits = [0]
-    while limit := steps.where(F.col("reach") > limits[-1]).agg(F.min("limit")).first()[0]:
-        limits.append(limit)
-    return with_cuts_below(steps, "batch_no", "reach", limits[1:])
+def _close_one_by_one(steps: DataFrame) -> DataFrame:
+    """The steps that close a batch, the first step being one, found by a query each."""
+    reaches, limit = [], 0
+    while step := steps.where(F.col("reach") > limit).orderBy("reach").first():
+        reaches.append(step.reach)
+        limit = step.limit
+    place = F.array_position(F.lit(reaches).cast("array<bigint>"), F.col("reach"))
+    return steps.where(F.col("reach").isin(reaches)).withColumn("batch_no", place - 1)
 
 
-@dataclass(frozen=True)
-class _Blocks:
-    """Numbers batches in blocks that grow ``growth`` times wider from one level to the next."""
+def _close_blockwise(steps: DataFrame, budget: int, step_width: int, n_rows: int) -> DataFrame:
+    """The steps that close a batch, the first step being one, found in parallel.
 
-    budget: int
-    growth: int
-    n_rows: int
+    Among any ``step_width`` rows of the log there is at most about one budget of steps.
+    """
+    growth = max(MIN_BUDGETS_PER_BLOCK, min(MAX_BUDGETS_PER_BLOCK, ROWS_PER_BLOCK // budget))
+    width = step_width * growth
+    block = quotient(F.col("running_rows"), width).alias("block")
+    blocks = steps.groupBy(block).agg(F.sort_array(F.collect_list(F.struct("*"))).alias("steps"))
+    if n_rows < width:
+        return _walk(blocks, entry=F.lit(0), entry_batch_no=F.lit(0).cast("bigint"))
+
+    blocks = materialize(blocks)
+    summaries = _summarize(blocks, budget, width, growth)
+    entries = _close_blockwise(summaries, budget, width, n_rows).select(block, "reach", "batch_no")
+    return _walk(blocks.join(entries, "block"), F.col("reach"), F.col("batch_no"))
 
-    def number(self, steps: DataFrame, width: int) -> DataFrame:
-        """Add ``opens`` and ``batch_no`` to the steps, working in blocks of ``width`` log rows."""
-        block = quotient(F.col("rows_before"), width).alias("block")
-        blocks = steps.groupBy(block).agg(
-            F.sort_array(F.collect_list(F.struct(*steps.columns))).alias("steps")
-        )
-        if self.n_rows <= width:
-            return self._cut(blocks, entry=F.lit(1), open_batch=F.lit(-1))
-
-        blocks = materialize(blocks)
-        summaries = self.number(self._summarize(blocks, width), width * self.growth)
-        opens = F.col("opens")
-        entries = summaries.groupBy(block).agg(
-            F.max(F.when(opens, F.col("reach"))).alias("entry"),
-            F.min(F.col("batch_no") - F.when(opens, F.col("n_opened")).otherwise(0)).alias("open"),
-        )
-        return self._cut(blocks.join(entries, "block"), F.col("entry"), F.col("open"))
-
-    @staticmethod
-    def _cut(blocks: DataFrame, entry: Column, open_batch: Column) -> DataFrame:
-        """Walk each block from the step that reaches ``entry``, which is null if none opens a batch.
-
-        ``open_batch`` is the number of the batch that is open as the block begins.
-        """
-
-        def batch(reach: Column, limit: Column, number: Column) -> Column:
-            fields = {"reach": reach, "limit": limit, "number": number}
-            return F.struct(*[value.cast("bigint").alias(name) for name, value in fields.items()])
-
-        def take(batches: Column, step: Column) -> Column:
-            latest = F.element_at(batches, -1)
-            opened = batch(step["reach"], step["limit"], latest["number"] + step["n_opened"])
-            overflows = step["reach"] > latest["limit"]
-            return F.when(overflows, F.array_append(batches, opened)).otherwise(batches)
-
-        inherited = F.array(batch(F.lit(0), entry - 1, open_batch))
-        walked = blocks.select(F.aggregate("steps", inherited, take).alias("batches"), "steps")
-        reach = F.col("reach")
-        n_begun = _count_reaching(F.col("batches"), reach, 2 * MAX_BUDGETS_PER_BLOCK + 4)
-        return (
-            walked.select("batches", F.inline("steps"))
-            .withColumn("batch", F.element_at("batches", n_begun))
-            .withColumns({"opens": F.col("batch.reach") == reach, "batch_no": F.col("batch.number")})
-            .drop("batches", "batch")
-        )
 
-    def _summarize(self, blocks: DataFrame, width: int) -> DataFrame:
-        """One step for each possible entry of each block, which stands for the rest of the block.
-
-        A batch from an earlier block ends within one budget of the block's start, so only the steps
-        up to there, and the one after them, can be the entry.
-        """
-        steps = F.col("steps")
-        max_steps = self.growth * (self.budget + 1)
-        # Two batches in a row always hold more than one budget of rows.
-        hops = F.sequence(F.lit(0), F.lit(2 * self.growth + 2))
-
-        def hop(path: Column, _: Column) -> Column:
-            def extended(index: Column) -> Column:
-                n_opened = path["n_opened"] + steps[index]["n_opened"]
-                return F.struct(steps[index]["limit"].alias("limit"), n_opened.alias("n_opened"))
-
-            goes_on = path["limit"] < F.element_at(steps, -1)["reach"]
-            onward = _count_reaching(steps, path["limit"], max_steps, finish=extended)
-            return F.when(goes_on, onward).otherwise(path)
-
-        def summary(entry: Column) -> Column:
-            start = F.struct(entry["limit"].alias("limit"), entry["n_opened"].alias("n_opened"))
-            return F.struct(
-                entry["reach"].alias("reach"),
-                entry["rows_before"].alias("rows_before"),
-                F.aggregate(hops, start, hop).alias("path"),
-            )
-
-        n_entries = _count_reaching(steps, F.col("block") * width + self.budget, max_steps) + 1
-        summaries = blocks.select(F.transform(F.slice(steps, 1, n_entries), summary).alias("all"))
-        return summaries.select(F.inline("all")).select("reach", "rows_before", "path.*")
-
-
-def _count_reaching(
-    items: Column, limit: Column, max_items: int, finish: Callable[[Column], Column] | None = None
-) -> Column:
-    """Binary search: how many of an array's structs, sorted by ``reach``, stay within ``limit``."""
-    strides = F.lit([2**bit for bit in reversed(range(max_items.bit_length()))])
-
-    def advance(count: Column, stride: Column) -> Column:
-        within = F.get(items, count + stride - 1)["reach"] <= limit
-        return F.when(within, count + stride).otherwise(count)
-
-    return F.aggregate(strides, F.lit(0), advance, finish)
+def _walk(blocks: DataFrame, entry: Column, entry_batch_no: Column) -> DataFrame:
+    """The steps of each block that close a batch, from the one that reaches ``entry`` on."""
+
+    def keep_if_closing(closing: Column, step: Column) -> Column:
+        latest = F.element_at(closing, -1)
+        numbered = step.withField("batch_no", latest["batch_no"] + latest["n_closed"])
+        overflows = step["reach"] > latest["limit"]
+        return F.when(overflows, F.array_append(closing, numbered)).otherwise(closing)
+
+    entered = blocks.withColumn("entry", F.filter("steps", lambda step: step["reach"] >= entry)[0])
+    first = F.array(F.col("entry").withField("batch_no", entry_batch_no))
+    walked = entered.select(F.aggregate("steps", first, keep_if_closing).alias("closing"))
+    return walked.select(F.inline_outer("closing"))
+
+
+def _summarize(blocks: DataFrame, budget: int, width: int, growth: int) -> DataFrame:
+    """One step for each possible entry of each block, which stands for the rest of the block.
+
+    A batch from an earlier block ends within one budget of the block's start, so only the steps
+    up to there, and the one after them, can be the entry.
+    """
+    steps = F.col("steps")
+    strides = F.lit([2**bit for bit in reversed(range((growth * (budget + 1)).bit_length()))])
+    # Two batches in a row always hold more than one budget of rows.
+    hops = F.sequence(F.lit(0), F.lit(2 * growth + 2))
+
+    def count_within(limit: Column, then: Callable[[Column], Column] | None = None) -> Column:
+        def advance(count: Column, stride: Column) -> Column:
+            is_within = F.get(steps, count + stride - 1)["reach"] <= limit
+            return F.when(is_within, count + stride).otherwise(count)
+
+        return F.aggregate(strides, F.lit(0), advance, then)
+
+    def leaving(step: Column, n_closed: Column) -> Column:
+        return F.struct(step["limit"].alias("limit"), n_closed.alias("n_closed"))
+
+    def hop(path: Column, _: Column) -> Column:
+        def close_at(index: Column) -> Column:
+            return leaving(steps[index], path["n_closed"] + steps[index]["n_closed"])
+
+        goes_on = path["limit"] < F.element_at(steps, -1)["reach"]
+        return F.when(goes_on, count_within(path["limit"], close_at)).otherwise(path)
+
+    def summary(entry: Column) -> Column:
+        path = F.aggregate(hops, leaving(entry, entry["n_closed"]), hop)
+        return F.struct(entry.alias("entry"), path.alias("path"))
+
+    entries = F.slice(steps, 1, count_within(F.col("block") * width + budget) + 1)
+    summaries = blocks.select(F.transform(entries, summary).alias("summaries"))
+    return summaries.select(F.inline_outer("summaries")).select(
+        "entry.reach", "path.*", "entry.running_rows"
+    )

@@ -92,8 +92,9 @@ def next_offsets(
         .withColumn("first_rank", running_rows - n_rows + 1)
         .withColumn("stretch", quotient(first_rank, budget))
     )
+    charged = first_rank - 1 - read + F.col("recounted")
     fits = F.when(F.isnull("stored"), first_rank == 1).otherwise(
-        (first_rank > read) & (policy.reach - read + F.col("recounted") <= budget)
+        (first_rank > read) & (charged + policy.rows_to_fit(n_rows) <= budget)
     )
     reached = (
         consumers.join(transactions, ["table_name", "max_events", "stretch"], "left")

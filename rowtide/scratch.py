@@ -4,10 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowtide.files import OwnPaths
+
+_temporary: ContextVar[OwnPaths | None] = ContextVar("temporary_steps", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
@@ -44,4 +50,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the result survives the loss of executors, cuts the lineage and gives the
     optimizer true sizes.
     """
-    return write_and_read(rows, new_folder(rows.sparkSession, "step"))
+    folder = new_folder(rows.sparkSession, "step")
+    stored = write_and_read(rows, folder)
+    if temporary := _temporary.get():
+        temporary.add(folder)
+    return stored
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove on exit what the block has materialized, so that a long run doesn't pile it up."""
+    made = OwnPaths(spark)
+    token = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        made.remove_all()

@@ -1,10 +1,11 @@
-"""A Spark session for the command-line entry points."""
+"""Build a Spark session, and run several actions in it at once."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import SparkConf
+from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -22,3 +23,13 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     conf = SparkConf().setAppName(app_name)
     conf.setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
     return SparkSession.builder.config(conf=conf).getOrCreate()
+
+
+def run_together[T](spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
+    """Run independent Spark actions at the same time, and return their results in order.
+
+    If any fail, the first failure is raised once all have ended.
+    """
+    with ThreadPoolExecutor() as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [run.result() for run in runs]

@@ -5,20 +5,19 @@ A batch always ends at an offset, so no rule can split a transaction.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.plans.batches import DEFAULT_MAX_EVENTS, BudgetPolicy, assign_batches
-from rowtide.plans.transactions import with_row_positions
-from rowtide.scratch import materialize
+from rowtide.plans.batches import DEFAULT_MAX_EVENTS, BudgetPolicy, batch_ends, index_transactions
+from rowtide.scratch import temporary_steps
 
 Offset = bytes | int | datetime | str
 
-ENDS_PER_FETCH = 50_000
+MAX_BATCHES_PER_POLL = 100_000
 SAMPLED_ROWS_PER_SHARE = 200
 
 
@@ -36,16 +35,16 @@ class Backlog:
     weights: DataFrame
 
 
-BatchRule = Callable[[Backlog], Iterable[Offset]]
-"""Gives the ends of the batches in rising order. Ends that don't advance are skipped."""
+BatchRule = Callable[[Backlog], Sequence[Offset]]
+"""Gives the ends of the next batches. What lies beyond the last one is polled again."""
 
 
 @dataclass(frozen=True)
 class RowBudget:
     """Batches of ``max_events`` rows at most; a larger transaction forms a batch of its own.
 
-    A consumer without an offset gets the first transaction alone, which tries out its sink cheaply.
-    The whole backlog is planned once instead of being searched again for each batch.
+    A consumer without an offset gets the first transaction alone, which tries its sink out
+    cheaply. A backlog is planned once, instead of being searched again for each batch.
     """
 
     max_events: int = DEFAULT_MAX_EVENTS
@@ -55,26 +54,21 @@ class RowBudget:
         if self.max_events < 1:
             raise ValueError("the row budget must be positive")
 
-    def __call__(self, backlog: Backlog) -> Iterator[Offset]:
+    def __call__(self, backlog: Backlog) -> list[Offset]:
         is_new = backlog.after is None
         if backlog.n_rows <= self.max_events:
-            yield from [backlog.first, backlog.last] if is_new else [backlog.last]
-            return
+            return [backlog.first, backlog.last] if is_new else [backlog.last]
         sizes = backlog.weights.groupBy("offset").agg(F.sum("n_rows").alias("n_rows"))
-        assigned = assign_batches(
-            with_row_positions(sizes),
-            backlog.n_rows,
-            self.max_events,
-            self.policy,
-            first_alone=is_new,
-        )
-        ends = assigned.groupBy("batch_no").agg(F.max("offset"))
-        max_batches = 2 * (backlog.n_rows // self.max_events + 2)
-        if max_batches > ENDS_PER_FETCH:
-            ends = materialize(ends)
-        for start in range(0, max_batches, ENDS_PER_FETCH):
-            fetched = ends.where(F.col("batch_no").between(start, start + ENDS_PER_FETCH - 1))
-            yield from (end for _, end in sorted(fetched.collect()))
+        with temporary_steps(sizes.sparkSession):
+            ends = batch_ends(
+                index_transactions(sizes),
+                backlog.n_rows,
+                self.max_events,
+                self.policy,
+                first_alone=is_new,
+            )
+            due = ends.where(F.col("batch_no") < MAX_BATCHES_PER_POLL).select("offset")
+            return sorted(end for (end,) in due.collect())
 
 
 @dataclass(frozen=True)
@@ -87,14 +81,12 @@ class EqualShares:
 
     n_batches: int
 
-    def __call__(self, backlog: Backlog) -> Iterator[Offset]:
+    def __call__(self, backlog: Backlog) -> list[Offset]:
         chance = self.n_batches * SAMPLED_ROWS_PER_SHARE / backlog.n_rows
         drawn = backlog.weights.where(F.rand(seed=0) < F.col("n_rows") * chance)
-        offsets = sorted(row.offset for row in drawn.collect())
-        if offsets:
-            for share in range(1, self.n_batches):
-                yield offsets[(len(offsets) - 1) * share // self.n_batches]
-        yield backlog.last
+        offsets = [*sorted(row.offset for row in drawn.collect()), backlog.last]
+        shares = range(1, self.n_batches + 1)
+        return [offsets[(len(offsets) - 1) * share // self.n_batches] for share in shares]
 
 
 @dataclass(frozen=True)
@@ -104,4 +96,4 @@ class FixedEnds:
     ends: Sequence[Offset]
 
     def __call__(self, backlog: Backlog) -> list[Offset]:
-        return [*[end for end in sorted(self.ends) if end < backlog.last], backlog.last]
+        return [*self.ends, backlog.last]

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +21,11 @@ from rowtide.sources.spec import SourceSpec
 Loader = Callable[[], DataFrame]
 """Returns a table as it stands at the time of the call."""
 
-MIN_BATCHES_TO_STAGE = 12
+OffsetRange = tuple[Offset | None, Offset]
+"""The offsets above the first, or from the beginning if that is None, through the second."""
+
+MIN_BATCHES_TO_STAGE = 8
+MAX_BATCHES_TO_STAGE = 4096
 
 
 def parquet_table(spark: SparkSession, path: str) -> Loader:
@@ -34,8 +37,8 @@ def parquet_table(spark: SparkSession, path: str) -> Loader:
 class Source(ABC):
     """A table that is read in ranges of its offset column.
 
-    Rows are delivered with the offset's text and, if ``commit_times`` loads the database's map from
-    ``start_lsn`` to ``tran_end_time``, with their commit time in ``lsn_time``.
+    Rows are delivered with the offset's text and, if ``commit_times`` loads the database's map
+    from ``start_lsn`` to ``tran_end_time``, with their commit time in ``lsn_time``.
     """
 
     is_costly_to_reread = False
@@ -68,26 +71,27 @@ class Source(ABC):
     def poll(self, after: Offset | None, through: Offset | None = None) -> Backlog | None:
         """Look at the source afresh; None if it has no rows in the range."""
         self._refresh()
-        weights = self._in_range(self._offset_weights(), "offset", after, through)
-        first, last, n_rows = weights.agg(F.min("offset"), F.max("offset"), F.sum("n_rows")).first()
-        if not n_rows:
-            return None
-        return Backlog(after, first, last, n_rows, self._in_range(weights, "offset", None, last))
-
-    def expect(self, after: Offset | None, ends: Sequence[Offset]) -> None:
-        """Be told which consecutive ranges are about to be read."""
+        first, last, n_rows = self._extent(after, through).first()
+        return Backlog(after, first, last, n_rows, self._weights(after, last)) if n_rows else None
 
     def read(self, after: Offset | None = None, through: Offset | None = None) -> DataFrame:
         """The rows with ``after < offset <= through``; a bound that is None is open."""
         return self._project(self._scan(after, through), after, through)
 
+    def expect(self, ranges: Sequence[OffsetRange]) -> None:
+        """Be told which consecutive ranges will be read next; none when the reading is over."""
+
+    @abstractmethod
+    def _extent(self, after: Offset | None, through: Offset | None) -> DataFrame:
+        """One row with a range's least offset, its greatest and its number of rows."""
+
     @abstractmethod
-    def _offset_weights(self) -> DataFrame:
-        """The table reduced to ``offset`` and ``n_rows``."""
+    def _weights(self, after: Offset | None, through: Offset | None) -> DataFrame:
+        """A range reduced to ``offset`` and ``n_rows``."""
 
     @abstractmethod
     def _scan(self, after: Offset | None, through: Offset | None) -> DataFrame:
-        """The table's own columns for one range."""
+        """A range with the table's own columns."""
 
     def _refresh(self) -> None:
         self._table, self._times = self._load(), self._load_times()
@@ -115,24 +119,28 @@ class Source(ABC):
 class TableSource(Source):
     """A source over anything that Spark can load, such as :func:`parquet_table`.
 
-    A range is read by a pushed-down filter, which skips little if the files aren't in offset order.
-    So a backlog of many batches is first copied to the shared folder, one subfolder per batch, and
-    is thereby scanned once instead of once per batch. The copy is removed when it has been read.
+    A range is read by a pushed-down filter, which skips little if the files aren't in offset
+    order. So a backlog of many batches is first copied to the shared folder, one subfolder per
+    batch, and is thereby scanned once instead of once per batch. The copy is removed after use.
     """
 
     def __init__(
         self, name: str, spec: SourceSpec, load: Loader, commit_times: Loader | None = None
     ) -> None:
         super().__init__(name, spec, load, commit_times)
-        self._own = files.OwnPaths(self.spark)
-        self._stage = ""
-        self._staged: dict[tuple[Offset | None, Offset], str] = {}
+        self._copies = files.OwnPaths(self.spark)
+        self._staged: dict[OffsetRange, list[str]] = {}
 
-    def expect(self, after: Offset | None, ends: Sequence[Offset]) -> None:
-        self._staged = {}
-        self._own.remove_if_own(self._stage)
-        if len(ends) < MIN_BATCHES_TO_STAGE:
+    def expect(self, ranges: Sequence[OffsetRange]) -> None:
+        if ranges and ranges[0] in self._staged:
             return
+        self._staged = {}
+        self._copies.remove_all()
+        if len(ranges) >= MIN_BATCHES_TO_STAGE:
+            self._stage(list(ranges)[:MAX_BATCHES_TO_STAGE])
+
+    def _stage(self, ranges: list[OffsetRange]) -> None:
+        after, ends = ranges[0][0], [through for _, through in ranges]
         batched = with_cuts_below(
             self._scan(after, ends[-1]),
             "_batch",
@@ -140,21 +148,22 @@ class TableSource(Source):
             ends,
             lambda cuts: F.array(*[self._literal(cut) for cut in cuts]),
         )
-        self._stage = new_folder(self.spark, "backlog")
-        batched.hint("rebalance", "_batch").write.partitionBy("_batch").parquet(self._stage)
-        self._own.add(self._stage)
-        written = set(files.list_names(self.spark, self._stage))
-        self._staged = {
-            bounds: f"{self._stage}/_batch={number}"
-            for number, bounds in enumerate(pairwise([after, *ends]))
-            if f"_batch={number}" in written
-        }
-
-    def _offset_weights(self) -> DataFrame:
-        offset = F.col(self.spec.offset_column).alias("offset")
-        return self._table.select(offset, F.lit(1).alias("n_rows"))
+        folder = new_folder(self.spark, "backlog")
+        batched.hint("rebalance", "_batch").write.partitionBy("_batch").parquet(folder)
+        self._copies.add(folder)
+        written = set(files.list_names(self.spark, folder))
+        for number, bounds in enumerate(ranges):
+            name = f"_batch={number}"
+            self._staged[bounds] = [f"{folder}/{name}"] if name in written else []
+
+    def _extent(self, after: Offset | None, through: Offset | None) -> DataFrame:
+        return self._weights(after, through).agg(F.min("offset"), F.max("offset"), F.count("*"))
+
+    def _weights(self, after: Offset | None, through: Offset | None) -> DataFrame:
+        rows = self._in_range(self._table, self.spec.offset_column, after, through)
+        return rows.select(self.spec.offset_column, F.lit(1)).toDF("offset", "n_rows")
 
     def _scan(self, after: Offset | None, through: Offset | None) -> DataFrame:
-        if folder := self._staged.get((after, through)):
-            return self.spark.read.schema(self._table.schema).parquet(folder)
+        if (after, through) in self._staged:
+            return self.spark.read.schema(self._table.schema).parquet(*self._staged[after, through])
         return self._in_range(self._table, self.spec.offset_column, after, through)

@@ -1,14 +1,15 @@
 """Streams over change files that a capture tool lands in a folder.
 
 Unlike a polled table, files may bring changes late, out of order and more than once. They are read
-by Spark's file source, so the result is a streaming DataFrame that works with any of Spark's sinks.
+by Spark's file source, so the result is a streaming DataFrame that works with any of its sinks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,15 +17,26 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from rowtide.layout import ChangeLayout
-from rowtide.tables import StoredTable, Warehouse
+from rowtide.operators.changes import deciding_changes, keyless
+from rowtide.operators.skew import top_row_per_key
+from rowtide.session import run_together
+from rowtide.tables import KeyedTable, StoredTable, Warehouse
 
 
 def landed_changes(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that appear in ``folder``, oldest first, as a streaming DataFrame."""
+    """The Parquet files that appear at a folder or pattern, oldest first, as a stream."""
     limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(schema).options(**limits).parquet(folder)
+    return spark.readStream.schema(schema).options(**limits).parquet(path)
+
+
+def take_available(
+    changes: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str
+) -> None:
+    """Hand ``write`` the files of a :func:`landed_changes` stream that are new, then stop."""
+    writer = changes.writeStream.foreachBatch(write).trigger(availableNow=True)
+    writer.start(checkpointLocation=checkpoint).awaitTermination()
 
 
 @contextmanager
@@ -49,28 +61,49 @@ def independent_copies(
 
 @dataclass(frozen=True)
 class DeduplicatedHistory:
-    """A history table that takes each change once, however often and however late it is delivered.
+    """A ``foreachBatch`` function that appends each change once, however often or late it comes.
 
     The table itself is the memory of what has been seen, so there is no state that grows without
     bound or expires, and a batch that is run again adds nothing. Only the position columns within
-    the batch's range of offsets are read from it.
+    the batch's range of offsets are read from it, and a small batch doesn't make them shuffle.
     """
 
     table: StoredTable
     layout: ChangeLayout
-    checkpoint: str
-
-    def ingest_available(self, changes: DataFrame) -> None:
-        """Take in the files of a :func:`landed_changes` stream that haven't been read, then stop."""
-        if not self.table.exists:
-            self.table.create(changes.schema)
-        writer = changes.writeStream.foreachBatch(self.append_unseen).trigger(availableNow=True)
-        writer.start(checkpointLocation=self.checkpoint).awaitTermination()
 
-    def append_unseen(self, delivered: DataFrame, _batch_id: int) -> None:
+    def __call__(self, delivered: DataFrame, _batch_id: int) -> None:
         lsn, position = self.layout.lsn, self.layout.position
-        first, last = delivered.agg(F.min(lsn), F.max(lsn)).first()
-        if first is None:
+        once = top_row_per_key(delivered, position, [F.col(lsn)])
+        if not self.table.exists:
+            self.table.create(once)
             return
-        seen = self.table.read().where(F.col(lsn).between(F.lit(first), F.lit(last)))
-        self.table.append(delivered.dropDuplicates(position).join(seen, position, "left_anti"))
+        first, last = delivered.agg(F.min(lsn), F.max(lsn)).first()
+        if first is not None:
+            nearby = self.table.read().where(F.col(lsn).between(F.lit(first), F.lit(last)))
+            seen = nearby.join(delivered, position, "left_semi")
+            self.table.append(once.join(seen, position, "left_anti"))
+
+
+@dataclass(frozen=True)
+class UnorderedReplica:
+    """A ``foreachBatch`` function that applies changes to a keyed table in whatever order they come.
+
+    The table must be versioned by the log position. It then remembers, even for a deleted key,
+    which change wrote it last, so that an older one can't overwrite or revive the row.
+    """
+
+    table: KeyedTable
+    layout: ChangeLayout
+    quarantine: StoredTable
+
+    def __post_init__(self) -> None:
+        if list(self.table.manifest.version_by) != self.layout.position:
+            raise ValueError(f"{self.table} isn't versioned by {self.layout.position}")
+
+    def __call__(self, delivered: DataFrame, batch_id: int) -> None:
+        layout, set_aside = self.layout, DeduplicatedHistory(self.quarantine, self.layout)
+        actions = [
+            partial(self.table.merge, deciding_changes(delivered, layout), layout.is_delete),
+            partial(set_aside, keyless(delivered, layout), batch_id),
+        ]
+        run_together(delivered.sparkSession, actions)

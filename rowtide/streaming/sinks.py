@@ -3,30 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Self
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.layout import COMMIT_TIME, ChangeLayout
-from rowtide.operators.changes import ApplyMode, deciding_changes, keyless
+from rowtide.operators.changes import ApplyMode, deciding_changes, keyless, with_null_position
+from rowtide.session import run_together
 from rowtide.sources import Source
 from rowtide.streaming.batch import Batch, Sink, Transform
 from rowtide.tables import KeyedTable, StoredTable, TotalsTable
 
 
-def run_together(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> None:
-    """Run independent Spark actions at the same time; raise the first failure once all have ended."""
-    with ThreadPoolExecutor(len(actions)) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for run in runs:
-        run.result()
-
-
 def console_sink(batch: Batch) -> None:
     """Print the head of each batch. The sink options ``numRows`` and ``truncate`` apply."""
     print(f"Batch {batch.number}, through {batch.offset}")
@@ -124,12 +115,8 @@ class SoftDeleteSink:
 
     def create_table(self, initial: DataFrame) -> None:
         """Create the table from a first load, with the columns that this sink maintains."""
-        types = {
-            "changed_at": "timestamp_ntz",
-            **dict(zip(self.layout.position, ("binary", "binary", "int"))),
-        }
-        nulls = {name: F.lit(None).cast(data_type) for name, data_type in types.items()}
-        rows = initial.withColumns({"is_deleted": F.lit(False), **nulls})
+        flags = {"is_deleted": F.lit(False), "changed_at": F.lit(None).cast("timestamp_ntz")}
+        rows = with_null_position(initial.withColumns(flags), self.layout)
         self.table.create(rows, self.layout.keys, version_by=self.layout.position)
 
     def __call__(self, batch: Batch) -> None:
@@ -159,12 +146,18 @@ class LiveTotalsSink:
         run_together(batch.rows.sparkSession, actions)
 
     def _apply(self, batch: Batch) -> None:
-        # The totals go first, while the replica still holds the rows that the batch replaces.
-        if (unseen := batch.beyond(self.totals.offset)) is not None:
-            net = deciding_changes(unseen, self.layout)
-            replaced = self.rows.read().join(net, list(self.layout.keys), "left_semi")
-            added = self.summarize(net.where(self.layout.is_upsert))
-            taken_back = self.totals.negated(self.summarize(replaced))
-            self.totals.append(added.unionByName(taken_back), batch.offset)
-        if (unseen := batch.beyond(self.rows.offset)) is not None:
-            self.rows.merge(deciding_changes(unseen, self.layout), self.layout.is_delete, batch.offset)
+        if (unseen := batch.beyond(self.rows.offset)) is None:
+            return
+        layout, held = self.layout, self.rows.read()
+        net = deciding_changes(unseen, layout).select(layout.op, *held.columns).persist()
+        try:
+            # The totals go first, while the replica still holds the rows that the batch replaces.
+            if self.totals.offset == self.rows.offset:
+                added = self.summarize(net.where(layout.is_upsert))
+                replaced = self.summarize(held.join(net, list(layout.keys), "left_semi"))
+                self.totals.append(added.unionByName(self.totals.negated(replaced)), batch.offset)
+            if self.totals.offset != batch.offset:
+                raise RuntimeError(f"a batch must end at {self.totals.offset}, as the totals do")
+            self.rows.merge(net, layout.is_delete, batch.offset)
+        finally:
+            net.unpersist()

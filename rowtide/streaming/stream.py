@@ -1,8 +1,9 @@
 """Poll a source and hand its new rows to a sink, in batches of whole transactions.
 
-A Python streaming source can't use JDBC or run a Spark job to find its next offset. So the query is
-driven by Spark's ``rate-micro-batch`` clock, and each of its micro-batches reads one offset range as
-an ordinary DataFrame. The rows stay in the JVM, and filters and column pruning reach the source.
+A Python streaming source can neither use JDBC nor run a Spark job to find its next offset. So the
+streaming query reads Spark's ``rate-micro-batch`` clock, and each trigger reads the offset ranges
+that are due as ordinary DataFrames. The rows stay in the JVM, and filters and column pruning
+reach the source.
 """
 
 from __future__ import annotations
@@ -11,30 +12,28 @@ import logging
 import math
 import threading
 import time
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import KW_ONLY, dataclass, field
-from itertools import batched
 from typing import Self
 
 from pyspark.sql import DataFrame
 
 from rowtide.options import Options
-from rowtide.sources.rules import Backlog, Offset
+from rowtide.sources.rules import Offset
 from rowtide.sources.source import Source
 from rowtide.streaming.batch import Batch, Sink, Transform
-from rowtide.streaming.checkpoint import BatchRecord, StreamCheckpoint
+from rowtide.streaming.consumer import Consumer
 from rowtide.tables import Warehouse
 
 logger = logging.getLogger(__name__)
 
 DEFAULT_POLL_SECONDS = 10
-BATCHES_ANNOUNCED_AT_ONCE = 4096
 CHECK_SECONDS = 0.02
 
 
 @dataclass(frozen=True)
 class Patience:
-    """Give up waiting after ``tries`` looks in a row, ``pause_seconds`` apart, find no progress."""
+    """Give up waiting once ``tries`` looks in a row, ``pause_seconds`` apart, find no progress."""
 
     tries: int = 7
     pause_seconds: float = 15
@@ -44,17 +43,17 @@ class Patience:
 class ChangeStream:
     """The description of a stream. It can be started many times, but runs only once at a time.
 
-    It begins where its checkpoint says; without one, after the offset stored for ``app_name`` and the
-    source; without that, after ``start_after``; and otherwise at the source's beginning. The offset
-    is committed after the sink has taken each batch.
+    It goes on from its checkpoint or, lacking one, from the offset stored for ``app_name`` and the
+    source. The offset is committed after the sink has taken each batch.
 
     Attributes:
-        poll_seconds: the time from one look at the source to the next.
-        paced: deliver only one batch per poll interval, to spare the source. By default the batches
-            of a backlog follow each other at once.
+        poll_seconds: the trigger interval, at which the source is looked at.
+        paced: deliver only one batch per trigger, to spare the source. By default the batches of
+            a backlog follow each other at once.
         transform: applied to the rows on their way to the sink.
         sink_options: handed to the sink with every batch.
-        start_after, stop_at: offsets, as text. Rows beyond ``stop_at`` are never read.
+        start_after: the offset, as text, from which a stream without any progress goes on.
+        stop_at: the offset, as text, beyond which no row is read.
     """
 
     source: Source
@@ -69,16 +68,49 @@ class ChangeStream:
     start_after: str | None = None
     stop_at: str | None = None
 
-    def start(self, *, full_mode: bool = False) -> RunningStream:
-        """Start polling. In ``full_mode``, first clear the checkpoint and the stored offset."""
-        return RunningStream(self, full_mode)
+    def start(self, *, full_mode: bool = False, once: bool = False) -> RunningStream:
+        """Start polling.
+
+        Args:
+            full_mode: first clear the checkpoint and the stored offset, and read from the start.
+            once: take only the present backlog, one micro-batch per batch and without pauses.
+        """
+        consumer = Consumer(
+            self.source,
+            self.warehouse,
+            self.app_name,
+            start_after=self.start_after,
+            full_mode=full_mode,
+        )
+        return RunningStream(self, consumer, once)
 
     def catch_up(self, *, full_mode: bool = False) -> RunningStream:
         """Deliver all that the source holds now, then stop."""
-        with self.start(full_mode=full_mode) as running:
+        with self.start(full_mode=full_mode, once=True) as running:
             running.await_backlog()
         return running
 
+    def follow(self, *, full_mode: bool = False) -> None:
+        """Deliver the backlog and go on polling, until the query is stopped or fails."""
+        with self.start(full_mode=full_mode) as running:
+            running.query.awaitTermination()
+
+    def deliver(self, number: int, after: Offset | None, through: Offset) -> None:
+        """Hand one range to the sink, without touching the stream's progress."""
+
+        def read_after(offset: Offset | None) -> DataFrame:
+            rows = self.source.read(offset, through)
+            return self.transform(rows) if self.transform else rows
+
+        rows = read_after(after)
+        options, offset_format = Options(self.sink_options), self.source.spec.offset_format
+        if self.source.is_costly_to_reread:
+            rows.persist()
+        try:
+            self.sink(Batch(number, rows, after, through, options, offset_format, read_after))
+        finally:
+            rows.unpersist()
+
 
 class RunningStream:
     """A started :class:`ChangeStream`. As a context manager, it stops the stream on exit.
@@ -89,37 +121,26 @@ class RunningStream:
         n_batches: the batches delivered and committed since the start.
     """
 
-    def __init__(self, stream: ChangeStream, full_mode: bool) -> None:
-        self.name = f"{stream.app_name}/{stream.source.name}"
+    def __init__(self, stream: ChangeStream, consumer: Consumer, once: bool) -> None:
+        self.name = consumer.name
+        self.resumed_from = consumer.offset
         self.n_batches = 0
         self._stream = stream
-        self._source = stream.source
-        self._format = stream.source.spec.offset_format
-        self._stop_at = self._parse(stream.stop_at)
-        self._poll_now = threading.Event()
-        self._stopping = threading.Event()
+        self._consumer = consumer
+        self._once = once
+        self._stop_at = consumer.parse(stream.stop_at)
+        self._polled_at = self._caught_up_as_of = -math.inf
+        self._is_stopping = False
         self._busy = threading.Lock()
-        self._caught_up_as_of = -math.inf
         self._failure: Exception | None = None
 
-        spark = stream.source.spark
-        folder = stream.warehouse.checkpoint_folder(stream.app_name, stream.source.name)
-        self._checkpoint = StreamCheckpoint(spark, folder)
-        stream.warehouse.offsets.create_if_missing()
-        if full_mode:
-            stream.warehouse.offsets.clear(stream.app_name, stream.source.name)
-            self._checkpoint.clear()
-        self._position = None if full_mode else self._starting_position()
-        self.resumed_from = self.offset
-        logger.info("%s reads %r from %s", self.name, self._source, self.offset or "the beginning")
-
-        self._ends = self._poll_for_ends()
-        clock = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
+        logger.info("%s reads %r from %s", self.name, stream.source, self.offset or "the beginning")
         self.query = (
-            clock.load()
-            .writeStream.foreachBatch(self._run_micro_batch)
-            .trigger(processingTime=f"{stream.poll_seconds if stream.paced else 0} seconds")
-            .start(checkpointLocation=self._checkpoint.spark_location)
+            stream.source.spark.readStream.format("rate-micro-batch")
+            .load(rowsPerBatch=1, numPartitions=1)
+            .writeStream.foreachBatch(self._on_trigger)
+            .trigger(processingTime=f"{0 if once else stream.poll_seconds} seconds")
+            .start(checkpointLocation=f"{consumer.checkpoint_folder}/query")
         )
 
     def __enter__(self) -> Self:
@@ -131,7 +152,7 @@ class RunningStream:
     @property
     def offset(self) -> str | None:
         """The offset through which the source has been delivered, as text."""
-        return None if self._position is None else self._format.to_text(self._position)
+        return self._consumer.offset
 
     @property
     def has_caught_up(self) -> bool:
@@ -142,7 +163,7 @@ class RunningStream:
         """False once the stream has been stopped. If it has failed, raises what made it fail."""
         if self.query.isActive:
             return True
-        if not self._stopping.is_set() and (failure := self.query.exception()):
+        if not self._is_stopping and (failure := self.query.exception()):
             raise self._failure or failure
         return False
 
@@ -152,22 +173,22 @@ class RunningStream:
 
     def await_offset(self, offset: str, patience: Patience | None = None) -> None:
         """Wait until a batch that ends at or beyond ``offset`` has been committed."""
-        wanted = self._parse(offset)
-        self._await(lambda: self._position is not None and self._position >= wanted, patience)
+        consumer, wanted = self._consumer, self._consumer.parse(offset)
+        self._await(lambda: consumer.position is not None and consumer.position >= wanted, patience)
 
     def process_available(self, patience: Patience | None = None) -> None:
-        """Poll at once, and wait until all that the source holds now has been delivered."""
+        """Wait for the next poll, and until all that it finds has been delivered."""
+        if self._once:
+            raise RuntimeError(f"the stream {self.name} polls only once")
         now = time.monotonic()
-        self._poll_now.set()
         self._await(lambda: self._caught_up_as_of >= now, patience)
 
     def stop(self) -> None:
         """Stop, after the batch under way has been committed."""
-        self._stopping.set()
-        self._poll_now.set()
+        self._is_stopping = True
         with self._busy:
-            self.query.stop()
-            self._source.expect(self._position, [])
+            self._stream.source.expect([])
+        self.query.stop()
 
     def _await(self, is_done: Callable[[], bool], patience: Patience | None) -> None:
         limit = patience.tries * patience.pause_seconds if patience else math.inf
@@ -181,97 +202,25 @@ class RunningStream:
                 raise TimeoutError(f"{self.name} stood at {self.offset} for {patience.tries} tries")
             time.sleep(CHECK_SECONDS)
 
-    def _parse(self, offset: str | None) -> Offset | None:
-        return None if offset is None else self._format.from_text(offset)
-
-    def _starting_position(self) -> Offset | None:
-        if latest := self._checkpoint.latest:
-            return self._parse(latest.after)
-        stored = self._stream.warehouse.offsets.get(self._stream.app_name, self._source.name)
-        if stored is not None:
+    def _on_trigger(self, _clock: DataFrame, _trigger_no: int) -> None:
+        with self._busy:
             try:
-                return self._parse(stored)
-            except ValueError:
-                logger.warning("%s ignores its malformed stored offset %r", self.name, stored)
-        return self._parse(self._stream.start_after)
-
-    def _run_micro_batch(self, _clock: DataFrame, micro_batch_id: int) -> None:
-        if self._stopping.is_set() or not self._busy.acquire(blocking=False):
-            return
-        try:
-            if record := self._next_record(micro_batch_id):
-                self._deliver(record)
-        except Exception as error:
-            self._failure = error
-            raise
-        finally:
-            self._busy.release()
-
-    def _next_record(self, micro_batch_id: int) -> BatchRecord | None:
-        """The range of this micro-batch: the recorded one if Spark is retrying it, else a new one."""
-        latest = self._checkpoint.latest
-        if latest and latest.micro_batch_id == micro_batch_id:
-            return latest
-        if latest:
-            self._position = self._parse(latest.through)
-        end = next(self._ends, None)
-        if end is None:
-            return None
-        number = latest.number + 1 if latest else 0
-        record = BatchRecord(micro_batch_id, number, self.offset, self._format.to_text(end))
-        self._checkpoint.record(record)
-        return record
-
-    def _deliver(self, record: BatchRecord) -> None:
-        stream, through = self._stream, self._parse(record.through)
-
-        def read_after(after: Offset | None) -> DataFrame:
-            rows = self._source.read(after, through)
-            return stream.transform(rows) if stream.transform else rows
-
-        after = self._parse(record.after)
-        rows = read_after(after)
-        if self._source.is_costly_to_reread:
-            rows.persist()
-        try:
-            options = Options(stream.sink_options)
-            stream.sink(Batch(record.number, rows, after, through, options, self._format, read_after))
-        finally:
-            rows.unpersist()
-        stream.warehouse.offsets.commit(stream.app_name, self._source.name, record.through)
-        self._position = through
-        self.n_batches += 1
-        logger.info("%s committed batch %d through %s", self.name, record.number, record.through)
-
-    def _poll_for_ends(self) -> Iterator[Offset | None]:
-        """The end of each batch to come, and None for each poll that finds nothing."""
-        while not self._stopping.is_set():
-            began = time.monotonic()
-            found = backlog = self._source.poll(self._position, self._stop_at)
-            while backlog:
-                for ends in batched(self._advancing_ends(backlog), BATCHES_ANNOUNCED_AT_ONCE):
-                    self._source.expect(self._position, ends)
-                    yield from ends
-                is_drained = self._position >= found.last
-                backlog = None if is_drained else self._source.poll(self._position, found.last)
-            self._caught_up_as_of = began
-            if not found:
-                yield None
-            self._pause_until(began + self._stream.poll_seconds)
-
-    def _advancing_ends(self, backlog: Backlog) -> Iterator[Offset]:
-        previous = backlog.after
-        for end in self._source.spec.batch_rule(backlog):
-            end = min(end, backlog.last)
-            if previous is None or end > previous:
-                yield (previous := end)
-        if previous == backlog.after:
-            raise RuntimeError(f"the batch rule of {self.name} doesn't advance from {self.offset}")
-
-    def _pause_until(self, deadline: float) -> None:
-        """Sleep between polls, looking up each second in case Spark has stopped the query."""
-        while (left := deadline - time.monotonic()) > 0 and not self._poll_now.wait(min(left, 1)):
-            if not self.query.isActive:
-                self._stopping.set()
-                return
-        self._poll_now.clear()
+                if not (self._is_stopping or (self._once and self.has_caught_up)):
+                    self._deliver_due()
+            except Exception as error:
+                self._failure = error
+                raise
+
+    def _deliver_due(self) -> None:
+        consumer = self._consumer
+        if not consumer.is_behind:
+            self._polled_at = time.monotonic()
+            consumer.poll(self._stop_at)
+        while consumer.is_behind and not self._is_stopping:
+            with consumer.next_batch() as (number, bounds):
+                self._stream.deliver(number, *bounds)
+            self.n_batches += 1
+            if self._once or self._stream.paced:
+                break
+        if not consumer.is_behind:
+            self._caught_up_as_of = self._polled_at

@@ -28,6 +28,8 @@ _DELETED = "_deleted"
 class KeyedTable(StoredTable):
     """A table in which a row that is written replaces or deletes the row with its key."""
 
+    _GROWTH_PER_MERGE = 1
+
     def create(
         self,
         rows: DataFrame | StructType,
@@ -40,7 +42,7 @@ class KeyedTable(StoredTable):
         """Define the table and load ``rows``, one per key, or none if a schema is given.
 
         An earlier table at this path is replaced. With ``version_by``, a row doesn't replace one
-        that is greater in those columns, so rows may be put in any order.
+        that is greater in those columns, even a deleted one, so rows may come in any order.
         """
         if not keys or (buckets and buckets.column not in keys):
             raise ValueError("a keyed table needs a key, which must include the bucket column")
@@ -81,10 +83,19 @@ class KeyedTable(StoredTable):
         return super()._file_schema(manifest).add(_DELETED, "boolean")
 
     def _combine(self, manifest: Manifest, parts: list[DataFrame]) -> DataFrame:
-        rows = stack(part.withColumn("_part_no", F.lit(no)) for no, part in enumerate(parts))
-        keys = [*manifest.keys, BUCKET] if manifest.buckets else manifest.keys
-        order = [F.desc(name) for name in (*manifest.version_by, "_part_no")]
-        return top_row_per_key(rows, keys, order).drop("_part_no")
+        keys = [*manifest.keys, BUCKET] if manifest.buckets else list(manifest.keys)
+
+        def newest(parts: list[DataFrame]) -> DataFrame:
+            rows = stack(part.withColumn("_part_no", F.lit(no)) for no, part in enumerate(parts))
+            order = [F.desc(name) for name in (*manifest.version_by, "_part_no")]
+            return top_row_per_key(rows, keys, order).drop("_part_no")
+
+        if manifest.version_by or not manifest.is_mostly_first_part:
+            return newest(parts)
+        # While the later keys are few enough to be broadcast, the bulk isn't shuffled at all.
+        bulk, *later = parts
+        untouched = bulk.join(stack(later), keys, "left_anti").select(bulk.columns)
+        return untouched.unionByName(newest(later))
 
     def _visible(self, manifest: Manifest, rows: DataFrame) -> DataFrame:
         return rows.where(f"{_DELETED} IS NOT TRUE").drop(_DELETED)
@@ -97,6 +108,8 @@ class TotalsTable(StoredTable):
     null is a key like any other.
     """
 
+    _GROWTH_PER_MERGE = 1
+
     def create(
         self, rows: DataFrame | StructType, keys: Sequence[str], *, offset: str | None = None
     ) -> Self:

@@ -30,6 +30,10 @@ GRACE_SECONDS = 3600
 class StoredTable:
     """An append-only table. Subclasses say how rows with the same key combine."""
 
+    # A part is rewritten only once this many times its size has been added after it. So a row is
+    # rewritten a logarithmic number of times, and the number of parts stays logarithmic too.
+    _GROWTH_PER_MERGE = 4
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
@@ -58,18 +62,12 @@ class StoredTable:
         """The offset through which the source has been written to the table, if there is one."""
         return (self._journal.read() or {}).get("offset")
 
-    def create(
-        self,
-        rows: DataFrame | StructType,
-        *,
-        buckets: Buckets | None = None,
-        offset: str | None = None,
-    ) -> Self:
+    def create(self, rows: DataFrame | StructType, *, offset: str | None = None) -> Self:
         """Define the table and load ``rows``, or none if a schema is given.
 
         An earlier table at this path is replaced, though its files are left alone.
         """
-        return self._define(rows, buckets=buckets, offset=offset)
+        return self._define(rows, offset=offset)
 
     def read(self, *, with_bucket: bool = False) -> DataFrame:
         """The table as it stands now; later writes don't change the result.
@@ -86,11 +84,9 @@ class StoredTable:
         manifest = self._commit(
             lambda old: replace(old, parts=(*old.parts, part), offset=offset or old.offset)
         )
-        # A part is rewritten only once as much has been added after it. So a row is rewritten a
-        # logarithmic number of times, and the number of parts stays logarithmic too.
         sizes = [part.n_bytes for part in manifest.parts]
         for first in range(len(sizes) - PARTS_PER_MERGE + 1):
-            if sizes[first] <= sum(sizes[first + 1 :]):
+            if sizes[first] * self._GROWTH_PER_MERGE <= sum(sizes[first + 1 :]):
                 self._merge_parts(manifest, first)
                 break
 
@@ -138,7 +134,8 @@ class StoredTable:
         return self
 
     def _write_part(self, manifest: Manifest, rows: DataFrame) -> Part:
-        if missing := [name for name in manifest.schema.names if name not in rows.columns]:
+        given = {name.lower() for name in rows.columns}
+        if missing := [name for name in manifest.schema.names if name.lower() not in given]:
             raise ValueError(f"the rows for {self} lack these columns: {', '.join(missing)}")
         rows = rows.to(self._file_schema(manifest))
         if buckets := manifest.buckets:
@@ -163,7 +160,10 @@ class StoredTable:
         """Replace the parts from number ``first`` on by one."""
         kept, merged = manifest.parts[:first], manifest.parts[first:]
         rows = self._combined(replace(manifest, parts=merged))
-        part = self._write_part(manifest, rows if kept else self._visible(manifest, rows))
+        may_meet_older_rows = kept or manifest.version_by
+        if not may_meet_older_rows:
+            rows = self._visible(manifest, rows)
+        part = self._write_part(manifest, rows)
 
         def swap(current: Manifest) -> Manifest:
             n_known = len(manifest.parts)

@@ -7,6 +7,7 @@ from urllib.parse import quote
 from pyspark.sql import SparkSession
 
 from rowtide.scratch import new_folder
+from rowtide.tables.journal import Journal
 from rowtide.tables.keyed import KeyedTable, TotalsTable
 from rowtide.tables.offsets import OffsetTable
 from rowtide.tables.stored import StoredTable
@@ -37,11 +38,15 @@ class Warehouse:
         """The changes that couldn't be applied to a target."""
         return StoredTable(self.spark, self._path("quarantine", target_name.lower()))
 
+    def report(self, name: str) -> Journal:
+        """The key figures of a job's latest run."""
+        return Journal(self.spark, self._path("reports", name))
+
     def checkpoint_folder(self, app_name: str, source_name: str) -> str:
         return self._path("checkpoints", app_name, source_name)
 
     def output_folder(self, name: str) -> str:
-        """A place for plain Parquet output, such as exports and reports."""
+        """A place for plain Parquet output, such as exports. Jobs refuse to overwrite it."""
         return self._path("output", name)
 
     def _path(self, *names: str) -> str:
