@@ -8,10 +8,11 @@ from collections.abc import Iterable, Iterator, Mapping
 MASK = "****"
 
 _SECRET_NAME = re.compile(r"password|passwd|pwd|secret|token", re.IGNORECASE)
-_SECRET_IN_URL = re.compile(
-    rf"((?:{_SECRET_NAME.pattern})\s*=\s*)(?:\{{(?:[^}}]|\}}\}})*\}}|[^;&]*)|(//[^/:@;]+:)[^/@;]*(?=@)",
-    re.IGNORECASE,
+# In a URL, a secret is a parameter's value, which may stand in braces, or follows a user's name.
+_SECRET_PARAMETER = re.compile(
+    rf"((?:{_SECRET_NAME.pattern})\s*=\s*)" r"(?:\{(?:[^}]|\}\})*\}|[^;&]*)", re.IGNORECASE
 )
+_SECRET_AFTER_USER = re.compile(r"(//[^/:@;]+:|:[^/:@;]+/)[^/@;]*(?=@)")
 
 # A key ends at the first white space, "=" or ":" that has no backslash before it.
 _PROPERTY = re.compile(r"((?:\\.|[^\\\s=:])*)\s*[=:]?\s*(.*)")
@@ -79,7 +80,9 @@ class Options(Mapping[str, str]):
 def _masked(name: str, value: str) -> str:
     if _SECRET_NAME.search(name):
         return MASK
-    return _SECRET_IN_URL.sub(lambda found: (found[1] or found[2]) + MASK, value)
+    for pattern in (_SECRET_PARAMETER, _SECRET_AFTER_USER):
+        value = pattern.sub(rf"\1{MASK}", value)
+    return value
 
 
 def parse_arguments(arguments: Iterable[str]) -> dict[str, str]:
