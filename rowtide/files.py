@@ -30,6 +30,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(location)]
 
 
+def last_name(spark: SparkSession, pattern: str) -> str | None:
+    """Of the files that match a pattern, the name that sorts last."""
+    fs, location = _locate(spark, pattern)
+    found = fs.globStatus(location)
+    return found[-1].getPath().getName() if found else None
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     fs, location = _locate(spark, path)
     return fs.getContentSummary(location).getLength()
@@ -69,17 +76,21 @@ class OwnPaths:
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
-        self._made: set[str] = set()
+        self._made: list[str] = []
+        self._lock = threading.RLock()
 
     def add(self, path: str) -> None:
-        self._made.add(path)
+        with self._lock:
+            self._made.append(path)
 
     def remove_if_own(self, path: str) -> None:
-        if path in self._made:
-            self._made.discard(path)
-            fs, location = _locate(self._spark, path)
-            fs.delete(location, True)
-
-    def remove_all(self) -> None:
-        for path in list(self._made):
-            self.remove_if_own(path)
+        with self._lock:
+            if path in self._made:
+                self._made.remove(path)
+                fs, location = _locate(self._spark, path)
+                fs.delete(location, True)
+
+    def remove_all(self, but_newest: int = 0) -> None:
+        with self._lock:
+            while len(self._made) > but_newest:
+                self.remove_if_own(self._made[0])

@@ -19,7 +19,7 @@ from rowtide.jobs.billing import (
 )
 from rowtide.layout import COMMIT_TIME, LSN_TEXT
 from rowtide.operators.changes import compact, offset_range, readable, with_commit_time
-from rowtide.operators.numbering import sorted_with_row_numbers
+from rowtide.operators.running import running_sum, with_running
 from rowtide.operators.validation import problem_report, validate
 from rowtide.plans.batches import DEFAULT_MAX_EVENTS
 from rowtide.plans.consumers import low_mark
@@ -131,10 +131,13 @@ def change_range_export(
         offset_range(rows, ADJUSTMENTS.lsn, *bounds)
         for rows in billing.tables("adjustment_changes", "lsn_times")
     )
-    # A row's place in the input files lets the sort spread its copies over several tasks.
-    placed = changes.withColumn("place", F.monotonically_increasing_id())
-    numbered = sorted_with_row_numbers(
-        with_commit_time(placed, times, ADJUSTMENTS.lsn), [*ADJUSTMENTS.position, "place"], "row_no"
+    # A row's place in its file lets the sort spread its copies over several tasks.
+    placed = changes.withColumn("place", F.col("_metadata.row_index"))
+    numbered = with_running(
+        with_commit_time(placed, times, ADJUSTMENTS.lsn),
+        {"row_no": running_sum(F.lit(1))},
+        order=[*ADJUSTMENTS.position, "place"],
+        cut_like=placed,
     )
     export = numbered.select(
         "row_no",

@@ -15,8 +15,7 @@ from rowtide.operators.frames import stack, stack_labelled
 from rowtide.plans.batches import (
     DEFAULT_MAX_EVENTS,
     BudgetPolicy,
-    batch_ends,
-    describe_batches,
+    cut_into_batches,
     index_transactions,
 )
 from rowtide.plans.consumers import lag, next_offsets
@@ -79,7 +78,7 @@ def _batch_plans(changes: DataFrame, budgets: Sequence[int], policy: BudgetPolic
     n_rows = changes.count()
 
     def plan(budget: int) -> DataFrame:
-        return describe_batches(batch_ends(index, n_rows, budget, policy)).select(
+        return cut_into_batches(index, n_rows, budget, policy).select(
             F.lit(budget).alias("max_events"),
             "batch_no",
             hex_text("after").alias("after_lsn"),

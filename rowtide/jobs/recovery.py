@@ -50,7 +50,7 @@ def _run_crm_replica(billing: Billing, batch_rule: BatchRule, *, full_mode: bool
         app_name=CRM_APP,
         transform=_with_applied_lsn,
     ).catch_up(full_mode=full_mode)
-    logger.info("applied %d batches after offset %s", run.n_batches, run.resumed_from)
+    billing.report("restart", resumed_from=run.resumed_from, n_batches=run.n_batches)
     return replica.read()
 
 
@@ -63,7 +63,8 @@ def resume_from_stored_offset(
 ) -> DataFrame:
     """Restart the customer replica, which has no checkpoint, from its row in the offset table.
 
-    ``applied_lsn`` is the change that wrote each row since then.
+    That offset goes into the report ``restart``. ``applied_lsn`` is the change that wrote each row
+    since then.
     """
     return _run_crm_replica(Billing(spark, data_dir, out_dir), batch_rule, full_mode=False)
 

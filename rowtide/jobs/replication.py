@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rowtide import files
 from rowtide.apps.fan_out import fan_out, target_names
 from rowtide.apps.replicate import replicate_from_files
-from rowtide.functions.values import ascii_upper, exact_sum
+from rowtide.functions.values import ascii_upper
 from rowtide.jobs.billing import (
     ADJUSTMENT_BUCKETS,
     ADJUSTMENTS,
@@ -66,6 +66,7 @@ def replicate_table_stream(
         stream.follow()
     else:
         stream.catch_up()
+    replica.compact()
     return replica.read()
 
 
@@ -257,12 +258,14 @@ def apply_soft_deletes(
     return replica.read().drop(*CUSTOMERS.position)
 
 
-def entity_totals(adjustments: DataFrame) -> DataFrame:
-    """Rows, credits and the total amount per client and billing entity."""
-    return adjustments.groupBy("client_id", "bill_ent_id").agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(F.col("is_cr_adj") == 1).alias("n_credits"),
-        exact_sum("adj_amt", scale=4).alias("total_amt"),
+def entity_amounts(adjustments: DataFrame) -> DataFrame:
+    """What each adjustment adds to its billing entity's rows, credits and total amount."""
+    return adjustments.select(
+        "client_id",
+        "bill_ent_id",
+        F.lit(1).cast("bigint").alias("n_rows"),
+        F.equal_null("is_cr_adj", F.lit(1)).cast("bigint").alias("n_credits"),
+        F.zeroifnull("adj_amt").cast("decimal(38,4)").alias("total_amt"),
     )
 
 
@@ -279,11 +282,11 @@ def live_totals_stream(
     rows = billing.stored_copy("adjustment_amounts", ADJUSTMENTS, amounts)
     totals = billing.warehouse.totals_table("entity_totals")
     if not totals.exists:
-        totals.create(entity_totals(amounts), ["client_id", "bill_ent_id"])
+        totals.create(entity_amounts(amounts), ["client_id", "bill_ent_id"])
     quarantine = billing.warehouse.quarantine(totals.name)
     ChangeStream(
         billing.changes("adjustment_changes", batch_rule),
-        LiveTotalsSink(rows, totals, ADJUSTMENTS, quarantine, entity_totals),
+        LiveTotalsSink(rows, totals, ADJUSTMENTS, quarantine, entity_amounts),
         billing.warehouse,
         app_name="live_totals",
     ).catch_up()

@@ -18,6 +18,9 @@ INSERT = 2
 BEFORE_UPDATE = 3
 AFTER_UPDATE = 4
 
+# A database's own capture puts this before the names of a change table's metadata columns.
+CAPTURE_PREFIX = "__$"
+
 # Columns that are derived from the metadata when changes are read.
 LSN_TEXT = "strlsn"
 SEQ_TEXT = "seq_text"

@@ -22,7 +22,7 @@ from rowtide.layout import (
 )
 from rowtide.operators.changes import applicable
 from rowtide.operators.history import with_first_load
-from rowtide.operators.running import Span, running_max, running_sum, with_running
+from rowtide.operators.running import Span, previous_row, running_max, running_sum, with_running
 from rowtide.scratch import materialize
 
 
@@ -34,11 +34,11 @@ def impossible_changes(changes: DataFrame, initial: DataFrame, layout: ChangeLay
     """
     writes = applicable(changes, layout).select(*layout.keys, *layout.position)
     timeline = with_running(
-        with_first_load(writes.distinct(), initial, layout),
-        {"previous": running_max(F.struct(*layout.position), Span.BEFORE)},
+        with_first_load(writes, initial, layout),
+        {"previous": previous_row(*layout.position)},
         order=layout.position,
         by=layout.keys,
-        cut_like=writes,
+        drop_copies=True,
     )
     op, previous = F.col(layout.op), F.col("previous")
     was_live = F.coalesce(previous[layout.op] != DELETE, F.lit(False))
@@ -72,11 +72,11 @@ def old_image_conflicts(changes: DataFrame, initial: DataFrame, layout: ChangeLa
     image = F.struct(*values)
     written = F.when(layout.is_write, F.struct(*layout.position, image.alias("image")))
     timeline = with_running(
-        with_first_load(images.distinct(), initial, layout),
+        with_first_load(images, initial, layout),
         {"_written": running_max(written, Span.BEFORE)},
         order=[layout.lsn, layout.seq, "_turn"],
         by=layout.keys,
-        cut_like=images,
+        drop_copies=True,
     )
     was_live = F.col("_written")[layout.op] != DELETE
     compared = timeline.where((layout.is_delete | is_before_image) & was_live).withColumns(

@@ -93,7 +93,8 @@ def deciding_changes(
         order = [layout.is_upsert.desc(), *order]
     elif mode is ApplyMode.UPSERTS_FIRST:
         order = [layout.is_delete.desc(), *order]
-    return top_row_per_key(applicable(changes, layout), layout.keys, order)
+    # A key's last part tends to be its finest, and Spark sorts fastest by a column like that.
+    return top_row_per_key(applicable(changes, layout), layout.keys[::-1], order)
 
 
 def conflate(changes: DataFrame, layout: ChangeLayout) -> DataFrame:

@@ -3,33 +3,36 @@
 The method is local contraction (Lacki, Mirrokni and Wlodarczyk, "Connected Components at Scale
 via Local Contractions", 2018). In each pass every node takes the name of the node with the least
 hash within two steps, and nodes of one name merge. The graph shrinks by a constant factor each
-time, even if it is one long chain, and a hub swallows all of its leaves at once.
+time, even if it is one long chain, and a hub swallows all of its leaves at once. Once a count shows
+that few edges are left, one task finishes them, which is quicker than the passes would be.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.scratch import materialize
 
+MAX_EDGES_PER_TASK = 100_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the edges (``a``, ``b``) with its ``component``, one of its nodes.
 
-    A node that is linked only to itself gets no row.
+    Nodes are numbers, text or bytes. A node that is linked only to itself gets no row.
     """
     edges = materialize(_simple(edges))
     passes = []
-    while not edges.isEmpty():
+    while edges.count() > MAX_EDGES_PER_TASK:
         names = materialize(_merge_names(edges, seed=len(passes)))
         passes.append(names)
         edges = materialize(_simple(_rename(_rename(edges, "a", names), "b", names)))
 
-    if not passes:
-        return edges.toDF("node", "component")
-    # The last pass is the smallest, so resolving the names backwards keeps the joins small.
-    components = passes.pop()
+    # Later passes are smaller, so resolving the names backwards keeps the joins small.
+    components = _finish(edges)
     while passes:
         components = _rename(passes.pop(), "component", components)
     return components
@@ -63,3 +66,20 @@ def _merge_names(edges: DataFrame, seed: int) -> DataFrame:
     links = edges.union(edges.select("b", "a")).toDF("node", "neighbour")
     one_step = materialize(least_per_node(links, F.least(lot("node"), lot("neighbour"))))
     return least_per_node(_rename(links, "neighbour", one_step), lot("neighbour"))
+
+
+def _finish(edges: DataFrame) -> DataFrame:
+    """The components of ``MAX_EDGES_PER_TASK`` edges at most."""
+
+    # A nested function travels to the executors by value, so they needn't have this package.
+    def label(table: pa.Table) -> pa.Table:
+        ends = pa.concat_arrays(table["a"].chunks + table["b"].chunks).dictionary_encode()
+        nodes, pairs = ends.dictionary, ends.indices.to_numpy().reshape(2, -1)
+        root = np.arange(len(nodes))
+        while (root[pairs[0]] != root[pairs[1]]).any():
+            np.minimum.at(root, root[pairs].max(axis=0), root[pairs].min(axis=0))
+            while (root[root] != root).any():
+                root = root[root]
+        return pa.table({"node": nodes, "component": nodes.take(root)})
+
+    return edges.groupBy().applyInArrow(label, edges.toDF("node", "component").schema)

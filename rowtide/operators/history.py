@@ -13,7 +13,7 @@ from rowtide.functions.values import exact_sum, typed_literal
 from rowtide.layout import BEFORE_UPDATE, COMMIT_TIME, DELETE, INSERT, ChangeLayout
 from rowtide.operators.changes import applicable, newest_first, offset_range, with_commit_time
 from rowtide.operators.frames import stack
-from rowtide.operators.running import Span, running_min, running_sum, with_running
+from rowtide.operators.running import next_row, running_sum, with_running
 from rowtide.operators.skew import top_row_per_key
 from rowtide.operators.slices import with_cuts_below
 
@@ -34,16 +34,17 @@ def row_versions(
     """
     payload = layout.payload(changes)
     writes = applicable(changes, layout).select(*layout.position, *payload)
-    timed = with_commit_time(writes.distinct(), lsn_times, layout.lsn)
+    timed = with_commit_time(writes, lsn_times, layout.lsn)
     timeline = with_running(
         with_first_load(timed, initial, layout),
         {
             "version_no": running_sum(layout.is_upsert.cast("int")),
-            "next": running_min(F.struct(*layout.position, COMMIT_TIME), Span.AFTER),
+            "next": next_row(*layout.position, COMMIT_TIME),
         },
         order=layout.position,
         by=layout.keys,
-        cut_like=writes,
+        drop_copies=True,
+        cut_like=with_first_load(writes, initial, layout),
     )
     next_op = F.col("next")[layout.op]
     return timeline.where(layout.is_upsert).select(

@@ -9,7 +9,7 @@ from rowtide.functions.lsn import hex_text
 from rowtide.layout import DELETE, INSERT, LSN_TEXT, SEQ_TEXT, ChangeLayout
 from rowtide.operators.changes import applicable
 from rowtide.operators.components import connected_components
-from rowtide.operators.running import Span, running_max, with_running
+from rowtide.operators.running import previous_row, with_running
 from rowtide.operators.skew import salted_join
 from rowtide.scratch import materialize
 
@@ -24,11 +24,11 @@ def key_moves(changes: DataFrame, layout: ChangeLayout) -> DataFrame:
         *layout.keys, *layout.position
     )
     timeline = with_running(
-        marks.distinct(),
-        {"previous": running_max(F.struct(*layout.position), Span.BEFORE)},
+        marks,
+        {"previous": previous_row(*layout.position)},
         order=layout.position,
         by=layout.keys,
-        cut_like=marks,
+        drop_copies=True,
     )
     key, previous = F.struct(*layout.keys), F.col("previous")
     follows_insert = layout.is_delete & (previous[layout.op] == INSERT)
@@ -42,13 +42,17 @@ def key_moves(changes: DataFrame, layout: ChangeLayout) -> DataFrame:
 
 def key_move_chains(changes: DataFrame, layout: ChangeLayout) -> DataFrame:
     """One row per chain of key changes of one row, from its first old key to its last new key."""
+    move, inserted_at = (
+        F.concat(F.col(name)[layout.lsn], F.col(name)[layout.seq])
+        for name in ("move", "inserted_at")
+    )
     moves = materialize(key_moves(changes, layout))
-    follows = moves.select(F.col("inserted_at").alias("a"), F.col("move").alias("b")).join(
-        moves.select(F.col("move").alias("a")), "a", "left_semi"
+    follows = moves.select(inserted_at.alias("a"), move.alias("b")).join(
+        moves.select(move.alias("a")), "a", "left_semi"
     )
     chains = (
-        moves.join(connected_components(follows), F.col("move") == F.col("node"), "left")
-        .groupBy(F.coalesce("component", "move").alias("chain"))
+        moves.join(connected_components(follows), move == F.col("node"), "left")
+        .groupBy(F.coalesce("component", move).alias("chain"))
         .agg(
             F.min(F.struct("move", "old")).alias("first"),
             F.max(F.struct("move", "new")).alias("last"),

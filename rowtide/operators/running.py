@@ -1,4 +1,4 @@
-"""Running sums, minima and maxima over a whole log, or per key when one key is very frequent.
+"""Running totals and neighbouring rows over a whole log, or per key when one key is very frequent.
 
 A plain window sends each partition to one task: the whole log if it has no partitioning, a hot
 key's whole history if it is partitioned by key. Here the ordering is cut into slices first. Each
@@ -8,10 +8,10 @@ slice runs its own window and then takes in what the other slices of its group c
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.operators.slices import Slices
@@ -23,16 +23,8 @@ class Span(Enum):
     THROUGH = "earlier rows and this one"
     BEFORE = "earlier rows"
     AFTER = "later rows"
-
-    def window(self, partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
-        direction = F.desc if self is Span.AFTER else F.asc
-        last = Window.currentRow if self is Span.THROUGH else -1
-        ordered = Window.partitionBy(*partition).orderBy(*[direction(name) for name in order])
-        return ordered.rowsBetween(Window.unboundedPreceding, last)
-
-    @property
-    def exclusive(self) -> Span:
-        return Span.BEFORE if self is Span.THROUGH else self
+    PREVIOUS = "the row before"
+    NEXT = "the row after"
 
 
 @dataclass(frozen=True)
@@ -44,69 +36,112 @@ class Running:
     aggregate: Callable[[Column | str], Column]
     combine: Callable[[str, str], Column]
 
+    def over(self, partition: Sequence[str], order: Sequence[str]) -> Column:
+        """The value as an ordinary window expression."""
+        direction = F.desc if self.span is Span.AFTER else F.asc
+        window = Window.partitionBy(*partition).orderBy(*map(direction, order))
+        if self.span is Span.PREVIOUS:
+            return F.lag(self.value).over(window)
+        if self.span is Span.NEXT:
+            return F.lead(self.value).over(window)
+        last = Window.currentRow if self.span is Span.THROUGH else -1
+        return self.aggregate(self.value).over(window.rowsBetween(Window.unboundedPreceding, last))
+
+    def of_other_slices(self, total: str) -> Running:
+        """Over rows that hold each slice's ``total``, what the other slices add to each one."""
+        span = Span.BEFORE if self.span is Span.THROUGH else self.span
+        return replace(self, value=total, span=span)
+
 
 def running_sum(value: Column | str, span: Span = Span.THROUGH) -> Running:
-    """The sum of the non-null values in the span, 0 if there are none."""
+    """The sum of the non-null values through, before or after this row; 0 if there are none."""
     return Running(value, span, F.sum, lambda one, other: F.zeroifnull(one) + F.zeroifnull(other))
 
 
 def running_min(value: Column | str, span: Span = Span.THROUGH) -> Running:
+    """The least non-null value through, before or after this row."""
     return Running(value, span, F.min, F.least)
 
 
 def running_max(value: Column | str, span: Span = Span.THROUGH) -> Running:
-    """The greatest non-null value in the span.
+    """The greatest non-null value through, before or after this row.
 
     For a struct that starts with the ordering columns, that is the span's last such row.
     """
     return Running(value, span, F.max, F.greatest)
 
 
+def previous_row(*columns: str) -> Running:
+    """A struct of the preceding row's ``columns``, which must start with the ordering columns."""
+    return Running(F.struct(*columns), Span.PREVIOUS, F.max, F.coalesce)
+
+
+def next_row(*columns: str) -> Running:
+    """A struct of the following row's ``columns``, which must start with the ordering columns."""
+    return Running(F.struct(*columns), Span.NEXT, F.min, F.coalesce)
+
+
 def with_running(
     rows: DataFrame,
     columns: Mapping[str, Running],
     *,
     order: Sequence[str],
     by: Sequence[str] = (),
+    drop_copies: bool = False,
     cut_like: DataFrame | None = None,
 ) -> DataFrame:
     """Add running ``columns`` in ascending ``order`` (nulls first) within each group ``by``.
 
-    ``rows`` is shuffled once but read more than once, so materialize it if it is costly, or pass
-    as ``cut_like`` a cheaper frame in which ``by`` and ``order`` are spread about the same way.
+    ``rows`` is shuffled once but read more than once, so materialize it if it is costly. Without
+    ``by`` or a span of later rows, the result is sorted, within and across its partitions.
+
+    Args:
+        drop_copies: keep one of the rows that agree in ``by`` and ``order``. They must be equal.
+        cut_like: a cheaper frame to sample, in which ``by`` and ``order`` are spread alike.
     """
     group = F.xxhash64(*by) if by else F.lit(0)
     model = rows if cut_like is None else cut_like
     slices = Slices.of(model.select(group.alias("_group"), *order))
-    sliced = slices.assign(rows.withColumn("_group", group), "_slice")
-    piece = ["_slice", *by]
-
-    # Only a group that a cut runs through lies in several slices. That leaves at most two rows
-    # per slice, whatever the size of the data, so they can be windowed and broadcast freely.
-    piece_totals = (
-        sliced.where(F.col("_group").isin(sorted(set(slices.values("_group")))))
-        .groupBy(*piece)
-        .agg(*[spec.aggregate(spec.value).alias(f"_own_{name}") for name, spec in columns.items()])
-    )
-    carried = piece_totals.select(
-        F.struct(*piece).alias("_piece"),
-        *[
-            spec.aggregate(f"_own_{name}")
-            .over(spec.span.exclusive.window(by, ["_slice"]))
-            .alias(f"_carried_{name}")
-            for name, spec in columns.items()
-        ],
+    # The hash comes first because Spark sorts fastest by a leading column that few rows share.
+    piece = ["_group", *by, "_slice"]
+
+    # A group that no cut runs through lies in one slice, and is thereby known to be small.
+    is_cut = F.col("_group").isin(sorted(set(slices.values("_group"))))
+    grouped = rows.withColumn("_group", group)
+    cut_groups = grouped.where(is_cut)
+    if drop_copies:
+        cut_groups = cut_groups.distinct()
+        sliced = slices.distribute(grouped.where(~is_cut).union(cut_groups), "_slice")
+        sliced = _first_of_each_place(sliced, piece, order)
+    else:
+        sliced = slices.distribute(grouped, "_slice")
+
+    own = {f"_own_{name}": running.over(piece, order) for name, running in columns.items()}
+    carried = _carried_in(slices.assign(cut_groups, "_slice"), columns, piece)
+    joined = sliced.withColumns(own).join(
+        F.broadcast(carried), F.struct(*piece) == F.col("_piece"), "left"
     )
+    combined = [
+        running.combine(f"_own_{name}", f"_carried_{name}").alias(name)
+        for name, running in columns.items()
+    ]
+    return joined.select(*rows.columns, *combined)
 
-    within_pieces = sliced.withColumns(
-        {
-            f"_own_{name}": spec.aggregate(spec.value).over(spec.span.window(piece, order))
-            for name, spec in columns.items()
-        }
-    )
-    joined = within_pieces.join(F.broadcast(carried), F.struct(*piece) == F.col("_piece"), "left")
-    combined = {
-        name: spec.combine(f"_own_{name}", f"_carried_{name}") for name, spec in columns.items()
-    }
-    partial_results = [f"_{kind}_{name}" for kind in ("own", "carried") for name in columns]
-    return joined.withColumns(combined).drop("_group", "_slice", "_piece", *partial_results)
+
+def _first_of_each_place(rows: DataFrame, piece: list[str], order: Sequence[str]) -> DataFrame:
+    """Drop copies within the sort that the running values need anyway."""
+    is_copy = previous_row(*order).over(piece, order).eqNullSafe(F.struct(*order))
+    return rows.withColumn("_is_copy", is_copy).where("NOT _is_copy")
+
+
+def _carried_in(rows: DataFrame, columns: Mapping[str, Running], piece: list[str]) -> DataFrame:
+    """For each slice of each group that is cut, what the group's other slices contribute.
+
+    That is two rows per slice at most, whatever the size of the data, so it can be broadcast.
+    """
+    totals = [running.aggregate(running.value).alias(name) for name, running in columns.items()]
+    carried = [
+        running.of_other_slices(name).over(piece[:-1], ["_slice"]).alias(f"_carried_{name}")
+        for name, running in columns.items()
+    ]
+    return rows.groupBy(*piece).agg(*totals).select(F.struct(*piece).alias("_piece"), *carried)

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from rowtide.operators.slices import Slices
 
+# A key is hot if it fills a whole slice, which at this fineness is a quarter of one core's share.
+SLICES_PER_CORE = 4
+
 
 def top_row_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Keep each key's first row in ``order``.
@@ -31,7 +34,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str)
     ``how`` is an inner or left kind of join.
     """
     key = F.xxhash64(*on)
-    cuts_per_key = Counter(Slices.of(rows.select(key.alias("key"))).values("key"))
+    cuts_per_key = Counter(Slices.of(rows.select(key.alias("key")), SLICES_PER_CORE).values("key"))
     hot_keys = [value for value, n_cuts in cuts_per_key.items() if n_cuts > 1]
     if not hot_keys:
         return rows.join(lookup, list(on), how)

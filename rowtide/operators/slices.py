@@ -15,12 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from rowtide.functions.values import quotient
-
 ROWS_PER_SLICE = 500_000
-SLICES_PER_CORE = 4
 MAX_SLICES = 16_384
-SAMPLED_ROWS_PER_SLICE = 20
+SAMPLED_ROWS_PER_SLICE = 50
 
 
 def with_cuts_below(
@@ -52,17 +49,20 @@ class Slices:
     cuts: list[str]
 
     @classmethod
-    def of(cls, rows: DataFrame) -> Slices:
-        """Cut ``rows``, ordered by all of their columns, into some ``MAX_SLICES`` at most."""
+    def of(cls, rows: DataFrame, per_core: int = 1) -> Slices:
+        """Cut ``rows``, ordered by all of their columns, into ``MAX_SLICES`` at most.
+
+        There are more slices the more rows there are, and ``per_core`` for each core at least.
+        """
         n_rows = rows.count()
         n_cores = rows.sparkSession.sparkContext.defaultParallelism
-        n_slices = min(MAX_SLICES, max(n_rows // ROWS_PER_SLICE, n_cores * SLICES_PER_CORE))
+        n_slices = min(MAX_SLICES, max(n_rows // ROWS_PER_SLICE, n_cores * per_core))
         share = min(1.0, n_slices * SAMPLED_ROWS_PER_SLICE / max(n_rows, 1))
         drawn = rows.sample(share, seed=0).agg(
             F.sort_array(F.collect_list(F.struct("*"))).alias("drawn")
         )
-        stride = quotient(F.size("drawn"), n_slices) + 1
-        cuts = F.filter("drawn", lambda _, index: (index + 1) % stride == 0)
+        stride = F.ceil(F.size("drawn") / n_slices)
+        cuts = F.filter("drawn", lambda _, index: (index > 0) & (index % stride == 0))
         texts = drawn.select(F.transform(cuts, lambda cut: F.to_json(cut))).first()[0]
         return cls(rows.schema, texts)
 
@@ -78,3 +78,7 @@ class Slices:
 
         keyed = rows.withColumn("_sort_key", F.struct(*self.schema.names))
         return with_cuts_below(keyed, name, "_sort_key", self.cuts, as_array).drop("_sort_key")
+
+    def distribute(self, rows: DataFrame, name: str) -> DataFrame:
+        """Like :meth:`assign`, and shuffle each slice to the partition of its number."""
+        return self.assign(rows, name).repartitionById(len(self.cuts) + 1, name)

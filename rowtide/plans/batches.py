@@ -6,11 +6,12 @@ transactions closes a batch. So each block works out, for every such *entry*, ho
 off. These summaries form a shorter log of the same kind, which is solved in the same way, and then
 every block is walked from its true entry. No task holds more than one block.
 
-Transactions and summaries are both *steps* with these columns:
+Transactions and summaries are both *steps*. With the log's rows numbered from 1, a step has:
 
 * ``reach``: the row that must fit into the open batch for the batch to go on past this step;
-* ``limit``: the last row that fits into the next batch if the step closes the open one;
-* ``n_closed``: how many batches the step closes in that case.
+* ``n_closed``: how many batches the step closes if that row doesn't fit;
+* ``end``: the transaction with which the last of those batches ends;
+* ``limit``: the last row that fits into the batch after that.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.values import quotient
-from rowtide.operators.running import Span, running_min, running_sum, with_running
+from rowtide.operators.running import next_row, running_sum, with_running
 from rowtide.scratch import materialize
 
 DEFAULT_MAX_EVENTS = 50_000
@@ -52,19 +53,19 @@ class BudgetPolicy(Enum):
 
 
 def index_transactions(sizes: DataFrame) -> DataFrame:
-    """Prepare :func:`~rowtide.plans.transactions.transaction_sizes` for :func:`batch_ends`.
+    """Prepare :func:`~rowtide.plans.transactions.transaction_sizes` for :func:`cut_into_batches`.
 
     Adds the rows and transactions up to and including each one, and the one that follows it.
     """
     columns = {
         "running_rows": running_sum("n_rows"),
         "running_transactions": running_sum(F.lit(1)),
-        "following": running_min(F.struct("offset", "n_rows"), Span.AFTER),
+        "following": next_row("offset", "n_rows"),
     }
     return with_running(materialize(sizes), columns, order=["offset"])
 
 
-def batch_ends(
+def cut_into_batches(
     index: DataFrame,
     n_rows: int,
     max_events: int = DEFAULT_MAX_EVENTS,
@@ -72,7 +73,7 @@ def batch_ends(
     *,
     first_alone: bool = True,
 ) -> DataFrame:
-    """The transactions that end a batch, each with its ``batch_no``, counting from 0.
+    """One row per batch: ``batch_no`` from 0, its range (``after``, ``through``] and its size.
 
     Every batch takes at least one transaction, so one that exceeds the budget stalls nothing.
 
@@ -85,51 +86,44 @@ def batch_ends(
         raise ValueError("the row budget must be positive")
     done = F.col("running_rows")
     reach = F.nvl(done + policy.rows_to_fit(F.col("following.n_rows")), F.lit(_BEYOND_ALL_ROWS))
-    carried = ["offset", "running_rows", "running_transactions"]
     steps = index.select(
         reach.alias("reach"),
-        F.greatest(done + max_events, reach).alias("limit"),
         F.lit(1).cast("bigint").alias("n_closed"),
-        *carried,
+        F.struct("offset", "running_rows", "running_transactions").alias("end"),
+        F.greatest(done + max_events, reach).alias("limit"),
+        (done - F.col("n_rows")).alias("rows_before"),
     )
     if not first_alone:
         steps = steps.where(F.col("reach") > max_events)
     if max_events > MAX_BLOCKWISE_BUDGET:
-        closing = _close_one_by_one(materialize(steps))
+        closing = _close_one_by_one(materialize(steps), limit=0 if first_alone else max_events)
     else:
-        closing = _close_blockwise(steps, max_events, max_events, n_rows)
-    return closing.select("batch_no", *carried)
-
-
-def describe_batches(ends: DataFrame) -> DataFrame:
-    """One row for each of :func:`batch_ends`: its range (``after``, ``through``] and its size."""
-    ends = materialize(ends)
-    follows = F.col("own.batch_no") == F.col("previous.batch_no") + 1
+        closing = _close_blockwise(steps.drop("rows_before"), max_events, max_events, n_rows)
 
     def grown(total: str) -> Column:
-        return F.col(f"own.{total}") - F.zeroifnull(f"previous.{total}")
-
-    return (
-        ends.alias("own")
-        .join(ends.alias("previous"), follows, "left")
-        .select(
-            "own.batch_no",
-            F.col("previous.offset").alias("after"),
-            F.col("own.offset").alias("through"),
-            grown("running_transactions").alias("n_transactions"),
-            grown("running_rows").alias("n_rows"),
-        )
+        return F.col(f"end.{total}") - F.zeroifnull(f"previous_end.{total}")
+
+    return closing.select(
+        "batch_no",
+        F.col("previous_end.offset").alias("after"),
+        F.col("end.offset").alias("through"),
+        grown("running_transactions").alias("n_transactions"),
+        grown("running_rows").alias("n_rows"),
     )
 
 
-def _close_one_by_one(steps: DataFrame) -> DataFrame:
-    """The steps that close a batch, the first step being one, found by a query each."""
-    reaches, limit = [], 0
-    while step := steps.where(F.col("reach") > limit).orderBy("reach").first():
-        reaches.append(step.reach)
-        limit = step.limit
-    place = F.array_position(F.lit(reaches).cast("array<bigint>"), F.col("reach"))
-    return steps.where(F.col("reach").isin(reaches)).withColumn("batch_no", place - 1)
+def _close_one_by_one(steps: DataFrame, limit: int) -> DataFrame:
+    """The steps that close a batch, each found by a lookup that reads one file's row group."""
+    closing, previous_end = [], None
+    while limit < _BEYOND_ALL_ROWS:
+        at_limit = steps.where((F.col("rows_before") <= limit) & (F.col("reach") > limit))
+        if not (step := at_limit.orderBy("reach").first()):
+            break
+        closing.append((len(closing), step.end, previous_end))
+        previous_end, limit = step.end, step.limit
+    end = steps.schema["end"].dataType.simpleString()
+    schema = f"batch_no bigint, end {end}, previous_end {end}"
+    return steps.sparkSession.createDataFrame(closing, schema)
 
 
 def _close_blockwise(steps: DataFrame, budget: int, step_width: int, n_rows: int) -> DataFrame:
@@ -139,30 +133,41 @@ def _close_blockwise(steps: DataFrame, budget: int, step_width: int, n_rows: int
     """
     growth = max(MIN_BUDGETS_PER_BLOCK, min(MAX_BUDGETS_PER_BLOCK, ROWS_PER_BLOCK // budget))
     width = step_width * growth
-    block = quotient(F.col("running_rows"), width).alias("block")
+    block = quotient(F.col("end.running_rows"), width).alias("block")
     blocks = steps.groupBy(block).agg(F.sort_array(F.collect_list(F.struct("*"))).alias("steps"))
     if n_rows < width:
-        return _walk(blocks, entry=F.lit(0), entry_batch_no=F.lit(0).cast("bigint"))
+        start = {
+            "reach": F.lit(0),
+            "batch_no": F.lit(0).cast("bigint"),
+            "previous_end": F.lit(None).cast(steps.schema["end"].dataType),
+        }
+        return _walk(blocks.withColumns(start))
 
     blocks = materialize(blocks)
-    summaries = _summarize(blocks, budget, width, growth)
-    entries = _close_blockwise(summaries, budget, width, n_rows).select(block, "reach", "batch_no")
-    return _walk(blocks.join(entries, "block"), F.col("reach"), F.col("batch_no"))
+    entries = _close_blockwise(_summarize(blocks, budget, width, growth), budget, width, n_rows)
+    return _walk(blocks.join(entries.select(block, "reach", "batch_no", "previous_end"), "block"))
+
 
+def _walk(blocks: DataFrame) -> DataFrame:
+    """The ``steps`` of each block that close a batch, from the one with the block's ``reach`` on.
 
-def _walk(blocks: DataFrame, entry: Column, entry_batch_no: Column) -> DataFrame:
-    """The steps of each block that close a batch, from the one that reaches ``entry`` on."""
+    Each gets the ``batch_no`` of the first batch that it closes, and the ``previous_end`` before
+    that batch. For the first of them, these two are the block's.
+    """
+
+    def closing(step: Column, batch_no: Column, previous_end: Column) -> Column:
+        return step.withField("batch_no", batch_no).withField("previous_end", previous_end)
 
-    def keep_if_closing(closing: Column, step: Column) -> Column:
-        latest = F.element_at(closing, -1)
-        numbered = step.withField("batch_no", latest["batch_no"] + latest["n_closed"])
+    def keep_if_closing(kept: Column, step: Column) -> Column:
+        latest = F.element_at(kept, -1)
+        following = closing(step, latest["batch_no"] + latest["n_closed"], latest["end"])
         overflows = step["reach"] > latest["limit"]
-        return F.when(overflows, F.array_append(closing, numbered)).otherwise(closing)
+        return F.when(overflows, F.array_append(kept, following)).otherwise(kept)
 
-    entered = blocks.withColumn("entry", F.filter("steps", lambda step: step["reach"] >= entry)[0])
-    first = F.array(F.col("entry").withField("batch_no", entry_batch_no))
-    walked = entered.select(F.aggregate("steps", first, keep_if_closing).alias("closing"))
-    return walked.select(F.inline_outer("closing"))
+    entry = F.filter("steps", lambda step: step["reach"] >= F.col("reach"))[0]
+    first = F.array(closing(F.col("entry"), F.col("batch_no"), F.col("previous_end")))
+    kept = F.aggregate("steps", first, keep_if_closing).alias("kept")
+    return blocks.withColumn("entry", entry).select(kept).select(F.inline_outer("kept"))
 
 
 def _summarize(blocks: DataFrame, budget: int, width: int, growth: int) -> DataFrame:
@@ -177,28 +182,24 @@ def _summarize(blocks: DataFrame, budget: int, width: int, growth: int) -> DataF
     hops = F.sequence(F.lit(0), F.lit(2 * growth + 2))
 
     def count_within(limit: Column, then: Callable[[Column], Column] | None = None) -> Column:
+        """By binary search, the number of steps that reach no further than ``limit``."""
+
         def advance(count: Column, stride: Column) -> Column:
             is_within = F.get(steps, count + stride - 1)["reach"] <= limit
             return F.when(is_within, count + stride).otherwise(count)
 
         return F.aggregate(strides, F.lit(0), advance, then)
 
-    def leaving(step: Column, n_closed: Column) -> Column:
-        return F.struct(step["limit"].alias("limit"), n_closed.alias("n_closed"))
+    def hop(summary: Column, _: Column) -> Column:
+        """Extend a summary by the next step that closes a batch, if the block has one."""
 
-    def hop(path: Column, _: Column) -> Column:
-        def close_at(index: Column) -> Column:
-            return leaving(steps[index], path["n_closed"] + steps[index]["n_closed"])
+        def extended(index: Column) -> Column:
+            n_closed = summary["n_closed"] + steps[index]["n_closed"]
+            return steps[index].withField("reach", summary["reach"]).withField("n_closed", n_closed)
 
-        goes_on = path["limit"] < F.element_at(steps, -1)["reach"]
-        return F.when(goes_on, count_within(path["limit"], close_at)).otherwise(path)
-
-    def summary(entry: Column) -> Column:
-        path = F.aggregate(hops, leaving(entry, entry["n_closed"]), hop)
-        return F.struct(entry.alias("entry"), path.alias("path"))
+        goes_on = summary["limit"] < F.element_at(steps, -1)["reach"]
+        return F.when(goes_on, count_within(summary["limit"], extended)).otherwise(summary)
 
     entries = F.slice(steps, 1, count_within(F.col("block") * width + budget) + 1)
-    summaries = blocks.select(F.transform(entries, summary).alias("summaries"))
-    return summaries.select(F.inline_outer("summaries")).select(
-        "entry.reach", "path.*", "entry.running_rows"
-    )
+    summaries = F.transform(entries, lambda entry: F.aggregate(hops, entry, hop))
+    return blocks.select(summaries.alias("summaries")).select(F.inline_outer("summaries"))

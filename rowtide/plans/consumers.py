@@ -66,7 +66,6 @@ def next_offsets(
     offset, n_rows, running_rows = F.col("offset"), F.col("n_rows"), F.col("running_rows")
     columns = {
         "running_rows": running_sum(n_rows),
-        "pending": running_sum(n_rows, Span.AFTER),
         "last_read": running_max(F.when(~F.col("is_consumer"), F.struct(offset, n_rows))),
     }
     line = materialize(_line_up(offsets, list(logs), stack_labelled(logs, "table_name"), columns))
@@ -84,7 +83,6 @@ def next_offsets(
         offset.alias("stored"),
         running_rows.alias("read"),
         F.when(is_recounted, F.col("last_read.n_rows")).otherwise(0).alias("recounted"),
-        "pending",
     )
     transactions = (
         line.where(~F.col("is_consumer"))
@@ -98,13 +96,16 @@ def next_offsets(
     )
     reached = (
         consumers.join(transactions, ["table_name", "max_events", "stretch"], "left")
-        .groupBy("app_name", "table_name", budget, "stored", read, "pending")
-        .agg(F.max(F.when(fits, F.struct(offset, running_rows))).alias("end"))
+        .groupBy("app_name", "table_name", budget, "stored", read)
+        .agg(
+            F.max(F.when(fits, F.struct(offset, running_rows))).alias("end"),
+            F.bool_or(first_rank > read).alias("is_behind"),
+        )
     )
     status = (
         F.when(F.isnull("stored"), "first")
         .when(F.isnotnull("end"), "advanced")
-        .when(F.col("pending") > 0, "stalled")
+        .when(F.col("is_behind"), "stalled")
         .otherwise("caught_up")
     )
     return reached.select(

@@ -12,7 +12,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.plans.batches import DEFAULT_MAX_EVENTS, BudgetPolicy, batch_ends, index_transactions
+from rowtide.plans.batches import (
+    DEFAULT_MAX_EVENTS,
+    BudgetPolicy,
+    cut_into_batches,
+    index_transactions,
+)
 from rowtide.scratch import temporary_steps
 
 Offset = bytes | int | datetime | str
@@ -60,14 +65,14 @@ class RowBudget:
             return [backlog.first, backlog.last] if is_new else [backlog.last]
         sizes = backlog.weights.groupBy("offset").agg(F.sum("n_rows").alias("n_rows"))
         with temporary_steps(sizes.sparkSession):
-            ends = batch_ends(
+            batches = cut_into_batches(
                 index_transactions(sizes),
                 backlog.n_rows,
                 self.max_events,
                 self.policy,
                 first_alone=is_new,
             )
-            due = ends.where(F.col("batch_no") < MAX_BATCHES_PER_POLL).select("offset")
+            due = batches.where(F.col("batch_no") < MAX_BATCHES_PER_POLL).select("through")
             return sorted(end for (end,) in due.collect())
 
 

@@ -47,14 +47,14 @@ class Source(ABC):
         self, name: str, spec: SourceSpec, load: Loader, commit_times: Loader | None = None
     ) -> None:
         self.name = name
-        self.spec = spec
         self._load = load
         self._load_times = commit_times or (lambda: None)
         self._refresh()
-        if spec.offset_column not in self._table.columns:
+        self.spec = spec.for_columns(self._table.columns)
+        if self.spec.offset_column not in self._table.columns:
             raise ValueError(f"{name} has no offset column {spec.offset_column}")
         self.spark = self._table.sparkSession
-        self._offset_type = self._table.schema[spec.offset_column].dataType
+        self._offset_type = self._table.schema[self.spec.offset_column].dataType
 
     def __repr__(self) -> str:
         return f"{type(self).__name__}({self.name!r})"

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -11,7 +11,7 @@ from pyspark.sql.types import TimestampNTZType
 
 from rowtide.functions.lsn import format_lsn, hex_text, parse_lsn
 from rowtide.functions.values import as_text
-from rowtide.layout import LSN_TEXT
+from rowtide.layout import CAPTURE_PREFIX, LSN_TEXT
 from rowtide.sources.rules import BatchRule, Offset, RowBudget
 
 
@@ -55,3 +55,8 @@ class SourceSpec:
     batch_rule: BatchRule = RowBudget()
     columns: Sequence[Column | str] | None = None
     text_column: str = LSN_TEXT
+
+    def for_columns(self, names: Sequence[str]) -> SourceSpec:
+        """This description, with the offset column called as a capture table calls it, if it is."""
+        captured = f"{CAPTURE_PREFIX}{self.offset_column}"
+        return replace(self, offset_column=captured) if captured in names else self

@@ -129,17 +129,17 @@ class SoftDeleteSink:
 
 @dataclass(frozen=True)
 class LiveTotalsSink:
-    """Keeps ``totals`` equal to ``summarize`` of the live rows, by adding each batch's difference.
+    """Keeps ``totals`` equal to the summed ``amounts`` of the live rows, batch by batch.
 
-    What a change replaces is looked up in ``rows``, a replica of the columns that matter, because the
-    log's own old images may be missing or wrong. ``summarize`` must return sums and counts only.
+    What a change replaces is taken back. It is looked up in ``rows``, a replica of the columns that
+    matter, because the log's own old images may be missing or wrong.
     """
 
     rows: KeyedTable
     totals: TotalsTable
     layout: ChangeLayout
     quarantine: StoredTable
-    summarize: Transform = field(repr=False)
+    amounts: Transform = field(repr=False)
 
     def __call__(self, batch: Batch) -> None:
         actions = [partial(self._apply, batch), _set_aside(batch, self.layout, self.quarantine)]
@@ -153,8 +153,8 @@ class LiveTotalsSink:
         try:
             # The totals go first, while the replica still holds the rows that the batch replaces.
             if self.totals.offset == self.rows.offset:
-                added = self.summarize(net.where(layout.is_upsert))
-                replaced = self.summarize(held.join(net, list(layout.keys), "left_semi"))
+                added = self.amounts(net.where(layout.is_upsert))
+                replaced = self.amounts(held.join(net, list(layout.keys), "left_semi"))
                 self.totals.append(added.unionByName(self.totals.negated(replaced)), batch.offset)
             if self.totals.offset != batch.offset:
                 raise RuntimeError(f"a batch must end at {self.totals.offset}, as the totals do")

@@ -28,12 +28,15 @@ from rowtide.tables import Warehouse
 logger = logging.getLogger(__name__)
 
 DEFAULT_POLL_SECONDS = 10
-CHECK_SECONDS = 0.02
+CHECK_SECONDS = 0.05
 
 
 @dataclass(frozen=True)
 class Patience:
-    """Give up waiting once ``tries`` looks in a row, ``pause_seconds`` apart, find no progress."""
+    """Give up waiting once ``tries`` looks in a row, ``pause_seconds`` apart, find no progress.
+
+    A stream progresses while it commits batches or runs Spark jobs for one, however large it is.
+    """
 
     tries: int = 7
     pause_seconds: float = 15
@@ -191,17 +194,25 @@ class RunningStream:
         self.query.stop()
 
     def _await(self, is_done: Callable[[], bool], patience: Patience | None) -> None:
-        limit = patience.tries * patience.pause_seconds if patience else math.inf
-        n_batches, since = self.n_batches, time.monotonic()
+        n_batches, looked_at, n_tries = self.n_batches, time.monotonic(), 0
         while not is_done():
             if not self.is_running():
                 raise RuntimeError(f"the stream {self.name} was stopped")
-            if self.n_batches != n_batches:
-                n_batches, since = self.n_batches, time.monotonic()
-            if time.monotonic() - since > limit:
-                raise TimeoutError(f"{self.name} stood at {self.offset} for {patience.tries} tries")
+            if patience and time.monotonic() - looked_at >= patience.pause_seconds:
+                n_tries = 0 if self.n_batches > n_batches or self._is_computing() else n_tries + 1
+                n_batches, looked_at = self.n_batches, time.monotonic()
+                if n_tries >= patience.tries:
+                    raise TimeoutError(f"{self.name} stood at {self.offset} for {n_tries} tries")
             time.sleep(CHECK_SECONDS)
 
+    def _is_computing(self) -> bool:
+        """Whether a Spark job is running for the backlog, rather than for a poll of an idle source."""
+        if self.has_caught_up and not self._consumer.is_behind:
+            return False
+        tracker = self._stream.source.spark.sparkContext.statusTracker()
+        own_jobs = set(tracker.getJobIdsForGroup(self.query.runId))
+        return not own_jobs.isdisjoint(tracker.getActiveJobsIds())
+
     def _on_trigger(self, _clock: DataFrame, _trigger_no: int) -> None:
         with self._busy:
             try:

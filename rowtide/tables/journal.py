@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
+from functools import lru_cache, partial
 
 from pyspark.sql import SparkSession
 
@@ -22,10 +23,11 @@ class Journal:
         self._spark = spark
         self._folder = folder
         self._own = files.OwnPaths(spark)
+        self._read_text = lru_cache(maxsize=1)(partial(files.read_text, spark))
 
     def read(self) -> dict | None:
         """The document, or None if it has never been written."""
-        return self._read_newest(self._versions())
+        return self._read(self._newest())
 
     def update(self, change: Callable[[dict | None], dict]) -> dict:
         """Replace the document by ``change(document)``.
@@ -33,28 +35,25 @@ class Journal:
         If another writer gets in between, ``change`` is called again with that writer's version.
         """
         while True:
-            versions = self._versions()
-            document = change(self._read_newest(versions))
-            if self._versions()[-1:] != versions[-1:]:
+            version = self._newest()
+            document = change(self._read(version))
+            if self._newest() != version:
                 continue
-            path = self._path(max(versions, default=0) + 1)
             try:
-                files.write_new_text(self._spark, path, json.dumps(document))
+                files.write_new_text(self._spark, self._path(version + 1), json.dumps(document))
             except FileExistsError:
                 continue
-            self._own.add(path)
-            for version in versions[:-VERSIONS_KEPT]:
-                self._own.remove_if_own(self._path(version))
+            self._own.add(self._path(version + 1))
+            self._own.remove_all(but_newest=VERSIONS_KEPT)
             return document
 
     def _path(self, version: int) -> str:
         return f"{self._folder}/{version:012d}.json"
 
-    def _versions(self) -> list[int]:
-        names = files.list_names(self._spark, self._folder)
-        return sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
+    def _newest(self) -> int:
+        """The number of the newest version, or 0 if there is none."""
+        name = files.last_name(self._spark, f"{self._folder}/*.json")
+        return int(name.removesuffix(".json")) if name else 0
 
-    def _read_newest(self, versions: list[int]) -> dict | None:
-        if not versions:
-            return None
-        return json.loads(files.read_text(self._spark, self._path(versions[-1])))
+    def _read(self, version: int) -> dict | None:
+        return json.loads(self._read_text(self._path(version))) if version else None

@@ -113,7 +113,9 @@ class TotalsTable(StoredTable):
     def create(
         self, rows: DataFrame | StructType, keys: Sequence[str], *, offset: str | None = None
     ) -> Self:
-        """Define the table and load the opening totals, one row per key."""
+        """Define the table and load the totals of ``rows``, or none if a schema is given."""
+        if isinstance(rows, DataFrame):
+            rows = self._combine(Manifest(rows.schema, tuple(keys)), [rows])
         return self._define(rows, keys=tuple(keys), offset=offset)
 
     def append(self, rows: DataFrame, offset: str | None = None) -> None:

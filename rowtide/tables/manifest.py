@@ -27,6 +27,7 @@ class Part(NamedTuple):
 
     name: str
     n_bytes: int
+    has_bucket_folders: bool
 
 
 @dataclass(frozen=True)

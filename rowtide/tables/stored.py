@@ -3,6 +3,9 @@
 Plain Parquet has no transactions, so each write goes to a new folder, a *part*, and counts only
 once the table's manifest lists it. The manifest also holds the offset that the table stands at,
 so rows and offset move together, and a write that fails half-way is never seen.
+
+A batch is written in one piece, as splitting it would leave a tiny file in every bucket. Its rows
+move into the bucket folders when parts are merged.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from rowtide.operators.frames import stack
 from rowtide.tables.journal import Journal
 from rowtide.tables.manifest import BUCKET, Buckets, Manifest, Part
 
-PARTS_PER_MERGE = 8
+PARTS_PER_MERGE = 16
 # How long a part that has been merged away stays readable for queries that had started on it.
 GRACE_SECONDS = 3600
 
@@ -72,7 +75,7 @@ class StoredTable:
     def read(self, *, with_bucket: bool = False) -> DataFrame:
         """The table as it stands now; later writes don't change the result.
 
-        ``with_bucket`` adds each row's folder as ``bucket_no``. A filter on it skips the others.
+        ``with_bucket`` adds each row's ``bucket_no``. A filter on it skips the other folders.
         """
         manifest = self.manifest
         rows = self._visible(manifest, self._combined(manifest))
@@ -80,7 +83,7 @@ class StoredTable:
 
     def append(self, rows: DataFrame, offset: str | None = None) -> None:
         """Add ``rows`` and move the table's offset. The cost follows the rows, not the table."""
-        part = self._write_part(self.manifest, rows)
+        part = self._write_part(replace(self.manifest, buckets=None), rows)
         manifest = self._commit(
             lambda old: replace(old, parts=(*old.parts, part), offset=offset or old.offset)
         )
@@ -96,9 +99,9 @@ class StoredTable:
         self._commit(lambda old: replace(old, parts=(part,), offset=offset or old.offset))
 
     def compact(self) -> None:
-        """Rewrite the table as one part, which makes reading it a plain scan."""
+        """Rewrite the table as one part, unless too little has been added for that to pay."""
         manifest = self.manifest
-        if len(manifest.parts) > 1:
+        if manifest.parts and not manifest.is_mostly_first_part:
             self._merge_parts(manifest, first=0)
 
     def unused_folders(self) -> list[str]:
@@ -144,17 +147,20 @@ class StoredTable:
         name = uuid.uuid4().hex
         rows.write.parquet(self._folder(name), partitionBy=BUCKET if buckets else None)
         self._own.add(self._folder(name))
-        return Part(name, files.size_in_bytes(self.spark, self._folder(name)))
+        return Part(name, files.size_in_bytes(self.spark, self._folder(name)), bool(buckets))
+
+    def _read_part(self, manifest: Manifest, part: Part | None) -> DataFrame:
+        """A part's rows, with their bucket if the table has any; no rows for no part."""
+        folders = [self._folder(part.name)] if part else []
+        schema, buckets = self._file_schema(manifest), manifest.buckets
+        if part and part.has_bucket_folders:
+            return self.spark.read.schema(schema.add(BUCKET, "integer")).parquet(*folders)
+        rows = self.spark.read.schema(schema).parquet(*folders)
+        return rows.withColumn(BUCKET, buckets.of(buckets.column)) if buckets else rows
 
     def _combined(self, manifest: Manifest) -> DataFrame:
-        schema = self._file_schema(manifest)
-        if manifest.buckets:
-            schema.add(BUCKET, "integer")
-        reader = self.spark.read.schema(schema)
-        folders = [self._folder(part.name) for part in manifest.parts]
-        if len(folders) <= 1:
-            return reader.parquet(*folders)
-        return self._combine(manifest, [reader.parquet(folder) for folder in folders])
+        parts = [self._read_part(manifest, part) for part in manifest.parts or [None]]
+        return parts[0] if len(parts) == 1 else self._combine(manifest, parts)
 
     def _merge_parts(self, manifest: Manifest, first: int) -> None:
         """Replace the parts from number ``first`` on by one."""

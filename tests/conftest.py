@@ -12,10 +12,13 @@ from rowtide.tables import Warehouse
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory):
     settings = {
-        "spark.master": "local[*]",
+        "spark.master": "local[8]",
         "spark.driver.memory": "6g",
+        # Tests run many plans on few rows, which leaves an optimizing compiler nothing to gain.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
         "spark.sql.shuffle.partitions": "8",
-        "spark.sql.codegen.cache.maxEntries": "5000",
         # A zone with daylight saving time shows up any use of it on zoneless timestamps.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -29,9 +32,9 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    """The folder that holds the billing tables at the scales sf0.001, sf0.01 and sf0.1."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def billing_dir() -> str:
+    """The sample billing tables. ``TEST_SCALE`` picks another of the folders that hold them."""
+    return str(Path(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_SCALE", "sf0.001")))
 
 
 @pytest.fixture

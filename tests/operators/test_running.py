@@ -6,8 +6,15 @@ from operator import itemgetter
 import pytest
 from pyspark.sql import functions as F
 
-from rowtide.operators.numbering import sorted_with_row_numbers
-from rowtide.operators.running import Span, running_max, running_min, running_sum, with_running
+from rowtide.operators.running import (
+    Span,
+    next_row,
+    previous_row,
+    running_max,
+    running_min,
+    running_sum,
+    with_running,
+)
 from rowtide.operators.slices import with_cuts_below
 from tests.support import bag, frame, largest_task_share
 
@@ -61,5 +68,22 @@ def test_a_key_with_half_of_the_rows_is_shared_between_tasks(spark):
 def test_row_numbers_have_no_gaps_across_partitions(n_rows):
     values = random.Random(1).choices(range(500), k=n_rows)
     rows = frame([(value,) for value in values], "value int")
-    numbered = sorted_with_row_numbers(rows, ["value"], "row_no")
-    assert numbered.collect() == list(enumerate(sorted(values), 1))
+    numbered = with_running(rows, {"row_no": running_sum(F.lit(1))}, order=["value"])
+    assert numbered.select("row_no", "value").collect() == list(enumerate(sorted(values), 1))
+
+
+def test_neighbours_are_found_across_slices_and_copies_count_once():
+    places = {"hot": range(600), None: range(3), "copied": range(2), "alone": range(1)}
+    rows = [(k, place) for k in places for place in places[k]] * 2 + [("copied", 0)] * 600
+    columns = {
+        "previous": previous_row("place"),
+        "next": next_row("place"),
+        "row_no": running_sum(F.lit(1)),
+    }
+    table = frame(rows, "k string, place int")
+    found = with_running(table, columns, order=["place"], by=["k"], drop_copies=True)
+    assert bag(found) == bag(
+        (k, place, *[(near,) if near in own else None for near in (place - 1, place + 1)], place + 1)
+        for k, own in places.items()
+        for place in own
+    )

@@ -3,7 +3,7 @@ import random
 import pytest
 
 from rowtide.plans import batches
-from rowtide.plans.batches import BudgetPolicy, batch_ends, describe_batches, index_transactions
+from rowtide.plans.batches import BudgetPolicy, cut_into_batches, index_transactions
 from rowtide.scratch import materialize
 from tests.support import frame
 
@@ -38,9 +38,9 @@ def check():
     }
 
     def compare(log, budget, policy=BudgetPolicy.STRICT, first_alone=True):
-        ends = batch_ends(indexes[log], sum(LOGS[log]), budget, policy, first_alone=first_alone)
-        expected = plan_in_sequence(LOGS[log], budget, policy, first_alone)
-        assert sorted(describe_batches(ends).collect()) == expected
+        sizes = LOGS[log]
+        plan = cut_into_batches(indexes[log], sum(sizes), budget, policy, first_alone=first_alone)
+        assert sorted(plan.collect()) == plan_in_sequence(sizes, budget, policy, first_alone)
 
     return compare
 

@@ -2,12 +2,15 @@
 
 import io
 import random
+import uuid
 from collections import Counter
 from collections.abc import Iterable
 from contextlib import redirect_stdout
+from pathlib import Path
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -95,6 +98,14 @@ def frame(rows: Iterable[tuple], schema: str = CHANGE_SCHEMA) -> DataFrame:
     return SparkSession.active().createDataFrame(arrow_table(rows, schema), schema)
 
 
+def land(folder: Path, rows: Iterable[tuple], schema: str = CHANGE_SCHEMA) -> str:
+    """Add a Parquet file to a folder, so that a running stream sees it whole, and name the folder."""
+    folder.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(rows, schema), folder / "_draft")
+    (folder / "_draft").rename(folder / f"{uuid.uuid4().hex}.parquet")
+    return str(folder)
+
+
 def table_frame(rows: dict) -> DataFrame:
     return frame(rows.items(), ROW_SCHEMA)
 
