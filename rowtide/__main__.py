@@ -1,6 +1,7 @@
-"""List the ready-made jobs, or run one of them.
+"""List the ready-made jobs, describe one, or run it.
 
     python -m rowtide
+    python -m rowtide hot_keys
     python -m rowtide hot_keys /data/billing top=10
     python -m rowtide replicate_table_stream /data/billing out_dir=/data/replica follow=true
 """
@@ -36,23 +37,31 @@ def job_parameters(job: Job, settings: Mapping[str, str]) -> dict[str, object]:
     return parameters
 
 
+def describe(job: Job) -> str:
+    """A job's documentation, and the parameters that can be set with their defaults."""
+    _, _, *settable = inspect.signature(job).parameters.values()
+    defaults = [f"    {parameter.name}={parameter.default!r}" for parameter in settable]
+    return "\n".join([inspect.getdoc(job), "", *defaults])
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     jobs = all_jobs()
     parser = argparse.ArgumentParser("rowtide", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", choices=jobs, metavar="job", help="none lists them")
-    parser.add_argument("data_dir", nargs="?", help="the folder with the input tables")
+    parser.add_argument("data_dir", nargs="?", help="the input tables; none describes the job")
     parser.add_argument("settings", nargs="*", metavar="name=value", help="the job's parameters")
-    parser.add_argument("--save", metavar="FOLDER", help="write the result there, not to the screen")
+    parser.add_argument("--save", metavar="FOLDER", help="write the result there as Parquet")
     parsed = parser.parse_intermixed_args(arguments)
 
     if not parsed.job:
         for name, job in jobs.items():
             print(f"{name:32}{job.__doc__.splitlines()[0]}")
         return
+    job = jobs[parsed.job]
     if not parsed.data_dir:
-        parser.error("the folder with the input tables is missing")
+        print(describe(job))
+        return
 
-    job = jobs[parsed.job]
     parameters = job_parameters(job, parse_arguments(parsed.settings))
     spark = application_session(Options({"appName": parsed.job}))
     result = job(spark, parsed.data_dir, **parameters)

@@ -18,31 +18,49 @@ from rowtide.scratch import write_and_read
 
 
 def sequence_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The changes that can't follow their key's state, which show a lost change or a bad load."""
+    """Look for gaps in the log: inserts of live keys, and updates and deletes of absent ones.
+
+    One row per such change. Each means that an earlier change, or a row of the first load, is
+    missing.
+    """
     changes, target = Billing(spark, data_dir).tables("adjustment_changes", "adjustment_target")
     return audit.impossible_changes(changes, target, ADJUSTMENTS)
 
 
 def before_image_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect drift without the source: old images that aren't what the replica held."""
+    """Look for edits that were never logged, by checking old images against the replica.
+
+    One row per delete or before-image that isn't the row a replica held then, with the
+    ``differing`` columns.
+    """
     changes, target = Billing(spark, data_dir).tables("adjustment_changes", "adjustment_target")
     return audit.old_image_conflicts(changes, target, ADJUSTMENTS)
 
 
 def redelivered_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of the log that were delivered more than once, as after a failed commit."""
+    """Locate where the capture repeated itself, which points at failed commits upstream.
+
+    One row per run of consecutive transactions that hold copies, with the surplus rows.
+    """
     return audit.redelivered_runs(Billing(spark, data_dir).table("adjustment_changes"), ADJUSTMENTS)
 
 
 def commit_time_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The commits at which the source's clock ran backwards, which a watermark must allow for."""
+    """List the commits at which the source's clock ran backwards.
+
+    ``behind_us`` is how late each one looks, which a watermark on commit time must allow for.
+    """
     return audit.backdated_commits(Billing(spark, data_dir).table("lsn_times"))
 
 
 def row_version_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Write every version of every adjustment, with the span in which it held."""
+    """Write every version that any adjustment has had, so that past states can be queried.
+
+    One row per loaded row and upsert, with the LSNs and times between which it held. A current
+    version has no ``to_lsn``.
+    """
     billing = Billing(spark, data_dir, out_dir)
     changes, target, times = billing.tables("adjustment_changes", "adjustment_target", "lsn_times")
     versions = history.row_versions(changes, target, times, ADJUSTMENTS)
@@ -56,7 +74,11 @@ def state_as_of_time(
     *,
     time: str = "2025-03-18 12:00:00",
 ) -> DataFrame:
-    """Restore the adjustment table as it stood at a time, and store it with its offset."""
+    """Rebuild the adjustment table for a past moment, as a point-in-time restore.
+
+    The log is applied through the last LSN committed by then, so no transaction is cut. The table
+    is stored with that offset, from which a stream can go on.
+    """
     billing = Billing(spark, data_dir, out_dir)
     changes, rows, times = billing.tables("adjustment_changes", "adjustment_target", "lsn_times")
     cut = history.offset_at(times, datetime.fromisoformat(time))
@@ -69,13 +91,20 @@ def state_as_of_time(
 def undo_change_set(
     spark: SparkSession, data_dir: str, *, back_to: str = FIRST_POLL_OFFSET
 ) -> DataFrame:
-    """From the log alone, what takes the adjustment table back to an earlier offset."""
+    """Prepare a rollback of the adjustment table to an earlier offset, without any backup.
+
+    One row per key changed since. ``undo_action`` is restore, with the old image; remove; or
+    unknown, if the log lacks the old image.
+    """
     changes = Billing(spark, data_dir).table("adjustment_changes")
     return history.undo_changes(changes, ADJUSTMENTS, parse_lsn(back_to))
 
 
 def daily_closing_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each client's live adjustments and their total at the close of every day."""
+    """Reconstruct the end-of-day books: each client's live adjustments and their total amount.
+
+    One row per day and client that had live rows, whether or not they changed that day.
+    """
     changes, target, times = Billing(spark, data_dir).tables(
         "adjustment_changes", "adjustment_target", "lsn_times"
     )
@@ -84,24 +113,38 @@ def daily_closing_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def update_column_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A field-level audit trail of customer updates: each changed cell's old and new value."""
+    """Tell auditors what each customer update changed.
+
+    One row per update and altered column, with the old and new value as text.
+    """
     return updates.changed_cells(Billing(spark, data_dir).table("customer_changes"), CUSTOMERS)
 
 
 def key_move_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow adjustments through chains of key changes, from their first key to their last."""
+    """Trace the adjustments whose key was changed, so that old references can be mapped.
+
+    One row per chain of moves, with its first key, its last key and its length.
+    """
     changes = Billing(spark, data_dir).table("adjustment_changes")
     return lineage.key_move_chains(changes, ADJUSTMENTS)
 
 
 def independent_transaction_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the transactions that conflict on keys; separate groups can be replayed in parallel."""
+    """Split the adjustment log into groups of transactions that share no key with each other.
+
+    Such groups can be replayed or rolled back separately. One row per transaction, with its group's
+    first LSN and size.
+    """
     changes = Billing(spark, data_dir).table("adjustment_changes")
     return lineage.conflict_groups(changes, ADJUSTMENTS)
 
 
 def cross_table_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Line up both change tables by transaction, to see which span both and which ran long."""
+    """Find the commits that separate streams would make visible at different times.
+
+    One row per transaction of either log, with its changes in each, whether it ``spans_both``, and
+    how long it ran.
+    """
     adjustments, customers, times = Billing(spark, data_dir).tables(
         "adjustment_changes", "customer_changes", "lsn_times"
     )

@@ -59,7 +59,8 @@ WITH transactions AS (
 SELECT {hex_sql("min(start_lsn)")} AS first_lsn, {hex_sql("max(start_lsn)")} AS last_lsn,
        count(*) AS n_transactions, sum(extra_rows)::BIGINT AS n_extra_rows,
        max(copies) AS max_copies
-FROM (SELECT *, place - row_number() OVER (ORDER BY place) AS run FROM transactions WHERE copies > 1)
+FROM (SELECT *, place - row_number() OVER (ORDER BY place) AS run
+      FROM transactions WHERE copies > 1)
 GROUP BY run
 """
 

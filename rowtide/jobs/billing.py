@@ -14,7 +14,15 @@ from rowtide.layout import ChangeLayout
 from rowtide.operators.changes import ApplyMode
 from rowtide.operators.validation import TargetRules
 from rowtide.plans.transactions import transaction_sizes
-from rowtide.sources import BatchRule, EqualShares, FixedEnds, SourceSpec, TableSource, parquet_table
+from rowtide.sources import (
+    BatchRule,
+    EqualShares,
+    FixedEnds,
+    SourceSpec,
+    TableSource,
+    parquet_table,
+)
+from rowtide.sources.source import Loader
 from rowtide.streaming import ReplicaSink
 from rowtide.streaming.landed import landed_changes
 from rowtide.tables import Buckets, KeyedTable, OffsetTable, Warehouse
@@ -101,9 +109,12 @@ class Billing:
             for name, layout in CHANGE_TABLES.items()
         }
 
+    def growing_table(self, name: str) -> Loader:
+        return parquet_table(self._spark, self._path(name))
+
     def source(self, name: str, spec: SourceSpec, *, commit_times: bool = False) -> TableSource:
-        times = parquet_table(self._spark, self._path("lsn_times")) if commit_times else None
-        return TableSource(name, spec, parquet_table(self._spark, self._path(name)), times)
+        times = self.growing_table("lsn_times") if commit_times else None
+        return TableSource(name, spec, self.growing_table(name), times)
 
     def changes(self, name: str, rule: BatchRule, *, commit_times: bool = False) -> TableSource:
         """A change table as a source."""

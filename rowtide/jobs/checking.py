@@ -19,9 +19,10 @@ from rowtide.jobs.billing import (
 from rowtide.operators import reconcile
 from rowtide.operators.apply import apply_changes
 from rowtide.operators.changes import offset_range
-from rowtide.operators.frames import stack_labelled
+from rowtide.operators.frames import stack, stack_labelled
 from rowtide.operators.intervals import rows_in_intervals
 from rowtide.operators.lookups import first_sightings, marker_status, point_lookups
+from rowtide.operators.skew import find_hot_keys, salted_join
 from rowtide.scratch import write_and_read
 from rowtide.sources import BatchRule
 from rowtide.streaming import AppendSink, ChangeStream, Patience
@@ -38,9 +39,11 @@ def replicate_and_validate(
     extract_offset: str = EXTRACT_OFFSET,
     batch_rule: BatchRule = CATCH_UP,
 ) -> DataFrame:
-    """Replicate up to the extract's log position, then list where replica and extract disagree.
+    """Prove replication end to end, against an extract that was taken at a known offset.
 
-    Both row counts and the verdict go into the report ``validation``.
+    The stream stops at that offset. Returns the keys on which replica and extract then disagree, as
+    stored in the table ``mismatches``. Both row counts and the verdict go into the report
+    ``validation``.
     """
     billing = Billing(spark, data_dir, out_dir)
     table = billing.stored_copy("adjustment_target", ADJUSTMENTS)
@@ -67,7 +70,11 @@ def await_marker_rows(
     patience: Patience = Patience(tries=7, pause_seconds=15),
     batch_rule: BatchRule = CATCH_UP,
 ) -> DataFrame:
-    """Follow the log until it is drained, and tell from which commit each marker row can be seen."""
+    """Watch the stream for the rows that checks wait for, to know when each check can run.
+
+    One row per check. Its marker is present from the first load, arrived with ``visible_lsn``, or
+    never came before the log was drained.
+    """
     billing = Billing(spark, data_dir, out_dir)
     checks, target = billing.tables("adjustment_checks", "adjustment_target")
     markers = checks.select("check_id", F.col("marker_adj_id").alias("adj_id"))
@@ -83,19 +90,28 @@ def await_marker_rows(
 
 
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare extract and target per billing entity, to see which slices are out of step."""
+    """Count the missing, extra and changed rows of the target for each billing entity.
+
+    This narrows down where the target has drifted from the extract.
+    """
     source, target = Billing(spark, data_dir).tables("adjustment_source", "adjustment_target")
     return reconcile.counts_by(source, target, ADJUSTMENTS.keys, "bill_ent_id")
 
 
 def reconcile_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the billing entities in which extract and target differ, without shuffling any row."""
+    """Find the billing entities in which extract and target differ, without shuffling any row.
+
+    It is the cheap first look at a large table. One row per such entity, with both row counts.
+    """
     source, target = Billing(spark, data_dir).tables("adjustment_source", "adjustment_target")
     return reconcile.differing_slices(source, target, "bill_ent_id")
 
 
 def reconcile_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every cell in which extract and target differ, with both values."""
+    """Show exactly how the rows that extract and target both hold have drifted apart.
+
+    One row per key and unequal column, with both values as text.
+    """
     source, target = Billing(spark, data_dir).tables("adjustment_source", "adjustment_target")
     return reconcile.cell_differences(source, target, ADJUSTMENTS.keys)
 
@@ -103,19 +119,28 @@ def reconcile_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_key_ranges(
     spark: SparkSession, data_dir: str, *, extract_offset: str = EXTRACT_OFFSET
 ) -> DataFrame:
-    """For each requested range of ids, whether the extract and the replica at its offset agree."""
+    """Answer the operators' spot checks, by comparing extract and replica within each id range.
+
+    The replica is taken at the extract's offset. One row per check, with the rows of both sides,
+    the equal ones, and whether it ``passed``.
+    """
     checks, changes, target, source = Billing(spark, data_dir).tables(
         "adjustment_checks", "adjustment_changes", "adjustment_target", "adjustment_source"
     )
     applied = offset_range(changes, ADJUSTMENTS.lsn, through=parse_lsn(extract_offset))
     replica = apply_changes(target, applied, ADJUSTMENTS)
     ranges = checks.select("check_id", *CHECK_BOUNDS)
-    results = reconcile.spot_checks(ranges, CHECK_BOUNDS, source, replica, ADJUSTMENTS.keys, "adj_id")
+    results = reconcile.spot_checks(
+        ranges, CHECK_BOUNDS, source, replica, ADJUSTMENTS.keys, "adj_id"
+    )
     return results.drop(*CHECK_BOUNDS).withColumnRenamed("n_target", "n_replica")
 
 
 def repair_change_set(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the fewest changes that bring a drifted target back to the extract, without the log."""
+    """Write the changes that would make the target equal to the extract, needing no log.
+
+    One row per key that disagrees: an insert, update or delete with its row image.
+    """
     billing = Billing(spark, data_dir, out_dir)
     source, target = billing.tables("adjustment_source", "adjustment_target")
     repairs = reconcile.repairs(source, target, ADJUSTMENTS)
@@ -123,7 +148,10 @@ def repair_change_set(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def fan_out_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys on which the person and address tables disagree with their base table."""
+    """Find where the person and address tables have drifted from the base customer table.
+
+    One row per table and key that is missing, extra or changed, with the ``differing`` columns.
+    """
     base, person, address = Billing(spark, data_dir).tables(
         "customer_target", "customer_person", "customer_addr"
     )
@@ -135,7 +163,10 @@ def fan_out_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer the requests for a single id, with their conditions, from the up-to-date replica."""
+    """Answer the operators' requests for a single id from the replica after the whole log.
+
+    One row per request and matching adjustment. A request's conditions apply unless they are null.
+    """
     checks, changes, target = Billing(spark, data_dir).tables(
         "adjustment_checks", "adjustment_changes", "adjustment_target"
     )
@@ -144,16 +175,21 @@ def lookup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
         "check_id", lower.alias("adj_id"), *CHECK_CONDITIONS
     )
     # Only the part of the replica that is asked for has to be worked out.
-    ids = points.select("adj_id")
+    ids = points.select("adj_id").distinct()
+    hot_ids = find_hot_keys(stack([target, changes]), ["adj_id"])
     target, changes = (
-        rows.join(ids, "adj_id", "left_semi").select(rows.columns) for rows in (target, changes)
+        salted_join(rows, ids, ["adj_id"], "left_semi", hot_ids).select(rows.columns)
+        for rows in (target, changes)
     )
     replica = apply_changes(target, changes, ADJUSTMENTS)
     return point_lookups(points, replica, "adj_id", CHECK_CONDITIONS)
 
 
 def lookup_by_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer each request with the target's rows in its range of ids, numbered in key order."""
+    """Answer each request with the target's rows in its range of ids.
+
+    ``row_no`` numbers a request's rows in key order. Null or reversed bounds match nothing.
+    """
     checks, target = Billing(spark, data_dir).tables("adjustment_checks", "adjustment_target")
     ranges = checks.select("check_id", *CHECK_BOUNDS)
     found = rows_in_intervals(ranges, CHECK_BOUNDS, target, ["adj_id", "client_id", "bill_ent_id"])

@@ -10,13 +10,15 @@ from rowtide.jobs.billing_sql import (
 )
 
 _REPLICA_AT_EXTRACT = f"""(
-SELECT {ADJUSTMENT.columns} FROM {ADJUSTMENT.applied("adjustment_target", f"start_lsn <= {EXTRACT}")}
+SELECT {ADJUSTMENT.columns}
+FROM {ADJUSTMENT.applied("adjustment_target", f"start_lsn <= {EXTRACT}")}
 )"""
 
 
 def _mismatches(source: str, target: str, key: str, names: tuple[str, ...]) -> str:
     return f"""
-    SELECT {key}, 'missing' AS status, NULL AS differing FROM {source} ANTI JOIN {target} USING ({key})
+    SELECT {key}, 'missing' AS status, NULL AS differing
+    FROM {source} ANTI JOIN {target} USING ({key})
     UNION ALL
     SELECT {key}, 'extra', NULL FROM {target} ANTI JOIN {source} USING ({key})
     UNION ALL
@@ -40,7 +42,8 @@ WITH committed AS (
 looked_up AS (
     SELECT check_id, marker_adj_id,
            EXISTS (FROM adjustment_target WHERE adj_id = marker_adj_id) AS held,
-           (SELECT min(start_lsn) FROM committed WHERE adj_id = marker_adj_id AND op_code <> 1) AS seen
+           (SELECT min(start_lsn) FROM committed
+            WHERE adj_id = marker_adj_id AND op_code <> 1) AS seen
     FROM adjustment_checks
 )
 SELECT check_id, marker_adj_id,

@@ -38,7 +38,11 @@ def append_history_stream(
     *,
     batch_rule: BatchRule = CATCH_UP,
 ) -> DataFrame:
-    """Append every adjustment change, with its offset text and commit time, to a history table."""
+    """Keep a permanent copy of the adjustment log, which the source database will purge.
+
+    Every row is appended as it came, copies and before-images too, with its position as text and
+    its commit time. Returns the history table.
+    """
     billing = Billing(spark, data_dir, out_dir)
     source = billing.changes("adjustment_changes", batch_rule, commit_times=True)
     sink = AppendSink(billing.warehouse.table("adjustment_history")).with_table_for(source)
@@ -61,9 +65,10 @@ def numeric_offset_stream(
     *,
     batch_rule: BatchRule = CATCH_UP,
 ) -> DataFrame:
-    """Ingest an ordinary table of events, with their rising number as the offset.
+    """Copy the events table incrementally, using its rising ``event_id`` in place of an LSN.
 
-    Pass ``RowBudget(n)`` as the ``batch_rule`` to hold batches to a number of rows.
+    A later run with the same ``out_dir`` takes only the new events. Pass ``RowBudget(n)`` as the
+    ``batch_rule`` to hold batches to a number of rows. Returns the stored copy.
     """
     billing = Billing(spark, data_dir, out_dir)
     spec = SourceSpec("event_id", NUMBER_OFFSETS, batch_rule, EVENT_COLUMNS, "offset_text")
@@ -80,7 +85,10 @@ def change_stream_batches(
     *,
     max_events: int = DEFAULT_MAX_EVENTS,
 ) -> DataFrame:
-    """Show what a sink receives from the customer stream: each transaction and its batch."""
+    """Record how the customer stream is batched, to see what a budget means for a sink.
+
+    One row per transaction that the sink was handed, with its rows, commit time and ``batch_no``.
+    """
 
     def transactions(rows: DataFrame) -> DataFrame:
         return rows.groupBy(LSN_TEXT, COMMIT_TIME).agg(F.count("*").alias("n_rows"))
@@ -152,7 +160,11 @@ def change_range_export(
 def compact_change_log(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, through: str = EXTRACT_OFFSET
 ) -> DataFrame:
-    """Shrink the adjustment log to each key's last change through an offset, and all after it."""
+    """Write a shorter adjustment log that has the same effect on any table.
+
+    Through the offset only each key's deciding change is left, even if it is a delete. After it,
+    every change is kept once. Returns the log as written.
+    """
     billing = Billing(spark, data_dir, out_dir)
     compacted = compact(billing.table("adjustment_changes"), ADJUSTMENTS, parse_lsn(through))
     folder = billing.warehouse.output_folder("adjustment_changes")

@@ -31,14 +31,21 @@ def bucketed_target_load(
 
 
 def split_operations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write each change's payload to its route's folder: upsert, delete, quarantine or ignored."""
+    """Sort the adjustment log into folders for tools that take upserts and deletes separately.
+
+    Every row's payload goes to the folder of its ``route``: upsert, delete, quarantine (a null key
+    part) or ignored (before-images and unknown codes).
+    """
     billing = Billing(spark, data_dir, out_dir)
     routed = route_changes(billing.table("adjustment_changes"), ADJUSTMENTS)
     return write_and_read(routed, billing.warehouse.output_folder("routes"), ["route"])
 
 
 def conflate_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the inserts and updates of each key to its newest image."""
+    """Find the latest image that was written for each adjustment key, deleted since or not.
+
+    One row per key, with the position and operation code of that insert or update.
+    """
     changes = Billing(spark, data_dir).table("adjustment_changes")
     return conflate(changes, ADJUSTMENTS).select(
         *ADJUSTMENTS.payload(changes), *ADJUSTMENTS.position_text, ADJUSTMENTS.op
@@ -51,17 +58,28 @@ def _upserts(changes: DataFrame, *, superseded: bool) -> DataFrame:
 
 
 def superseded_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inserts and updates that a later delete undoes: the rows that lived and died."""
+    """List the images that were written and then wiped out by a delete of their key.
+
+    A replica may never have shown them, so only the log can tell that they existed. Copies are
+    kept.
+    """
     return _upserts(Billing(spark, data_dir).table("adjustment_changes"), superseded=True)
 
 
 def surviving_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inserts and updates that no later delete undoes: each row's present life."""
+    """List the images written since each key was last deleted, or ever if it never was.
+
+    Together with :func:`superseded_upserts`, these are all upserts that have a whole key.
+    """
     return _upserts(Billing(spark, data_dir).table("adjustment_changes"), superseded=False)
 
 
 def net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collapse the log into one change per key, deletes included, ready to merge into any copy."""
+    """Boil the adjustment log down to what a downstream copy has to do for each key.
+
+    One row per changed key: its last image, whether that ``is_delete``, and the ``n_changes`` that
+    the row stands for.
+    """
     changes = Billing(spark, data_dir).table("adjustment_changes")
     return net_effect(changes, ADJUSTMENTS).select(
         *ADJUSTMENTS.payload(changes), *ADJUSTMENTS.position_text, "is_delete", "n_changes"
@@ -69,7 +87,10 @@ def net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def put_into_target(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Upsert the source's extract into the stored table, and tell each key's ``outcome``."""
+    """Refresh the stored adjustment table from the source's extract, deleting nothing.
+
+    Returns the merged rows, each with its ``outcome``: inserted, replaced or kept.
+    """
     billing = Billing(spark, data_dir, out_dir)
     table = billing.stored_copy("adjustment_target", ADJUSTMENTS)
     extract = billing.table("adjustment_source")
@@ -79,7 +100,10 @@ def put_into_target(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def delete_from_target(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Remove from the stored table every row whose key the log ever deletes."""
+    """Remove from the stored adjustment table every row whose key the log ever deletes.
+
+    Later inserts bring nothing back. Returns the rows that remain.
+    """
     billing = Billing(spark, data_dir, out_dir)
     table = billing.stored_copy("adjustment_target", ADJUSTMENTS)
     deletes = billing.table("adjustment_changes").where(ADJUSTMENTS.is_delete)
@@ -87,20 +111,31 @@ def delete_from_target(spark: SparkSession, data_dir: str, out_dir: str | None =
     return table.read()
 
 
-def apply_backlog_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the whole log into the stored table at once, and tell what happened to each key."""
+def apply_backlog_batch(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Merge the whole log into the stored table in one go, the fastest way to make up an outage.
+
+    The table is stored with the log's last offset. Returns each key of the table or the log with
+    its final row and ``outcome``; see :func:`~rowtide.operators.apply.apply_outcomes`.
+    """
     billing = Billing(spark, data_dir, out_dir)
     table = billing.stored_copy("adjustment_target", ADJUSTMENTS)
     changes = billing.table("adjustment_changes")
     last_offset = changes.agg(hex_text(F.max(ADJUSTMENTS.lsn))).first()[0]
     outcomes = materialize(apply_outcomes(table.read(), changes, ADJUSTMENTS))
-    billing.warehouse.quarantine(table.name).create(keyless(changes, ADJUSTMENTS), offset=last_offset)
+    quarantine = billing.warehouse.quarantine(table.name)
+    quarantine.create(keyless(changes, ADJUSTMENTS), offset=last_offset)
     table.rewrite(outcomes.where("is_live"), last_offset)
     return outcomes.drop("is_live")
 
 
 def apply_mode_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys that each poll's batch would get wrong if conflict handling were switched off."""
+    """Show what it would cost to replicate adjustments without conflict handling.
+
+    One row per poll and key that is both deleted and upserted in it. ``wrong_mode`` is the
+    unordered mode that would leave that key wrong.
+    """
     changes = Billing(spark, data_dir).table("adjustment_changes")
     batched = with_cuts_below(changes, "batch_no", ADJUSTMENTS.lsn, THREE_POLLS.ends)
     divergence = mode_divergence(batched, ADJUSTMENTS, "batch_no")

@@ -28,12 +28,22 @@ def replication_latency_monitor(
     *,
     batch_rule: BatchRule = CATCH_UP,
 ) -> DataFrame:
-    """Replicate adjustments, and report rows per second and the delay from commit to visibility."""
+    """Replicate adjustments while measuring how fast and how fresh the replica is.
+
+    Each batch is recorded in the table ``adjustment_latency``. Returns one row per stream, with its
+    rows per second and its delays from commit to visibility.
+    """
     billing = Billing(spark, data_dir, out_dir)
     replica = billing.stored_copy("adjustment_target", ADJUSTMENTS)
-    source = billing.changes("adjustment_changes", batch_rule, commit_times=True)
+    source = billing.changes("adjustment_changes", batch_rule)
     measurements = billing.warehouse.table("adjustment_latency")
-    sink = MonitoredSink(billing.replica_sink(replica, ADJUSTMENTS), source.name, measurements)
+    sink = MonitoredSink(
+        billing.replica_sink(replica, ADJUSTMENTS),
+        source.name,
+        ADJUSTMENTS,
+        billing.growing_table("lsn_times"),
+        measurements,
+    )
     with ChangeStream(source, sink, billing.warehouse, app_name=BILLING_APP).start() as running:
         running.await_backlog()
         return latency_report(measurements.read())
@@ -46,9 +56,10 @@ def change_rate_stream(
     *,
     batch_rule: BatchRule = CATCH_UP,
 ) -> DataFrame:
-    """Count the adjustment stream's rows by hour of commit and operation.
+    """Count the deletes, inserts and updates of every hour as the adjustment stream runs.
 
     The counts are a stored table with no watermark, so they survive restarts and take late rows.
+    Rows without a commit time share a null hour.
     """
     billing = Billing(spark, data_dir, out_dir)
     source = billing.changes("adjustment_changes", batch_rule, commit_times=True)
@@ -61,32 +72,48 @@ def change_rate_stream(
 
 
 def hot_keys(spark: SparkSession, data_dir: str, *, top: int = 100) -> DataFrame:
-    """Rank the most changed adjustment keys, which cause skew and conflicts within batches."""
+    """Rank the most changed adjustment keys, to see how skewed the log is.
+
+    The ``top`` keys, each with its changes, deletes, transactions and share of all changes.
+    """
     changes = Billing(spark, data_dir).table("adjustment_changes")
     return profile.busiest_keys(changes, ADJUSTMENTS, top)
 
 
 def conflation_savings_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, how many target writes conflation saves and how many keys change repeatedly."""
+    """Show how much less a target is written if it takes each day's changes as one batch.
+
+    One row per commit day, with its changes, their keys and the ``saved_share`` of the writes.
+    """
     changes, times = Billing(spark, data_dir).tables("adjustment_changes", "lsn_times")
     return profile.daily_conflation(changes, times, ADJUSTMENTS)
 
 
 def distinct_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct keys changed each day and so far, to size merges and state."""
+    """Gauge the working set of the adjustment log, without shuffling its keys.
+
+    One row per commit day, with estimates of the keys changed on it and up to it.
+    """
     changes, times = Billing(spark, data_dir).tables("adjustment_changes", "lsn_times")
     return profile.daily_key_estimates(changes, times, ADJUSTMENTS)
 
 
 def column_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often updates touch each adjustment column, to guide how a table is split."""
+    """Tell the volatile adjustment columns from the stable ones, before a table is split up.
+
+    One row per column, with the updates that flag it in their mask, really change it, and set it to
+    null.
+    """
     return column_activity(Billing(spark, data_dir).table("adjustment_changes"), ADJUSTMENTS)
 
 
 def transaction_size_quantiles(
     spark: SparkSession, data_dir: str, *, per_mille: Sequence[int] = (500, 900, 990, 999)
 ) -> DataFrame:
-    """Estimate the spread of transaction sizes in each change table, to choose a row budget."""
+    """Show how large the transactions of each change table get, which a row budget has to suit.
+
+    One row per table and ``per_mille``, with the estimated size there and the exact greatest one.
+    """
     logs = Billing(spark, data_dir).transaction_sizes()
     quantiles = {name: size_quantiles(sizes, per_mille) for name, sizes in logs.items()}
     return stack_labelled(quantiles, "table_name")
@@ -100,7 +127,11 @@ def change_volume_forecast(
     train_days: int = 23,
     forecast_days: int = 7,
 ) -> DataFrame:
-    """Forecast each change table's hourly transactions, next to what really came."""
+    """Predict the hourly transactions of each change table, for planning capacity.
+
+    The model sees only the training days. One row per table and hour that follows them, with the
+    ``predicted`` count next to the actual one.
+    """
     billing = Billing(spark, data_dir)
     times = billing.table("lsn_times")
     start = datetime.fromisoformat(train_from)

@@ -23,7 +23,11 @@ from rowtide.streaming import AppendSink, ChangeStream
 def partition_by_distinct_values(
     spark: SparkSession, data_dir: str, *, parallelism: int = DEFAULT_PARALLELISM
 ) -> DataFrame:
-    """Cut the customer keys, sorted as text, into chunks with the same number of keys."""
+    """Try out a parallel read of the customer log that is split by its key as text.
+
+    The keys are sorted and cut into chunks of the same length. One row per chunk with its bounds
+    and load; part 0 has the null keys.
+    """
     changes = Billing(spark, data_dir).table("customer_changes")
     chunks = chunked_ranges(changes, F.col("c_custkey").cast("string"), parallelism)
     return chunks.withColumnsRenamed({"lower_bound": "first_value", "upper_bound": "last_value"})
@@ -32,19 +36,30 @@ def partition_by_distinct_values(
 def partition_equal_ranges(
     spark: SparkSession, data_dir: str, *, n_parts: int = DEFAULT_PARALLELISM
 ) -> DataFrame:
-    """Split the adjustment ids into ranges with equal numbers of ids, and count each one's rows."""
+    """Try out a parallel read of the adjustment log in which each range has as many ids.
+
+    One row per range. ``n_rows`` shows how unevenly hot ids would load the readers; part 0 has the
+    null ids.
+    """
     return equal_ranges(Billing(spark, data_dir).table("adjustment_changes"), "adj_id", n_parts)
 
 
 def partition_bounds_approx(
     spark: SparkSession, data_dir: str, *, n_parts: int = DEFAULT_PARALLELISM
 ) -> DataFrame:
-    """Estimate, in one pass, the adjustment ids that split the log into reads of equal rows."""
+    """Find, in one pass, the ids at which the adjustment log splits into reads of equal rows.
+
+    One row per cut. A hot id may be the bound of several.
+    """
     return estimated_cuts(Billing(spark, data_dir).table("adjustment_changes"), "adj_id", n_parts)
 
 
 def partition_ranges_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One range of adjustment ids per posting month, with its load and its overlaps."""
+    """Check whether the id ranges of the posting months would make a usable split.
+
+    One row per month of the target, with the changes that fall into its range and the number of
+    other ranges that it overlaps.
+    """
     target, changes = Billing(spark, data_dir).tables("adjustment_target", "adjustment_changes")
     month = F.trunc("post_dt", "month").alias("post_month")
     return category_ranges(target, month, "adj_id", changes)
@@ -58,7 +73,11 @@ def partition_by_date_scan(
     column: str = "post_dt",
     n_parts: int = DEFAULT_PARALLELISM,
 ) -> DataFrame:
-    """Write the adjustment log to one folder per range of posting days; undated rows are part 0."""
+    """Write the adjustment log to one folder per range of posting days.
+
+    Each range has about as many distinct days, and undated rows are part 0. Another ``column`` can
+    be split by instead. Returns every row with its ``part_no``.
+    """
     billing = Billing(spark, data_dir, out_dir)
     changes = billing.table("adjustment_changes")
     parts = KeyRanges.from_values(changes.select(column), n_parts).with_part(changes, column)
@@ -75,7 +94,11 @@ def partition_cached_ranges(
     n_parts: int = DEFAULT_PARALLELISM,
     batch_rule: BatchRule = THREE_POLLS,
 ) -> DataFrame:
-    """Take key ranges once from the customer table, and show how each batch falls into them."""
+    """Show how well key ranges taken once from the customer table fit the later batches.
+
+    One row per batch and range with changes. Keys beyond the table's fall into the last range, and
+    null keys into part 0.
+    """
     billing = Billing(spark, data_dir, out_dir)
     ranges = KeyRanges.from_values(billing.table("customer_target").select("c_custkey"), n_parts)
 

@@ -12,7 +12,8 @@ def _twelve_groups(table: str, column: str) -> str:
 
 KEY_TEXT_CHUNKS = """
 WITH numbered AS (
-    SELECT c_custkey, row_number() OVER (ORDER BY c_custkey::VARCHAR) - 1 AS i, count(*) OVER () AS n
+    SELECT c_custkey, row_number() OVER (ORDER BY c_custkey::VARCHAR) - 1 AS i,
+           count(*) OVER () AS n
     FROM (SELECT DISTINCT c_custkey FROM customer_changes WHERE c_custkey IS NOT NULL)
 )
 SELECT coalesce(if(n < 12, 1, i // (n // 12) + 1), 0)::INT AS part_no,

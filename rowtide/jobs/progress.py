@@ -33,15 +33,24 @@ BUDGETS = (100, DEFAULT_MAX_EVENTS)
 
 
 def change_log_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each change table begins and ends, and how much a new stream has ahead of it."""
+    """Size up each change table before a stream is started on it.
+
+    One row per table: its first and last LSN with their commit times, its rows and its
+    transactions.
+    """
     billing = Billing(spark, data_dir)
     times = billing.table("lsn_times")
-    extents = {name: log_extent(sizes, times) for name, sizes in billing.transaction_sizes().items()}
+    logs = billing.transaction_sizes()
+    extents = {name: log_extent(sizes, times) for name, sizes in logs.items()}
     return stack_labelled(extents, "table_name")
 
 
 def transaction_running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Index the adjustment log by transaction, with the running row totals that budgets cut."""
+    """Number the rows of the adjustment log, so that any row count maps to an offset.
+
+    One row per transaction, with its size and the numbers of its first and last row, ``first_rank``
+    and ``running_rows``.
+    """
     changes = Billing(spark, data_dir).table("adjustment_changes")
     index = with_row_positions(transaction_operations(changes, ADJUSTMENTS))
     return index.select(hex_text("offset").alias(LSN_TEXT), "*").drop("offset")
@@ -50,7 +59,11 @@ def transaction_running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_offset_strict(
     spark: SparkSession, data_dir: str, *, budgets: Sequence[int] = BUDGETS
 ) -> DataFrame:
-    """Each consumer's next batch end under a hard budget, and who is stalled by a large transaction."""
+    """Tell how far each consumer would read next if no batch may exceed the budget.
+
+    One row per consumer and budget. ``status`` is stalled where the next transaction alone is too
+    large.
+    """
     billing = Billing(spark, data_dir)
     return next_offsets(billing.table("stream_offsets"), billing.transaction_sizes(), budgets)
 
@@ -58,7 +71,10 @@ def next_offset_strict(
 def next_offset_ranked(
     spark: SparkSession, data_dir: str, *, budgets: Sequence[int] = BUDGETS
 ) -> DataFrame:
-    """Each consumer's next batch end under a soft budget, which finishes its last transaction."""
+    """Tell how far each consumer would read next if a batch may overshoot by one transaction.
+
+    One row per consumer and budget. Under this rule, nobody is ever stalled.
+    """
     billing = Billing(spark, data_dir)
     offsets, logs = billing.table("stream_offsets"), billing.transaction_sizes()
     return next_offsets(offsets, logs, budgets, BudgetPolicy.RANKED)
@@ -67,7 +83,11 @@ def next_offset_ranked(
 def next_offset_inclusive(
     spark: SparkSession, data_dir: str, *, budgets: Sequence[int] = BUDGETS
 ) -> DataFrame:
-    """Each consumer's next batch end under a hard budget that counts its last transaction again."""
+    """Tell how far each consumer would read next if the budget counts from its offset inclusively.
+
+    Like :func:`next_offset_strict`, but the transaction that was read last uses up part of the
+    budget, so a large one can stall a consumer even after it has been read.
+    """
     billing = Billing(spark, data_dir)
     offsets, logs = billing.table("stream_offsets"), billing.transaction_sizes()
     return next_offsets(offsets, logs, budgets, recount_last=True)
@@ -93,7 +113,10 @@ def _batch_plans(changes: DataFrame, budgets: Sequence[int], policy: BudgetPolic
 def batch_plan_ranked(
     spark: SparkSession, data_dir: str, *, budgets: Sequence[int] = BUDGETS
 ) -> DataFrame:
-    """The batches in which a new stream would take the adjustment log under each soft budget."""
+    """Preview all batches of the adjustment log, where each may overshoot by one transaction.
+
+    One row per budget and batch, with its offset range, transactions and rows.
+    """
     changes = Billing(spark, data_dir).table("adjustment_changes")
     return _batch_plans(changes, budgets, BudgetPolicy.RANKED)
 
@@ -101,14 +124,21 @@ def batch_plan_ranked(
 def batch_plan_strict(
     spark: SparkSession, data_dir: str, *, budgets: Sequence[int] = BUDGETS
 ) -> DataFrame:
-    """The batches under each hard budget; a transaction that exceeds it is flagged ``oversized``."""
+    """Preview all batches of the adjustment log, where each keeps within the budget if it can.
+
+    One row per budget and batch. A transaction that is too large stands alone, marked
+    ``oversized``.
+    """
     changes = Billing(spark, data_dir).table("adjustment_changes")
     plans = _batch_plans(changes, budgets, BudgetPolicy.STRICT)
     return plans.withColumn("oversized", F.col("n_rows") > F.col("max_events"))
 
 
 def offset_text_codec(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each known LSN as text, with the next possible offset as text and as bytes."""
+    """List each known LSN in the text form that offset tables use, with the LSN that follows it.
+
+    The successor turns an exclusive bound into an inclusive one. The greatest LSN has none.
+    """
     times = Billing(spark, data_dir).table("lsn_times")
     texts = times.select(
         hex_text("start_lsn").alias(LSN_TEXT), hex_text(increment("start_lsn")).alias("next_text")
@@ -123,7 +153,10 @@ def commit_offsets(
     *,
     app_names: Sequence[str] = (BILLING_APP, "warehouse_sync"),
 ) -> DataFrame:
-    """Record that some applications have read both change tables to the end, in one commit."""
+    """Mark both change tables as read to the end for some applications, as after a manual load.
+
+    All their rows are updated or inserted in one commit. Returns the whole offset table.
+    """
     billing = Billing(spark, data_dir, out_dir)
     ends = {
         name: billing.table(name).agg(hex_text(F.max(layout.lsn)).alias("last_offset")).dropna()
@@ -136,7 +169,11 @@ def commit_offsets(
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each consumer is behind its change table, in rows, transactions and commit time."""
+    """Measure each consumer's backlog, to see who is falling behind.
+
+    One row per consumer: its unread rows and transactions, and their oldest and newest commit time.
+    Without a well-formed offset, everything counts as unread.
+    """
     billing = Billing(spark, data_dir)
     offsets, times = billing.tables("stream_offsets", "lsn_times")
     return lag(offsets, billing.transaction_sizes(), times)

@@ -35,7 +35,9 @@ FROM stream_offsets SEMI JOIN {LOG_NAMES} USING (table_name)
 
 def _next_offsets(fits: str) -> str:
     return f"""
-    WITH sizes AS (SELECT table_name, start_lsn, count(*) AS n_rows FROM ({BOTH_LOGS}) GROUP BY ALL),
+    WITH sizes AS (
+        SELECT table_name, start_lsn, count(*) AS n_rows FROM ({BOTH_LOGS}) GROUP BY ALL
+    ),
     ahead AS (
         SELECT c.*, max_events, s.start_lsn, s.n_rows, coalesce(own.n_rows, 0) AS rows_at_offset,
                sum(s.n_rows) OVER (PARTITION BY app_name, c.table_name, max_events
@@ -71,7 +73,8 @@ def batched_transactions(table: str, max_events: int, fits: str) -> str:
         SELECT 0::BIGINT, min(running) FROM sizes
         UNION ALL
         SELECT batch_no + 1, max(running)
-        FROM (SELECT *, running - n_rows - done AS rows_before FROM ends JOIN sizes ON running > done)
+        FROM (SELECT *, running - n_rows - done AS rows_before
+              FROM ends JOIN sizes ON running > done)
         WHERE rows_before = 0 OR {fits}
         GROUP BY batch_no
     )

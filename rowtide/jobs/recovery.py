@@ -76,7 +76,11 @@ def full_reload_stream(
     *,
     batch_rule: BatchRule = CATCH_UP,
 ) -> DataFrame:
-    """Clear the customer replica's progress, and nobody else's, and replay the whole log onto it."""
+    """Rebuild the customer replica from the whole log, for when its progress can't be trusted.
+
+    Only this application's checkpoint and stored offset are cleared. Returns the stored table;
+    ``applied_lsn`` is the change that wrote each row.
+    """
     return _run_crm_replica(Billing(spark, data_dir, out_dir), batch_rule, full_mode=True)
 
 
@@ -88,10 +92,10 @@ def bootstrap_then_stream(
     extract_offset: str = EXTRACT_OFFSET,
     batch_rule: BatchRule = CATCH_UP,
 ) -> DataFrame:
-    """Start a replica from the source's extract, then catch up from the extract's log position.
+    """Set up a replica from the source's extract, so that only the log's tail must be replayed.
 
-    The extract and its offset are stored in one commit, so there is no gap and no overlap.
-    ``origin`` tells whether a row came from the extract or the log.
+    The extract and its offset are stored in one commit, so no change is missed or repeated, and a
+    restart doesn't load it again. ``origin`` tells whether a row came from the extract or the log.
     """
     billing = Billing(spark, data_dir, out_dir)
     extract = billing.table("adjustment_source").withColumn("origin", F.lit("extract"))

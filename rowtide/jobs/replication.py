@@ -38,6 +38,7 @@ from rowtide.streaming.stream import DEFAULT_POLL_SECONDS
 from rowtide.tables import KeyedTable
 
 TABLE_MAP = {"adjustment_changes": "adjustment_target", "customer_changes": "customer_target"}
+CATCH_UP_OPTIONS = {"equalShares": str(CATCH_UP.n_batches)}
 
 
 def replicate_table_stream(
@@ -49,9 +50,11 @@ def replicate_table_stream(
     poll_seconds: float = DEFAULT_POLL_SECONDS,
     follow: bool = False,
 ) -> DataFrame:
-    """Keep the bucketed adjustment table current from its change table, applied in log order.
+    """Keep the bucketed adjustment table in step with its log, one bounded batch at a time.
 
-    The job ends when it has caught up. With ``follow``, it polls until its query is stopped.
+    Each batch is merged in log order, its changes without a whole key are quarantined, and its
+    offset is committed. The job ends when it has caught up or, with ``follow``, when its query is
+    stopped. Returns the stored table.
     """
     billing = Billing(spark, data_dir, out_dir)
     replica = billing.stored_copy("adjustment_target", ADJUSTMENTS, buckets=ADJUSTMENT_BUCKETS)
@@ -101,23 +104,21 @@ def replicate_mapped_tables(
     out_dir: str | None = None,
     *,
     table_map: Mapping[str, str] = TABLE_MAP,
-    max_events: int = DEFAULT_MAX_EVENTS,
+    source_options: Mapping[str, str] = CATCH_UP_OPTIONS,
 ) -> DataFrame:
-    """Run the replication application from its two files, for both change tables at once.
+    """Replicate both change tables at once, the way the application does from its two files.
 
-    Returns the rows of all targets, each with its ``target_table`` and its key as text.
+    ``source_options`` and ``table_map`` become those files. Returns the rows of all targets, each
+    with its ``target_table`` and its key as text.
     """
     billing = Billing(spark, data_dir, out_dir)
-    targets = [
-        billing.stored_copy(target.lower(), CHANGE_TABLES[source])
+    places = {"path": data_dir, "warehouse": billing.warehouse.root}
+    options = {**source_options, **places, "once": "true"}
+    loads = [
+        partial(billing.stored_copy, target.lower(), CHANGE_TABLES[source])
         for source, target in table_map.items()
     ]
-    options = {
-        "path": data_dir,
-        "warehouse": billing.warehouse.root,
-        "maxEvents": str(max_events),
-        "once": "true",
-    }
+    targets = run_together(spark, loads)
     folder = new_folder(spark, "configuration")
     options_file, tables_file = f"{folder}/source.properties", f"{folder}/tables.properties"
     files.write_new_text(spark, options_file, format_properties(options))
@@ -138,7 +139,11 @@ def replicate_simple_stream(
     *,
     batch_rule: BatchRule = THREE_POLLS,
 ) -> DataFrame:
-    """Replicate adjustments without conflict handling: each batch's deletes, then its upserts."""
+    """Replicate adjustments without conflict handling: each batch's deletes, then its upserts.
+
+    A row that one batch inserts and then deletes stays alive, so the result depends on where the
+    batches end. Returns the stored table.
+    """
     billing = Billing(spark, data_dir, out_dir)
     replica = billing.stored_copy("adjustment_target", ADJUSTMENTS)
     ChangeStream(
@@ -190,7 +195,11 @@ def transform_and_replicate_stream(
     *,
     max_events: int = DEFAULT_MAX_EVENTS,
 ) -> DataFrame:
-    """Build a new customer table from changes that are reshaped and enriched on their way."""
+    """Build a customer table for analysts from changes that are tidied on their way.
+
+    It starts empty, and has each customer's name, balance, normalised ``segment`` and nation.
+    Returns the stored table.
+    """
     billing = Billing(spark, data_dir, out_dir)
     reshape = partial(with_segment_and_nation, nation=billing.table("nation"))
     schema = reshape(billing.table("customer_changes")).drop(*CUSTOMERS.position).schema
@@ -247,7 +256,11 @@ def apply_soft_deletes(
     *,
     batch_rule: BatchRule = CATCH_UP,
 ) -> DataFrame:
-    """Replicate customers, flagging deleted rows so that analysts keep their last image."""
+    """Replicate customers without ever losing one: a delete only sets ``is_deleted``.
+
+    Returns every key that was loaded or changed, with its last image and that change's commit time
+    in ``changed_at``.
+    """
     billing = Billing(spark, data_dir, out_dir)
     replica = billing.warehouse.keyed_table("customer_target")
     sink = SoftDeleteSink(replica, CUSTOMERS, billing.warehouse.quarantine(replica.name))
@@ -276,7 +289,11 @@ def live_totals_stream(
     *,
     batch_rule: BatchRule = CATCH_UP,
 ) -> DataFrame:
-    """Keep each billing entity's totals current, taking back what updates and deletes replace."""
+    """Maintain rows, credits and amounts per billing entity, without recounting the table.
+
+    Each batch adds its new rows to the stored totals and takes back those that it replaces or
+    deletes. Returns the totals of the entities that have live rows.
+    """
     billing = Billing(spark, data_dir, out_dir)
     amounts = billing.table("adjustment_target").select(*ADJUSTMENTS.keys, "is_cr_adj", "adj_amt")
     rows = billing.stored_copy("adjustment_amounts", ADJUSTMENTS, amounts)

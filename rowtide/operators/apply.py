@@ -42,7 +42,9 @@ def apply_changes(
 def upsert_outcomes(current: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The result of :func:`upsert` with each key's ``outcome``: inserted, replaced or kept."""
     outcome = (
-        F.when(F.isnull("source"), "kept").when(F.isnull("target"), "inserted").otherwise("replaced")
+        F.when(F.isnull("source"), "kept")
+        .when(F.isnull("target"), "inserted")
+        .otherwise("replaced")
     )
     merged = pair_rows(rows, current, keys).select(
         *keys, F.coalesce("source", "target").alias("row"), outcome.alias("outcome")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.layout import COMMIT_TIME, ChangeLayout
-from rowtide.operators.skew import salted_join, top_row_per_key
+from rowtide.operators.skew import HotKeys, salted_join, top_row_per_key
 
 
 class ApplyMode(Enum):
@@ -41,15 +41,18 @@ def offset_range(
     return rows
 
 
-def with_commit_time(rows: DataFrame, lsn_times: DataFrame, lsn: str) -> DataFrame:
+def with_commit_time(
+    rows: DataFrame, lsn_times: DataFrame, lsn: str, large_transactions: HotKeys | None = None
+) -> DataFrame:
     """Add ``lsn_time``, the commit time of column ``lsn``, or null where it isn't known.
 
     ``lsn_times`` is the database's map from ``start_lsn`` to ``tran_end_time``. It grows with the
-    log, so the join strategy is left to adaptive execution, which broadcasts it only when it
-    measures small and splits the partition of a very large transaction.
+    log, so Spark broadcasts it only when it measures small. The rows of ``large_transactions``,
+    which are looked for unless given, are shared between tasks.
     """
-    times = lsn_times.select("start_lsn", "tran_end_time").toDF("_lsn", COMMIT_TIME)
-    return rows.join(times, F.col(lsn) == F.col("_lsn"), "left").drop("_lsn")
+    times = lsn_times.select("start_lsn", "tran_end_time").toDF(lsn, COMMIT_TIME)
+    timed = salted_join(rows, times, [lsn], "left", large_transactions)
+    return timed.select(*rows.columns, COMMIT_TIME)
 
 
 def with_null_position(rows: DataFrame, layout: ChangeLayout) -> DataFrame:

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.operators.skew import HotKeys, find_hot_keys, salted_join
 from rowtide.scratch import materialize
 
 MAX_EDGES_PER_TASK = 100_000
@@ -27,9 +28,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(_simple(edges))
     passes = []
     while edges.count() > MAX_EDGES_PER_TASK:
-        names = materialize(_merge_names(edges, seed=len(passes)))
+        links = edges.union(edges.select("b", "a")).toDF("node", "neighbour")
+        hubs = find_hot_keys(links, ["node"])
+        names = materialize(_merge_names(links, hubs, seed=len(passes)))
         passes.append(names)
-        edges = materialize(_simple(_rename(_rename(edges, "a", names), "b", names)))
+        edges = materialize(_simple(_rename(_rename(edges, "a", names, hubs), "b", names, hubs)))
 
     # Later passes are smaller, so resolving the names backwards keeps the joins small.
     components = _finish(edges)
@@ -44,28 +47,25 @@ def _simple(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
 
 
-def _rename(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their component in ``names``, where they have one.
-
-    Both sides come straight from a shuffle, so adaptive execution splits a hub's partition.
-    """
-    renaming = names.select(F.col("node").alias("_old"), F.col("component").alias("_new"))
-    joined = rows.join(renaming, F.col(column) == F.col("_old"), "left")
+def _rename(
+    rows: DataFrame, column: str, names: DataFrame, hubs: HotKeys | None = None
+) -> DataFrame:
+    """Replace the nodes in ``column`` by their component in ``names``, where they have one."""
+    joined = salted_join(rows, names.toDF(column, "_new"), [column], "left", hubs)
     return joined.withColumn(column, F.coalesce("_new", column)).select(*rows.columns)
 
 
-def _merge_names(edges: DataFrame, seed: int) -> DataFrame:
+def _merge_names(links: DataFrame, hubs: HotKeys, seed: int) -> DataFrame:
     """For each node, the node with the least hash that is at most two steps away."""
 
     def lot(node: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("node"))
 
-    def least_per_node(links: DataFrame, candidate: Column) -> DataFrame:
-        return links.groupBy("node").agg(F.min(candidate)["node"].alias("component"))
+    def least_per_node(rows: DataFrame, candidate: Column) -> DataFrame:
+        return rows.groupBy("node").agg(F.min(candidate)["node"].alias("component"))
 
-    links = edges.union(edges.select("b", "a")).toDF("node", "neighbour")
     one_step = materialize(least_per_node(links, F.least(lot("node"), lot("neighbour"))))
-    return least_per_node(_rename(links, "neighbour", one_step), lot("neighbour"))
+    return least_per_node(_rename(links, "neighbour", one_step, hubs), lot("neighbour"))
 
 
 def _finish(edges: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from rowtide.functions.values import hour_start, typed_literal
 from rowtide.layout import COMMIT_TIME
 from rowtide.operators.changes import with_commit_time
 from rowtide.operators.frames import stack_labelled
+from rowtide.operators.skew import NO_HOT_KEYS
 
 # Added to daily totals before one is divided by another, so that a few transactions more or less
 # on a quiet table don't pass for a weekly rhythm.
@@ -32,7 +33,7 @@ def hourly_transactions(
         (_time(start) + F.col("id") * F.lit(hour)).alias("hour_start"), F.lit(0).alias("n")
     )
     commits = (
-        with_commit_time(changes.select(lsn).distinct(), lsn_times, lsn)
+        with_commit_time(changes.select(lsn).distinct(), lsn_times, lsn, NO_HOT_KEYS)
         .where((F.col(COMMIT_TIME) >= _time(start)) & (F.col(COMMIT_TIME) < _time(end)))
         .select(hour_start(COMMIT_TIME).alias("hour_start"), F.lit(1).alias("n"))
     )
@@ -68,12 +69,13 @@ def forecast_hours(series: Mapping[str, DataFrame], train_until: datetime) -> Da
     pooled = shape * F.avg(seen).over(per("is_weekend"))
     slot = per("is_weekend", "hour")
     observed = F.avg(seen).over(slot)
-    error = F.zeroifnull(F.sqrt(F.try_divide(F.variance(seen).over(slot), F.count(seen).over(slot))))
+    error = F.zeroifnull(F.try_divide(F.stddev(seen).over(slot), F.sqrt(F.count(seen).over(slot))))
     typical = F.greatest(observed - error, F.least(observed + error, pooled))
     weekday_factor = (F.median("day_total").over(per("weekday")) + QUIET_DAY) / (
         F.median("day_total").over(per("is_weekend")) + QUIET_DAY
     )
-    predicted = F.greatest(typical * F.coalesce(weekday_factor, F.lit(1.0)), F.lit(0.0))
+    # Rounding hides the order in which floating-point sums were taken, so that reruns agree.
+    predicted = F.round(F.greatest(typical * F.coalesce(weekday_factor, F.lit(1.0)), F.lit(0.0)), 6)
     return hours.select("table_name", time, "n_actual", predicted.alias("predicted")).where(
         time >= _time(train_until)
     )

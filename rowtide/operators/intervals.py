@@ -23,12 +23,18 @@ ROWS_PER_CHUNK = 10_000
 
 
 def _ends(intervals: DataFrame, bounds: tuple[str, str], column: str) -> DataFrame:
-    """Both ends of each interval, as values of ``column``, with the interval's row in a struct."""
+    """Both ends of each interval, as values of ``column``, with the interval's row in a struct.
+
+    ``_tie`` orders the ends that fall on one value, so that several tasks can share them.
+    """
     ends = [
         F.struct(F.col(bound).alias(column), F.lit(kind).alias("_kind"))
         for bound, kind in zip(bounds, (_LOWER_END, _UPPER_END))
     ]
-    return intervals.select(F.struct("*").alias("_interval"), F.inline(F.array(*ends)))
+    interval = F.struct(*intervals.columns)
+    return intervals.select(
+        interval.alias("_interval"), F.hash(interval).alias("_tie"), F.inline(F.array(*ends))
+    )
 
 
 def _at(kind: int, total: str) -> Column:
@@ -51,7 +57,8 @@ def with_interval_totals(
     )
     line = materialize(stack([per_value, _ends(intervals, bounds, column)]))
     totals = {f"_total_{name}": running_sum(name) for name in measures}
-    ends = with_running(line, totals, order=[column, "_kind"]).where(F.col("_kind") != _POINT)
+    running = with_running(line, totals, order=[column, "_kind", "_tie"])
+    ends = running.where(F.col("_kind") != _POINT)
 
     is_proper = F.col(f"_interval.{bounds[0]}") <= F.col(f"_interval.{bounds[1]}")
     within = [
@@ -72,7 +79,7 @@ def with_overlap_counts(intervals: DataFrame, bounds: tuple[str, str], name: str
         "_ended": running_sum((F.col("_kind") == _UPPER_END).cast("int")),
     }
     line = materialize(_ends(intervals, bounds, "_value"))
-    ends = with_running(line, totals, order=["_value", "_kind"])
+    ends = with_running(line, totals, order=["_value", "_kind", "_tie"])
     others = _at(_UPPER_END, "_begun") - _at(_LOWER_END, "_ended") - 1
     return ends.groupBy("_interval").agg(others.alias(name)).select("_interval.*", name)
 
@@ -91,18 +98,21 @@ def rows_in_intervals(
     line = stack([points, _ends(intervals.where(lower <= upper), bounds, column)])
     is_point = F.col("_kind") == _POINT
     ranks = {"_rank": running_sum(is_point.cast("int"))}
-    ranked = materialize(with_running(line, ranks, order=[column, "_kind", *order[1:]]))
+    ranked = materialize(with_running(line, ranks, order=[column, "_kind", "_tie", *order[1:]]))
 
     first, last, chunk = F.col("_first"), F.col("_last"), F.col("_chunk")
     n_tasks = rows.sparkSession.sparkContext.defaultParallelism
     wanted = (
         ranked.where(~is_point)
         .groupBy("_interval")
-        .agg((_at(_LOWER_END, "_rank") + 1).alias("_first"), _at(_UPPER_END, "_rank").alias("_last"))
+        .agg(
+            (_at(_LOWER_END, "_rank") + 1).alias("_first"), _at(_UPPER_END, "_rank").alias("_last")
+        )
         .where(first <= last)
         .withColumn("_chunk", F.explode(F.sequence(first, last, F.lit(ROWS_PER_CHUNK))))
         .repartition(n_tasks, "_interval", "_chunk")
-        .withColumn("_rank", F.explode(F.sequence(chunk, F.least(chunk + ROWS_PER_CHUNK - 1, last))))
+        .withColumn("_chunk_end", F.least(chunk + ROWS_PER_CHUNK - 1, last))
+        .withColumn("_rank", F.explode(F.sequence(chunk, "_chunk_end")))
         .select("_interval", "_rank", (F.col("_rank") - first + 1).alias("row_no"))
     )
     found = wanted.join(ranked.where(is_point).select("_rank", *rows.columns), "_rank")

@@ -45,9 +45,9 @@ def point_lookups(
 def first_sightings(
     changes: DataFrame, layout: ChangeLayout, requests: DataFrame, column: str
 ) -> DataFrame:
-    """For each requested value of the key column ``column``, the first commit that leaves such a row.
+    """For each requested value of the key ``column``, the first commit that leaves such a row.
 
-    The offset is in ``seen_at``. A row that is inserted and deleted in one transaction is never seen.
+    The offset is in ``seen_at``. A row that one transaction inserts and deletes is never seen.
     """
     writes = applicable(changes, layout).select(*layout.keys, *layout.position)
     committed = top_row_per_key(writes, [*layout.keys, layout.lsn], newest_first(layout))

@@ -91,7 +91,7 @@ def daily_key_estimates(
 
 
 def hourly_operations(changes: DataFrame, layout: ChangeLayout) -> DataFrame:
-    """Rows per clock hour of their ``lsn_time`` and kind of operation; untimed rows share a null."""
+    """Rows per clock hour of their ``lsn_time`` and operation; untimed rows share a null hour."""
     op = F.col(layout.op)
     return changes.groupBy(hour_start(COMMIT_TIME).alias("hour_start")).agg(
         F.count("*").alias("n_rows"),
@@ -103,7 +103,7 @@ def hourly_operations(changes: DataFrame, layout: ChangeLayout) -> DataFrame:
 
 
 def control_totals(changes: DataFrame, layout: ChangeLayout, amount: str) -> DataFrame:
-    """Per operation code, the rows, offsets and ``total`` amount by which copies can be compared."""
+    """Per operation code, the rows, offsets and ``total`` amount, for comparing copies of a log."""
     return changes.groupBy(layout.op).agg(
         F.count("*").alias("n_rows"),
         hex_text(F.min(layout.lsn)).alias("first_lsn"),

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowtide.operators.slices import Slices
+HotKeys = Mapping[int, int]
+"""For the hash of each very frequent key, the number of tasks that should share its rows."""
 
-# A key is hot if it fills a whole slice, which at this fineness is a quarter of one core's share.
-SLICES_PER_CORE = 4
+NO_HOT_KEYS: HotKeys = {}
+
+ROWS_PER_SAMPLED_ROW = 100
+MIN_HOT_ROWS = 1_000
+MAX_ROWS_PER_SALT = 500_000
+SALTS_PER_CORE = 4
+# A key that isn't among this many most frequent ones holds less than a thousandth of the rows.
+MAX_HOT_KEYS = 1_000
 
 
 def top_row_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -25,21 +32,42 @@ def top_row_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+def find_hot_keys(rows: DataFrame, on: Sequence[str], weight: str | None = None) -> HotKeys:
+    """The keys that hold more rows than one task should get, going by a sample.
+
+    Column ``weight`` tells how many rows each row stands for, if they have been counted already.
+    """
+    stands_for = F.col(weight) if weight else F.lit(1)
+    largest = (
+        rows.where(F.rand(seed=0) * ROWS_PER_SAMPLED_ROW < stands_for)
+        .rollup(F.xxhash64(*on))
+        .agg(F.sum(F.greatest(stands_for, F.lit(ROWS_PER_SAMPLED_ROW))).alias("n_rows"))
+        .where(F.col("n_rows") >= MIN_HOT_ROWS)
+        .orderBy(F.desc("n_rows"))
+    )
+    sizes = dict(largest.take(MAX_HOT_KEYS + 1))
+    n_rows = sizes.pop(None, 0)
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    per_salt = min(MAX_ROWS_PER_SALT, n_rows / (n_cores * SALTS_PER_CORE))
+    return {key: math.ceil(size / per_salt) for key, size in sizes.items() if size > per_salt}
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, hot: HotKeys | None = None
+) -> DataFrame:
     """Join ``rows``, which may have hot keys, to a ``lookup`` with one row per key.
 
-    Hot keys are found in a sample. Their rows are salted by their content and by the partition
-    they come from, which spreads even exact copies, and only their lookup rows are repeated for
-    each salt. Adaptive execution can't do this when ``lookup`` is an aggregate on the join key.
-    ``how`` is an inner or left kind of join.
+    A hot key's rows are salted by the partition they come from, which spreads even exact copies,
+    and only its lookup row is repeated for each salt. The result doesn't depend on which keys are
+    taken to be ``hot``; by default they are looked for. ``how`` is an inner or left kind of join.
     """
-    key = F.xxhash64(*on)
-    cuts_per_key = Counter(Slices.of(rows.select(key.alias("key")), SLICES_PER_CORE).values("key"))
-    hot_keys = [value for value, n_cuts in cuts_per_key.items() if n_cuts > 1]
-    if not hot_keys:
+    if hot is None:
+        hot = find_hot_keys(rows, on)
+    if not hot:
         return rows.join(lookup, list(on), how)
-    n_salts = F.when(key.isin(hot_keys), max(cuts_per_key.values())).otherwise(1)
-    spread = F.hash(F.spark_partition_id(), *rows.columns)
-    salted = rows.withColumn("_salt", F.pmod(spread, n_salts))
+    key = F.xxhash64(*on)
+    salts = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
+    n_salts = F.when(key.isin(list(hot)), salts[key]).otherwise(1)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % n_salts)
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")

@@ -49,14 +49,11 @@ class Slices:
     cuts: list[str]
 
     @classmethod
-    def of(cls, rows: DataFrame, per_core: int = 1) -> Slices:
-        """Cut ``rows``, ordered by all of their columns, into ``MAX_SLICES`` at most.
-
-        There are more slices the more rows there are, and ``per_core`` for each core at least.
-        """
+    def of(cls, rows: DataFrame) -> Slices:
+        """Cut ``rows``, ordered by all of their columns, into at least one slice for each core."""
         n_rows = rows.count()
         n_cores = rows.sparkSession.sparkContext.defaultParallelism
-        n_slices = min(MAX_SLICES, max(n_rows // ROWS_PER_SLICE, n_cores * per_core))
+        n_slices = min(MAX_SLICES, max(n_rows // ROWS_PER_SLICE, n_cores))
         share = min(1.0, n_slices * SAMPLED_ROWS_PER_SLICE / max(n_rows, 1))
         drawn = rows.sample(share, seed=0).agg(
             F.sort_array(F.collect_list(F.struct("*"))).alias("drawn")

@@ -56,7 +56,8 @@ def column_activity(changes: DataFrame, layout: ChangeLayout) -> DataFrame:
         return F.zeroifnull(F.sum(F.when(condition, F.col("count"))))
 
     def activity(bit: int, name: str) -> Column:
-        is_changed, is_null = (F.find_in_set(F.lit(name), of) > 0 for of in ("changed", "left_null"))
+        is_changed = F.find_in_set(F.lit(name), "changed") > 0
+        is_null = F.find_in_set(F.lit(name), "left_null") > 0
         return F.struct(
             F.lit(name).alias("column_name"),
             F.lit(bit + 1).alias("column_no"),

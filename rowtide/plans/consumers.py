@@ -1,8 +1,8 @@
 """Where the consumers of some logs stand, and how far each would read next.
 
-``offsets`` is an offset table: ``app_name``, ``table_name`` and ``last_offset``. ``logs`` maps table
-names to their :func:`~rowtide.plans.transactions.transaction_sizes`; consumers of other tables are
-left out. Consumers are sorted in among the transactions instead of being joined to all of them.
+``offsets`` is an offset table: ``app_name``, ``table_name`` and ``last_offset``. ``logs`` maps
+table names to their :func:`~rowtide.plans.transactions.transaction_sizes`; consumers of other
+tables are left out. Consumers are sorted in among the transactions, not joined to all of them.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from rowtide.functions.lsn import hex_text, lsn_or_null
 from rowtide.functions.values import quotient
 from rowtide.layout import COMMIT_TIME
-from rowtide.operators.changes import with_commit_time
 from rowtide.operators.frames import stack, stack_labelled
 from rowtide.operators.running import (
     Running,
@@ -26,6 +25,7 @@ from rowtide.operators.running import (
     with_running,
 )
 from rowtide.plans.batches import BudgetPolicy
+from rowtide.plans.transactions import timed_transactions
 from rowtide.scratch import materialize
 
 
@@ -120,7 +120,7 @@ def next_offsets(
 
 def lag(offsets: DataFrame, logs: Mapping[str, DataFrame], lsn_times: DataFrame) -> DataFrame:
     """The rows and transactions that each consumer has yet to read, and their span of time."""
-    transactions = with_commit_time(stack_labelled(logs, "table_name"), lsn_times, "offset")
+    transactions = timed_transactions(stack_labelled(logs, "table_name"), lsn_times)
     columns = {
         "pending_rows": running_sum("n_rows", Span.AFTER),
         "n_transactions": running_sum(F.isnotnull("n_rows").cast("int"), Span.AFTER),

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from rowtide.functions.lsn import hex_text
 from rowtide.functions.values import micros_between
 from rowtide.layout import COMMIT_TIME, LSN_TEXT, ChangeLayout
+from rowtide.operators.changes import with_commit_time
 from rowtide.operators.frames import stack_labelled
 from rowtide.operators.running import running_sum, with_running
+from rowtide.operators.skew import NO_HOT_KEYS
 from rowtide.scratch import materialize
 
 # The rank of an estimated quantile is off by at most one part in this many.
@@ -23,6 +25,11 @@ def transaction_sizes(changes: DataFrame, offset: str) -> DataFrame:
     return changes.groupBy(F.col(offset).alias("offset")).agg(F.count("*").alias("n_rows"))
 
 
+def timed_transactions(sizes: DataFrame, lsn_times: DataFrame) -> DataFrame:
+    """Add each transaction's commit time, ``lsn_time``."""
+    return with_commit_time(sizes, lsn_times, "offset", NO_HOT_KEYS)
+
+
 def transaction_operations(changes: DataFrame, layout: ChangeLayout) -> DataFrame:
     """Like :func:`transaction_sizes`, with ``n_deletes`` and ``n_upserts``."""
     return changes.groupBy(F.col(layout.lsn).alias("offset")).agg(

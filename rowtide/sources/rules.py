@@ -86,6 +86,10 @@ class EqualShares:
 
     n_batches: int
 
+    def __post_init__(self) -> None:
+        if self.n_batches < 1:
+            raise ValueError("the number of batches must be positive")
+
     def __call__(self, backlog: Backlog) -> list[Offset]:
         chance = self.n_batches * SAMPLED_ROWS_PER_SHARE / backlog.n_rows
         drawn = backlog.weights.where(F.rand(seed=0) < F.col("n_rows") * chance)

@@ -13,6 +13,7 @@ from rowtide import files
 from rowtide.functions.values import typed_literal
 from rowtide.layout import COMMIT_TIME
 from rowtide.operators.changes import offset_range, with_commit_time
+from rowtide.operators.skew import NO_HOT_KEYS, find_hot_keys
 from rowtide.operators.slices import with_cuts_below
 from rowtide.scratch import new_folder
 from rowtide.sources.rules import Backlog, Offset
@@ -24,6 +25,7 @@ Loader = Callable[[], DataFrame]
 OffsetRange = tuple[Offset | None, Offset]
 """The offsets above the first, or from the beginning if that is None, through the second."""
 
+MIN_ROWS_TO_SALT = 50_000
 MIN_BATCHES_TO_STAGE = 8
 MAX_BATCHES_TO_STAGE = 4096
 
@@ -49,6 +51,7 @@ class Source(ABC):
         self.name = name
         self._load = load
         self._load_times = commit_times or (lambda: None)
+        self._large_transactions = NO_HOT_KEYS
         self._refresh()
         self.spec = spec.for_columns(self._table.columns)
         if self.spec.offset_column not in self._table.columns:
@@ -72,7 +75,13 @@ class Source(ABC):
         """Look at the source afresh; None if it has no rows in the range."""
         self._refresh()
         first, last, n_rows = self._extent(after, through).first()
-        return Backlog(after, first, last, n_rows, self._weights(after, last)) if n_rows else None
+        if not n_rows:
+            return None
+        weights = self._weights(after, last)
+        self._large_transactions = NO_HOT_KEYS
+        if self._times is not None and n_rows >= MIN_ROWS_TO_SALT:
+            self._large_transactions = find_hot_keys(weights, ["offset"], weight="n_rows")
+        return Backlog(after, first, last, n_rows, weights)
 
     def read(self, after: Offset | None = None, through: Offset | None = None) -> DataFrame:
         """The rows with ``after < offset <= through``; a bound that is None is open."""
@@ -111,7 +120,7 @@ class Source(ABC):
         rows = rows.withColumn(spec.text_column, text)
         if self._times is not None:
             times = self._in_range(self._times, "start_lsn", after, through)
-            rows = with_commit_time(rows, times, spec.offset_column)
+            rows = with_commit_time(rows, times, spec.offset_column, self._large_transactions)
             derived.append(COMMIT_TIME)
         return rows.select(*spec.columns, *derived) if spec.columns else rows
 

@@ -20,6 +20,8 @@ from rowtide.layout import ChangeLayout
 from rowtide.operators.changes import deciding_changes, keyless
 from rowtide.operators.skew import top_row_per_key
 from rowtide.session import run_together
+from rowtide.sources import Source
+from rowtide.streaming.batch import Batch
 from rowtide.tables import KeyedTable, StoredTable, Warehouse
 
 
@@ -31,6 +33,26 @@ def landed_changes(
     return spark.readStream.schema(schema).options(**limits).parquet(path)
 
 
+@dataclass(frozen=True)
+class LandingSink:
+    """Lands the batches of a polled source in a folder, which makes it a streaming DataFrame.
+
+    That opens the source to all of Spark's stateful operators and sinks. A batch that fails before
+    it is committed may land twice.
+    """
+
+    source: Source
+    folder: str
+
+    def __call__(self, batch: Batch) -> None:
+        batch.rows.write.parquet(self.folder, mode="append")
+
+    def changes(self) -> DataFrame:
+        """The landed rows as a stream, which may be started before the first batch has come."""
+        self.source.no_rows().write.parquet(self.folder, mode="ignore")
+        return landed_changes(self.source.spark, self.folder, self.source.schema)
+
+
 def take_available(
     changes: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str
 ) -> None:
@@ -80,13 +102,13 @@ class DeduplicatedHistory:
         first, last = delivered.agg(F.min(lsn), F.max(lsn)).first()
         if first is not None:
             nearby = self.table.read().where(F.col(lsn).between(F.lit(first), F.lit(last)))
-            seen = nearby.join(delivered, position, "left_semi")
+            seen = nearby.join(delivered.select(position).distinct(), position, "left_semi")
             self.table.append(once.join(seen, position, "left_anti"))
 
 
 @dataclass(frozen=True)
 class UnorderedReplica:
-    """A ``foreachBatch`` function that applies changes to a keyed table in whatever order they come.
+    """A ``foreachBatch`` function that applies changes to a keyed table in any order of arrival.
 
     The table must be versioned by the log position. It then remembers, even for a deleted key,
     which change wrote it last, so that an older one can't overwrite or revive the row.

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import time
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import UTC, datetime, tzinfo
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType
 
 from rowtide.functions.values import micros_between, typed_literal
-from rowtide.layout import COMMIT_TIME
+from rowtide.layout import COMMIT_TIME, ChangeLayout
+from rowtide.operators.changes import offset_range
+from rowtide.plans.transactions import timed_transactions, transaction_sizes
+from rowtide.sources.source import Loader
 from rowtide.streaming.batch import Batch, Sink
 from rowtide.streaming.sinks import AppendSink
 from rowtide.tables import StoredTable
@@ -26,12 +29,14 @@ MEASUREMENT_SCHEMA = """
 class MonitoredSink:
     """Wraps a sink and appends one row about each batch to ``measurements``, a table of its own.
 
-    The stream's rows must carry their commit time. Those times have no zone, so ``source_zone`` says
-    which clock the source database keeps. The table can be read while the stream runs.
+    ``commit_times`` loads the database's map from LSN to time. Those times have no zone, so
+    ``source_zone`` says which clock the database keeps. The table can be read at any time.
     """
 
     sink: Sink
     stream_name: str
+    layout: ChangeLayout
+    commit_times: Loader = field(repr=False)
     measurements: StoredTable
     source_zone: tzinfo = UTC
 
@@ -45,18 +50,19 @@ class MonitoredSink:
         seconds = time.monotonic() - began
         now = datetime.now(self.source_zone).replace(tzinfo=None)
         visible_at = typed_literal(now, TimestampNTZType())
-        delay = micros_between(F.col(COMMIT_TIME), visible_at) / 1e6
+        n_rows, delay = F.col("n_rows"), micros_between(F.col(COMMIT_TIME), visible_at) / 1e6
+        times = offset_range(self.commit_times(), "start_lsn", batch.after, batch.through)
 
         def measure(rows: DataFrame) -> DataFrame:
-            return rows.agg(
+            return timed_transactions(transaction_sizes(rows, self.layout.lsn), times).agg(
                 F.lit(self.stream_name).alias("stream_name"),
                 F.lit(batch.offset).alias("offset"),
                 visible_at.alias("visible_at"),
                 F.lit(seconds).alias("seconds"),
-                F.count("*").alias("n_rows"),
-                F.count(delay).alias("n_timed_rows"),
+                F.sum(n_rows).alias("n_rows"),
+                F.zeroifnull(F.sum(F.when(delay.isNotNull(), n_rows))).alias("n_timed_rows"),
                 F.min(delay).alias("min_delay"),
-                F.sum(delay).alias("total_delay"),
+                F.sum(delay * n_rows).alias("total_delay"),
                 F.max(delay).alias("max_delay"),
             )
 

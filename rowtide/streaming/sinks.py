@@ -25,7 +25,7 @@ def console_sink(batch: Batch) -> None:
 
 
 class AllOf:
-    """Hands each batch to several sinks at the same time. It is committed once all have taken it."""
+    """Hands each batch to several sinks at once. It is committed when all have taken it."""
 
     def __init__(self, *sinks: Sink) -> None:
         self.sinks = sinks
@@ -96,7 +96,8 @@ class ReplicaSink:
         if len(merges) > 1:
             net.persist()
         try:
-            run_together(net.sparkSession, [*merges, _set_aside(batch, self.layout, self.quarantine)])
+            set_aside = _set_aside(batch, self.layout, self.quarantine)
+            run_together(net.sparkSession, [*merges, set_aside])
         finally:
             net.unpersist()
 
@@ -105,7 +106,7 @@ class ReplicaSink:
 class SoftDeleteSink:
     """Like :class:`ReplicaSink`, but a delete keeps its row's last image and sets ``is_deleted``.
 
-    Rows carry their commit time in ``changed_at`` and the position of the change that wrote them, so
+    Rows carry their commit time in ``changed_at`` and the position of their latest change, so
     an older change that comes late neither revives nor overwrites a row.
     """
 

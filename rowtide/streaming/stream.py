@@ -206,7 +206,7 @@ class RunningStream:
             time.sleep(CHECK_SECONDS)
 
     def _is_computing(self) -> bool:
-        """Whether a Spark job is running for the backlog, rather than for a poll of an idle source."""
+        """Whether a Spark job is running for a backlog, not just to poll an idle source."""
         if self.has_caught_up and not self._consumer.is_behind:
             return False
         tracker = self._stream.source.spark.sparkContext.statusTracker()

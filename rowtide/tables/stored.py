@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from rowtide import files
 from rowtide.operators.frames import stack
 from rowtide.tables.journal import Journal
-from rowtide.tables.manifest import BUCKET, Buckets, Manifest, Part
+from rowtide.tables.manifest import BUCKET, Manifest, Part
 
 PARTS_PER_MERGE = 16
 # How long a part that has been merged away stays readable for queries that had started on it.

@@ -12,6 +12,11 @@ def test_without_arguments_the_jobs_are_listed_with_their_purpose(capsys):
     assert "entity_amounts" not in listed
 
 
+def test_without_a_folder_a_job_is_described(capsys):
+    main(["hot_keys"])
+    assert capsys.readouterr().out.endswith("    top=100\n")
+
+
 def test_a_job_runs_with_its_parameters_and_saves_its_result(spark, billing_dir, tmp_path):
     main(["hot_keys", billing_dir, "top=3", "--save", str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).count() == 3
@@ -21,7 +26,8 @@ def test_a_job_runs_with_its_parameters_and_saves_its_result(spark, billing_dir,
     ("job", "settings", "expected"),
     [
         (progress.batch_plan_strict, {"budgets": "[5, 10]"}, {"budgets": [5, 10]}),
-        (auditing.state_as_of_time, {"time": "2025", "out_dir": "7"}, {"time": "2025", "out_dir": "7"}),
+        (auditing.state_as_of_time, {"time": "2025"}, {"time": "2025"}),
+        (auditing.state_as_of_time, {"out_dir": "7"}, {"out_dir": "7"}),
         (ingestion.numeric_offset_stream, {"max_events": "9"}, {"batch_rule": RowBudget(9)}),
     ],
 )

@@ -24,6 +24,7 @@ from rowtide.jobs import (
     replication,
     replication_sql,
 )
+from rowtide.jobs.billing import CHANGE_TABLES
 from tests.jobs.support import assert_equals_sql, tables_in
 
 STATEMENTS = {
@@ -100,9 +101,10 @@ STATEMENTS = {
 }
 
 
-def _hostile_log(table: str, keys: list[str]) -> str:
-    """One key and one transaction with a third of the rows each, and one change copied 500 times."""
-    hot_key = ", ".join(f"if(hash(start_lsn, seqval) % 3 = 0, {2**63 - 1}, {key}) AS {key}" for key in keys)
+def _hostile_log(table: str, keys: tuple[str, ...]) -> str:
+    """A key and a transaction with a third of the rows each, and a change copied 500 times."""
+    is_hot = "hash(start_lsn, seqval) % 3 = 0"
+    hot_key = ", ".join(f"if({is_hot}, {2**63 - 1}, {key}) AS {key}" for key in keys)
     is_bulk = "hash(start_lsn) % 3 = 0"
     return f"""
     WITH skewed AS (
@@ -121,8 +123,7 @@ def _hostile_log(table: str, keys: list[str]) -> str:
 VARIANTS = {
     "ordinary": {},
     "hostile": {
-        "adjustment_changes": _hostile_log("adjustment_changes", ["client_id", "bill_ent_id", "adj_id"]),
-        "customer_changes": _hostile_log("customer_changes", ["c_custkey"]),
+        **{name: _hostile_log(name, layout.keys) for name, layout in CHANGE_TABLES.items()},
         "lsn_times": """
             SELECT start_lsn, tran_begin_time,
                    if(hash(start_lsn) % 7 = 0, NULL,
@@ -157,7 +158,9 @@ def folder(request, billing_dir, tmp_path_factory):
 def results(request, spark, folder):
     """The selected jobs, running a few at a time since each one alone leaves most cores idle."""
     selected = dict.fromkeys(
-        item.callspec.params["job"] for item in request.session.items if item.module is request.module
+        item.callspec.params["job"]
+        for item in request.session.items
+        if item.module is request.module
     )
     with ThreadPoolExecutor(max_workers=5) as pool:
         yield {job: pool.submit(lambda job: job(spark, folder).toArrow(), job) for job in selected}

@@ -36,7 +36,7 @@ def n_keyless(ask):
     return ask(f"SELECT count(*) FROM adjustment_changes WHERE {keyless}")
 
 
-def test_replication_in_many_batches_ends_in_buckets_with_its_offset(run, ask, warehouse, billing_dir):
+def test_many_batches_end_up_in_buckets_with_their_offset(run, ask, warehouse, billing_dir):
     budget = ask("SELECT count(*) // 9 FROM adjustment_changes")
     rows = run(replication.replicate_table_stream, max_events=budget)
     assert_equals_sql(rows.toArrow(), REPLICATED_ADJUSTMENTS, billing_dir)
@@ -105,7 +105,7 @@ def test_validation_reports_both_counts_and_a_verdict(run, ask, warehouse):
     }
 
 
-def test_every_change_goes_to_the_quarantine_or_the_clean_folder(run, spark, warehouse, billing_dir):
+def test_every_change_is_either_quarantined_or_clean(run, spark, warehouse, billing_dir):
     run(ingestion.quarantine_bad_changes)
     refused, clean = map(spark.read.parquet, map(warehouse.output_folder, ("quarantine", "clean")))
     changes = spark.read.parquet(f"{billing_dir}/adjustment_changes.parquet")

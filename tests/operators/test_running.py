@@ -83,7 +83,7 @@ def test_neighbours_are_found_across_slices_and_copies_count_once():
     table = frame(rows, "k string, place int")
     found = with_running(table, columns, order=["place"], by=["k"], drop_copies=True)
     assert bag(found) == bag(
-        (k, place, *[(near,) if near in own else None for near in (place - 1, place + 1)], place + 1)
+        (k, place, *[(at,) if at in own else None for at in (place - 1, place + 1)], place + 1)
         for k, own in places.items()
         for place in own
     )

@@ -4,6 +4,7 @@ from itertools import pairwise
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from rowtide.options import Options
 from rowtide.plans.batches import BudgetPolicy
@@ -19,7 +20,7 @@ from rowtide.sources import (
     parquet_table,
 )
 from rowtide.sources.configured import connection_options, open_source
-from tests.support import bag, frame, inserts, land, lsn, lsn_text, plan_of
+from tests.support import bag, frame, inserts, land, largest_task_share, lsn, lsn_text, plan_of
 
 LOG = inserts([2, 1, 3, 1, 1, 1, 2, 1, 1, 4])
 
@@ -63,6 +64,19 @@ def test_rows_carry_their_commit_time_where_it_is_known():
     assert bag(source.read(through=lsn(2)).select("lsn_time")) == bag([(None,), (None,), (noon,)])
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_huge_transaction_is_shared_between_tasks_when_its_time_is_added(spark):
+    def as_lsn(number):
+        return F.unhex(F.lpad(F.hex(number), 20, "0")).alias("start_lsn")
+
+    log = spark.range(0, 60_000, numPartitions=16).select(as_lsn(F.least("id", F.lit(30_000))))
+    times = spark.range(30_001).select(as_lsn("id"), F.localtimestamp().alias("tran_end_time"))
+    source = TableSource("log", SourceSpec(), lambda: log, lambda: times)
+    rows = source.read(through=source.poll(None).last)
+    assert rows.agg(F.count("*"), F.count("lsn_time")).first() == (60_000, 60_000)
+    assert largest_task_share(rows) < 0.25
+
+
 @pytest.mark.parametrize(
     ("offset_format", "data_type", "offsets"),
     [
@@ -96,6 +110,7 @@ def test_a_source_needs_its_offset_column():
     ("settings", "rule"),
     [
         ({}, RowBudget(50_000)),
+        ({"maxEvents": "7", "equalShares": "3"}, EqualShares(3)),
         ({"maxEvents": "7", "budgetPolicy": "Ranked"}, RowBudget(7, BudgetPolicy.RANKED)),
         ({"offsetColumn": "k", "offsetFormat": "number", "batchEnds": "5, 9"}, FixedEnds([5, 9])),
     ],

@@ -86,7 +86,7 @@ def test_patience_does_not_run_out_while_a_batch_is_being_computed(stream_of):
     ],
     ids=["stored", "stored over start", "start", "malformed"],
 )
-def test_where_a_stream_without_a_checkpoint_begins(stream_of, warehouse, stored, start_after, first):
+def test_where_to_begin_without_a_checkpoint(stream_of, warehouse, stored, start_after, first):
     warehouse.offsets.commit("app" if stored else "APP", "log", stored or lsn_text(5))
     stream = stream_of(FixedEnds([]), start_after=start_after, stop_at=lsn_text(5))
     stream.catch_up()

@@ -99,7 +99,7 @@ def frame(rows: Iterable[tuple], schema: str = CHANGE_SCHEMA) -> DataFrame:
 
 
 def land(folder: Path, rows: Iterable[tuple], schema: str = CHANGE_SCHEMA) -> str:
-    """Add a Parquet file to a folder, so that a running stream sees it whole, and name the folder."""
+    """Add a Parquet file to a folder, so that a running stream sees it whole or not at all."""
     folder.mkdir(exist_ok=True)
     pq.write_table(arrow_table(rows, schema), folder / "_draft")
     (folder / "_draft").rename(folder / f"{uuid.uuid4().hex}.parquet")

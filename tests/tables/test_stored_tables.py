@@ -33,7 +33,7 @@ def test_a_reader_keeps_the_rows_that_it_began_with(table):
 
 
 def test_a_failed_write_moves_neither_rows_nor_offset(table):
-    failing = table_frame({1: "x"}).withColumn("v", F.raise_error(F.lit("disk full")).cast("string"))
+    failing = table_frame({1: "x"}).withColumn("v", F.raise_error("disk full").cast("string"))
     with pytest.raises(Exception, match="disk full"):
         table.put(failing, offset="1")
     with pytest.raises(ValueError, match="lack these columns: v"):
