@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from rowtide.apps.common import application_session
+from rowtide.operators.validation import require_unique_keys
 from rowtide.options import Options, parse_arguments
 from rowtide.sources import JdbcDatabase
 from rowtide.sources.configured import connection_options
@@ -26,17 +27,18 @@ DEFAULTS = Options({"appName": "load", "buckets": "32"})
 
 
 def load_table(spark: SparkSession, arguments: Sequence[str]) -> KeyedTable:
-    """Define and load the table, replacing any earlier one of that name."""
+    """Check the rows' keys and load them, replacing any earlier table of that name."""
     options = DEFAULTS | parse_arguments(arguments)
     if options.get("url"):
         rows = JdbcDatabase(spark, connection_options(options)).table(options.require("dbtable"))
     else:
         rows = spark.read.parquet(options.require("path"))
-    column = options.get("bucketBy")
+    keys, column = options.names("keys"), options.get("bucketBy")
+    require_unique_keys(rows, keys)
     table = Warehouse(spark, options.require("warehouse")).keyed_table(options.require("table"))
     return table.create(
         rows,
-        options.names("keys"),
+        keys,
         buckets=Buckets(column, int(options["buckets"])) if column else None,
         offset=options.get("offset") or None,
     )

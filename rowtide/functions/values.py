@@ -6,17 +6,20 @@ through the session's time zone, which shifts times in a daylight-saving gap. Th
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, TimestampNTZType
+from pyspark.sql.types import DataType, DateType, DecimalType, TimestampNTZType
 
 
 def typed_literal(value: object, data_type: DataType) -> Column:
-    """A collected value as a literal of the type it was collected from."""
-    if isinstance(value, datetime) and isinstance(data_type, TimestampNTZType):
+    """A collected value as a literal of the type it was collected from.
+
+    Dates and zoneless times travel as text, which no time zone or old calendar can shift.
+    """
+    if isinstance(value, date) and isinstance(data_type, DateType | TimestampNTZType):
         value = value.isoformat()
     return F.lit(value).cast(data_type)
 

@@ -109,7 +109,7 @@ def closing_totals(
         .agg(F.max("start_lsn"))
         .collect()
     )
-    days = F.lit([day for day, _ in closes]).cast("array<date>")
+    days = F.lit([day.isoformat() for day, _ in closes]).cast("array<date>")
     cuts = list(accumulate((lsn for _, lsn in closes), max))
 
     writes = applicable(changes, layout).select(*layout.keys, *layout.position, amount)

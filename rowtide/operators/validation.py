@@ -1,4 +1,4 @@
-"""Check change rows against the constraints that a target table declares."""
+"""Check rows against the constraints that a target table declares."""
 
 from __future__ import annotations
 
@@ -49,6 +49,13 @@ def validate(
     return changes.where(is_sound), refused
 
 
+def require_unique_keys(rows: DataFrame, keys: Sequence[str]) -> None:
+    """Raise ``ValueError`` if a key of ``rows`` occurs twice or has a null part."""
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"))
+    if offender := counts.where((F.col("n_rows") > 1) | ~ChangeLayout(tuple(keys)).has_key).first():
+        raise ValueError(f"keys must be unique and whole, but there is {offender}")
+
+
 def problem_report(refused: DataFrame, layout: ChangeLayout) -> DataFrame:
     """One row per refused change and problem, with the change's ``n_copies``."""
     return (

@@ -3,6 +3,7 @@
 from rowtide.streaming.batch import Batch, Sink
 from rowtide.streaming.builder import StreamBuilder
 from rowtide.streaming.group import StreamGroup
+from rowtide.streaming.landed import LandingSink
 from rowtide.streaming.sinks import (
     AllOf,
     AppendSink,
@@ -18,6 +19,7 @@ __all__ = [
     "AppendSink",
     "Batch",
     "ChangeStream",
+    "LandingSink",
     "LiveTotalsSink",
     "Patience",
     "ReplicaSink",

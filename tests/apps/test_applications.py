@@ -47,6 +47,15 @@ def test_loading_and_replicating_two_tables_from_the_command_line(tmp_path, ware
     assert "password" in caplog.text and "hunter2" not in caplog.text
 
 
+@pytest.mark.parametrize("keys", [[1, 2, 1], [1, None]], ids=["repeated", "null"])
+def test_a_first_load_with_a_bad_key_is_refused(spark, tmp_path, warehouse, keys):
+    extract = land(tmp_path / "extract", [(k, "loaded") for k in keys], ROW_SCHEMA)
+    arguments = [f"warehouse={warehouse.root}", f"path={extract}", "keys=k", "table=rows"]
+    with pytest.raises(ValueError, match="unique and whole"):
+        load.load_table(spark, arguments)
+    assert not warehouse.keyed_table("rows").exists
+
+
 def test_a_missing_target_stops_the_streams_that_have_started(spark, tmp_path, warehouse):
     for name in ("one", "two"):
         land(tmp_path / f"{name}.parquet", [])
