@@ -9,9 +9,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from rowtide.functions.values import as_text
 
 
 def differs(left: str, right: str, name: str) -> Column:
@@ -22,12 +19,3 @@ def differs(left: str, right: str, name: str) -> Column:
 def differing_names(left: str, right: str, names: Sequence[str]) -> Column:
     """Those of ``names`` on which two images disagree, joined by commas."""
     return F.concat_ws(",", *[F.when(differs(left, right, name), name) for name in names])
-
-
-def field_text(image: str, schema: StructType, name: Column) -> Column:
-    """As text, the field of the image whose name is in the column ``name``."""
-    texts = [
-        F.when(name == field.name, as_text(F.col(image)[field.name], field.dataType))
-        for field in schema
-    ]
-    return F.coalesce(*texts)

@@ -65,6 +65,11 @@ class ChangeLayout:
         captured = cls.capture_table(keys)
         return captured if captured.lsn in columns else cls(tuple(keys))
 
+    @property
+    def sort_keys(self) -> list[str]:
+        """The key, last part first, as Spark sorts fastest by a column that few rows share."""
+        return list(reversed(self.keys))
+
     @property
     def position(self) -> list[str]:
         """The columns that identify a change and put it in log order."""

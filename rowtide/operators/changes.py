@@ -96,8 +96,7 @@ def deciding_changes(
         order = [layout.is_upsert.desc(), *order]
     elif mode is ApplyMode.UPSERTS_FIRST:
         order = [layout.is_delete.desc(), *order]
-    # A key's last part tends to be its finest, and Spark sorts fastest by a column like that.
-    return top_row_per_key(applicable(changes, layout), layout.keys[::-1], order)
+    return top_row_per_key(applicable(changes, layout), layout.sort_keys, order)
 
 
 def conflate(changes: DataFrame, layout: ChangeLayout) -> DataFrame:
@@ -112,8 +111,8 @@ def net_effect(changes: DataFrame, layout: ChangeLayout) -> DataFrame:
     only the deciding images are shuffled.
     """
     distinct = applicable(changes, layout).select(*layout.keys, *layout.position).distinct()
-    counts = distinct.groupBy(*layout.keys).agg(F.count("*").alias("n_changes"))
-    counted = deciding_changes(changes, layout).join(counts, list(layout.keys))
+    counts = distinct.groupBy(*layout.sort_keys).agg(F.count("*").alias("n_changes"))
+    counted = deciding_changes(changes, layout).join(counts, layout.sort_keys)
     return counted.select(*changes.columns, layout.is_delete.alias("is_delete"), "n_changes")
 
 

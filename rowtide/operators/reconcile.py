@@ -10,8 +10,10 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
-from rowtide.functions.images import differing_names, differs, field_text
+from rowtide.functions.images import differing_names, differs
+from rowtide.functions.values import as_text
 from rowtide.layout import AFTER_UPDATE, DELETE, INSERT, ChangeLayout
 from rowtide.operators.frames import stack_labelled
 from rowtide.operators.intervals import with_interval_totals
@@ -117,13 +119,18 @@ def unequal_cells(pairs: DataFrame, left: str, right: str) -> DataFrame:
 
     The other columns are followed by ``column_name``, ``<left>_value`` and ``<right>_value``.
     """
+
+    def unequal_values(field: StructField) -> Column:
+        texts = [
+            as_text(F.col(side)[field.name], field.dataType).alias(f"{side}_value")
+            for side in (left, right)
+        ]
+        return F.when(differs(left, right, field.name), F.struct(*texts)).alias(field.name)
+
     labels = [name for name in pairs.columns if name not in (left, right)]
-    schema = pairs.schema[left].dataType
-    unequal = F.array(*[F.when(differs(left, right, name), name) for name in schema.names])
-    name = F.col("column_name")
-    texts = [field_text(side, schema, name).alias(f"{side}_value") for side in (left, right)]
-    cells = pairs.withColumn("column_name", F.explode_outer(unequal)).where(name.isNotNull())
-    return cells.select(*labels, name, *texts)
+    values = [unequal_values(field) for field in pairs.schema[left].dataType]
+    cells = pairs.unpivot(labels, values, "column_name", "_values").where(F.isnotnull("_values"))
+    return cells.select(*labels, "column_name", "_values.*")
 
 
 def cell_differences(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:

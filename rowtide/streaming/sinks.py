@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Self
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rowtide.layout import COMMIT_TIME, ChangeLayout
 from rowtide.operators.changes import ApplyMode, deciding_changes, keyless, with_null_position
+from rowtide.scratch import materialize, temporary_steps
 from rowtide.session import run_together
 from rowtide.sources import Source
 from rowtide.streaming.batch import Batch, Sink, Transform
@@ -66,9 +67,9 @@ class AppendSink:
         return rows
 
 
-def _set_aside(batch: Batch, layout: ChangeLayout, quarantine: StoredTable) -> Callable[[], None]:
-    """The action that keeps a batch's changes without a whole key, unaltered, in the quarantine."""
-    return partial(AppendSink(quarantine, partial(keyless, layout=layout)), batch)
+def _set_aside(layout: ChangeLayout, quarantine: StoredTable) -> Sink:
+    """The sink that keeps the changes without a whole key, unaltered, in the quarantine."""
+    return AppendSink(quarantine, partial(keyless, layout=layout))
 
 
 @dataclass(frozen=True)
@@ -89,17 +90,16 @@ class ReplicaSink:
                 raise ValueError(f"{table} is keyed by {table.keys}, not by {self.layout.keys}")
 
     def __call__(self, batch: Batch) -> None:
-        net = deciding_changes(batch.rows, self.layout, self.mode)
-        merges = [
-            partial(table.merge, net, self.layout.is_delete, batch.offset) for table in self.tables
-        ]
-        if len(merges) > 1:
-            net.persist()
-        try:
-            set_aside = _set_aside(batch, self.layout, self.quarantine)
-            run_together(net.sparkSession, [*merges, set_aside])
-        finally:
-            net.unpersist()
+        AllOf(self._merge, _set_aside(self.layout, self.quarantine))(batch)
+
+    def _merge(self, batch: Batch) -> None:
+        spark, is_delete = batch.rows.sparkSession, self.layout.is_delete
+        with temporary_steps(spark):
+            net = deciding_changes(batch.rows, self.layout, self.mode)
+            if len(self.tables) > 1:
+                net = materialize(net)
+            merges = [partial(table.merge, net, is_delete, batch.offset) for table in self.tables]
+            run_together(spark, merges)
 
 
 @dataclass(frozen=True)
@@ -121,11 +121,13 @@ class SoftDeleteSink:
         self.table.create(rows, self.layout.keys, version_by=self.layout.position)
 
     def __call__(self, batch: Batch) -> None:
+        AllOf(self._put, _set_aside(self.layout, self.quarantine))(batch)
+
+    def _put(self, batch: Batch) -> None:
         flagged = deciding_changes(batch.rows, self.layout).withColumns(
             {"is_deleted": self.layout.is_delete, "changed_at": F.col(COMMIT_TIME)}
         )
-        put = partial(self.table.put, flagged, batch.offset)
-        run_together(flagged.sparkSession, [put, _set_aside(batch, self.layout, self.quarantine)])
+        self.table.put(flagged, batch.offset)
 
 
 @dataclass(frozen=True)
@@ -143,15 +145,14 @@ class LiveTotalsSink:
     amounts: Transform = field(repr=False)
 
     def __call__(self, batch: Batch) -> None:
-        actions = [partial(self._apply, batch), _set_aside(batch, self.layout, self.quarantine)]
-        run_together(batch.rows.sparkSession, actions)
+        AllOf(self._apply, _set_aside(self.layout, self.quarantine))(batch)
 
     def _apply(self, batch: Batch) -> None:
         if (unseen := batch.beyond(self.rows.offset)) is None:
             return
         layout, held = self.layout, self.rows.read()
-        net = deciding_changes(unseen, layout).select(layout.op, *held.columns).persist()
-        try:
+        with temporary_steps(held.sparkSession):
+            net = materialize(deciding_changes(unseen, layout).select(layout.op, *held.columns))
             # The totals go first, while the replica still holds the rows that the batch replaces.
             if self.totals.offset == self.rows.offset:
                 added = self.amounts(net.where(layout.is_upsert))
@@ -160,5 +161,3 @@ class LiveTotalsSink:
             if self.totals.offset != batch.offset:
                 raise RuntimeError(f"a batch must end at {self.totals.offset}, as the totals do")
             self.rows.merge(net, layout.is_delete, batch.offset)
-        finally:
-            net.unpersist()
