@@ -29,6 +29,8 @@ def job_parameters(job: Job, settings: Mapping[str, str]) -> dict[str, object]:
     for name, text in settings.items():
         if name == "max_events" and "batch_rule" in accepted:
             parameters["batch_rule"] = RowBudget(int(text))
+        elif name == "batch_rule":
+            raise ValueError("give the batch rule as a row budget, max_events")
         elif name not in accepted:
             raise ValueError(f"{job.__name__} has no parameter {name}")
         else:

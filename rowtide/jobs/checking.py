@@ -67,13 +67,15 @@ def await_marker_rows(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    patience: Patience = Patience(tries=7, pause_seconds=15),
+    tries: int = 7,
+    pause_seconds: float = 15,
     batch_rule: BatchRule = CATCH_UP,
 ) -> DataFrame:
     """Watch the stream for the rows that checks wait for, to know when each check can run.
 
     One row per check. Its marker is present from the first load, arrived with ``visible_lsn``, or
-    never came before the log was drained.
+    never came before the log was drained. The job fails if ``tries`` looks in a row,
+    ``pause_seconds`` apart, find the stream stuck.
     """
     billing = Billing(spark, data_dir, out_dir)
     checks, target = billing.tables("adjustment_checks", "adjustment_target")
@@ -84,7 +86,7 @@ def await_marker_rows(
     sight = partial(first_sightings, layout=ADJUSTMENTS, requests=markers, column="adj_id")
     sink = AppendSink(sightings, sight).with_table_for(source)
     with ChangeStream(source, sink, billing.warehouse, app_name="marker_watch").start() as running:
-        running.await_backlog(patience)
+        running.await_backlog(Patience(tries, pause_seconds))
     status = marker_status(markers, target, sightings.read(), "adj_id")
     return status.withColumnRenamed("adj_id", "marker_adj_id")
 

@@ -137,11 +137,15 @@ def _first_of_each_place(rows: DataFrame, piece: list[str], order: Sequence[str]
 def _carried_in(rows: DataFrame, columns: Mapping[str, Running], piece: list[str]) -> DataFrame:
     """For each slice of each group that is cut, what the group's other slices contribute.
 
-    That is two rows per slice at most, whatever the size of the data, so it can be broadcast.
+    That is two rows per slice at most, whatever the size of the data, so one task can hold them
+    and they can be broadcast.
     """
+    group, *by, slice_no = piece
     totals = [running.aggregate(running.value).alias(name) for name, running in columns.items()]
     carried = [
-        running.of_other_slices(name).over(piece[:-1], ["_slice"]).alias(f"_carried_{name}")
+        running.of_other_slices(name).over([group, *by], [slice_no]).alias(f"_carried_{name}")
         for name, running in columns.items()
     ]
-    return rows.groupBy(*piece).agg(*totals).select(F.struct(*piece).alias("_piece"), *carried)
+    # As a constant, the group would make Spark warn about this small window in every plan.
+    per_slice = rows.groupBy(*by, slice_no).agg(F.max(group).alias(group), *totals)
+    return per_slice.select(F.struct(*piece).alias("_piece"), *carried)
