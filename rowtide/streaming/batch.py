@@ -33,6 +33,12 @@ class Batch:
         """The batch's end as text, for a sink to store with its rows."""
         return self.offset_format.to_text(self.through)
 
+    def leaves_gap_after(self, stored_offset: str | None) -> bool:
+        """Whether the batch begins too late for a sink that stands at ``stored_offset``."""
+        if stored_offset is None or self.after is None:
+            return False
+        return self.offset_format.from_text(stored_offset) < self.after
+
     def beyond(self, stored_offset: str | None) -> DataFrame | None:
         """The rows that a sink standing at ``stored_offset`` hasn't had; None if it has had all."""
         if stored_offset is None:

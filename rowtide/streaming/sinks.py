@@ -77,6 +77,8 @@ class ReplicaSink:
     """Merges each batch into one or more keyed tables, each of which takes its own columns by name.
 
     ``mode`` is the conflict handling: ``ApplyMode.ORDERED`` follows the log, the others don't.
+    A table that is behind the stream, as after a reload from an older extract, is refused. Start
+    the stream in full mode or under a new name then.
     """
 
     tables: Sequence[KeyedTable]
@@ -90,6 +92,9 @@ class ReplicaSink:
                 raise ValueError(f"{table} is keyed by {table.keys}, not by {self.layout.keys}")
 
     def __call__(self, batch: Batch) -> None:
+        for table in self.tables:
+            if batch.leaves_gap_after(table.offset):
+                raise RuntimeError(f"{table} would miss the changes after {table.offset}")
         AllOf(self._merge, _set_aside(self.layout, self.quarantine))(batch)
 
     def _merge(self, batch: Batch) -> None:

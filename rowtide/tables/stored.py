@@ -4,8 +4,8 @@ Plain Parquet has no transactions, so each write goes to a new folder, a *part*,
 once the table's manifest lists it. The manifest also holds the offset that the table stands at,
 so rows and offset move together, and a write that fails half-way is never seen.
 
-A batch is written in one piece, as splitting it would leave a tiny file in every bucket. Its rows
-move into the bucket folders when parts are merged.
+A batch's part isn't split by bucket, which would take another shuffle and leave many tiny files.
+Its rows move into the bucket folders when parts are merged.
 """
 
 from __future__ import annotations

@@ -9,7 +9,18 @@ from pyspark.sql import functions as F
 from rowtide.layout import AFTER_UPDATE, DELETE, INSERT
 from rowtide.sources import SourceSpec, TableSource
 from rowtide.streaming import AppendSink, ChangeStream, LiveTotalsSink, ReplicaSink, SoftDeleteSink
-from tests.support import LAYOUT, bag, by_key, change, frame, lsn, random_log, replay, table_frame
+from tests.support import (
+    LAYOUT,
+    bag,
+    by_key,
+    change,
+    frame,
+    lsn,
+    lsn_text,
+    random_log,
+    replay,
+    table_frame,
+)
 
 LOG = random_log(seed=3, n_transactions=60)
 LOADED = dict.fromkeys(range(15, 40), "loaded")
@@ -49,6 +60,13 @@ def test_replicas_take_their_own_columns_and_keyless_changes_are_kept_once(deliv
     assert keyless and bag(quarantine.read().drop("strlsn", "lsn_time")) == bag(keyless)
 
 
+def test_a_replica_that_is_behind_its_stream_is_refused(deliver, warehouse):
+    table = warehouse.keyed_table("rows").create(table_frame(LOADED), ["k"], offset=lsn_text(20))
+    with pytest.raises(RuntimeError, match=f"would miss the changes after {lsn_text(20)}"):
+        deliver(ReplicaSink([table], LAYOUT, warehouse.quarantine("rows")), (30, 60))
+    assert by_key(table.read()) == LOADED
+
+
 def test_a_replica_must_have_the_logs_key(warehouse):
     table = warehouse.keyed_table("rows").create(table_frame({}).schema, ["v"])
     with pytest.raises(ValueError, match="keyed by"):
