@@ -43,6 +43,15 @@ def test_batches_hold_whole_transactions_and_a_large_one_stalls_nothing(stream_o
     assert warehouse.offsets.read().collect() == [("app", "log", lsn_text(6))]
 
 
+def test_a_backlog_too_long_to_plan_or_copy_at_once_is_delivered_whole(monkeypatch, stream_of):
+    monkeypatch.setattr("rowtide.sources.rules.MAX_BATCHES_PER_POLL", 4)
+    monkeypatch.setattr("rowtide.sources.source.MIN_BATCHES_TO_STAGE", 2)
+    monkeypatch.setattr("rowtide.sources.source.MAX_BATCHES_TO_STAGE", 3)
+    stream = stream_of(RowBudget(1))
+    stream.catch_up()
+    assert stream.sink == [(number, [number + 1]) for number in range(6)]
+
+
 def test_a_running_stream_takes_what_arrives_and_a_restart_only_what_is_new(stream_of, tmp_path):
     stream = stream_of(FixedEnds([]), poll_seconds=0.1)
     with stream.start() as running:
