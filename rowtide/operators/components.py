@@ -3,12 +3,16 @@
 The method is local contraction (Lacki, Mirrokni and Wlodarczyk, "Connected Components at Scale
 via Local Contractions", 2018). In each pass every node takes the name of the node with the least
 hash within two steps, and nodes of one name merge. The graph shrinks by a constant factor each
-time, even if it is one long chain, and a hub swallows all of its leaves at once. Once a count shows
-that few edges are left, one task finishes them, which is quicker than the passes would be.
+time, even if it is one long chain, and a hub swallows all of its leaves at once. Passes go on until
+no edge is left. Ahead of each, every task turns the edges it happens to hold into stars, which
+saves passes the way a partial aggregate saves a shuffle.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import batched
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,7 +21,7 @@ from pyspark.sql import functions as F
 from rowtide.operators.skew import HotKeys, find_hot_keys, salted_join
 from rowtide.scratch import materialize
 
-MAX_EDGES_PER_TASK = 100_000
+ARROW_BATCHES_AT_ONCE = 50
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,26 +29,47 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Nodes are numbers, text or bytes. A node that is linked only to itself gets no row.
     """
-    edges = materialize(_simple(edges))
+    edges = materialize(_simplified(edges))
     passes = []
-    while edges.count() > MAX_EDGES_PER_TASK:
+    while not edges.isEmpty():
         links = edges.union(edges.select("b", "a")).toDF("node", "neighbour")
         hubs = find_hot_keys(links, ["node"])
         names = materialize(_merge_names(links, hubs, seed=len(passes)))
         passes.append(names)
-        edges = materialize(_simple(_rename(_rename(edges, "a", names, hubs), "b", names, hubs)))
+        merged = _rename(_rename(edges, "a", names, hubs), "b", names, hubs)
+        edges = materialize(_simplified(merged))
 
     # Later passes are smaller, so resolving the names backwards keeps the joins small.
-    components = _finish(edges)
+    components = passes.pop() if passes else edges.toDF("node", "component")
     while passes:
         components = _rename(passes.pop(), "component", components)
     return components
 
 
-def _simple(edges: DataFrame) -> DataFrame:
-    """Each undirected edge once, without loops."""
+def as_stars(edges: pa.Table) -> pa.Table:
+    """Edges with the same components that link each node ``a`` straight to a centre ``b``."""
+    ends = pa.chunked_array(edges["a"].chunks + edges["b"].chunks, edges["a"].type)
+    coded = ends.combine_chunks().dictionary_encode()
+    nodes, pairs = coded.dictionary, coded.indices.to_numpy().reshape(2, -1)
+    centre = np.arange(len(nodes))
+    while (centre[pairs[0]] != centre[pairs[1]]).any():
+        np.minimum.at(centre, centre[pairs].max(axis=0), centre[pairs].min(axis=0))
+        while (centre[centre] != centre).any():
+            centre = centre[centre]
+    return pa.table({"a": nodes, "b": nodes.take(centre)}).filter(centre != np.arange(len(nodes)))
+
+
+def _simplified(edges: DataFrame) -> DataFrame:
+    """Edges with the same components, without loops, and as stars within each task."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(batches, ARROW_BATCHES_AT_ONCE):
+            yield from as_stars(pa.Table.from_batches(some)).to_batches()
+
     ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
-    return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
+    distinct = edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
+    node_type = edges.schema["a"].dataType.simpleString()
+    return distinct.mapInArrow(contract, f"a {node_type}, b {node_type}")
 
 
 def _rename(
@@ -66,20 +91,3 @@ def _merge_names(links: DataFrame, hubs: HotKeys, seed: int) -> DataFrame:
 
     one_step = materialize(least_per_node(links, F.least(lot("node"), lot("neighbour"))))
     return least_per_node(_rename(links, "neighbour", one_step, hubs), lot("neighbour"))
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    """The components of ``MAX_EDGES_PER_TASK`` edges at most."""
-
-    # A nested function travels to the executors by value, so they needn't have this package.
-    def label(table: pa.Table) -> pa.Table:
-        ends = pa.concat_arrays(table["a"].chunks + table["b"].chunks).dictionary_encode()
-        nodes, pairs = ends.dictionary, ends.indices.to_numpy().reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[pairs[0]] != root[pairs[1]]).any():
-            np.minimum.at(root, root[pairs].max(axis=0), root[pairs].min(axis=0))
-            while (root[root] != root).any():
-                root = root[root]
-        return pa.table({"node": nodes, "component": nodes.take(root)})
-
-    return edges.groupBy().applyInArrow(label, edges.toDF("node", "component").schema)

@@ -137,8 +137,8 @@ def _first_of_each_place(rows: DataFrame, piece: list[str], order: Sequence[str]
 def _carried_in(rows: DataFrame, columns: Mapping[str, Running], piece: list[str]) -> DataFrame:
     """For each slice of each group that is cut, what the group's other slices contribute.
 
-    That is two rows per slice at most, whatever the size of the data, so one task can hold them
-    and they can be broadcast.
+    That is two rows per slice at most, hardly more than the cuts that every task has already, so
+    one task can hold them and they can be broadcast.
     """
     group, *by, slice_no = piece
     totals = [running.aggregate(running.value).alias(name) for name, running in columns.items()]

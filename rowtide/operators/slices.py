@@ -8,6 +8,7 @@ each row in the same slice as before.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -16,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 ROWS_PER_SLICE = 500_000
-MAX_SLICES = 16_384
 SAMPLED_ROWS_PER_SLICE = 50
 
 
@@ -53,15 +53,16 @@ class Slices:
         """Cut ``rows``, ordered by all of their columns, into at least one slice for each core."""
         n_rows = rows.count()
         n_cores = rows.sparkSession.sparkContext.defaultParallelism
-        n_slices = min(MAX_SLICES, max(n_rows // ROWS_PER_SLICE, n_cores))
-        share = min(1.0, n_slices * SAMPLED_ROWS_PER_SLICE / max(n_rows, 1))
-        drawn = rows.sample(share, seed=0).agg(
-            F.sort_array(F.collect_list(F.struct("*"))).alias("drawn")
-        )
-        stride = F.ceil(F.size("drawn") / n_slices)
-        cuts = F.filter("drawn", lambda _, index: (index > 0) & (index % stride == 0))
-        texts = drawn.select(F.transform(cuts, lambda cut: F.to_json(cut))).first()[0]
-        return cls(rows.schema, texts)
+        n_slices = max(n_rows // ROWS_PER_SLICE, n_cores)
+        n_drawn = max(min(n_rows, n_slices * SAMPLED_ROWS_PER_SLICE), 1)
+        drawn = rows.sample(n_drawn / max(n_rows, 1), seed=0)
+        # The sample is itself sorted in slices, and only the cuts are collected.
+        spread = drawn.repartitionByRange(math.ceil(n_drawn / ROWS_PER_SLICE), *rows.columns)
+        place = F.monotonically_increasing_id().alias("place")
+        as_text = F.to_json(F.struct("*"))
+        in_order = spread.sortWithinPartitions(*rows.columns).select(as_text, place)
+        cuts = in_order.where(f"place > 0 AND place % {math.ceil(n_drawn / n_slices)} = 0")
+        return cls(rows.schema, [text for text, _ in cuts.collect()])
 
     def values(self, column: str) -> list:
         """An integer column's value at each cut. A frequent value is at many cuts."""

@@ -34,6 +34,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def billing_dir() -> str:
     """The sample billing tables. ``TEST_SCALE`` picks another of the folders that hold them."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_SCALE", "sf0.001")))
 
 

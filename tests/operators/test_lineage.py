@@ -5,7 +5,6 @@ from itertools import pairwise
 import pytest
 
 from rowtide.layout import AFTER_UPDATE, DELETE, INSERT
-from rowtide.operators import components
 from rowtide.operators.components import connected_components
 from rowtide.operators.lineage import key_move_chains
 from tests.support import LAYOUT, bag, change, frame, linked_groups, lsn_text
@@ -16,12 +15,12 @@ STAR = [(2000, leaf) for leaf in range(2001, 2300)]
 SPARSE = [(draw.randrange(3000, 3600), draw.randrange(3000, 3600)) for _ in range(300)]
 
 
-@pytest.mark.parametrize("edges_per_task", [0, 100, 100_000])
+@pytest.mark.parametrize("edges_per_batch", ["1", "10000"])
 @pytest.mark.parametrize(
     "edges", [[], [(1, 1)], CHAIN + STAR * 2 + SPARSE], ids=["empty", "loop", "mixed"]
 )
-def test_components_equal_a_sequential_search(monkeypatch, edges, edges_per_task):
-    monkeypatch.setattr(components, "MAX_EDGES_PER_TASK", edges_per_task)
+def test_components_equal_a_sequential_search(configure, edges, edges_per_batch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch})
     found = defaultdict(list)
     for node, component in connected_components(frame(edges, "a int, b int")).collect():
         found[component].append(node)
