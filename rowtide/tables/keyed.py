@@ -79,6 +79,18 @@ class KeyedTable(StoredTable):
                 rows = rows.where(F.col(BUCKET) == buckets.of(literal))
         return rows.select(schema.names)
 
+    def rows_with_keys(self, wanted: DataFrame, *, with_deleted: bool = False) -> DataFrame:
+        """The rows whose key is in ``wanted``. Only those are combined across the parts.
+
+        ``with_deleted`` includes the rows by which a versioned table remembers its deletes.
+        """
+        manifest = self.manifest
+        keys, parts = list(manifest.keys), manifest.parts or [None]
+        found = [self._read_part(manifest, part).join(wanted, keys, "left_semi") for part in parts]
+        rows = found[0] if len(found) == 1 else self._combine(manifest, found)
+        shown = rows if with_deleted else self._visible(manifest, rows)
+        return shown.select(manifest.schema.names)
+
     def _file_schema(self, manifest: Manifest) -> StructType:
         return super()._file_schema(manifest).add(_DELETED, "boolean")
 
@@ -90,7 +102,7 @@ class KeyedTable(StoredTable):
             order = [F.desc(name) for name in (*manifest.version_by, "_part_no")]
             return top_row_per_key(rows, keys, order).drop("_part_no")
 
-        if manifest.version_by or not manifest.is_mostly_first_part:
+        if manifest.version_by:
             return newest(parts)
         # While the later keys are few enough to be broadcast, the bulk isn't shuffled at all.
         bulk, *later = parts

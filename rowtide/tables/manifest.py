@@ -27,7 +27,6 @@ class Part(NamedTuple):
 
     name: str
     n_bytes: int
-    has_bucket_folders: bool
 
 
 @dataclass(frozen=True)
@@ -41,11 +40,6 @@ class Manifest:
     offset: str | None = None
     parts: tuple[Part, ...] = ()
 
-    @property
-    def is_mostly_first_part(self) -> bool:
-        """Whether the oldest part holds nine tenths of the bytes, as it does in a settled table."""
-        return self.parts[0].n_bytes >= 0.9 * sum(part.n_bytes for part in self.parts)
-
     def to_json(self) -> dict:
         return {**vars(self), "schema": self.schema.jsonValue()}
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,10 +64,16 @@ class OffsetTable:
 
     def commit_all(self, offsets: DataFrame) -> None:
         """Update or insert many rows, one per pair, all at once or not at all."""
+        self._rewrite(lambda held: upsert(held, offsets, KEY))
 
+    def insert_missing(self, offsets: DataFrame) -> None:
+        """Like :meth:`commit_all`, but a pair that has a row keeps it."""
+        self._rewrite(lambda held: upsert(offsets, held, KEY))
+
+    def _rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
         def merged(manifest: dict | None) -> dict:
             name = uuid.uuid4().hex
-            upsert(self._rows(manifest or _EMPTY), offsets, KEY).write.parquet(self._folder(name))
+            change(self._rows(manifest or _EMPTY)).write.parquet(self._folder(name))
             return {**_EMPTY, "part": name}
 
         self._journal.update(merged)

@@ -2,10 +2,8 @@
 
 Plain Parquet has no transactions, so each write goes to a new folder, a *part*, and counts only
 once the table's manifest lists it. The manifest also holds the offset that the table stands at,
-so rows and offset move together, and a write that fails half-way is never seen.
-
-A batch's part isn't split by bucket, which would take another shuffle and leave many tiny files.
-Its rows move into the bucket folders when parts are merged.
+so rows and offset move together, and a write that fails half-way is never seen. Every part of a
+bucketed table has a folder for each bucket.
 """
 
 from __future__ import annotations
@@ -13,12 +11,12 @@ from __future__ import annotations
 import time
 import uuid
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from rowtide import files
 from rowtide.operators.frames import stack
@@ -26,7 +24,7 @@ from rowtide.tables.journal import Journal
 from rowtide.tables.manifest import BUCKET, Manifest, Part
 
 PARTS_PER_MERGE = 16
-# How long a part that has been merged away stays readable for queries that had started on it.
+# How long a part that has been replaced stays readable for queries that had started on it.
 GRACE_SECONDS = 3600
 
 
@@ -83,7 +81,7 @@ class StoredTable:
 
     def append(self, rows: DataFrame, offset: str | None = None) -> None:
         """Add ``rows`` and move the table's offset. The cost follows the rows, not the table."""
-        part = self._write_part(replace(self.manifest, buckets=None), rows)
+        part = self._write_part(self.manifest, rows)
         manifest = self._commit(
             lambda old: replace(old, parts=(*old.parts, part), offset=offset or old.offset)
         )
@@ -95,15 +93,36 @@ class StoredTable:
 
     def rewrite(self, rows: DataFrame, offset: str | None = None) -> None:
         """Replace all rows in one commit, which suits a change about as large as the table."""
-        part = self._write_part(self.manifest, rows)
+        manifest = self.manifest
+        part = self._write_part(manifest, rows)
         self._commit(lambda old: replace(old, parts=(part,), offset=offset or old.offset))
+        self._retire(manifest.parts)
 
     def compact(self) -> None:
-        """Rewrite the table as one part, unless too little has been added for that to pay."""
+        """Rewrite the table as one part."""
         manifest = self.manifest
-        if manifest.parts and not manifest.is_mostly_first_part:
+        if len(manifest.parts) > 1:
             self._merge_parts(manifest, first=0)
 
+    def add_columns(self, fields: Sequence[StructField]) -> None:
+        """Add those of the columns that the table lacks. They are null in the rows it holds."""
+
+        def widened(old: Manifest) -> Manifest:
+            known = {name.lower() for name in old.schema.names}
+            new = [field for field in fields if field.name.lower() not in known]
+            return replace(old, schema=StructType([*old.schema, *new]).toNullable())
+
+        self._commit(widened)
+
+    def forget_offset(self) -> None:
+        """Make the table take the whole log again."""
+        self._commit(lambda old: replace(old, offset=None))
+
+    def remove_retired(self, grace_seconds: float = 0) -> None:
+        """Remove the parts that this object wrote and has since replaced, if that long ago."""
+        while self._retired and time.monotonic() - self._retired[0][0] >= grace_seconds:
+            self._own.remove_if_own(self._folder(self._retired.popleft()[1].name))
+
     def unused_folders(self) -> list[str]:
         """The folders left behind by earlier runs, which may be removed while none is running."""
         listed = {part.name for part in self.manifest.parts}
@@ -147,16 +166,15 @@ class StoredTable:
         name = uuid.uuid4().hex
         rows.write.parquet(self._folder(name), partitionBy=BUCKET if buckets else None)
         self._own.add(self._folder(name))
-        return Part(name, files.size_in_bytes(self.spark, self._folder(name)), bool(buckets))
+        return Part(name, files.size_in_bytes(self.spark, self._folder(name)))
 
     def _read_part(self, manifest: Manifest, part: Part | None) -> DataFrame:
         """A part's rows, with their bucket if the table has any; no rows for no part."""
         folders = [self._folder(part.name)] if part else []
-        schema, buckets = self._file_schema(manifest), manifest.buckets
-        if part and part.has_bucket_folders:
-            return self.spark.read.schema(schema.add(BUCKET, "integer")).parquet(*folders)
-        rows = self.spark.read.schema(schema).parquet(*folders)
-        return rows.withColumn(BUCKET, buckets.of(buckets.column)) if buckets else rows
+        schema = self._file_schema(manifest)
+        if manifest.buckets:
+            schema = schema.add(BUCKET, "integer")
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def _combined(self, manifest: Manifest) -> DataFrame:
         parts = [self._read_part(manifest, part) for part in manifest.parts or [None]]
@@ -178,7 +196,8 @@ class StoredTable:
             return replace(current, parts=(*kept, part, *current.parts[n_known:]))
 
         self._commit(swap)
-        now = time.monotonic()
-        self._retired.extend((now, old_part) for old_part in merged)
-        while self._retired and now - self._retired[0][0] >= GRACE_SECONDS:
-            self._own.remove_if_own(self._folder(self._retired.popleft()[1].name))
+        self._retire(merged)
+
+    def _retire(self, parts: Sequence[Part]) -> None:
+        self._retired.extend((time.monotonic(), part) for part in parts)
+        self.remove_retired(GRACE_SECONDS)

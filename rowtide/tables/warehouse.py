@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
 from urllib.parse import quote
 
 from pyspark.sql import SparkSession
@@ -49,5 +50,9 @@ class Warehouse:
         """A place for plain Parquet output, such as exports. Jobs refuse to overwrite it."""
         return self._path("output", name)
 
+    def run_folder(self, name: str) -> str:
+        """A new place for this run of a periodic job's output. Later runs sort after it."""
+        return self._path("output", name, f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
+
     def _path(self, *names: str) -> str:
         return "/".join([self.root, *[quote(name, safe="") for name in names]])

@@ -56,12 +56,14 @@ def test_merging_parts_changes_no_row_and_keeps_them_few(monkeypatch, warehouse,
 
 def test_a_small_batch_neither_rewrites_nor_shuffles_a_large_table(spark, warehouse):
     rows = spark.range(50_000).select(F.col("id").alias("k"), F.xxhash64("id").alias("v"))
-    table = warehouse.keyed_table("rows").create(rows, ["k"])
+    table = warehouse.keyed_table("rows").create(rows, ["k"], buckets=Buckets("k", 4))
     (loaded,) = table.manifest.parts
     table.put(rows.where("k = 7"))
-    table.compact()
     assert table.manifest.parts[0] == loaded
     assert "BroadcastHashJoin LeftAnti" in plan_of(table.read())
+    assert all("/bucket_no=" in path for path in table.read().inputFiles())
+    table.compact()
+    assert len(table.manifest.parts) == 1
 
 
 def test_a_lookup_reads_one_bucket_and_sees_the_latest_batch(warehouse):
