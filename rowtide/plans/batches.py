@@ -4,7 +4,8 @@ Each batch begins where the one before it ended, which looks like work for a sin
 block of the log needs to know only one thing about all earlier blocks: which of its first few
 transactions closes a batch. So each block works out, for every such *entry*, how it would leave
 off. These summaries form a shorter log of the same kind, which is solved in the same way, and then
-every block is walked from its true entry. No task holds more than one block.
+every block is walked from its true entry. No task holds more than one block, which has the
+transactions of a few budgets however long the log is.
 
 Transactions and summaries are both *steps*. With the log's rows numbered from 1, a step has:
 
@@ -31,9 +32,6 @@ DEFAULT_MAX_EVENTS = 50_000
 ROWS_PER_BLOCK = 400_000
 MIN_BUDGETS_PER_BLOCK = 4
 MAX_BUDGETS_PER_BLOCK = 64
-# Beyond this budget a block would be too much for one task. Batches are then so large that one
-# small job to find the end of each is cheap.
-MAX_BLOCKWISE_BUDGET = 1_000_000
 
 _BEYOND_ALL_ROWS = 2**62
 
@@ -47,9 +45,12 @@ class BudgetPolicy(Enum):
     RANKED = "ranked"
     """A transaction joins a batch if its first row fits, so the last one may overshoot."""
 
+    INCLUSIVE = "inclusive"
+    """Like strict, but the last transaction of the batch before counts against the budget too."""
+
     def rows_to_fit(self, n_rows: Column) -> Column:
         """How many of a transaction's ``n_rows`` have to fit."""
-        return n_rows if self is BudgetPolicy.STRICT else F.when(n_rows > 0, 1)
+        return F.when(n_rows > 0, 1) if self is BudgetPolicy.RANKED else n_rows
 
 
 def index_transactions(sizes: DataFrame) -> DataFrame:
@@ -72,6 +73,7 @@ def cut_into_batches(
     policy: BudgetPolicy = BudgetPolicy.STRICT,
     *,
     first_alone: bool = True,
+    n_spent: int = 0,
 ) -> DataFrame:
     """One row per batch: ``batch_no`` from 0, its range (``after``, ``through``] and its size.
 
@@ -81,24 +83,22 @@ def cut_into_batches(
         index: the result of :func:`index_transactions`.
         n_rows: the number of rows in the log.
         first_alone: whether batch 0 is the first transaction alone, as for a new consumer.
+        n_spent: otherwise, the rows that already count against the budget of batch 0.
     """
     if max_events < 1:
         raise ValueError("the row budget must be positive")
     done = F.col("running_rows")
     reach = F.nvl(done + policy.rows_to_fit(F.col("following.n_rows")), F.lit(_BEYOND_ALL_ROWS))
+    counted_again = F.col("n_rows") if policy is BudgetPolicy.INCLUSIVE else F.lit(0)
     steps = index.select(
         reach.alias("reach"),
         F.lit(1).cast("bigint").alias("n_closed"),
         F.struct("offset", "running_rows", "running_transactions").alias("end"),
-        F.greatest(done + max_events, reach).alias("limit"),
-        (done - F.col("n_rows")).alias("rows_before"),
+        F.greatest(done - counted_again + max_events, reach).alias("limit"),
     )
     if not first_alone:
-        steps = steps.where(F.col("reach") > max_events)
-    if max_events > MAX_BLOCKWISE_BUDGET:
-        closing = _close_one_by_one(materialize(steps), limit=0 if first_alone else max_events)
-    else:
-        closing = _close_blockwise(steps.drop("rows_before"), max_events, max_events, n_rows)
+        steps = steps.where(F.col("reach") > max_events - n_spent)
+    closing = _close_blockwise(steps, max_events, max_events, n_rows)
 
     def grown(total: str) -> Column:
         return F.col(f"end.{total}") - F.zeroifnull(f"previous_end.{total}")
@@ -112,20 +112,6 @@ def cut_into_batches(
     )
 
 
-def _close_one_by_one(steps: DataFrame, limit: int) -> DataFrame:
-    """The steps that close a batch, each found by a lookup that reads one file's row group."""
-    closing, previous_end = [], None
-    while limit < _BEYOND_ALL_ROWS:
-        at_limit = steps.where((F.col("rows_before") <= limit) & (F.col("reach") > limit))
-        if not (step := at_limit.orderBy("reach").first()):
-            break
-        closing.append((len(closing), step.end, previous_end))
-        previous_end, limit = step.end, step.limit
-    end = steps.schema["end"].dataType.simpleString()
-    schema = f"batch_no bigint, end {end}, previous_end {end}"
-    return steps.sparkSession.createDataFrame(closing, schema)
-
-
 def _close_blockwise(steps: DataFrame, budget: int, step_width: int, n_rows: int) -> DataFrame:
     """The steps that close a batch, the first step being one, found in parallel.
 
@@ -178,8 +164,8 @@ def _summarize(blocks: DataFrame, budget: int, width: int, growth: int) -> DataF
     """
     steps = F.col("steps")
     strides = F.lit([2**bit for bit in reversed(range((growth * (budget + 1)).bit_length()))])
-    # Two batches in a row always hold more than one budget of rows.
-    hops = F.sequence(F.lit(0), F.lit(2 * growth + 2))
+    # Under any policy, three batches in a row hold more than one budget of rows.
+    hops = F.sequence(F.lit(0), F.lit(3 * growth + 3))
 
     def count_within(limit: Column, then: Callable[[Column], Column] | None = None) -> Column:
         """By binary search, the number of steps that reach no further than ``limit``."""

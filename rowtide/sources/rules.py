@@ -5,24 +5,27 @@ A batch always ends at an offset, so no rule can split a transaction.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.files import OwnPaths
 from rowtide.plans.batches import (
     DEFAULT_MAX_EVENTS,
     BudgetPolicy,
     cut_into_batches,
     index_transactions,
 )
-from rowtide.scratch import temporary_steps
+from rowtide.scratch import new_folder, temporary_steps, write_and_read
 
 Offset = bytes | int | datetime | str
 
-MAX_BATCHES_PER_POLL = 100_000
+BATCHES_PER_PAGE = 100_000
 SAMPLED_ROWS_PER_SHARE = 200
 
 
@@ -31,6 +34,7 @@ class Backlog:
     """What a poll found beyond the offset ``after``: ``n_rows`` rows from ``first`` to ``last``.
 
     ``weights`` has the columns ``offset`` and ``n_rows``, and may list an offset several times.
+    ``count_consumed`` counts the rows at ``after`` itself.
     """
 
     after: Offset | None
@@ -38,10 +42,11 @@ class Backlog:
     last: Offset
     n_rows: int
     weights: DataFrame
+    count_consumed: Callable[[], int]
 
 
-BatchRule = Callable[[Backlog], Sequence[Offset]]
-"""Gives the ends of the next batches. What lies beyond the last one is polled again."""
+BatchRule = Callable[[Backlog], Iterable[Offset]]
+"""Gives the ends of the next batches in rising order. What lies beyond the last is polled again."""
 
 
 @dataclass(frozen=True)
@@ -49,7 +54,8 @@ class RowBudget:
     """Batches of ``max_events`` rows at most; a larger transaction forms a batch of its own.
 
     A consumer without an offset gets the first transaction alone, which tries its sink out
-    cheaply. A backlog is planned once, instead of being searched again for each batch.
+    cheaply. A backlog is planned once; the plan is stored and read page by page. A planning task
+    holds the transactions of four budgets, so beyond some million rows use :class:`EqualShares`.
     """
 
     max_events: int = DEFAULT_MAX_EVENTS
@@ -59,9 +65,11 @@ class RowBudget:
         if self.max_events < 1:
             raise ValueError("the row budget must be positive")
 
-    def __call__(self, backlog: Backlog) -> list[Offset]:
+    def __call__(self, backlog: Backlog) -> Iterable[Offset]:
         is_new = backlog.after is None
-        if backlog.n_rows <= self.max_events:
+        counts_consumed = self.policy is BudgetPolicy.INCLUSIVE and not is_new
+        n_spent = backlog.count_consumed() if counts_consumed else 0
+        if n_spent + backlog.n_rows <= self.max_events:
             return [backlog.first, backlog.last] if is_new else [backlog.last]
         sizes = backlog.weights.groupBy("offset").agg(F.sum("n_rows").alias("n_rows"))
         with temporary_steps(sizes.sparkSession):
@@ -71,31 +79,47 @@ class RowBudget:
                 self.max_events,
                 self.policy,
                 first_alone=is_new,
+                n_spent=n_spent,
             )
-            due = batches.where(F.col("batch_no") < MAX_BATCHES_PER_POLL).select("through")
-            return sorted(end for (end,) in due.collect())
+            folder = new_folder(sizes.sparkSession, "plan")
+            return _paged(write_and_read(batches.select("batch_no", "through"), folder), folder)
+
+
+def _paged(plan: DataFrame, folder: str) -> Iterator[Offset]:
+    """The ends of a plan that has just been written to ``folder``, which goes once all are read."""
+    written = OwnPaths(plan.sparkSession)
+    written.add(folder)
+    for first in count(0, BATCHES_PER_PAGE):
+        page = plan.where(F.col("batch_no").between(first, first + BATCHES_PER_PAGE - 1))
+        ends = [row.through for row in sorted(page.collect())]
+        if len(ends) < BATCHES_PER_PAGE:
+            break
+        yield from ends
+    written.remove_all()
+    yield from ends
 
 
 @dataclass(frozen=True)
 class EqualShares:
-    """``n_batches`` batches of about equal size, however large the backlog is.
+    """``n_batches`` batches of about equal size, or more if they would exceed ``max_rows``.
 
     This is the rule for catching up: each batch is big enough to keep a whole cluster busy, and a
     failure loses one share of the work at most. A sample of the offsets places the ends.
     """
 
     n_batches: int
+    max_rows: int = 200_000_000
 
     def __post_init__(self) -> None:
-        if self.n_batches < 1:
-            raise ValueError("the number of batches must be positive")
+        if self.n_batches < 1 or self.max_rows < 1:
+            raise ValueError("the numbers of batches and of rows must be positive")
 
     def __call__(self, backlog: Backlog) -> list[Offset]:
-        chance = self.n_batches * SAMPLED_ROWS_PER_SHARE / backlog.n_rows
+        n_shares = max(self.n_batches, math.ceil(backlog.n_rows / self.max_rows))
+        chance = n_shares * SAMPLED_ROWS_PER_SHARE / backlog.n_rows
         drawn = backlog.weights.where(F.rand(seed=0) < F.col("n_rows") * chance)
         offsets = [*sorted(row.offset for row in drawn.collect()), backlog.last]
-        shares = range(1, self.n_batches + 1)
-        return [offsets[(len(offsets) - 1) * share // self.n_batches] for share in shares]
+        return [offsets[(len(offsets) - 1) * share // n_shares] for share in range(1, n_shares + 1)]
 
 
 @dataclass(frozen=True)
@@ -105,4 +129,4 @@ class FixedEnds:
     ends: Sequence[Offset]
 
     def __call__(self, backlog: Backlog) -> list[Offset]:
-        return [*self.ends, backlog.last]
+        return sorted([*self.ends, backlog.last])

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,8 +16,7 @@ from rowtide.functions.values import typed_literal
 from rowtide.layout import COMMIT_TIME
 from rowtide.operators.changes import offset_range, with_commit_time
 from rowtide.operators.skew import NO_HOT_KEYS, find_hot_keys
-from rowtide.operators.slices import with_cuts_below
-from rowtide.scratch import new_folder
+from rowtide.scratch import new_folder, write_and_read
 from rowtide.sources.rules import Backlog, Offset
 from rowtide.sources.spec import SourceSpec
 
@@ -26,8 +27,7 @@ OffsetRange = tuple[Offset | None, Offset]
 """The offsets above the first, or from the beginning if that is None, through the second."""
 
 MIN_ROWS_TO_SALT = 50_000
-MIN_BATCHES_TO_STAGE = 8
-MAX_BATCHES_TO_STAGE = 4096
+ROWS_PER_STAGED_FILE = 1_000_000
 
 
 def parquet_table(spark: SparkSession, path: str) -> Loader:
@@ -44,6 +44,7 @@ class Source(ABC):
     """
 
     is_costly_to_reread = False
+    _brings_offset_text = False
 
     def __init__(
         self, name: str, spec: SourceSpec, load: Loader, commit_times: Loader | None = None
@@ -77,26 +78,30 @@ class Source(ABC):
         first, last, n_rows = self._extent(after, through).first()
         if not n_rows:
             return None
-        weights = self._weights(after, last)
+        weights = self._weights(after, last, n_rows)
         self._large_transactions = NO_HOT_KEYS
         if self._times is not None and n_rows >= MIN_ROWS_TO_SALT:
             self._large_transactions = find_hot_keys(weights, ["offset"], weight="n_rows")
-        return Backlog(after, first, last, n_rows, weights)
+
+        def count_consumed() -> int:
+            return self._table.where(F.col(self.spec.offset_column) == self._literal(after)).count()
+
+        return Backlog(after, first, last, n_rows, weights, count_consumed)
 
     def read(self, after: Offset | None = None, through: Offset | None = None) -> DataFrame:
         """The rows with ``after < offset <= through``; a bound that is None is open."""
         return self._project(self._scan(after, through), after, through)
 
-    def expect(self, ranges: Sequence[OffsetRange]) -> None:
-        """Be told which consecutive ranges will be read next; none when the reading is over."""
+    def release(self) -> None:
+        """Let go of what was set up for the latest backlog, once that has been read."""
 
     @abstractmethod
     def _extent(self, after: Offset | None, through: Offset | None) -> DataFrame:
         """One row with a range's least offset, its greatest and its number of rows."""
 
     @abstractmethod
-    def _weights(self, after: Offset | None, through: Offset | None) -> DataFrame:
-        """A range reduced to ``offset`` and ``n_rows``."""
+    def _weights(self, after: Offset | None, through: Offset, n_rows: int) -> DataFrame:
+        """A range of so many rows, reduced to ``offset`` and ``n_rows``."""
 
     @abstractmethod
     def _scan(self, after: Offset | None, through: Offset | None) -> DataFrame:
@@ -116,8 +121,9 @@ class Source(ABC):
 
     def _project(self, rows: DataFrame, after: Offset | None, through: Offset | None) -> DataFrame:
         spec, derived = self.spec, [self.spec.text_column]
-        text = spec.offset_format.column_to_text(F.col(spec.offset_column))
-        rows = rows.withColumn(spec.text_column, text)
+        if not self._brings_offset_text:
+            text = spec.offset_format.column_to_text(F.col(spec.offset_column))
+            rows = rows.withColumn(spec.text_column, text)
         if self._times is not None:
             times = self._in_range(self._times, "start_lsn", after, through)
             rows = with_commit_time(rows, times, spec.offset_column, self._large_transactions)
@@ -129,50 +135,70 @@ class TableSource(Source):
     """A source over anything that Spark can load, such as :func:`parquet_table`.
 
     A range is read by a pushed-down filter, which skips little if the files aren't in offset
-    order. So a backlog of many batches is first copied to the shared folder, one subfolder per
-    batch, and is thereby scanned once instead of once per batch. The copy is removed after use.
+    order. With ``stage_backlog``, each backlog is first copied to the shared folder in that order,
+    and a batch reads only the files that it lies in. The copy is removed after use.
     """
 
     def __init__(
-        self, name: str, spec: SourceSpec, load: Loader, commit_times: Loader | None = None
+        self,
+        name: str,
+        spec: SourceSpec,
+        load: Loader,
+        commit_times: Loader | None = None,
+        *,
+        stage_backlog: bool = False,
     ) -> None:
         super().__init__(name, spec, load, commit_times)
+        self._stage_backlog = stage_backlog
         self._copies = files.OwnPaths(self.spark)
-        self._staged: dict[OffsetRange, list[str]] = {}
+        self._staged: OffsetRange | None = None
+        self._staged_files: list[Row] = []
+
+    def poll(self, after: Offset | None, through: Offset | None = None) -> Backlog | None:
+        backlog = super().poll(after, through)
+        if backlog and self._stage_backlog and not self._is_staged(after, backlog.last):
+            self._stage(backlog)
+        return backlog
 
-    def expect(self, ranges: Sequence[OffsetRange]) -> None:
-        if ranges and ranges[0] in self._staged:
-            return
-        self._staged = {}
+    def release(self) -> None:
+        self._staged, self._staged_files = None, []
         self._copies.remove_all()
-        if len(ranges) >= MIN_BATCHES_TO_STAGE:
-            self._stage(list(ranges)[:MAX_BATCHES_TO_STAGE])
-
-    def _stage(self, ranges: list[OffsetRange]) -> None:
-        after, ends = ranges[0][0], [through for _, through in ranges]
-        batched = with_cuts_below(
-            self._scan(after, ends[-1]),
-            "_batch",
-            self.spec.offset_column,
-            ends,
-            lambda cuts: F.array(*[self._literal(cut) for cut in cuts]),
-        )
-        folder = new_folder(self.spark, "backlog")
-        batched.hint("rebalance", "_batch").write.partitionBy("_batch").parquet(folder)
+
+    def _stage(self, backlog: Backlog) -> None:
+        self.release()
+        offset, folder = self.spec.offset_column, new_folder(self.spark, "backlog")
+        n_files = math.ceil(backlog.n_rows / ROWS_PER_STAGED_FILE)
+        # The partition that a row comes from lets a very large transaction fill several files.
+        rows = self._scan(backlog.after, backlog.last).withColumn("_origin", F.spark_partition_id())
+        in_order = rows.repartitionByRange(n_files, offset, "_origin").sortWithinPartitions(offset)
+        copy = write_and_read(in_order.drop("_origin"), folder)
         self._copies.add(folder)
-        written = set(files.list_names(self.spark, folder))
-        for number, bounds in enumerate(ranges):
-            name = f"_batch={number}"
-            self._staged[bounds] = [f"{folder}/{name}"] if name in written else []
+        extents = copy.groupBy("_metadata.file_path").agg(F.min(offset), F.max(offset))
+        self._staged, self._staged_files = (backlog.after, backlog.last), extents.collect()
 
-    def _extent(self, after: Offset | None, through: Offset | None) -> DataFrame:
-        return self._weights(after, through).agg(F.min("offset"), F.max("offset"), F.count("*"))
+    def _is_staged(self, after: Offset | None, through: Offset | None) -> bool:
+        if self._staged is None or through is None:
+            return False
+        start, end = self._staged
+        return through <= end and (start is None or (after is not None and after >= start))
 
-    def _weights(self, after: Offset | None, through: Offset | None) -> DataFrame:
+    def _offsets(self, after: Offset | None, through: Offset | None) -> DataFrame:
         rows = self._in_range(self._table, self.spec.offset_column, after, through)
-        return rows.select(self.spec.offset_column, F.lit(1)).toDF("offset", "n_rows")
+        return rows.select(self.spec.offset_column).toDF("offset")
+
+    def _extent(self, after: Offset | None, through: Offset | None) -> DataFrame:
+        return self._offsets(after, through).agg(F.min("offset"), F.max("offset"), F.count("*"))
+
+    def _weights(self, after: Offset | None, through: Offset, n_rows: int) -> DataFrame:
+        return self._offsets(after, through).withColumn("n_rows", F.lit(1))
 
     def _scan(self, after: Offset | None, through: Offset | None) -> DataFrame:
-        if (after, through) in self._staged:
-            return self.spark.read.schema(self._table.schema).parquet(*self._staged[after, through])
-        return self._in_range(self._table, self.spec.offset_column, after, through)
+        rows = self._table
+        if self._is_staged(after, through):
+            paths = [
+                unquote(path)
+                for path, first, last in self._staged_files
+                if first <= through and (after is None or last > after)
+            ]
+            rows = self.spark.read.schema(rows.schema).parquet(*paths)
+        return self._in_range(rows, self.spec.offset_column, after, through)

@@ -22,7 +22,10 @@ def plan_in_sequence(sizes, budget, policy, first_alone):
     plan = []
     for offset, size in enumerate(sizes):
         is_open = len(plan) > (1 if first_alone else 0)
-        if is_open and plan[-1][4] + (size if policy is BudgetPolicy.STRICT else 1) <= budget:
+        needed = 1 if policy is BudgetPolicy.RANKED else size
+        if policy is BudgetPolicy.INCLUSIVE and len(plan) > 1:
+            needed += sizes[plan[-1][1]]
+        if is_open and plan[-1][4] + needed <= budget:
             batch_no, after, _, n_transactions, n_rows = plan.pop()
             plan.append((batch_no, after, offset, n_transactions + 1, n_rows + size))
         else:
@@ -62,6 +65,7 @@ def test_extreme_budgets(check, budget):
         ("bursty", BudgetPolicy.STRICT, True),
         ("bursty", BudgetPolicy.RANKED, False),
         ("even", BudgetPolicy.STRICT, False),
+        ("bursty", BudgetPolicy.INCLUSIVE, True),
     ],
 )
 def test_several_levels_of_blocks(monkeypatch, check, log, policy, first_alone):
@@ -70,8 +74,8 @@ def test_several_levels_of_blocks(monkeypatch, check, log, policy, first_alone):
 
 
 @pytest.mark.parametrize("log", ["empty", "bursty"])
-def test_budgets_too_large_for_blocks(monkeypatch, check, log):
-    monkeypatch.setattr(batches, "MAX_BLOCKWISE_BUDGET", 1000)
+def test_budgets_larger_than_a_usual_block(monkeypatch, check, log):
+    monkeypatch.setattr(batches, "ROWS_PER_BLOCK", 1000)
     check(log, 4000)
 
 

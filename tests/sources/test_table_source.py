@@ -44,15 +44,19 @@ def test_a_range_is_pushed_down_to_the_files(source):
     assert "GreaterThan(start_lsn" in plan_of(rows)
 
 
-def test_a_long_backlog_is_read_from_a_copy_that_is_removed_afterwards(source, tmp_path):
+def test_a_staged_backlog_is_read_from_a_copy_that_goes_afterwards(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("rowtide.sources.source.ROWS_PER_STAGED_FILE", 4)
+    load = parquet_table(spark, land(tmp_path / "log", LOG))
+    source = TableSource("log", SourceSpec(), load, stage_backlog=True)
     ranges = list(pairwise([None, *map(lsn, range(12))]))
-    source.expect(ranges)
+    source.poll(None)
     for after, through in ranges:
         expected = [entry for entry in LOG if entry.start_lsn == through]
         assert bag(source.read(after, through).drop("strlsn")) == bag(expected)
-    copy = Path(source.read(*ranges[1]).inputFiles()[0].removeprefix("file://"))
+    (only_file,) = source.read(*ranges[1]).inputFiles()
+    copy = Path(only_file.removeprefix("file://"))
     assert copy.exists() and not copy.is_relative_to(tmp_path)
-    source.expect([])
+    source.release()
     assert not copy.exists()
 
 
@@ -99,6 +103,7 @@ def test_equal_shares_are_about_equal(spark):
     ends = EqualShares(4)(source.poll(None))
     assert ends == pytest.approx([25_000, 50_000, 75_000, 100_000], abs=6_000)
     assert ends[-1] == 99_999
+    assert len(EqualShares(4, max_rows=10_000)(source.poll(None))) == 10
 
 
 def test_a_source_needs_its_offset_column():
