@@ -25,6 +25,7 @@ CAPTURE_PREFIX = "__$"
 LSN_TEXT = "strlsn"
 SEQ_TEXT = "seq_text"
 COMMIT_TIME = "lsn_time"
+BATCH_NO = "batch_no"
 
 
 @dataclass(frozen=True)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 
@@ -52,3 +53,17 @@ class Batch:
 
 Sink = Callable[[Batch], None]
 Transform = Callable[[DataFrame], DataFrame]
+
+
+class Target(Protocol):
+    """A table that records through which offset it has been written, and must miss nothing."""
+
+    @property
+    def offset(self) -> str | None: ...
+
+    def forget_offset(self) -> None: ...
+
+
+def targets_of(sink: Sink) -> Sequence[Target]:
+    """The tables that a sink names in an attribute ``targets``. Its stream starts early enough."""
+    return getattr(sink, "targets", ())

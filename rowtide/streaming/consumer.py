@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from itertools import pairwise
 
 from rowtide.sources.rules import Offset
 from rowtide.sources.source import OffsetRange, Source
@@ -24,6 +22,9 @@ class Consumer:
     Without a checkpoint, reading begins after the stored offset; without that, after
     ``start_after``; and otherwise with the source's first row.
 
+    The targets have the last word: if one of ``target_offsets`` lies before that position, as after
+    a reload from an older extract, reading goes back to it.
+
     Attributes:
         position: the offset through which the source has been consumed, or None.
     """
@@ -36,6 +37,7 @@ class Consumer:
         *,
         start_after: str | None = None,
         full_mode: bool = False,
+        target_offsets: Sequence[str | None] = (),
     ) -> None:
         self.name = f"{app_name}/{source.name}"
         self.checkpoint_folder = warehouse.checkpoint_folder(app_name, source.name)
@@ -45,7 +47,8 @@ class Consumer:
         self._pair = (app_name, source.name)
         self._checkpoint = Journal(source.spark, f"{self.checkpoint_folder}/ranges")
         self._latest = self._checkpoint.read() or {}
-        self._pending: deque[OffsetRange] = deque()
+        self._next_end: Offset | None = None
+        self._later_ends: Iterator[Offset] = iter(())
 
         self._offsets.create_if_missing()
         if full_mode:
@@ -54,6 +57,7 @@ class Consumer:
             start_after = None
         stored = self._offsets.get(*self._pair)
         self.position, self._batch_no = self._resume(stored, start_after)
+        self._rewind_to_targets(target_offsets, start_after)
         self._last_seen = self.position
 
     @property
@@ -71,39 +75,51 @@ class Consumer:
 
     def poll(self, through: Offset | None = None) -> None:
         """Look at the source, up to ``through``, and cut what is new into batches."""
-        known = self._pending[-1][1] if self._pending else self.position
+        known = self.position if self._next_end is None else self._next_end
         backlog = self._source.poll(known, through)
         self._last_seen = backlog.last if backlog else known
         if backlog:
-            ends = {min(end, backlog.last) for end in self._source.spec.batch_rule(backlog)}
-            ahead = sorted(end for end in ends if known is None or end > known)
-            if not ahead:
+            ends = self._source.spec.batch_rule(backlog)
+            self._later_ends = (min(end, backlog.last) for end in ends)
+            if self._next_end is None and not self._take_next_end():
                 raise RuntimeError(f"the batch rule of {self.name} doesn't advance")
-            self._pending.extend(pairwise([known, *ahead]))
 
     @contextmanager
     def next_batch(self) -> Iterator[tuple[int, OffsetRange]]:
         """The next batch's number and range. It is committed if the block ends normally."""
-        after, through = self._pending[0]
-        end = self._format.to_text(through)
-        self._source.expect(self._pending)
+        end = self._format.to_text(self._next_end)
         self._record({"batch_no": self._batch_no, "after": self.offset, "through": end})
-        yield self._batch_no, (after, through)
+        yield self._batch_no, (self.position, self._next_end)
 
         self._offsets.commit(*self._pair, end)
         logger.info("%s committed batch %d through %s", self.name, self._batch_no, end)
-        self.position, self._batch_no = through, self._batch_no + 1
-        self._pending.popleft()
-        if self.is_behind and not self._pending:
+        self.position, self._batch_no, self._next_end = self._next_end, self._batch_no + 1, None
+        if not self.is_behind:
+            self._source.release()
+        elif not self._take_next_end():
             self.poll(self._last_seen)
 
+    def _take_next_end(self) -> bool:
+        ahead = (end for end in self._later_ends if self.position is None or end > self.position)
+        self._next_end = next(ahead, None)
+        return self._next_end is not None
+
+    def _rewind_to_targets(self, offsets: Sequence[str | None], start_after: str | None) -> None:
+        # Every batch leaves its offset in the targets. One that has none, though batches have been
+        # committed, was loaded afresh.
+        known = [offset or start_after for offset in offsets if offset or self._batch_no]
+        for target in map(self.parse, known):
+            if self.position is not None and (target is None or target < self.position):
+                self.position, self._next_end = target, None
+                logger.warning("%s goes back to %s for a target", self.name, self.offset)
+
     def _resume(self, stored: str | None, start_after: str | None) -> tuple[Offset | None, int]:
         """The position to go on from, and the number of the next batch."""
         if latest := self._latest:
             after, through = self.parse(latest["after"]), self.parse(latest["through"])
             if stored == latest["through"]:
                 return through, latest["batch_no"] + 1
-            self._pending.append((after, through))
+            self._next_end = through
             return after, latest["batch_no"]
         try:
             return self.parse(start_after if stored is None else stored), 0

@@ -15,7 +15,7 @@ from rowtide.layout import COMMIT_TIME, ChangeLayout
 from rowtide.operators.changes import offset_range
 from rowtide.plans.transactions import timed_transactions, transaction_sizes
 from rowtide.sources.source import Loader
-from rowtide.streaming.batch import Batch, Sink
+from rowtide.streaming.batch import Batch, Sink, targets_of
 from rowtide.streaming.sinks import AppendSink
 from rowtide.tables import StoredTable
 
@@ -25,12 +25,15 @@ MEASUREMENT_SCHEMA = """
 """
 
 
-@dataclass(frozen=True)
+@dataclass
 class MonitoredSink:
     """Wraps a sink and appends one row about each batch to ``measurements``, a table of its own.
 
     ``commit_times`` loads the database's map from LSN to time. Those times have no zone, so
     ``source_zone`` says which clock the database keeps. The table can be read at any time.
+
+    A batch's ``seconds`` run from the moment that the batch before it became visible, or that this
+    sink was made. So they cover polling, planning, commits and waiting as well.
     """
 
     sink: Sink
@@ -41,13 +44,15 @@ class MonitoredSink:
     source_zone: tzinfo = UTC
 
     def __post_init__(self) -> None:
+        self.targets = targets_of(self.sink)
+        self._measured_until = time.monotonic()
         if not self.measurements.exists:
             self.measurements.create(StructType.fromDDL(MEASUREMENT_SCHEMA))
 
     def __call__(self, batch: Batch) -> None:
-        began = time.monotonic()
         self.sink(batch)
-        seconds = time.monotonic() - began
+        seconds = time.monotonic() - self._measured_until
+        self._measured_until += seconds
         now = datetime.now(self.source_zone).replace(tzinfo=None)
         visible_at = typed_literal(now, TimestampNTZType())
         n_rows, delay = F.col("n_rows"), micros_between(F.col(COMMIT_TIME), visible_at) / 1e6

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import partial
@@ -10,12 +11,12 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.layout import COMMIT_TIME, ChangeLayout
+from rowtide.layout import BATCH_NO, COMMIT_TIME, ChangeLayout
 from rowtide.operators.changes import ApplyMode, deciding_changes, keyless, with_null_position
 from rowtide.scratch import materialize, temporary_steps
 from rowtide.session import run_together
 from rowtide.sources import Source
-from rowtide.streaming.batch import Batch, Sink, Transform
+from rowtide.streaming.batch import Batch, Sink, Target, Transform, targets_of
 from rowtide.tables import KeyedTable, StoredTable, TotalsTable
 
 
@@ -30,6 +31,7 @@ class AllOf:
 
     def __init__(self, *sinks: Sink) -> None:
         self.sinks = sinks
+        self.targets = [target for sink in sinks for target in targets_of(sink)]
 
     def __call__(self, batch: Batch) -> None:
         run_together(batch.rows.sparkSession, [partial(sink, batch) for sink in self.sinks])
@@ -67,7 +69,7 @@ class AppendSink:
         return rows
 
 
-def _set_aside(layout: ChangeLayout, quarantine: StoredTable) -> Sink:
+def set_aside(layout: ChangeLayout, quarantine: StoredTable) -> Sink:
     """The sink that keeps the changes without a whole key, unaltered, in the quarantine."""
     return AppendSink(quarantine, partial(keyless, layout=layout))
 
@@ -77,8 +79,9 @@ class ReplicaSink:
     """Merges each batch into one or more keyed tables, each of which takes its own columns by name.
 
     ``mode`` is the conflict handling: ``ApplyMode.ORDERED`` follows the log, the others don't.
-    A table that is behind the stream, as after a reload from an older extract, is refused. Start
-    the stream in full mode or under a new name then.
+    A table gets only the changes beyond its own offset, so it may be reloaded from any extract
+    between two runs. If it falls behind while the stream runs, the next batch is refused. A table
+    that declares a column ``batch_no`` gets the number of the batch that wrote each row.
     """
 
     tables: Sequence[KeyedTable]
@@ -91,20 +94,32 @@ class ReplicaSink:
             if set(table.keys) != set(self.layout.keys):
                 raise ValueError(f"{table} is keyed by {table.keys}, not by {self.layout.keys}")
 
+    @property
+    def targets(self) -> Sequence[Target]:
+        return self.tables
+
     def __call__(self, batch: Batch) -> None:
         for table in self.tables:
             if batch.leaves_gap_after(table.offset):
                 raise RuntimeError(f"{table} would miss the changes after {table.offset}")
-        AllOf(self._merge, _set_aside(self.layout, self.quarantine))(batch)
+        AllOf(self._merge, set_aside(self.layout, self.quarantine))(batch)
 
     def _merge(self, batch: Batch) -> None:
         spark, is_delete = batch.rows.sparkSession, self.layout.is_delete
-        with temporary_steps(spark):
-            net = deciding_changes(batch.rows, self.layout, self.mode)
-            if len(self.tables) > 1:
-                net = materialize(net)
-            merges = [partial(table.merge, net, is_delete, batch.offset) for table in self.tables]
-            run_together(spark, merges)
+        standing_at = defaultdict(list)
+        for table in self.tables:
+            standing_at[table.offset].append(table)
+        for offset, tables in standing_at.items():
+            if (unseen := batch.beyond(offset)) is None:
+                continue
+            with temporary_steps(spark):
+                net = deciding_changes(unseen, self.layout, self.mode)
+                if BATCH_NO not in net.columns:
+                    net = net.withColumn(BATCH_NO, F.lit(batch.number))
+                if len(tables) > 1:
+                    net = materialize(net)
+                merges = [partial(table.merge, net, is_delete, batch.offset) for table in tables]
+                run_together(spark, merges)
 
 
 @dataclass(frozen=True)
@@ -119,6 +134,10 @@ class SoftDeleteSink:
     layout: ChangeLayout
     quarantine: StoredTable
 
+    @property
+    def targets(self) -> Sequence[Target]:
+        return [self.table]
+
     def create_table(self, initial: DataFrame) -> None:
         """Create the table from a first load, with the columns that this sink maintains."""
         flags = {"is_deleted": F.lit(False), "changed_at": F.lit(None).cast("timestamp_ntz")}
@@ -126,7 +145,7 @@ class SoftDeleteSink:
         self.table.create(rows, self.layout.keys, version_by=self.layout.position)
 
     def __call__(self, batch: Batch) -> None:
-        AllOf(self._put, _set_aside(self.layout, self.quarantine))(batch)
+        AllOf(self._put, set_aside(self.layout, self.quarantine))(batch)
 
     def _put(self, batch: Batch) -> None:
         flagged = deciding_changes(batch.rows, self.layout).withColumns(
@@ -150,18 +169,18 @@ class LiveTotalsSink:
     amounts: Transform = field(repr=False)
 
     def __call__(self, batch: Batch) -> None:
-        AllOf(self._apply, _set_aside(self.layout, self.quarantine))(batch)
+        AllOf(self._apply, set_aside(self.layout, self.quarantine))(batch)
 
     def _apply(self, batch: Batch) -> None:
         if (unseen := batch.beyond(self.rows.offset)) is None:
             return
-        layout, held = self.layout, self.rows.read()
-        with temporary_steps(held.sparkSession):
-            net = materialize(deciding_changes(unseen, layout).select(layout.op, *held.columns))
+        layout, columns = self.layout, self.rows.manifest.schema.names
+        with temporary_steps(unseen.sparkSession):
+            net = materialize(deciding_changes(unseen, layout).select(layout.op, *columns))
             # The totals go first, while the replica still holds the rows that the batch replaces.
             if self.totals.offset == self.rows.offset:
                 added = self.amounts(net.where(layout.is_upsert))
-                replaced = self.amounts(held.join(net, list(layout.keys), "left_semi"))
+                replaced = self.amounts(self.rows.rows_with_keys(net))
                 self.totals.append(added.unionByName(self.totals.negated(replaced)), batch.offset)
             if self.totals.offset != batch.offset:
                 raise RuntimeError(f"a batch must end at {self.totals.offset}, as the totals do")

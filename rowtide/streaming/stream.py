@@ -16,12 +16,13 @@ from collections.abc import Callable, Mapping
 from dataclasses import KW_ONLY, dataclass, field
 from typing import Self
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from rowtide.options import Options
 from rowtide.sources.rules import Offset
 from rowtide.sources.source import Source
-from rowtide.streaming.batch import Batch, Sink, Transform
+from rowtide.streaming.batch import Batch, Sink, Transform, targets_of
 from rowtide.streaming.consumer import Consumer
 from rowtide.tables import Warehouse
 
@@ -35,7 +36,8 @@ CHECK_SECONDS = 0.05
 class Patience:
     """Give up waiting once ``tries`` looks in a row, ``pause_seconds`` apart, find no progress.
 
-    A stream progresses while it commits batches or runs Spark jobs for one, however large it is.
+    A stream progresses while it commits batches or finishes tasks for one, however large it is.
+    Giving up cancels its jobs and stops it, and leaves the batch under way uncommitted.
     """
 
     tries: int = 7
@@ -75,15 +77,21 @@ class ChangeStream:
         """Start polling.
 
         Args:
-            full_mode: first clear the checkpoint and the stored offset, and read from the start.
+            full_mode: first clear the checkpoint, the stored offset and those of the sink's
+                targets, and read from the start.
             once: take only the present backlog, one micro-batch per batch and without pauses.
         """
+        targets = targets_of(self.sink)
+        if full_mode:
+            for target in targets:
+                target.forget_offset()
         consumer = Consumer(
             self.source,
             self.warehouse,
             self.app_name,
             start_after=self.start_after,
             full_mode=full_mode,
+            target_offsets=[target.offset for target in targets],
         )
         return RunningStream(self, consumer, once)
 
@@ -133,7 +141,7 @@ class RunningStream:
         self._once = once
         self._stop_at = consumer.parse(stream.stop_at)
         self._polled_at = self._caught_up_as_of = -math.inf
-        self._is_stopping = False
+        self._is_stopping = self._is_abandoned = False
         self._busy = threading.Lock()
         self._failure: Exception | None = None
 
@@ -189,38 +197,57 @@ class RunningStream:
     def stop(self) -> None:
         """Stop, after the batch under way has been committed."""
         self._is_stopping = True
-        with self._busy:
-            self._stream.source.expect([])
+        if not self._is_abandoned:
+            with self._busy:
+                self._stream.source.release()
         self.query.stop()
 
     def _await(self, is_done: Callable[[], bool], patience: Patience | None) -> None:
-        n_batches, looked_at, n_tries = self.n_batches, time.monotonic(), 0
+        seen, looked_at, n_tries = None, -math.inf, 0
         while not is_done():
             if not self.is_running():
                 raise RuntimeError(f"the stream {self.name} was stopped")
             if patience and time.monotonic() - looked_at >= patience.pause_seconds:
-                n_tries = 0 if self.n_batches > n_batches or self._is_computing() else n_tries + 1
-                n_batches, looked_at = self.n_batches, time.monotonic()
+                progress = self.n_batches, self._finished_tasks()
+                n_tries = n_tries + 1 if progress == seen else 0
+                seen, looked_at = progress, time.monotonic()
                 if n_tries >= patience.tries:
+                    self._is_abandoned = True
+                    self.stop()
                     raise TimeoutError(f"{self.name} stood at {self.offset} for {n_tries} tries")
             time.sleep(CHECK_SECONDS)
 
-    def _is_computing(self) -> bool:
-        """Whether a Spark job is running for a backlog, not just to poll an idle source."""
+    def _finished_tasks(self) -> tuple[int, int] | None:
+        """The stream's latest job, and the tasks that its running jobs have finished.
+
+        None while it only polls an idle source, which is no progress.
+        """
         if self.has_caught_up and not self._consumer.is_behind:
-            return False
+            return None
         tracker = self._stream.source.spark.sparkContext.statusTracker()
-        own_jobs = set(tracker.getJobIdsForGroup(self.query.runId))
-        return not own_jobs.isdisjoint(tracker.getActiveJobsIds())
+        own = set(tracker.getJobIdsForGroup(self.query.runId))
+        jobs = filter(None, map(tracker.getJobInfo, own.intersection(tracker.getActiveJobsIds())))
+        stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+        return max(own, default=-1), sum(stage.numCompletedTasks for stage in stages if stage)
 
     def _on_trigger(self, _clock: DataFrame, _trigger_no: int) -> None:
+        # The work has a thread of its own, so that the query can end while a sink is blocked.
+        work = inheritable_thread_target(self._stream.source.spark)(self._work)
+        worker = threading.Thread(target=work, daemon=True)
+        worker.start()
+        while worker.is_alive() and not self._is_abandoned:
+            worker.join(CHECK_SECONDS)
+        if self._failure:
+            raise self._failure
+
+    def _work(self) -> None:
         with self._busy:
             try:
                 if not (self._is_stopping or (self._once and self.has_caught_up)):
                     self._deliver_due()
             except Exception as error:
                 self._failure = error
-                raise
+                self._stream.source.release()
 
     def _deliver_due(self) -> None:
         consumer = self._consumer
@@ -230,6 +257,8 @@ class RunningStream:
         while consumer.is_behind and not self._is_stopping:
             with consumer.next_batch() as (number, bounds):
                 self._stream.deliver(number, *bounds)
+                if self._is_abandoned:
+                    raise TimeoutError(f"{self.name} was given up during batch {number}")
             self.n_batches += 1
             if self._once or self._stream.paced:
                 break

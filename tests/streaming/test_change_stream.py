@@ -1,3 +1,4 @@
+import threading
 import time
 from dataclasses import replace
 
@@ -43,10 +44,9 @@ def test_batches_hold_whole_transactions_and_a_large_one_stalls_nothing(stream_o
     assert warehouse.offsets.read().collect() == [("app", "log", lsn_text(6))]
 
 
-def test_a_backlog_too_long_to_plan_or_copy_at_once_is_delivered_whole(monkeypatch, stream_of):
-    monkeypatch.setattr("rowtide.sources.rules.MAX_BATCHES_PER_POLL", 4)
-    monkeypatch.setattr("rowtide.sources.source.MIN_BATCHES_TO_STAGE", 2)
-    monkeypatch.setattr("rowtide.sources.source.MAX_BATCHES_TO_STAGE", 3)
+@pytest.mark.parametrize("page_size", [3, 4])
+def test_a_plan_of_several_pages_is_delivered_whole(monkeypatch, stream_of, page_size):
+    monkeypatch.setattr("rowtide.sources.rules.BATCHES_PER_PAGE", page_size)
     stream = stream_of(RowBudget(1))
     stream.catch_up()
     assert stream.sink == [(number, [number + 1]) for number in range(6)]
@@ -74,15 +74,35 @@ def test_a_paced_stream_takes_one_batch_per_poll(stream_of):
     assert stream.sink == [(0, [1, 2])]
 
 
-def test_patience_does_not_run_out_while_a_batch_is_being_computed(stream_of):
-    def take_a_while(batch):
-        pause = F.java_method(F.lit("java.lang.Thread"), F.lit("sleep"), F.lit(150).cast("bigint"))
-        batch.rows.select(pause).collect()
+def run_sleeping_tasks(spark, n_tasks: int, milliseconds: int) -> None:
+    pause = F.expr(f"java_method('java.lang.Thread', 'sleep', {milliseconds}L)")
+    spark.range(n_tasks, numPartitions=n_tasks).select(pause).collect()
 
-    with replace(stream_of(FixedEnds([])), sink=take_a_while).start() as running:
+
+def test_patience_does_not_run_out_while_tasks_finish(spark, stream_of):
+    stream = replace(stream_of(FixedEnds([])), sink=lambda _: run_sleeping_tasks(spark, 240, 200))
+    with stream.start() as running:
+        began = time.monotonic()
+        running.await_backlog(Patience(tries=50, pause_seconds=0.1))
+    assert time.monotonic() - began > 6
+
+
+@pytest.mark.parametrize("stuck", ["sink", "task"])
+def test_a_stuck_batch_is_given_up_on_time_and_never_committed(spark, stream_of, warehouse, stuck):
+    entered, freed = threading.Event(), threading.Event()
+
+    def get_stuck(_batch):
+        entered.set()
+        return freed.wait(120) if stuck == "sink" else run_sleeping_tasks(spark, 1, 120_000)
+
+    with pytest.raises(TimeoutError), replace(stream_of(), sink=get_stuck).start() as running:
+        entered.wait(120)
         began = time.monotonic()
-        running.await_backlog(Patience(tries=20, pause_seconds=0.1))
-    assert time.monotonic() - began > 2
+        running.await_backlog(Patience(tries=3, pause_seconds=0.5))
+    assert time.monotonic() - began < 15 and spark.streams.active == []
+    freed.set()
+    time.sleep(0.5)
+    assert warehouse.offsets.get("app", "log") is None
 
 
 @pytest.mark.parametrize(

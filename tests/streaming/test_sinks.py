@@ -7,8 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowtide.layout import AFTER_UPDATE, DELETE, INSERT
-from rowtide.sources import SourceSpec, TableSource
+from rowtide.sources import FixedEnds, SourceSpec, TableSource
 from rowtide.streaming import AppendSink, ChangeStream, LiveTotalsSink, ReplicaSink, SoftDeleteSink
+from rowtide.streaming.catalog import CatalogHistory, CatalogReplica
+from rowtide.streaming.feed import EventFeed
+from rowtide.tables import Buckets
 from tests.support import (
     LAYOUT,
     bag,
@@ -105,3 +108,51 @@ def test_live_totals_survive_a_failure_between_their_two_writes(deliver, warehou
 
     final = amounts(table_frame(replay(LOG, LOADED)))
     assert bag(totals.read()) == bag(final.groupBy("v").sum("n_rows", "key_sum"))
+
+
+@pytest.mark.parametrize(
+    ("consumed", "extracted"),
+    [(60, 20), (10, 40), (60, None)],
+    ids=["older extract, idle log", "newer extract", "no offset"],
+)
+def test_a_reloaded_replica_gets_just_the_changes_after_its_extract(warehouse, consumed, extracted):
+    table = warehouse.keyed_table("rows").create(table_frame({}).schema, ["k"])
+    source = TableSource("log", SourceSpec(batch_rule=FixedEnds([lsn(30)])), lambda: frame(LOG))
+    sink = ReplicaSink([table], LAYOUT, warehouse.quarantine("rows"))
+    ChangeStream(source, sink, warehouse, app_name="app", stop_at=lsn_text(consumed)).catch_up()
+
+    extract = dict.fromkeys(range(40), "extracted")
+    table.create(table_frame(extract), ["k"], offset=extracted and lsn_text(extracted))
+    ChangeStream(source, sink, warehouse, app_name="app").catch_up()
+    later = [entry for entry in LOG if entry.start_lsn > lsn(extracted or 0)]
+    assert by_key(table.read()) == replay(later, extract)
+
+
+def test_catalog_tables_answer_plain_sql_after_every_batch(spark, deliver, warehouse):
+    replica = CatalogReplica(spark, "Shop.Rows", warehouse.root)
+    history = CatalogHistory(spark, "shop.history", warehouse.root)
+    replica.create(table_frame(LOADED), ["k"], Buckets("k", 4))
+    history.create(frame(LOG).schema.add("strlsn", "string").add("lsn_time", "timestamp_ntz"))
+    deliver(replica, (0, 30))
+    early = [entry for entry in LOG if entry.start_lsn <= lsn(30)]
+    assert by_key(spark.sql("SELECT * FROM shop.rows")) == replay(early, LOADED)
+
+    for sink in (replica, history):
+        with patch.object(sink, "_set_property", side_effect=OSError), pytest.raises(OSError):
+            deliver(sink, (0, 45))
+        deliver(sink, (0, 45), (45, 60), (0, 45))
+    found = by_key(spark.sql("SELECT * FROM SHOP.ROWS WHERE k BETWEEN 5 AND 30"))
+    assert found == {k: v for k, v in replay(LOG, LOADED).items() if 5 <= k <= 30}
+    assert spark.sql("SELECT v FROM shop.rows WHERE k = 39").collect() == [("loaded",)]
+    assert bag(spark.table("shop.history").select(frame(LOG).columns)) == bag(LOG)
+
+
+def test_a_feed_publishes_each_event_once(deliver, warehouse):
+    log = [change(2, 1, INSERT, 2, ""), change(2, 1, DELETE, None), change(2, 2, 7, 1)] * 2
+    feed = EventFeed(warehouse.table("events"), LAYOUT, warehouse.quarantine("events"))
+    deliver(feed, (0, 2), (0, 2), log=log)
+    assert sorted(feed.read(frame(log)).collect()) == [
+        (lsn_text(2), 1, 2, NOON, "delete", (None, None), None),
+        (lsn_text(2), 2, 2, NOON, "insert", None, (2, "")),
+    ]
+    assert feed.quarantine.read().count() == 2
