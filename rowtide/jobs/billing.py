@@ -18,6 +18,7 @@ from rowtide.sources import (
     BatchRule,
     EqualShares,
     FixedEnds,
+    RowBudget,
     SourceSpec,
     TableSource,
     parquet_table,
@@ -77,7 +78,8 @@ FIRST_POLL_OFFSET = "0x00010000000000000000"
 EXTRACT_OFFSET = "0x00010100000000000000"
 THREE_POLLS = FixedEnds((parse_lsn(FIRST_POLL_OFFSET), parse_lsn(EXTRACT_OFFSET)))
 
-# Jobs that replay a whole log take it in a few large batches unless they are given a row budget.
+# Jobs that replay a whole log take it in batches of up to 200 million rows, and at least three,
+# unless they are given a row budget.
 CATCH_UP = EqualShares(3)
 
 
@@ -114,7 +116,9 @@ class Billing:
 
     def source(self, name: str, spec: SourceSpec, *, commit_times: bool = False) -> TableSource:
         times = self.growing_table("lsn_times") if commit_times else None
-        return TableSource(name, spec, self.growing_table(name), times)
+        # The files are in no order, so a budget's many small batches would each scan them all.
+        stage = isinstance(spec.batch_rule, RowBudget)
+        return TableSource(name, spec, self.growing_table(name), times, stage_backlog=stage)
 
     def changes(self, name: str, rule: BatchRule, *, commit_times: bool = False) -> TableSource:
         """A change table as a source."""
@@ -136,16 +140,19 @@ class Billing:
 
         It is loaded only if the warehouse doesn't hold it yet, so a job that is run again resumes.
         """
-        table = self.warehouse.keyed_table(name)
+        table, rows = self.warehouse.keyed_table(name), self.table(name) if rows is None else rows
         if not table.exists:
-            table.create(self.table(name) if rows is None else rows, layout.keys, **definition)
+            return table.create(rows, layout.keys, **definition)
+        found, names = table.manifest, rows.names if isinstance(rows, StructType) else rows.columns
+        wanted = names, layout.keys, definition.get("buckets")
+        if (found.schema.names, found.keys, found.buckets) != wanted:
+            raise ValueError(f"{table} belongs to another job; give this one its own out_dir")
         return table
 
     def stored_offsets(self) -> OffsetTable:
-        """The warehouse's offset table, which starts as a copy of ``stream_offsets``."""
+        """The warehouse's offset table, with any pair of ``stream_offsets`` that it lacked."""
         offsets = self.warehouse.offsets
-        if not offsets.exists:
-            offsets.commit_all(self.table("stream_offsets"))
+        offsets.insert_missing(self.table("stream_offsets"))
         return offsets
 
     def replica_sink(

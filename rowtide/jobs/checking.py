@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from rowtide.functions.lsn import parse_lsn
 from rowtide.jobs.billing import (
     ADJUSTMENTS,
-    BILLING_APP,
     CATCH_UP,
     CUSTOMERS,
     EXTRACT_OFFSET,
@@ -46,12 +45,13 @@ def replicate_and_validate(
     ``validation``.
     """
     billing = Billing(spark, data_dir, out_dir)
-    table = billing.stored_copy("adjustment_target", ADJUSTMENTS)
+    first_load = billing.table("adjustment_target")
+    table = billing.stored_copy("adjustment_validated", ADJUSTMENTS, first_load)
     ChangeStream(
         billing.changes("adjustment_changes", batch_rule),
         billing.replica_sink(table, ADJUSTMENTS),
         billing.warehouse,
-        app_name=BILLING_APP,
+        app_name=table.name,
         stop_at=extract_offset,
     ).catch_up()
 

@@ -27,6 +27,7 @@ from rowtide.scratch import write_and_read
 from rowtide.session import run_together
 from rowtide.sources import NUMBER_OFFSETS, BatchRule, RowBudget, SourceSpec
 from rowtide.streaming import AppendSink, ChangeStream
+from rowtide.streaming.feed import EventFeed
 
 EVENT_COLUMNS = ("event_id", "ts", "user_id", "event_type", "value", "props")
 
@@ -157,6 +158,26 @@ def change_range_export(
     return write_and_read(export, billing.warehouse.output_folder("change_export"))
 
 
+def publish_change_events(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    batch_rule: BatchRule = CATCH_UP,
+) -> DataFrame:
+    """Publish customer changes as JSON events that other systems can use without the log.
+
+    Returns the feed as read back: each event's place in its transaction, its commit time, its
+    ``kind``, and the row before and after it.
+    """
+    billing = Billing(spark, data_dir, out_dir)
+    warehouse, name = billing.warehouse, "customer_events"
+    source = billing.changes("customer_changes", batch_rule, commit_times=True)
+    feed = EventFeed(warehouse.table(name), CUSTOMERS, warehouse.quarantine(name))
+    ChangeStream(source, feed, warehouse, app_name=name).catch_up()
+    return feed.read(source.no_rows())
+
+
 def compact_change_log(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, through: str = EXTRACT_OFFSET
 ) -> DataFrame:
@@ -167,7 +188,7 @@ def compact_change_log(
     """
     billing = Billing(spark, data_dir, out_dir)
     compacted = compact(billing.table("adjustment_changes"), ADJUSTMENTS, parse_lsn(through))
-    folder = billing.warehouse.output_folder("adjustment_changes")
+    folder = billing.warehouse.run_folder("adjustment_changes")
     return readable(write_and_read(compacted, folder), ADJUSTMENTS)
 
 
@@ -181,7 +202,7 @@ def purge_consumed_changes(
     billing = Billing(spark, data_dir, out_dir)
     changes, offsets = billing.tables("customer_changes", "stream_offsets")
     mark = low_mark(offsets, "customer_changes")
-    folder = billing.warehouse.output_folder("customer_changes")
+    folder = billing.warehouse.run_folder("customer_changes")
     kept = write_and_read(offset_range(changes, CUSTOMERS.lsn, after=mark), folder)
     n_dropped = offset_range(changes, CUSTOMERS.lsn, through=mark).count() if mark else 0
     billing.report("purge", low_mark=format_lsn(mark) if mark else None, n_dropped=n_dropped)

@@ -65,3 +65,20 @@ SELECT {POSITION_TEXT}, op_code, {CUSTOMER.columns} FROM customer_changes
 WHERE coalesce(start_lsn > (SELECT min({STORED_LSN}) FROM stream_offsets
                             WHERE table_name = 'customer_changes'), true)
 """
+
+CUSTOMER_EVENTS = f"""
+WITH images AS (
+    SELECT DISTINCT start_lsn, seqval, op_code, least(op_code, 3) AS kind_no,
+           struct_pack({CUSTOMER.columns}) AS image
+    FROM customer_changes
+), events AS (
+    SELECT start_lsn, seqval, kind_no, earlier.image AS old_image, later.image AS new_image
+    FROM (FROM images WHERE op_code IN (1, 3)) AS earlier
+    FULL JOIN (FROM images WHERE op_code IN (2, 4)) AS later USING (start_lsn, seqval, kind_no)
+)
+SELECT {hex_sql("start_lsn")} AS strlsn,
+       row_number() OVER (PARTITION BY start_lsn ORDER BY seqval, kind_no) AS event_no,
+       count(*) OVER (PARTITION BY start_lsn) AS n_events, tran_end_time AS lsn_time,
+       ['delete', 'insert', 'update'][kind_no] AS kind, old_image, new_image
+FROM events LEFT JOIN lsn_times USING (start_lsn)
+"""

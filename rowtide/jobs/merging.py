@@ -96,6 +96,7 @@ def put_into_target(spark: SparkSession, data_dir: str, out_dir: str | None = No
     extract = billing.table("adjustment_source")
     outcomes = materialize(upsert_outcomes(table.read(), extract, ADJUSTMENTS.keys))
     table.rewrite(outcomes)
+    table.remove_retired()
     return outcomes
 
 
@@ -108,6 +109,7 @@ def delete_from_target(spark: SparkSession, data_dir: str, out_dir: str | None =
     table = billing.stored_copy("adjustment_target", ADJUSTMENTS)
     deletes = billing.table("adjustment_changes").where(ADJUSTMENTS.is_delete)
     table.rewrite(delete_keys(table.read(), deletes, ADJUSTMENTS.keys))
+    table.remove_retired()
     return table.read()
 
 
@@ -127,6 +129,7 @@ def apply_backlog_batch(
     quarantine = billing.warehouse.quarantine(table.name)
     quarantine.create(keyless(changes, ADJUSTMENTS), offset=last_offset)
     table.rewrite(outcomes.where("is_live"), last_offset)
+    table.remove_retired()
     return outcomes.drop("is_live")
 
 

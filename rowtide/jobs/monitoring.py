@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.values import exact_sum
-from rowtide.jobs.billing import ADJUSTMENTS, BILLING_APP, CATCH_UP, CHANGE_TABLES, Billing
+from rowtide.jobs.billing import ADJUSTMENTS, CATCH_UP, CHANGE_TABLES, Billing
 from rowtide.operators import profile
 from rowtide.operators.forecast import forecast_hours, hourly_transactions
-from rowtide.operators.frames import stack_labelled
+from rowtide.operators.frames import stack, stack_labelled
 from rowtide.operators.updates import column_activity
 from rowtide.plans.transactions import size_quantiles
 from rowtide.sources import BatchRule
-from rowtide.streaming import AppendSink, ChangeStream
+from rowtide.streaming import AppendSink, ChangeStream, StreamGroup
 from rowtide.streaming.latency import MonitoredSink, latency_report
 
 
@@ -28,25 +28,28 @@ def replication_latency_monitor(
     *,
     batch_rule: BatchRule = CATCH_UP,
 ) -> DataFrame:
-    """Replicate adjustments while measuring how fast and how fresh the replica is.
+    """Run the adjustment replica and its history side by side, and measure both streams.
 
-    Each batch is recorded in the table ``adjustment_latency``. Returns one row per stream, with its
-    rows per second and its delays from commit to visibility.
+    Each batch is recorded in the table ``<stream>_latency``. Returns one row per stream, with its
+    rows per second of wall-clock time and its delays from commit to visibility.
     """
     billing = Billing(spark, data_dir, out_dir)
-    replica = billing.stored_copy("adjustment_target", ADJUSTMENTS)
-    source = billing.changes("adjustment_changes", batch_rule)
-    measurements = billing.warehouse.table("adjustment_latency")
-    sink = MonitoredSink(
-        billing.replica_sink(replica, ADJUSTMENTS),
-        source.name,
-        ADJUSTMENTS,
-        billing.growing_table("lsn_times"),
-        measurements,
-    )
-    with ChangeStream(source, sink, billing.warehouse, app_name=BILLING_APP).start() as running:
-        running.await_backlog()
-        return latency_report(measurements.read())
+    warehouse, times = billing.warehouse, billing.growing_table("lsn_times")
+    first_load = billing.table("adjustment_target")
+    replica = billing.stored_copy("monitored_replica", ADJUSTMENTS, first_load)
+    history = warehouse.table("monitored_history")
+    sinks = {
+        replica.name: billing.replica_sink(replica, ADJUSTMENTS),
+        history.name: AppendSink(history),
+    }
+    measurements = {name: warehouse.table(f"{name}_latency") for name in sinks}
+    with StreamGroup() as group:
+        for name, sink in sinks.items():
+            source = billing.changes("adjustment_changes", batch_rule)
+            monitored = MonitoredSink(sink, name, ADJUSTMENTS, times, measurements[name])
+            group.add(ChangeStream(source, monitored, warehouse, app_name=name).start())
+        group.await_backlogs()
+        return latency_report(stack(table.read() for table in measurements.values()))
 
 
 def change_rate_stream(

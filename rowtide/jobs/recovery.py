@@ -1,4 +1,4 @@
-"""The ways a replica starts: from an extract, from a stored offset, after a crash, or afresh."""
+"""The ways a replica starts, starts again, and takes in changes that it had to set aside."""
 
 from __future__ import annotations
 
@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from rowtide.jobs.billing import (
     ADJUSTMENTS,
-    BILLING_APP,
     CATCH_UP,
     CRM_APP,
     CUSTOMERS,
@@ -18,9 +17,11 @@ from rowtide.jobs.billing import (
     Billing,
 )
 from rowtide.layout import LSN_TEXT, ChangeLayout
-from rowtide.operators.changes import applicable
+from rowtide.operators.changes import applicable, with_null_position
+from rowtide.operators.corrections import complete_keys
 from rowtide.sources import BatchRule
 from rowtide.streaming import AllOf, AppendSink, Batch, ChangeStream
+from rowtide.streaming.replay import replay_quarantine
 from rowtide.tables import KeyedTable
 
 logger = logging.getLogger(__name__)
@@ -30,9 +31,9 @@ class DrillFailure(RuntimeError):
     """The failure that a recovery drill brings about on purpose."""
 
 
-def _traced_copy(billing: Billing, name: str, layout: ChangeLayout) -> KeyedTable:
+def _traced_copy(billing: Billing, first_load: str, name: str, layout: ChangeLayout) -> KeyedTable:
     """A stored copy with ``applied_lsn``, which is null until a change writes the row."""
-    rows = billing.table(name).withColumn("applied_lsn", F.lit(None).cast("string"))
+    rows = billing.table(first_load).withColumn("applied_lsn", F.lit(None).cast("string"))
     return billing.stored_copy(name, layout, rows)
 
 
@@ -42,7 +43,7 @@ def _with_applied_lsn(changes: DataFrame) -> DataFrame:
 
 def _run_crm_replica(billing: Billing, batch_rule: BatchRule, *, full_mode: bool) -> DataFrame:
     billing.stored_offsets()
-    replica = _traced_copy(billing, "customer_target", CUSTOMERS)
+    replica = _traced_copy(billing, "customer_target", CRM_APP, CUSTOMERS)
     run = ChangeStream(
         billing.changes("customer_changes", batch_rule),
         billing.replica_sink(replica, CUSTOMERS),
@@ -104,7 +105,7 @@ def bootstrap_then_stream(
         billing.changes("adjustment_changes", batch_rule),
         billing.replica_sink(replica, ADJUSTMENTS),
         billing.warehouse,
-        app_name=BILLING_APP,
+        app_name=replica.name,
         transform=lambda changes: changes.withColumn("origin", F.lit("log")),
         start_after=replica.offset,
     ).catch_up()
@@ -131,13 +132,13 @@ def restart_after_crash(
     """
     billing = Billing(spark, data_dir, out_dir)
     source = billing.changes("adjustment_changes", batch_rule)
-    replica = _traced_copy(billing, "adjustment_target", ADJUSTMENTS)
+    replica = _traced_copy(billing, "adjustment_target", "adjustment_drill", ADJUSTMENTS)
     counts = billing.warehouse.totals_table("adjustment_change_counts")
     if not counts.exists:
         counts.create(_changes_per_key(source.no_rows()).schema, ADJUSTMENTS.keys)
     write = AllOf(billing.replica_sink(replica, ADJUSTMENTS), AppendSink(counts, _changes_per_key))
     stream = ChangeStream(
-        source, write, billing.warehouse, app_name=BILLING_APP, transform=_with_applied_lsn
+        source, write, billing.warehouse, app_name=replica.name, transform=_with_applied_lsn
     )
 
     def write_then_fail(batch: Batch) -> None:
@@ -154,3 +155,40 @@ def restart_after_crash(
     rows = replica.read()
     counted = rows.join(counts.read(), list(ADJUSTMENTS.keys), "left")
     return counted.select(*rows.columns, F.zeroifnull("n_changes").alias("n_changes"))
+
+
+def replay_quarantined_changes(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    batch_rule: BatchRule = CATCH_UP,
+) -> DataFrame:
+    """Catch the adjustment replica up, then mend the keys in its quarantine and replay them.
+
+    A change that has its ``adj_id`` takes the one known key that fits its other parts, if there is
+    just one. The counts go into the report ``replay``. Returns the stored table; ``origin`` tells
+    whether a row stems from the target's first load, the log or the replay.
+    """
+    billing = Billing(spark, data_dir, out_dir)
+    target, changes = billing.tables("adjustment_target", "adjustment_changes")
+    first_load = with_null_position(target.withColumn("origin", F.lit("target")), ADJUSTMENTS)
+    replica = billing.stored_copy(
+        "adjustment_mended", ADJUSTMENTS, first_load, version_by=ADJUSTMENTS.position
+    )
+    sink = billing.replica_sink(replica, ADJUSTMENTS)
+    ChangeStream(
+        billing.changes("adjustment_changes", batch_rule),
+        sink,
+        billing.warehouse,
+        app_name=replica.name,
+        transform=lambda rows: rows.withColumn("origin", F.lit("log")),
+    ).catch_up()
+
+    def correct(rows: DataFrame) -> DataFrame:
+        known = target.select(*replica.keys).union(changes.select(*replica.keys))
+        return complete_keys(rows, known, anchor="adj_id").withColumn("origin", F.lit("replay"))
+
+    counts = replay_quarantine(replica, sink.quarantine, ADJUSTMENTS, correct)
+    billing.report("replay", **counts._asdict())
+    return replica.read().drop(*ADJUSTMENTS.position)

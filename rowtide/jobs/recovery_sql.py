@@ -1,5 +1,7 @@
 """The results of the recovery jobs, stated in DuckDB SQL."""
 
+from dataclasses import replace
+
 from rowtide.jobs.billing_sql import ADJUSTMENT, CUSTOMER, EXTRACT, STORED_LSN, hex_sql
 
 _APPLIED_LSN = f"{hex_sql('start_lsn')} AS applied_lsn"
@@ -29,3 +31,22 @@ SELECT {ADJUSTMENT.columns}, {_APPLIED_LSN},
            AS n_changes
 FROM {ADJUSTMENT.applied("adjustment_target")} r
 """
+
+ADJUSTMENTS_AFTER_REPLAY = f"""
+WITH known AS (
+    SELECT {ADJUSTMENT.key} FROM adjustment_target
+    UNION SELECT {ADJUSTMENT.key} FROM adjustment_changes WHERE {ADJUSTMENT.has_key}
+), keyless AS (
+    SELECT DISTINCT * FROM adjustment_changes WHERE NOT ({ADJUSTMENT.has_key})
+), mended AS (
+    SELECT keyless.* REPLACE (known.client_id AS client_id, known.bill_ent_id AS bill_ent_id),
+           'replay' AS origin
+    FROM keyless JOIN known ON keyless.adj_id = known.adj_id
+        AND coalesce(keyless.client_id = known.client_id, true)
+        AND coalesce(keyless.bill_ent_id = known.bill_ent_id, true)
+    QUALIFY count(*) OVER (PARTITION BY start_lsn, seqval, op_code) = 1
+    UNION ALL SELECT *, 'log' FROM adjustment_changes
+)
+SELECT {ADJUSTMENT.columns}, coalesce(origin, 'target') AS origin
+FROM {replace(ADJUSTMENT, table="mended").applied("adjustment_target")}
+"""

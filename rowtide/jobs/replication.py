@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide import files
 from rowtide.apps.fan_out import fan_out, target_names
-from rowtide.apps.replicate import replicate_from_files
+from rowtide.apps.replicate import replicate_on_record
 from rowtide.functions.values import ascii_upper
 from rowtide.jobs.billing import (
     ADJUSTMENT_BUCKETS,
@@ -18,7 +18,6 @@ from rowtide.jobs.billing import (
     BILLING_APP,
     CATCH_UP,
     CHANGE_TABLES,
-    CRM_APP,
     CUSTOMERS,
     EXTRACT_OFFSET,
     FIRST_POLL_OFFSET,
@@ -27,13 +26,13 @@ from rowtide.jobs.billing import (
 )
 from rowtide.operators.changes import ApplyMode, with_null_position
 from rowtide.operators.frames import stack_labelled
-from rowtide.options import format_properties
 from rowtide.plans.batches import DEFAULT_MAX_EVENTS
-from rowtide.scratch import new_folder
 from rowtide.session import run_together
 from rowtide.sources import TIMESTAMP_OFFSETS, BatchRule, RowBudget, SourceSpec
 from rowtide.streaming import Batch, ChangeStream, LiveTotalsSink, SoftDeleteSink, StreamBuilder
+from rowtide.streaming.catalog import CatalogHistory, CatalogReplica
 from rowtide.streaming.landed import UnorderedReplica, take_available
+from rowtide.streaming.sinks import AllOf, set_aside
 from rowtide.streaming.stream import DEFAULT_POLL_SECONDS
 from rowtide.tables import KeyedTable
 
@@ -70,9 +69,46 @@ def replicate_table_stream(
     else:
         stream.catch_up()
     replica.compact()
+    replica.remove_retired()
     return replica.read()
 
 
+def replicate_to_catalog_table(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    database: str | None = None,
+    batch_rule: BatchRule = CATCH_UP,
+) -> DataFrame:
+    """Keep the adjustments and their history in catalog tables, for anyone to query with SQL.
+
+    They are ``adjustment`` and ``adjustment_history`` in ``database``, by default one named after
+    the warehouse. Returns the live rows, each with the ``n_history`` changes logged for its key.
+    """
+    billing = Billing(spark, data_dir, out_dir)
+    folder = billing.warehouse.output_folder("catalog")
+    database = database or f"billing_{hashlib.sha256(folder.encode()).hexdigest()[:12]}"
+    source = billing.changes("adjustment_changes", batch_rule)
+    replica = CatalogReplica(spark, f"{database}.adjustment", folder)
+    history = CatalogHistory(spark, f"{database}.adjustment_history", folder)
+    if not replica.exists:
+        replica.create(billing.table("adjustment_target"), ADJUSTMENTS.keys, ADJUSTMENT_BUCKETS)
+    if not history.exists:
+        history.create(source.schema)
+    quarantine = set_aside(ADJUSTMENTS, billing.warehouse.quarantine(replica.name))
+    sink = AllOf(replica, history, quarantine)
+    ChangeStream(source, sink, billing.warehouse, app_name=replica.name).catch_up()
+
+    key = ", ".join(replica.keys)
+    return spark.sql(f"""
+        SELECT live.*, coalesce(n_changes, 0) AS n_history
+        FROM {replica.name} AS live
+        LEFT JOIN (SELECT {key}, count(*) AS n_changes FROM {history.name} GROUP BY {key})
+        USING ({key})
+    """).select(*spark.table(replica.name).columns, "n_history")
+
+
 def replicate_landed_files(
     spark: SparkSession,
     data_dir: str,
@@ -119,12 +155,7 @@ def replicate_mapped_tables(
         for source, target in table_map.items()
     ]
     targets = run_together(spark, loads)
-    folder = new_folder(spark, "configuration")
-    options_file, tables_file = f"{folder}/source.properties", f"{folder}/tables.properties"
-    files.write_new_text(spark, options_file, format_properties(options))
-    files.write_new_text(spark, tables_file, format_properties(table_map))
-
-    replicate_from_files(spark, options_file, tables_file)
+    replicate_on_record(spark, options, table_map, billing.warehouse.run_folder("configuration"))
     rows = {
         table.name: table.read().select(F.concat_ws("|", *table.keys).alias("row_key"), "*")
         for table in targets
@@ -145,12 +176,13 @@ def replicate_simple_stream(
     batches end. Returns the stored table.
     """
     billing = Billing(spark, data_dir, out_dir)
-    replica = billing.stored_copy("adjustment_target", ADJUSTMENTS)
+    first_load = billing.table("adjustment_target")
+    replica = billing.stored_copy("adjustment_simple", ADJUSTMENTS, first_load)
     ChangeStream(
         billing.changes("adjustment_changes", batch_rule),
         billing.replica_sink(replica, ADJUSTMENTS, ApplyMode.DELETES_FIRST),
         billing.warehouse,
-        app_name=BILLING_APP,
+        app_name=replica.name,
     ).catch_up()
     return replica.read()
 
@@ -206,7 +238,7 @@ def transform_and_replicate_stream(
     target = billing.stored_copy("customer_profile", CUSTOMERS, schema)
     stream = (
         StreamBuilder(billing.warehouse)
-        .options({"path": data_dir, "appName": CRM_APP})
+        .options({"path": data_dir, "appName": target.name, "stageBacklog": "true"})
         .source_table("customer_changes")
         .spec(SourceSpec())
         .max_events(max_events)
@@ -233,7 +265,7 @@ def timestamp_offset_stream(
     """
     billing = Billing(spark, data_dir, out_dir)
     first_load = billing.table("adjustment_target").withColumn("pulled", F.lit(False))
-    replica = billing.stored_copy("adjustment_target", ADJUSTMENTS, first_load)
+    replica = billing.stored_copy("adjustment_by_time", ADJUSTMENTS, first_load)
 
     def put_rows(batch: Batch) -> None:
         replica.put(batch.rows.withColumn("pulled", F.lit(True)), batch.offset)
@@ -243,7 +275,7 @@ def timestamp_offset_stream(
         billing.source("adjustment_source", spec),
         put_rows,
         billing.warehouse,
-        app_name=BILLING_APP,
+        app_name=replica.name,
         start_after=start_after,
     ).catch_up()
     return replica.read()
@@ -262,12 +294,12 @@ def apply_soft_deletes(
     in ``changed_at``.
     """
     billing = Billing(spark, data_dir, out_dir)
-    replica = billing.warehouse.keyed_table("customer_target")
+    replica = billing.warehouse.keyed_table("customer_with_deleted")
     sink = SoftDeleteSink(replica, CUSTOMERS, billing.warehouse.quarantine(replica.name))
     if not replica.exists:
         sink.create_table(billing.table("customer_target"))
     source = billing.changes("customer_changes", batch_rule, commit_times=True)
-    ChangeStream(source, sink, billing.warehouse, app_name=CRM_APP).catch_up()
+    ChangeStream(source, sink, billing.warehouse, app_name=replica.name).catch_up()
     return replica.read().drop(*CUSTOMERS.position)
 
 

@@ -69,3 +69,10 @@ SELECT client_id, bill_ent_id, count(*) AS n_rows, count(*) FILTER (is_cr_adj =
        coalesce(sum(adj_amt), 0) AS total_amt
 FROM ({REPLICATED_ADJUSTMENTS}) GROUP BY ALL
 """
+
+ADJUSTMENTS_WITH_HISTORY_COUNTS = f"""
+SELECT {ADJUSTMENT.columns}, coalesce(n, 0) AS n_history
+FROM ({REPLICATED_ADJUSTMENTS})
+LEFT JOIN (SELECT {ADJUSTMENT.key}, count(*) AS n FROM adjustment_changes GROUP BY ALL)
+USING ({ADJUSTMENT.key})
+"""

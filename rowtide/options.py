@@ -63,6 +63,11 @@ class Options(Mapping[str, str]):
     def flag(self, name: str, default: bool = False) -> bool:
         return self.choice(name, {"true": True, "false": False}, default)
 
+    def split_secrets(self) -> tuple[dict[str, str], dict[str, str]]:
+        """The settings that may be written down, and those that hold a secret."""
+        secret = {name: value for name, value in self.items() if _masked(name, value) != value}
+        return {name: value for name, value in self.items() if name not in secret}, secret
+
     def for_table(self, table: str, all_tables: Iterable[str] = ()) -> Options:
         """The settings that hold for one table, without those meant for others in ``all_tables``.
 

@@ -98,6 +98,9 @@ STATEMENTS = {
     monitoring.conflation_savings_daily: monitoring_sql.DAILY_CONFLATION,
     monitoring.column_change_counts: monitoring_sql.COLUMN_ACTIVITY,
     monitoring.balances_by_nation: monitoring_sql.BALANCES_PER_NATION,
+    replication.replicate_to_catalog_table: replication_sql.ADJUSTMENTS_WITH_HISTORY_COUNTS,
+    recovery.replay_quarantined_changes: recovery_sql.ADJUSTMENTS_AFTER_REPLAY,
+    ingestion.publish_change_events: ingestion_sql.CUSTOMER_EVENTS,
 }
 
 

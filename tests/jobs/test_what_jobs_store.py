@@ -8,7 +8,8 @@ import pytest
 from rowtide.jobs import auditing, checking, ingestion, merging, progress, recovery, replication
 from rowtide.jobs.billing import BILLING_APP, CRM_APP
 from rowtide.jobs.billing_sql import ADJUSTMENT, hex_sql
-from rowtide.jobs.replication_sql import REPLICATED_ADJUSTMENTS
+from rowtide.jobs.recovery_sql import BOOTSTRAPPED_ADJUSTMENTS
+from rowtide.jobs.replication_sql import ADJUSTMENTS_PULLED_BY_TIME, REPLICATED_ADJUSTMENTS
 from rowtide.sources import EqualShares
 from tests.jobs.support import assert_equals_sql, tables_in
 from tests.support import bag
@@ -41,6 +42,7 @@ def test_many_batches_end_up_in_buckets_with_their_offset(run, ask, warehouse, b
     rows = run(replication.replicate_table_stream, max_events=budget)
     assert_equals_sql(rows.toArrow(), REPLICATED_ADJUSTMENTS, billing_dir)
     assert all("/bucket_no=" in path for path in rows.inputFiles())
+    assert warehouse.keyed_table("adjustment_target").unused_folders() == []
     assert warehouse.offsets.get(BILLING_APP, "adjustment_changes") == last_offset(ask)
     assert warehouse.quarantine("adjustment_target").read().count() == n_keyless(ask)
 
@@ -66,6 +68,8 @@ def test_resuming_moves_one_stored_offset_and_a_restart_applies_nothing(
 ):
     stored = tables_in(billing_dir).execute("FROM stream_offsets").fetchall()
     offsets = {(app, table): offset for app, table, offset in stored}
+    offsets["earlier", "stream"] = "0x00"
+    warehouse.offsets.commit("earlier", "stream", "0x00")
     run(recovery.resume_from_stored_offset, batch_rule=AT_ONCE)
     own, end = (CRM_APP, "customer_changes"), last_offset(ask, "customer_changes")
     assert warehouse.report("restart").read() == {"resumed_from": offsets[own], "n_batches": 1}
@@ -92,14 +96,14 @@ def test_a_restart_does_not_load_the_extract_again(run, warehouse):
 def test_the_recovery_drill_really_fails_once(run, ask, warehouse, caplog):
     run(recovery.restart_after_crash, batch_rule=EqualShares(2))
     assert caplog.text.count("restarting from the checkpoint: batch 1 is written") == 1
-    assert warehouse.offsets.get(BILLING_APP, "adjustment_changes") == last_offset(ask)
+    assert warehouse.offsets.get("adjustment_drill", "adjustment_changes") == last_offset(ask)
 
 
 def test_validation_reports_both_counts_and_a_verdict(run, ask, warehouse):
     n_mismatches = run(checking.replicate_and_validate, batch_rule=AT_ONCE).count()
     assert warehouse.report("validation").read() == {
         "n_source": ask("SELECT count(*) FROM adjustment_source"),
-        "n_target": warehouse.keyed_table("adjustment_target").read().count(),
+        "n_target": warehouse.keyed_table("adjustment_validated").read().count(),
         "n_mismatches": n_mismatches,
         "passed": n_mismatches == 0,
     }
@@ -120,7 +124,8 @@ def test_an_export_from_the_beginning_lies_in_its_files_in_order(run, ask, wareh
     assert numbers == list(range(1, ask("SELECT count(*) FROM adjustment_changes") + 1))
 
 
-def test_a_purge_reports_what_it_dropped(run, ask, warehouse):
+def test_a_purge_can_run_again_and_reports_what_it_dropped(run, ask, warehouse):
+    run(ingestion.purge_consumed_changes)
     n_kept = run(ingestion.purge_consumed_changes).count()
     n_dropped = warehouse.report("purge").read()["n_dropped"]
     assert n_kept + n_dropped == ask("SELECT count(*) FROM customer_changes")
@@ -134,3 +139,24 @@ def test_a_table_restored_to_before_the_log_is_the_first_load(run, ask, warehous
 
 def test_committing_the_same_offsets_twice_changes_nothing(run):
     assert bag(run(progress.commit_offsets)) == bag(run(progress.commit_offsets))
+
+
+def test_jobs_that_share_a_warehouse_are_right_or_refuse(run, billing_dir):
+    for job, sql in [
+        (replication.replicate_table_stream, REPLICATED_ADJUSTMENTS),
+        (recovery.bootstrap_then_stream, BOOTSTRAPPED_ADJUSTMENTS),
+        (replication.timestamp_offset_stream, ADJUSTMENTS_PULLED_BY_TIME),
+    ]:
+        assert_equals_sql(run(job).toArrow(), sql, billing_dir)
+    with pytest.raises(ValueError, match="belongs to another job"):
+        run(merging.put_into_target)
+
+
+def test_a_replay_accounts_for_the_whole_quarantine_and_a_second_does_nothing(run, ask, warehouse):
+    first = bag(run(recovery.replay_quarantined_changes, batch_rule=AT_ONCE))
+    counts, table = warehouse.report("replay").read(), warehouse.keyed_table("adjustment_mended")
+    assert sum(counts.values()) == n_keyless(ask) > counts["n_left"]
+    assert warehouse.quarantine(table.name).read().count() == counts["n_left"]
+    before = table.manifest
+    assert bag(run(recovery.replay_quarantined_changes, batch_rule=AT_ONCE)) == first
+    assert (table.manifest, table.offset) == (before, last_offset(ask))
