@@ -35,7 +35,7 @@ _PROPER_NAME = (
 )
 _MARK = "\x01"
 # Chinese and Japanese have no spaces, so there every character is a token.
-_UNSPACED = r"぀-鿿"
+_UNSPACED = r"\x{3040}-\x{9fff}"
 _TOKEN = (
     rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]++|\d++(?:[.,]\d++){{0,8}}"
     rf"|{_MARK}[\p{{L}}\p{{M}} ]++{_MARK}|[{_UNSPACED}]"
