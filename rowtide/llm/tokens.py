@@ -8,9 +8,10 @@ and Arrow gathers the ids. They equal those of encoding each text as a whole.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import cached_property
-from itertools import batched, pairwise
+from itertools import batched, chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -22,14 +23,14 @@ from tokenizers import Tokenizer
 
 from rowtide.llm.sharing import share
 
-TEXT_BYTES_AT_ONCE = 6 * 2**20
-REMEMBERED_BYTES = 40 * 2**20
-WORDS_PER_CALL = 5_000
+TEXT_BYTES_AT_ONCE = 10 * 2**20
+REMEMBERED_BYTES = 64 * 2**20
+WORDS_PER_CALL = 1_000
 
 # A word starts at a space that is followed by one of these bytes. Left out are ASCII white space
 # and the bytes with which the UTF-8 of other white space begins.
 _STARTS_WORD = np.array([b > 0x20 and b not in (0xC2, 0xE1, 0xE2, 0xE3) for b in range(256)])
-_TRIAL_TEXT = "It's one of the  best,\n\n really . in the 12 345 \t of a ÉTÉ !\n 'll (x)   y  "
+_TRIAL_TEXT = "It's one of the  best,\n\n really.\nOf a\nU.S. 12 345 \t ÉTÉ !\n 'll f(x)  a_b-c2  "
 
 
 def shared_encoder(spark: SparkSession, tokenizer_file: str, end_id: int) -> Broadcast[TextEncoder]:
@@ -91,12 +92,15 @@ class TextEncoder:
         return self._tokenizer.pre_tokenizer is not None and by_word.values.equals(whole.values)
 
     def _encode_each(self, texts: pa.Array) -> pa.Array:
-        calls = (
+        encodings = chain.from_iterable(
             self._tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
             for some in batched(texts.to_pylist(), WORDS_PER_CALL)
         )
-        ids = [pa.array([own.ids for own in call], self._known_ids.type) for call in calls]
-        return pa.chunked_array(ids, self._known_ids.type).combine_chunks()
+        ids, bounds = array("I"), array("q", [0])
+        for encoding in encodings:
+            ids.fromlist(encoding.ids)
+            bounds.append(len(ids))
+        return pa.LargeListArray.from_arrays(np.asarray(bounds), np.asarray(ids))
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         # Codes go by first occurrence, so known words keep theirs and the new ones follow.
@@ -119,6 +123,10 @@ def _words(texts: pa.LargeStringArray) -> tuple[pa.Array, np.ndarray]:
     bounds = bounds - bounds[0]
     is_cut = np.zeros(len(utf8) + 1, bool)
     is_cut[:-2] = (utf8[:-1] == ord(" ")) & _STARTS_WORD[utf8[1:]]
+    is_letter, is_visible = (utf8 | 0x20) - ord("a") < 26, utf8 - ord("!") < 94
+    # Punctuation and lone line breaks are cut off too, or each would make a new word of an old one.
+    is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (utf8[1:] < 0x80)
+    is_cut[2:-1] |= is_visible[:-2] & (utf8[1:-1] == ord("\n")) & is_letter[2:]
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(utf8))
