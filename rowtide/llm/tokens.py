@@ -103,16 +103,22 @@ class TextEncoder:
         return pa.LargeListArray.from_arrays(np.asarray(bounds), np.asarray(ids))
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        # Codes go by first occurrence, so known words keep theirs and the new ones follow.
-        n_known = len(self._known_words)
-        coded = pa.concat_arrays([self._known_words, words]).dictionary_encode()
-        ids = pa.concat_arrays([self._known_ids, self._encode_each(coded.dictionary[n_known:])])
+        coded = words.dictionary_encode()
+        # The known words are the larger side, so it is they that are looked up among the others.
+        codes = pc.index_in(self._known_words, value_set=coded.dictionary)
+        place = np.full(len(coded.dictionary), -1)
+        place[codes.drop_null()] = np.flatnonzero(codes.is_valid())
+        unknown = coded.dictionary.filter(place < 0)
+        place[place < 0] = len(self._known_words) + np.arange(len(unknown))
+        known = pa.concat_arrays([self._known_words, unknown])
+        ids = pa.concat_arrays([self._known_ids, self._encode_each(unknown)])
+
         # Frequent words tend to come early, so it is the later half that makes room.
         n_kept = len(ids)
-        while n_kept and coded.dictionary[:n_kept].nbytes + ids[:n_kept].nbytes > REMEMBERED_BYTES:
+        while n_kept and known[:n_kept].nbytes + ids[:n_kept].nbytes > REMEMBERED_BYTES:
             n_kept //= 2
-        self._known_words, self._known_ids = coded.dictionary[:n_kept], ids[:n_kept]
-        return ids.take(coded.indices[n_known:])
+        self._known_words, self._known_ids = known[:n_kept], ids[:n_kept]
+        return ids.take(place).take(coded.indices)
 
 
 def _words(texts: pa.LargeStringArray) -> tuple[pa.Array, np.ndarray]:
