@@ -23,9 +23,9 @@ from tokenizers import Tokenizer
 
 from rowtide.llm.sharing import share
 
-TEXT_BYTES_AT_ONCE = 10 * 2**20
+TEXT_BYTES_AT_ONCE = 6 * 2**20
 REMEMBERED_BYTES = 64 * 2**20
-WORDS_PER_CALL = 1_000
+WORDS_PER_CALL = 64
 
 # A word starts at a space that is followed by one of these bytes. Left out are ASCII white space
 # and the bytes with which the UTF-8 of other white space begins.
@@ -62,6 +62,9 @@ class TextEncoder:
             portion = pc.binary_length(batch["text"]).to_numpy().cumsum() // TEXT_BYTES_AT_ONCE
             for first, end in pairwise([*np.unique(portion, return_index=True)[1], len(batch)]):
                 yield batch["doc_id"][first:end], *self.encode(batch["text"][first:end])
+        # The worker lives on after its task, and would otherwise go on holding all that it needed.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many belong to each. No text may be null."""
