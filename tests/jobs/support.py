@@ -16,7 +16,10 @@ def tables_in(folder: str | Path) -> duckdb.DuckDBPyConnection:
 
 
 def rows_of(table: pa.Table) -> Counter:
-    return Counter(zip(*table.to_pydict().values()))
+    def hashable(cell: object) -> object:
+        return tuple(cell.items()) if isinstance(cell, dict) else cell
+
+    return Counter(tuple(map(hashable, row)) for row in zip(*table.to_pydict().values()))
 
 
 def assert_equals_sql(result: pa.Table, sql: str, folder: str | Path) -> None:
