@@ -28,7 +28,8 @@ def row_key(*content: str) -> Column:
     """
     columns = [F.col(name) for name in ("text", *content)]
     digest = F.xxhash64(*columns, *(column.isNull() for column in columns))
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), digest.alias("content"))
+    # This is the type that comes back from Parquet. A join that had to cast would shuffle anew.
+    return F.struct("doc_id", digest).cast("struct<doc_id: long, content: long>")
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:

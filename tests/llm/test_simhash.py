@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 from itertools import combinations, product
 
@@ -16,8 +17,9 @@ from rowtide.llm.hamming import (
     hamming_links,
 )
 from rowtide.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from rowtide.scratch import materialize
 from tests.llm.support import ODD_DOCS, documents, kept_rows, prose, sample_with_odd_texts, words_of
-from tests.support import linked_groups
+from tests.support import linked_groups, plan_of
 
 
 def plain_simhash(text: str | None) -> int:
@@ -82,6 +84,13 @@ def test_groups_follow_chains_and_take_in_odd_rows():
     assert set(kept) <= set(rows) and len(set(kept)) == len(kept)
 
 
+def test_the_filter_shuffles_texts_once_and_thins_out_repeated_rows_before(configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = plan_of(drop_near_duplicates(materialize(documents(ODD_DOCS))))
+    assert len(re.findall(r"\) Exchange\nInput .*\b(?:text|row)#", plan)) == 1
+    assert "row_number(), 1, Partial" in plan
+
+
 def test_no_documents_give_no_groups():
     assert near_duplicate_groups(documents([])).collect() == []
 
