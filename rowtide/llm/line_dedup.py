@@ -176,7 +176,8 @@ class LineIndex:
             .agg(F.sort_array(F.collect_set("line_no")).alias("lost"))
         )
         rows = docs.select(row_key().alias("row_key"), F.struct("*").alias("row"))
-        return _without_lost_lines(rows.join(materialize(losses), "row_key", "left"))
+        # The losses grow with the corpus, so they are never broadcast.
+        return _without_lost_lines(rows.join(materialize(losses).hint("merge"), "row_key", "left"))
 
 
 def _holder(doc_id: str) -> Column:
