@@ -89,7 +89,8 @@ def drop_low_quality(
     """The rows that :func:`judge_quality` keeps, with all of their columns."""
     rejected = materialize(_judged(docs, rules, earlier).where("NOT kept").select("key").distinct())
     rows = docs.select(row_key("lang", "source").alias("key"), F.struct("*").alias("row"))
-    return rows.join(rejected, "key", "left_anti").select("row.*")
+    # The rejections grow with the corpus, so they are never broadcast.
+    return rows.join(rejected.hint("merge"), "key", "left_anti").select("row.*")
 
 
 def measure(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
