@@ -62,7 +62,8 @@ def pseudonymize(docs: DataFrame, key: str, given_names: GivenNames = GIVEN_NAME
     per_row = drawn.groupBy("row_key").agg(F.sort_array(F.collect_set(entity)).alias("entities"))
 
     rows = docs.select(row_key().alias("row_key"), F.col("text").cast("string"))
-    return rows.join(materialize(per_row), "row_key", "left").select(
+    # The replacements grow with the corpus, so they are never broadcast.
+    return rows.join(materialize(per_row).hint("merge"), "row_key", "left").select(
         "row_key.doc_id",
         replace_spans(F.col("text"), F.col("entities")).alias("text"),
         F.nvl("entities", F.array()).alias("entities"),
