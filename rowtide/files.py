@@ -77,6 +77,14 @@ def write_new_text(spark: SparkSession, path: str, text: str) -> None:
     raise FileExistsError(path) if fs.exists(location) else OSError(f"could not create {path}")
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that isn't taken."""
+    fs, location = _locate(spark, path)
+    _, wanted = _locate(spark, new_path)
+    if fs.exists(wanted) or not fs.rename(location, wanted):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 class OwnPaths:
     """The paths that one object made during this run, which are the only ones it may remove."""
 

@@ -15,10 +15,12 @@ from rowtide.operators import profile
 from rowtide.operators.forecast import forecast_hours, hourly_transactions
 from rowtide.operators.frames import stack, stack_labelled
 from rowtide.operators.updates import column_activity
+from rowtide.plans.batches import DEFAULT_MAX_EVENTS, BudgetPolicy
 from rowtide.plans.transactions import size_quantiles
-from rowtide.sources import BatchRule
+from rowtide.sources import BatchRule, RowBudget
 from rowtide.streaming import AppendSink, ChangeStream, StreamGroup
 from rowtide.streaming.latency import MonitoredSink, latency_report
+from rowtide.streaming.reporting import ProgressLog, ReportingSink
 
 
 def replication_latency_monitor(
@@ -52,6 +54,35 @@ def replication_latency_monitor(
         return latency_report(stack(table.read() for table in measurements.values()))
 
 
+def stream_progress_log(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    max_events: int = DEFAULT_MAX_EVENTS,
+) -> DataFrame:
+    """Stream both change tables side by side, and log what Spark reports for each batch.
+
+    Each stream bears its table's name and appends to ``<table>_received``. A batch takes whole
+    transactions until it has ``max_events`` rows. The reports go to the table ``stream_progress``
+    with their durations. Returns each batch's offsets and number of rows from there.
+    """
+    billing = Billing(spark, data_dir, out_dir)
+    warehouse, reports = billing.warehouse, billing.warehouse.table("stream_progress")
+    with ProgressLog(reports) as log, StreamGroup() as group:
+        for name in CHANGE_TABLES:
+            source = billing.changes(name, RowBudget(max_events, BudgetPolicy.RANKED))
+            received = AppendSink(warehouse.table(f"{name}_received"))
+            sink = group.enter_context(ReportingSink(name, received, source.no_rows()))
+            log.watch(sink.query)
+            group.add(ChangeStream(source, sink, warehouse, app_name="progress_log").start())
+        group.await_backlogs()
+    table_name = F.col("stream_name").alias("table_name")
+    return reports.read().select(
+        table_name, "batch_no", "start_offset", "end_offset", "n_input_rows"
+    )
+
+
 def change_rate_stream(
     spark: SparkSession,
     data_dir: str,

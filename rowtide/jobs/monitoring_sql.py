@@ -1,6 +1,17 @@
 """The results of the monitoring jobs that have an exact one, stated in DuckDB SQL."""
 
-from rowtide.jobs.billing_sql import ADJUSTMENT, LOG_ORDER
+from rowtide.jobs.billing_sql import ADJUSTMENT, LOG_ORDER, hex_sql
+from rowtide.jobs.progress_sql import RANKED_FIT, batched_transactions
+
+BATCH_PROGRESS = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, batch_no,
+           lag({hex_sql("max(start_lsn)")}) OVER (ORDER BY batch_no) AS start_offset,
+           {hex_sql("max(start_lsn)")} AS end_offset, sum(n_rows)::BIGINT AS n_input_rows
+    FROM ({batched_transactions(table, 50_000, RANKED_FIT)}) GROUP BY batch_no
+    """
+    for table in ("adjustment_changes", "customer_changes")
+)
 
 HOURLY_OPERATIONS = """
 SELECT date_trunc('hour', tran_end_time) AS hour_start, count(*) AS n_rows,

@@ -93,6 +93,7 @@ STATEMENTS = {
     auditing.update_column_diffs: auditing_sql.CHANGED_CELLS,
     auditing.key_move_lineage: auditing_sql.KEY_MOVE_CHAINS,
     auditing.cross_table_transactions: auditing_sql.ALIGNED_TRANSACTIONS,
+    monitoring.stream_progress_log: monitoring_sql.BATCH_PROGRESS,
     monitoring.change_rate_stream: monitoring_sql.HOURLY_OPERATIONS,
     monitoring.hot_keys: monitoring_sql.BUSIEST_KEYS,
     monitoring.conflation_savings_daily: monitoring_sql.DAILY_CONFLATION,
