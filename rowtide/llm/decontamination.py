@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from rowtide.llm.columns import bind, or_empty, row_key, window_hashes
 from rowtide.llm.templates import NAME, slot_types, slot_value, template, tokens
+from rowtide.operators.skew import find_hot_keys, salted_join
 from rowtide.scratch import materialize
 
 # Up to this many window hashes or places, at some tens of bytes each, are sent to every task.
@@ -96,7 +97,10 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
         return F.transform("hits", lambda h: h.withField("found", _values(own, h.at, h.width)))
 
     found = suspects.select("row_key", F.inline(bind(tokens(F.col("text")), with_tokens)))
-    return _covered_items(_alignments(found.join(wanted, ["hash", "width"])), matching)
+    # An item that many documents quote makes each of its windows a hot key.
+    window = ["hash", "width"]
+    matches = salted_join(found, wanted, window, "inner", find_hot_keys(hits, window))
+    return _covered_items(_alignments(matches), matching)
 
 
 def _broadcast_if_few(side: DataFrame, n_entries: int) -> DataFrame:

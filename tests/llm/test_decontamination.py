@@ -5,10 +5,12 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from rowtide.llm import decontamination, queries
 from rowtide.llm.decontamination import drop_contaminated, judge_contamination
 from tests.llm.support import ODD_DOCS, documents, kept_rows, prose, sample, with_clashes
+from tests.support import plan_of
 
 pytestmark = pytest.mark.usefixtures("built_in_functions_only")
 
@@ -59,6 +61,16 @@ def test_the_filter_decides_row_by_row_also_without_broadcasts(monkeypatch, conf
     assert Counter(kept) == Counter(ODD_DOCS)
 
 
+def test_an_item_that_a_third_of_the_documents_quote_is_salted_and_found(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    text = F.when(F.col("id") % 3 == 0, SHORT).otherwise("Nothing is asked here.")
+    docs = spark.range(9_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    judged = judge_contamination(docs, benchmark([(1, SHORT), (2, SHORT)]))
+    found = {row.doc_id: [item.item_id for item in row["items"]] for row in judged.collect()}
+    assert found == {doc_id: [] if doc_id % 3 else [1, 2] for doc_id in range(9_000)}
+    assert "_salt" in plan_of(judged)
+
+
 def test_the_query_finds_the_documents_that_share_thirteen_words_with_an_item(spark, corpus_dir):
     def runs(text: str) -> set[tuple]:
         words = re.findall(r"[^\W_]+", text.lower())
