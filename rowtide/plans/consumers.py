@@ -94,8 +94,10 @@ def next_offsets(
     fits = F.when(F.isnull("stored"), first_rank == 1).otherwise(
         (first_rank > read) & (charged + policy.rows_to_fit(n_rows) <= budget)
     )
+    # Once stored, the consumers have a known size, so a few sift the log without shuffling it.
+    consumers, place = materialize(consumers), ["table_name", "max_events", "stretch"]
     reached = (
-        consumers.join(transactions, ["table_name", "max_events", "stretch"], "left")
+        consumers.join(transactions.join(consumers, place, "left_semi"), place, "left")
         .groupBy("app_name", "table_name", budget, "stored", read)
         .agg(
             F.max(F.when(fits, F.struct(offset, running_rows))).alias("end"),

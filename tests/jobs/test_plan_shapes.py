@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from rowtide.jobs import auditing, checking, merging, monitoring, partitioning
+from rowtide.jobs import auditing, checking, merging, monitoring, partitioning, progress
 from tests.support import plan_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -56,3 +56,9 @@ def test_jobs_about_keys_read_no_text(spark, billing_dir, job):
 def test_conditions_on_ranges_and_order_compare_no_pairs(spark, billing_dir, job):
     plan = plan_of(job(spark, billing_dir))
     assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def test_few_consumers_sift_the_transactions_without_a_shuffle(spark, billing_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1MB"})
+    plan = plan_of(progress.next_offset_strict(spark, billing_dir))
+    assert "BroadcastHashJoin LeftSemi" in plan
