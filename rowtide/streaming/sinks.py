@@ -42,12 +42,14 @@ class AppendSink:
     """Appends each batch, or what ``prepare`` makes of it, to a table exactly once.
 
     A plain table is created if it is missing. Into a :class:`~rowtide.tables.TotalsTable`, the rows
-    are added up instead. ``batch_column`` names a leading column for the batch's number.
+    are added up instead. ``batch_column`` names a leading column for the batch's number. A
+    ``sparse`` table gets nothing from most batches, so rows are looked for before a part is begun.
     """
 
     table: StoredTable
     prepare: Transform | None = field(default=None, repr=False)
     batch_column: str | None = None
+    sparse: bool = False
 
     def with_table_for(self, source: Source) -> Self:
         """Create a missing table now, so that it can be read before any batch has come."""
@@ -56,10 +58,15 @@ class AppendSink:
         return self
 
     def __call__(self, batch: Batch) -> None:
-        unseen = batch.beyond(self.table.offset)
-        if unseen is not None:
-            write = self.table.append if self.table.exists else self.table.create
-            write(self._prepared(unseen, batch.number), offset=batch.offset)
+        if (unseen := batch.beyond(self.table.offset)) is None:
+            return
+        rows = self._prepared(unseen, batch.number)
+        if not self.table.exists:
+            self.table.create(rows.schema)
+        if self.sparse and rows.isEmpty():
+            self.table.advance(batch.offset)
+        else:
+            self.table.append(rows, batch.offset)
 
     def _prepared(self, rows: DataFrame, batch_number: int) -> DataFrame:
         if self.prepare:
@@ -71,7 +78,7 @@ class AppendSink:
 
 def set_aside(layout: ChangeLayout, quarantine: StoredTable) -> Sink:
     """The sink that keeps the changes without a whole key, unaltered, in the quarantine."""
-    return AppendSink(quarantine, partial(keyless, layout=layout))
+    return AppendSink(quarantine, partial(keyless, layout=layout), sparse=True)
 
 
 @dataclass(frozen=True)

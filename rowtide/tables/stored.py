@@ -91,6 +91,10 @@ class StoredTable:
                 self._merge_parts(manifest, first)
                 break
 
+    def advance(self, offset: str) -> None:
+        """Move the offset over a range that has no rows for this table, without adding a part."""
+        self._commit(lambda old: replace(old, offset=offset))
+
     def rewrite(self, rows: DataFrame, offset: str | None = None) -> None:
         """Replace all rows in one commit, which suits a change about as large as the table."""
         manifest = self.manifest

@@ -63,6 +63,14 @@ def test_replicas_take_their_own_columns_and_keyless_changes_are_kept_once(deliv
     assert keyless and bag(quarantine.read().drop("strlsn", "lsn_time")) == bag(keyless)
 
 
+def test_clean_batches_move_the_quarantines_offset_and_leave_no_files(deliver, warehouse):
+    table = warehouse.keyed_table("rows").create(table_frame(LOADED), ["k"])
+    quarantine, clean = warehouse.quarantine("rows"), [one for one in LOG if one.k is not None]
+    deliver(ReplicaSink([table], LAYOUT, quarantine), (0, 30), (30, 60), log=clean)
+    assert (quarantine.offset, quarantine.read().count()) == (lsn_text(60), 0)
+    assert not quarantine.manifest.parts and not quarantine.unused_folders()
+
+
 def test_a_replica_that_is_behind_its_stream_is_refused(deliver, warehouse):
     table = warehouse.keyed_table("rows").create(table_frame(LOADED), ["k"], offset=lsn_text(20))
     with pytest.raises(RuntimeError, match=f"would miss the changes after {lsn_text(20)}"):
