@@ -16,7 +16,7 @@ from rowtide.jobs.billing import (
     Billing,
 )
 from rowtide.operators import reconcile
-from rowtide.operators.apply import apply_changes
+from rowtide.operators.apply import apply_changes, apply_outcomes
 from rowtide.operators.changes import offset_range
 from rowtide.operators.frames import stack, stack_labelled
 from rowtide.operators.intervals import rows_in_intervals
@@ -183,7 +183,8 @@ def lookup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
         salted_join(rows, ids, ["adj_id"], "left_semi", hot_ids).select(rows.columns)
         for rows in (target, changes)
     )
-    replica = apply_changes(target, changes, ADJUSTMENTS)
+    # One full join reads and sifts the log once, where an anti-join and a union would do it twice.
+    replica = apply_outcomes(target, changes, ADJUSTMENTS).where("is_live").select(target.columns)
     return point_lookups(points, replica, "adj_id", CHECK_CONDITIONS)
 
 

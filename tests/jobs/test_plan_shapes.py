@@ -62,3 +62,8 @@ def test_few_consumers_sift_the_transactions_without_a_shuffle(spark, billing_di
     configure({"spark.sql.autoBroadcastJoinThreshold": "1MB"})
     plan = plan_of(progress.next_offset_strict(spark, billing_dir))
     assert "BroadcastHashJoin LeftSemi" in plan
+
+
+def test_point_lookups_scan_the_log_once(spark, billing_dir):
+    plan = plan_of(checking.lookup_by_key(spark, billing_dir))
+    assert len(re.findall("ReadSchema: .*op_code", plan)) == 1
