@@ -82,7 +82,7 @@ class EventFeed:
 
     def __call__(self, batch: Batch) -> None:
         is_unknown = ~F.col(self.layout.op).isin(*KNOWN_OPERATIONS)
-        set_aside = AppendSink(self.quarantine, lambda rows: rows.where(is_unknown))
+        set_aside = AppendSink(self.quarantine, lambda rows: rows.where(is_unknown), sparse=True)
         AllOf(self._publish, set_aside)(batch)
 
     def read(self, changes: DataFrame) -> DataFrame:
