@@ -28,6 +28,8 @@ OffsetRange = tuple[Offset | None, Offset]
 
 MIN_ROWS_TO_SALT = 50_000
 ROWS_PER_STAGED_FILE = 1_000_000
+# Files are made smaller, down to this size, if that gives every core one to write.
+LEAST_ROWS_PER_STAGED_FILE = 10_000
 
 
 def parquet_table(spark: SparkSession, path: str) -> Loader:
@@ -167,7 +169,9 @@ class TableSource(Source):
     def _stage(self, backlog: Backlog) -> None:
         self.release()
         offset, folder = self.spec.offset_column, new_folder(self.spark, "backlog")
-        n_files = math.ceil(backlog.n_rows / ROWS_PER_STAGED_FILE)
+        per_core = backlog.n_rows / self.spark.sparkContext.defaultParallelism
+        per_file = min(max(per_core, LEAST_ROWS_PER_STAGED_FILE), ROWS_PER_STAGED_FILE)
+        n_files = math.ceil(backlog.n_rows / per_file)
         # The partition that a row comes from lets a very large transaction fill several files.
         rows = self._scan(backlog.after, backlog.last).withColumn("_origin", F.spark_partition_id())
         in_order = rows.repartitionByRange(n_files, offset, "_origin").sortWithinPartitions(offset)
