@@ -27,7 +27,8 @@ OffsetRange = tuple[Offset | None, Offset]
 """The offsets above the first, or from the beginning if that is None, through the second."""
 
 MIN_ROWS_TO_SALT = 50_000
-ROWS_PER_STAGED_FILE = 1_000_000
+# One task reads a file, so a file shouldn't hold many batches.
+ROWS_PER_STAGED_FILE = 100_000
 # Files are made smaller, down to this size, if that gives every core one to write.
 LEAST_ROWS_PER_STAGED_FILE = 10_000
 
@@ -86,7 +87,7 @@ class Source(ABC):
             self._large_transactions = find_hot_keys(weights, ["offset"], weight="n_rows")
 
         def count_consumed() -> int:
-            return self._table.where(F.col(self.spec.offset_column) == self._literal(after)).count()
+            return self._table.where(F.col(self.spec.offset_column) == self.literal(after)).count()
 
         return Backlog(after, first, last, n_rows, weights, count_consumed)
 
@@ -97,6 +98,14 @@ class Source(ABC):
     def release(self) -> None:
         """Let go of what was set up for the latest backlog, once that has been read."""
 
+    def is_staged(self, after: Offset | None, through: Offset | None) -> bool:
+        """Whether a range is read from a copy, which doesn't change and spares the source."""
+        return False
+
+    def literal(self, offset: Offset | None) -> Column | None:
+        """An offset in the type of the offset column."""
+        return None if offset is None else typed_literal(offset, self._offset_type)
+
     @abstractmethod
     def _extent(self, after: Offset | None, through: Offset | None) -> DataFrame:
         """One row with a range's least offset, its greatest and its number of rows."""
@@ -112,14 +121,11 @@ class Source(ABC):
     def _refresh(self) -> None:
         self._table, self._times = self._load(), self._load_times()
 
-    def _literal(self, offset: Offset | None) -> Column | None:
-        return None if offset is None else typed_literal(offset, self._offset_type)
-
     def _in_range(
         self, rows: DataFrame, column: str, after: Offset | None, through: Offset | None
     ) -> DataFrame:
         known = rows.where(F.isnotnull(column))
-        return offset_range(known, column, self._literal(after), self._literal(through))
+        return offset_range(known, column, self.literal(after), self.literal(through))
 
     def _project(self, rows: DataFrame, after: Offset | None, through: Offset | None) -> DataFrame:
         spec, derived = self.spec, [self.spec.text_column]
@@ -158,7 +164,7 @@ class TableSource(Source):
 
     def poll(self, after: Offset | None, through: Offset | None = None) -> Backlog | None:
         backlog = super().poll(after, through)
-        if backlog and self._stage_backlog and not self._is_staged(after, backlog.last):
+        if backlog and self._stage_backlog and not self.is_staged(after, backlog.last):
             self._stage(backlog)
         return backlog
 
@@ -180,7 +186,7 @@ class TableSource(Source):
         extents = copy.groupBy("_metadata.file_path").agg(F.min(offset), F.max(offset))
         self._staged, self._staged_files = (backlog.after, backlog.last), extents.collect()
 
-    def _is_staged(self, after: Offset | None, through: Offset | None) -> bool:
+    def is_staged(self, after: Offset | None, through: Offset | None) -> bool:
         if self._staged is None or through is None:
             return False
         start, end = self._staged
@@ -198,7 +204,7 @@ class TableSource(Source):
 
     def _scan(self, after: Offset | None, through: Offset | None) -> DataFrame:
         rows = self._table
-        if self._is_staged(after, through):
+        if self.is_staged(after, through):
             paths = [
                 unquote(path)
                 for path, first, last in self._staged_files

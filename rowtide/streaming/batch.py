@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import Protocol
+from typing import Protocol, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from rowtide.options import Options
 from rowtide.sources.rules import Offset
+from rowtide.sources.source import OffsetRange, Source
 from rowtide.sources.spec import OffsetFormat
 
+UPCOMING_NO = "_upcoming_no"
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -51,6 +55,36 @@ class Batch:
         return self.read_after(stored) if overlaps else self.rows
 
 
+@dataclass(frozen=True)
+class Upcoming:
+    """The next batches as one DataFrame, with each row's batch number in ``UPCOMING_NO``.
+
+    A small batch keeps few cores busy. So a sink may have a method ``write_ahead(upcoming)`` that
+    writes the files of all these batches in one job, without letting anyone see them. It returns
+    a context manager, which gives the sink for these batches and on exit drops what wasn't used.
+    """
+
+    rows: DataFrame
+    ranges: Mapping[int, OffsetRange]
+    offset_format: OffsetFormat = field(repr=False)
+
+    @classmethod
+    def read(cls, source: Source, ranges: Mapping[int, OffsetRange]) -> Self:
+        """Read adjacent ranges by one scan. The source's rows must show their offset."""
+        numbers, offset = sorted(ranges), F.col(source.spec.offset_column)
+
+        def number_among(numbers: list[int]) -> Column:
+            if len(numbers) == 1:
+                return F.lit(numbers[0])
+            early, late = numbers[: len(numbers) // 2], numbers[len(numbers) // 2 :]
+            is_early = offset <= source.literal(ranges[early[-1]][1])
+            return F.when(is_early, number_among(early)).otherwise(number_among(late))
+
+        rows = source.read(ranges[numbers[0]][0], ranges[numbers[-1]][1])
+        numbered = rows.withColumn(UPCOMING_NO, number_among(numbers))
+        return cls(numbered, ranges, source.spec.offset_format)
+
+
 Sink = Callable[[Batch], None]
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -67,3 +101,8 @@ class Target(Protocol):
 def targets_of(sink: Sink) -> Sequence[Target]:
     """The tables that a sink names in an attribute ``targets``. Its stream starts early enough."""
     return getattr(sink, "targets", ())
+
+
+def reads_once(sink: Sink, batch: Batch) -> bool:
+    """Whether a sink promises, by a method of this name, to read each of the rows exactly once."""
+    return hasattr(sink, "reads_once") and sink.reads_once(batch)

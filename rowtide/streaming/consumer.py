@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import logging
+from collections import deque
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from itertools import pairwise
 
 from rowtide.sources.rules import Offset
 from rowtide.sources.source import OffsetRange, Source
@@ -48,6 +50,7 @@ class Consumer:
         self._checkpoint = Journal(source.spark, f"{self.checkpoint_folder}/ranges")
         self._latest = self._checkpoint.read() or {}
         self._next_end: Offset | None = None
+        self._previewed_ends: deque[Offset] = deque()
         self._later_ends: Iterator[Offset] = iter(())
 
         self._offsets.create_if_missing()
@@ -80,10 +83,19 @@ class Consumer:
         self._last_seen = backlog.last if backlog else known
         if backlog:
             ends = self._source.spec.batch_rule(backlog)
+            self._previewed_ends.clear()
             self._later_ends = (min(end, backlog.last) for end in ends)
             if self._next_end is None and not self._take_next_end():
                 raise RuntimeError(f"the batch rule of {self.name} doesn't advance")
 
+    def upcoming(self, n_batches: int) -> dict[int, OffsetRange]:
+        """The numbers and ranges of the next batches, as far as the latest poll has cut them."""
+        ends = [self._next_end, *self._previewed_ends]
+        while len(ends) < n_batches and (end := self._end_after(ends[-1])) is not None:
+            ends.append(end)
+            self._previewed_ends.append(end)
+        return dict(enumerate(pairwise([self.position, *ends[:n_batches]]), self._batch_no))
+
     @contextmanager
     def next_batch(self) -> Iterator[tuple[int, OffsetRange]]:
         """The next batch's number and range. It is committed if the block ends normally."""
@@ -100,10 +112,13 @@ class Consumer:
             self.poll(self._last_seen)
 
     def _take_next_end(self) -> bool:
-        ahead = (end for end in self._later_ends if self.position is None or end > self.position)
-        self._next_end = next(ahead, None)
+        previewed = self._previewed_ends
+        self._next_end = previewed.popleft() if previewed else self._end_after(self.position)
         return self._next_end is not None
 
+    def _end_after(self, offset: Offset | None) -> Offset | None:
+        return next((end for end in self._later_ends if offset is None or end > offset), None)
+
     def _rewind_to_targets(self, offsets: Sequence[str | None], start_after: str | None) -> None:
         # Every batch leaves its offset in the targets. One that has none, though batches have been
         # committed, was loaded afresh.

@@ -7,7 +7,10 @@ writing each batch once more. Any listener or metrics system on the session then
 
 from __future__ import annotations
 
+import json
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 from typing import Self
 
@@ -23,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from rowtide import files
 from rowtide.scratch import new_folder
-from rowtide.streaming.batch import Batch, Sink, targets_of
+from rowtide.streaming.batch import UPCOMING_NO, Batch, Sink, Upcoming, reads_once, targets_of
 from rowtide.streaming.landed import landed_changes
 from rowtide.tables import StoredTable
 
@@ -35,6 +38,8 @@ REPORT_SCHEMA = (
 )
 REPORTS_PER_WRITE = 100
 LAST_EVENT_SECONDS = 60
+# A batch in several files is handed on by several tasks.
+ROWS_PER_RELAYED_FILE = 13_000
 
 _RANGE = "_range"
 
@@ -64,7 +69,7 @@ class ReportingSink:
             .drop(_RANGE)
             .writeStream.queryName(name)
             .foreachBatch(self._hand_on)
-            .trigger(processingTime="100 milliseconds")
+            .trigger(processingTime="20 milliseconds")
             .start(checkpointLocation=f"{self._folder}/query")
         )
 
@@ -77,23 +82,59 @@ class ReportingSink:
 
     def __call__(self, batch: Batch) -> None:
         after = None if batch.after is None else batch.offset_format.to_text(batch.after)
-        draft, ready = (f"{self._folder}/{state}-{batch.number}" for state in ("draft", "batch"))
+        draft = f"{self._folder}/draft-{batch.number}"
         _with_range(batch.rows, batch.number, after, batch.offset).write.parquet(draft)
+        self._relay(batch, draft)
+
+    @contextmanager
+    def write_ahead(self, upcoming: Upcoming) -> Iterator[Sink]:
+        """Write the files of many batches in one job. The query still gets them one by one."""
+        to_text, number = upcoming.offset_format.to_text, F.col(UPCOMING_NO)
+        texts = [
+            [None if offset is None else to_text(offset) for offset in bounds]
+            for bounds in upcoming.ranges.values()
+        ]
+        all_bounds = F.from_json(F.lit(json.dumps(texts)), "array<array<string>>")
+        bounds = F.get(all_bounds, number - min(upcoming.ranges))
+        writer = _with_range(upcoming.rows, number, bounds[0], bounds[1]).write
+        folder, drafts = new_folder(self._spark, "drafts"), files.OwnPaths(self._spark)
+        drafts.add(folder)
+
+        def take(batch: Batch) -> None:
+            if (name := f"{UPCOMING_NO}={batch.number}") in written:
+                self._relay(batch, f"{folder}/{name}")
+            else:
+                self(batch)
+
+        try:
+            writer.option("maxRecordsPerFile", ROWS_PER_RELAYED_FILE)
+            writer.parquet(folder, partitionBy=UPCOMING_NO)
+            written = files.list_names(self._spark, folder)
+            yield take
+        finally:
+            drafts.remove_all()
+
+    def _relay(self, batch: Batch, draft: str) -> None:
+        ready = f"{self._folder}/batch-{batch.number}"
         self._waiting = batch
         # All files appear at once, so the query can't split the batch.
         files.rename(self._spark, draft, ready)
         self._landed.add(ready)
         self.query.processAllAvailable()
+        # A trigger that had listed the folder just before the files came ends the wait early.
+        while self._waiting and self.query.isActive:
+            self.query.processAllAvailable()
         if self._waiting:
             raise RuntimeError(f"the query {self.query.name} didn't take batch {batch.number}")
         self._landed.remove_all()
 
     def _hand_on(self, rows: DataFrame, _batch_id: int) -> None:
-        # Spark counts a row each time it is read, and a sink may read it twice or not at all.
-        rows.persist()
+        batch = replace(self._waiting, rows=rows)
         try:
-            rows.count()
-            self._sink(replace(self._waiting, rows=rows))
+            # Spark counts a row each time it is read, and a sink may read it twice or not at all.
+            if not reads_once(self._sink, batch):
+                rows.persist().count()
+            self._sink(batch)
         finally:
             rows.unpersist()
         self._waiting = None

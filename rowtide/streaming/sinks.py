@@ -68,6 +68,10 @@ class AppendSink:
         else:
             self.table.append(rows, batch.offset)
 
+    def reads_once(self, batch: Batch) -> bool:
+        """Whether taking the batch amounts to one write of all its rows."""
+        return not (self.prepare or self.sparse) and batch.beyond(self.table.offset) is batch.rows
+
     def _prepared(self, rows: DataFrame, batch_number: int) -> DataFrame:
         if self.prepare:
             rows = self.prepare(rows)

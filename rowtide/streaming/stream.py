@@ -13,7 +13,8 @@ import math
 import threading
 import time
 from collections.abc import Callable, Mapping
-from dataclasses import KW_ONLY, dataclass, field
+from contextlib import ExitStack
+from dataclasses import KW_ONLY, dataclass, field, replace
 from typing import Self
 
 from pyspark import inheritable_thread_target
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from rowtide.options import Options
 from rowtide.sources.rules import Offset
 from rowtide.sources.source import Source
-from rowtide.streaming.batch import Batch, Sink, Transform, targets_of
+from rowtide.streaming.batch import Batch, Sink, Transform, Upcoming, targets_of
 from rowtide.streaming.consumer import Consumer
 from rowtide.tables import Warehouse
 
@@ -30,6 +31,7 @@ logger = logging.getLogger(__name__)
 
 DEFAULT_POLL_SECONDS = 10
 CHECK_SECONDS = 0.05
+BATCHES_AHEAD = 128
 
 
 @dataclass(frozen=True)
@@ -49,7 +51,9 @@ class ChangeStream:
     """The description of a stream. It can be started many times, but runs only once at a time.
 
     It goes on from its checkpoint or, lacking one, from the offset stored for ``app_name`` and the
-    source. The offset is committed after the sink has taken each batch.
+    source. The offset is committed after the sink has taken each batch. A sink may write the
+    batches of a staged backlog ahead (see :class:`~rowtide.streaming.batch.Upcoming`), unless they
+    are paced, transformed or narrowed to some columns.
 
     Attributes:
         poll_seconds: the trigger interval, at which the source is looked at.
@@ -79,7 +83,8 @@ class ChangeStream:
         Args:
             full_mode: first clear the checkpoint, the stored offset and those of the sink's
                 targets, and read from the start.
-            once: take only the present backlog, one micro-batch per batch and without pauses.
+            once: take only the present backlog, without pauses. Each batch is a micro-batch, or
+                those are that the sink has written ahead together.
         """
         targets = targets_of(self.sink)
         if full_mode:
@@ -144,6 +149,8 @@ class RunningStream:
         self._is_stopping = self._is_abandoned = False
         self._busy = threading.Lock()
         self._failure: Exception | None = None
+        self._written_ahead = ExitStack()
+        self._sinks_ahead: dict[int, Sink] = {}
 
         logger.info("%s reads %r from %s", self.name, stream.source, self.offset or "the beginning")
         self.query = (
@@ -197,10 +204,17 @@ class RunningStream:
     def stop(self) -> None:
         """Stop, after the batch under way has been committed."""
         self._is_stopping = True
-        if not self._is_abandoned:
-            with self._busy:
-                self._stream.source.release()
-        self.query.stop()
+        try:
+            if not self._is_abandoned:
+                with self._busy:
+                    self._release()
+        finally:
+            self.query.stop()
+
+    def _release(self) -> None:
+        self._sinks_ahead = {}
+        self._written_ahead.close()
+        self._stream.source.release()
 
     def _await(self, is_done: Callable[[], bool], patience: Patience | None) -> None:
         seen, looked_at, n_tries = None, -math.inf, 0
@@ -247,7 +261,7 @@ class RunningStream:
                     self._deliver_due()
             except Exception as error:
                 self._failure = error
-                self._stream.source.release()
+                self._release()
 
     def _deliver_due(self) -> None:
         consumer = self._consumer
@@ -256,11 +270,36 @@ class RunningStream:
             consumer.poll(self._stop_at)
         while consumer.is_behind and not self._is_stopping:
             with consumer.next_batch() as (number, bounds):
-                self._stream.deliver(number, *bounds)
+                if not self._sinks_ahead and self._can_write_ahead(*bounds):
+                    self._write_ahead()
+                sink = self._sinks_ahead.pop(number, self._stream.sink)
+                replace(self._stream, sink=sink).deliver(number, *bounds)
                 if self._is_abandoned:
                     raise TimeoutError(f"{self.name} was given up during batch {number}")
             self.n_batches += 1
-            if self._once or self._stream.paced:
-                break
+            if not self._sinks_ahead:
+                self._written_ahead.close()
+                if self._once or self._stream.paced:
+                    break
         if not consumer.is_behind:
             self._caught_up_as_of = self._polled_at
+
+    def _can_write_ahead(self, after: Offset | None, through: Offset) -> bool:
+        stream, source = self._stream, self._stream.source
+        if stream.paced or stream.transform or source.spec.columns:
+            return False
+        return hasattr(stream.sink, "write_ahead") and source.is_staged(after, through)
+
+    def _write_ahead(self) -> None:
+        sink, ranges = self._stream.sink, self._consumer.upcoming(BATCHES_AHEAD)
+        if len(ranges) == 1:
+            return
+        try:
+            upcoming = Upcoming.read(self._stream.source, ranges)
+            sink = self._written_ahead.enter_context(sink.write_ahead(upcoming))
+        except Exception:
+            if self._is_abandoned or not self.query.isActive:
+                raise
+            # A bad row must hold up only its own batch, not those before it.
+            logger.warning("%s writes its next batches one by one", self.name, exc_info=True)
+        self._sinks_ahead = dict.fromkeys(ranges, sink)

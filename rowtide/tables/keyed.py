@@ -20,7 +20,7 @@ from rowtide.functions.values import typed_literal
 from rowtide.operators.frames import stack
 from rowtide.operators.skew import top_row_per_key
 from rowtide.tables.manifest import BUCKET, Buckets, Manifest
-from rowtide.tables.stored import StoredTable
+from rowtide.tables.stored import PART_NO, StoredTable
 
 _DELETED = "_deleted"
 
@@ -98,9 +98,8 @@ class KeyedTable(StoredTable):
         keys = [*manifest.keys, BUCKET] if manifest.buckets else list(manifest.keys)
 
         def newest(parts: list[DataFrame]) -> DataFrame:
-            rows = stack(part.withColumn("_part_no", F.lit(no)) for no, part in enumerate(parts))
-            order = [F.desc(name) for name in (*manifest.version_by, "_part_no")]
-            return top_row_per_key(rows, keys, order).drop("_part_no")
+            rows = stack(part.withColumn(PART_NO, F.lit(no)) for no, part in enumerate(parts))
+            return _newest(manifest, rows, keys)
 
         if manifest.version_by:
             return newest(parts)
@@ -109,6 +108,10 @@ class KeyedTable(StoredTable):
         untouched = bulk.join(stack(later), keys, "left_anti").select(bulk.columns)
         return untouched.unionByName(newest(later))
 
+    def _collapse(self, manifest: Manifest, rows: DataFrame) -> DataFrame:
+        # Spark sorts fastest by a column that few rows share, as a key's last one usually is.
+        return _newest(manifest, rows, manifest.keys[::-1])
+
     def _visible(self, manifest: Manifest, rows: DataFrame) -> DataFrame:
         return rows.where(f"{_DELETED} IS NOT TRUE").drop(_DELETED)
 
@@ -146,5 +149,10 @@ class TotalsTable(StoredTable):
         return rows.where(reduce(or_, [F.col(name) != 0 for name in _measures(manifest)]))
 
 
+def _newest(manifest: Manifest, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    order = [F.desc(name) for name in (*manifest.version_by, PART_NO)]
+    return top_row_per_key(rows, keys, order).drop(PART_NO)
+
+
 def _measures(manifest: Manifest) -> list[str]:
     return [name for name in manifest.schema.names if name not in manifest.keys]

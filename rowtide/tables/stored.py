@@ -16,6 +16,7 @@ from dataclasses import replace
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from rowtide import files
@@ -27,6 +28,8 @@ PARTS_PER_MERGE = 16
 # How long a part that has been replaced stays readable for queries that had started on it.
 GRACE_SECONDS = 3600
 
+PART_NO = "_part_no"
+
 
 class StoredTable:
     """An append-only table. Subclasses say how rows with the same key combine."""
@@ -140,6 +143,10 @@ class StoredTable:
         """What several consecutive parts amount to."""
         return stack(parts)
 
+    def _collapse(self, manifest: Manifest, rows: DataFrame) -> DataFrame:
+        """Like :meth:`_combine`, for the rows of all the parts together with their ``PART_NO``."""
+        return self._combine(manifest, [rows.drop(PART_NO)])
+
     def _visible(self, manifest: Manifest, rows: DataFrame) -> DataFrame:
         """Leave out whatever only serves to cancel rows of earlier parts."""
         return rows
@@ -184,10 +191,19 @@ class StoredTable:
         parts = [self._read_part(manifest, part) for part in manifest.parts or [None]]
         return parts[0] if len(parts) == 1 else self._combine(manifest, parts)
 
+    def _scan_parts(self, manifest: Manifest, parts: Sequence[Part]) -> DataFrame:
+        """The rows of any number of parts by one scan, with their ``PART_NO`` but no bucket."""
+        names = [part.name for part in parts]
+        reader = self.spark.read.schema(self._file_schema(manifest))
+        rows = reader.parquet(*map(self._folder, names), recursiveFileLookup=True)
+        in_table = F.substring_index(rows.metadataColumn("_metadata")["file_path"], "/parts/", -1)
+        name = F.substring_index(in_table, "/", 1)
+        return rows.withColumn(PART_NO, F.array_position(F.lit(names), name))
+
     def _merge_parts(self, manifest: Manifest, first: int) -> None:
         """Replace the parts from number ``first`` on by one."""
         kept, merged = manifest.parts[:first], manifest.parts[first:]
-        rows = self._combined(replace(manifest, parts=merged))
+        rows = self._collapse(manifest, self._scan_parts(manifest, merged))
         may_meet_older_rows = kept or manifest.version_by
         if not may_meet_older_rows:
             rows = self._visible(manifest, rows)

@@ -8,6 +8,7 @@ from collections.abc import Iterable
 from contextlib import redirect_stdout
 from pathlib import Path
 from typing import NamedTuple
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -131,3 +132,8 @@ def largest_task_share(rows: DataFrame) -> float:
     """The share of the rows that the busiest task of the last stage produces."""
     sizes = Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect())
     return max(sizes.values()) / sizes.total()
+
+
+def spy_on(owner: type, method: str):
+    """A context manager that records the calls of a method, which works as before."""
+    return patch.object(owner, method, autospec=True, side_effect=getattr(owner, method))

@@ -1,10 +1,11 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from rowtide.tables import Buckets, stored
-from tests.support import bag, by_key, frame, plan_of, table_frame
+from tests.support import bag, by_key, frame, plan_of, spy_on, table_frame
 
 IS_GONE = "v <=> 'gone'"
 
@@ -54,6 +55,17 @@ def test_merging_parts_changes_no_row_and_keeps_them_few(monkeypatch, warehouse,
     assert by_key(table.read()) == expected
 
 
+def test_parts_are_merged_by_one_scan_in_which_the_newest_wins(warehouse):
+    table = warehouse.keyed_table("parts")
+    table.create(table_frame({0: "loaded"}), ["k"], buckets=Buckets("k", 3))
+    for n in range(1, 5):
+        table.merge(table_frame({0: f"v{n}", n: "new", n + 1: "gone"}), F.expr(IS_GONE))
+    with spy_on(DataFrameReader, "parquet") as scan:
+        table.compact()
+    assert scan.call_count == 1
+    assert by_key(table.read()) == {0: "v4", **dict.fromkeys(range(1, 5), "new")}
+
+
 def test_a_small_batch_neither_rewrites_nor_shuffles_a_large_table(spark, warehouse):
     rows = spark.range(50_000).select(F.col("id").alias("k"), F.xxhash64("id").alias("v"))
     table = warehouse.keyed_table("rows").create(rows, ["k"], buckets=Buckets("k", 4))
