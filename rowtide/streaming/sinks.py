@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import Self
 
@@ -16,8 +17,17 @@ from rowtide.operators.changes import ApplyMode, deciding_changes, keyless, with
 from rowtide.scratch import materialize, temporary_steps
 from rowtide.session import run_together
 from rowtide.sources import Source
-from rowtide.streaming.batch import Batch, Sink, Target, Transform, targets_of
+from rowtide.streaming.batch import (
+    UPCOMING_NO,
+    Batch,
+    Sink,
+    Target,
+    Transform,
+    Upcoming,
+    targets_of,
+)
 from rowtide.tables import KeyedTable, StoredTable, TotalsTable
+from rowtide.tables.stored import Drafts
 
 
 def console_sink(batch: Batch) -> None:
@@ -115,6 +125,40 @@ class ReplicaSink:
                 raise RuntimeError(f"{table} would miss the changes after {table.offset}")
         AllOf(self._merge, set_aside(self.layout, self.quarantine))(batch)
 
+    @contextmanager
+    def write_ahead(self, upcoming: Upcoming) -> Iterator[Sink]:
+        """Write each batch's own net changes, in one job per table. They count one by one."""
+        spark, layout = upcoming.rows.sparkSession, self.layout
+        per_batch = replace(layout, keys=(UPCOMING_NO, *layout.keys))
+        net = deciding_changes(upcoming.rows, per_batch, self.mode)
+        if BATCH_NO not in net.columns:
+            net = net.withColumn(BATCH_NO, F.col(UPCOMING_NO))
+        if not self.quarantine.exists:
+            self.quarantine.create(upcoming.rows.drop(UPCOMING_NO).schema)
+        with ExitStack() as held:
+            with temporary_steps(spark):
+                if len(self.tables) > 1:
+                    net = materialize(net)
+                writes = [self.quarantine.draft(keyless(upcoming.rows, layout), UPCOMING_NO)]
+                for table in self.tables:
+                    writes.append(table.draft_merges(net, layout.is_delete, UPCOMING_NO))
+                drafts = run_together(spark, [partial(held.enter_context, job) for job in writes])
+            yield partial(self._take_drafted, drafts, max(upcoming.ranges))
+
+    def _take_drafted(self, all_drafts: Sequence[Drafts], last_number: int, batch: Batch) -> None:
+        def are_due(drafts: Drafts) -> bool:
+            now = drafts.table.manifest
+            is_unseen = batch.beyond(now.offset) is batch.rows
+            return drafts.fit(now) and is_unseen and not batch.leaves_gap_after(now.offset)
+
+        if not all(map(are_due, all_drafts)):
+            self(batch)
+            return
+        for drafts in all_drafts:
+            drafts.append(batch.number, batch.offset)
+        if batch.number == last_number:
+            run_together(batch.rows.sparkSession, [drafts.table.tidy for drafts in all_drafts])
+
     def _merge(self, batch: Batch) -> None:
         spark, is_delete = batch.rows.sparkSession, self.layout.is_delete
         standing_at = defaultdict(list)

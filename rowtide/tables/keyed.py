@@ -8,6 +8,7 @@ merged. Each part has at most one row per key, so combining them meets no hot ke
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from functools import reduce
 from operator import or_
 from typing import Self
@@ -20,7 +21,7 @@ from rowtide.functions.values import typed_literal
 from rowtide.operators.frames import stack
 from rowtide.operators.skew import top_row_per_key
 from rowtide.tables.manifest import BUCKET, Buckets, Manifest
-from rowtide.tables.stored import PART_NO, StoredTable
+from rowtide.tables.stored import PART_NO, Drafts, StoredTable
 
 _DELETED = "_deleted"
 
@@ -62,6 +63,12 @@ class KeyedTable(StoredTable):
         """Apply ``rows``, one per key, in one commit: delete where told to, and otherwise put."""
         self.append(rows.withColumn(_DELETED, is_delete), offset)
 
+    def draft_merges(
+        self, rows: DataFrame, is_delete: Column, by: str
+    ) -> AbstractContextManager[Drafts]:
+        """Like :meth:`draft`, for one :meth:`merge` per number."""
+        return self.draft(rows.withColumn(_DELETED, is_delete), by)
+
     def delete(self, rows: DataFrame, offset: str | None = None) -> None:
         """Remove the rows whose key is in ``rows``; other columns play no part."""
         keys = list(self.keys)

@@ -11,7 +11,8 @@ from __future__ import annotations
 import time
 import uuid
 from collections import deque
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 from typing import Any, Self
 
@@ -85,14 +86,34 @@ class StoredTable:
     def append(self, rows: DataFrame, offset: str | None = None) -> None:
         """Add ``rows`` and move the table's offset. The cost follows the rows, not the table."""
         part = self._write_part(self.manifest, rows)
-        manifest = self._commit(
-            lambda old: replace(old, parts=(*old.parts, part), offset=offset or old.offset)
-        )
-        sizes = [part.n_bytes for part in manifest.parts]
-        for first in range(len(sizes) - PARTS_PER_MERGE + 1):
-            if sizes[first] * self._GROWTH_PER_MERGE <= sum(sizes[first + 1 :]):
-                self._merge_parts(manifest, first)
-                break
+        self._merge_if_due(self._add_part(part, offset))
+
+    @contextmanager
+    def draft(self, rows: DataFrame, by: str) -> Iterator[Drafts]:
+        """Write a part for each number in column ``by``, all in one job, to be appended later.
+
+        The table doesn't change until then. Parts that haven't been appended on exit are removed.
+        """
+        manifest, job, parts = self.manifest, uuid.uuid4().hex, {}
+        folder, drafts = self._folder(job), Drafts(self, manifest, parts)
+        self._own.add(folder)
+        try:
+            self._write(manifest, rows, folder, by)
+            for entry in files.list_names(self.spark, folder):
+                if entry.startswith(f"{by}="):
+                    number = int(entry.removeprefix(f"{by}="))
+                    name = uuid.uuid4().hex
+                    files.rename(self.spark, f"{folder}/{entry}", self._folder(name))
+                    parts[number] = self._own_part(name)
+            yield drafts
+        finally:
+            self._own.remove_if_own(folder)
+            for number in parts.keys() - drafts.appended:
+                self._own.remove_if_own(self._folder(parts[number].name))
+
+    def tidy(self) -> None:
+        """Merge parts if enough have piled up, as :meth:`append` does by itself."""
+        self._merge_if_due(self.manifest)
 
     def advance(self, offset: str) -> None:
         """Move the offset over a range that has no rows for this table, without adding a part."""
@@ -166,16 +187,29 @@ class StoredTable:
         self._journal.update(lambda _: manifest.to_json())
         return self
 
+    def _add_part(self, part: Part, offset: str | None) -> Manifest:
+        return self._commit(
+            lambda old: replace(old, parts=(*old.parts, part), offset=offset or old.offset)
+        )
+
     def _write_part(self, manifest: Manifest, rows: DataFrame) -> Part:
+        name = uuid.uuid4().hex
+        self._write(manifest, rows, self._folder(name))
+        return self._own_part(name)
+
+    def _write(self, manifest: Manifest, rows: DataFrame, folder: str, *split_by: str) -> None:
         given = {name.lower() for name in rows.columns}
         if missing := [name for name in manifest.schema.names if name.lower() not in given]:
             raise ValueError(f"the rows for {self} lack these columns: {', '.join(missing)}")
-        rows = rows.to(self._file_schema(manifest))
+        labels = [rows.schema[name] for name in split_by]
+        rows = rows.to(StructType([*self._file_schema(manifest), *labels]))
         if buckets := manifest.buckets:
+            split_by = (*split_by, BUCKET)
             # Rebalancing splits a hot bucket between tasks and joins small ones.
-            rows = rows.withColumn(BUCKET, buckets.of(buckets.column)).hint("rebalance", BUCKET)
-        name = uuid.uuid4().hex
-        rows.write.parquet(self._folder(name), partitionBy=BUCKET if buckets else None)
+            rows = rows.withColumn(BUCKET, buckets.of(buckets.column)).hint("rebalance", *split_by)
+        rows.write.parquet(folder, partitionBy=list(split_by) or None)
+
+    def _own_part(self, name: str) -> Part:
         self._own.add(self._folder(name))
         return Part(name, files.size_in_bytes(self.spark, self._folder(name)))
 
@@ -200,6 +234,13 @@ class StoredTable:
         name = F.substring_index(in_table, "/", 1)
         return rows.withColumn(PART_NO, F.array_position(F.lit(names), name))
 
+    def _merge_if_due(self, manifest: Manifest) -> None:
+        sizes = [part.n_bytes for part in manifest.parts]
+        for first in range(len(sizes) - PARTS_PER_MERGE + 1):
+            if sizes[first] * self._GROWTH_PER_MERGE <= sum(sizes[first + 1 :]):
+                self._merge_parts(manifest, first)
+                break
+
     def _merge_parts(self, manifest: Manifest, first: int) -> None:
         """Replace the parts from number ``first`` on by one."""
         kept, merged = manifest.parts[:first], manifest.parts[first:]
@@ -221,3 +262,25 @@ class StoredTable:
     def _retire(self, parts: Sequence[Part]) -> None:
         self._retired.extend((time.monotonic(), part) for part in parts)
         self.remove_retired(GRACE_SECONDS)
+
+
+class Drafts:
+    """The numbered parts that :meth:`StoredTable.draft` has written for a table."""
+
+    def __init__(self, table: StoredTable, manifest: Manifest, parts: Mapping[int, Part]) -> None:
+        self.table = table
+        self.appended: set[int] = set()
+        self._manifest = manifest
+        self._parts = parts
+
+    def fit(self, manifest: Manifest) -> bool:
+        """Whether the table is still defined as it was when the parts were written."""
+        return replace(self._manifest, parts=manifest.parts, offset=manifest.offset) == manifest
+
+    def append(self, number: int, offset: str) -> None:
+        """Add the rows with this number, if there are any, and move the offset. No job runs."""
+        self.appended.add(number)
+        if part := self._parts.get(number):
+            self.table._add_part(part, offset)
+        else:
+            self.table.advance(offset)
