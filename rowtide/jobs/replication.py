@@ -30,7 +30,7 @@ from rowtide.plans.batches import DEFAULT_MAX_EVENTS
 from rowtide.session import run_together
 from rowtide.sources import TIMESTAMP_OFFSETS, BatchRule, RowBudget, SourceSpec
 from rowtide.streaming import Batch, ChangeStream, LiveTotalsSink, SoftDeleteSink, StreamBuilder
-from rowtide.streaming.catalog import CatalogHistory, CatalogReplica
+from rowtide.streaming.catalog import CatalogHistory, CatalogReplica, HistoryFirst
 from rowtide.streaming.landed import UnorderedReplica, take_available
 from rowtide.streaming.sinks import AllOf, set_aside
 from rowtide.streaming.stream import DEFAULT_POLL_SECONDS
@@ -97,7 +97,7 @@ def replicate_to_catalog_table(
     if not history.exists:
         history.create(source.schema)
     quarantine = set_aside(ADJUSTMENTS, billing.warehouse.quarantine(replica.name))
-    sink = AllOf(replica, history, quarantine)
+    sink = HistoryFirst(history, AllOf(replica, quarantine))
     ChangeStream(source, sink, billing.warehouse, app_name=replica.name).catch_up()
 
     key = ", ".join(replica.keys)

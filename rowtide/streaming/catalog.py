@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql.types import StructType
 from rowtide import files
 from rowtide.layout import ChangeLayout
 from rowtide.operators.apply import apply_changes
-from rowtide.streaming.batch import Batch
+from rowtide.streaming.batch import Batch, Sink, targets_of
 from rowtide.tables import Buckets
 
 KEYS_PROPERTY = "rowtide.key_columns"
@@ -138,6 +139,32 @@ class CatalogHistory(CatalogTable):
         self.spark.sql(f"INSERT OVERWRITE {partition} BY NAME SELECT * FROM {{rows}}", rows=unseen)
         self._set_property(OFFSET_PROPERTY, batch.offset)
 
+    def partition(self, batch_end: str) -> DataFrame:
+        """The changes that came with the batch that ended at this offset."""
+        return self.spark.table(self.name).where(F.col("batch_end") == batch_end)
+
+
+class HistoryFirst:
+    """Appends each batch to ``history``, then hands it to ``sink`` as read back from there.
+
+    Each read of a batch may scan the whole log, whereas its partition holds just its own rows. If
+    the history had some of them before, or stores them in other types, ``sink`` reads the source.
+    """
+
+    def __init__(self, history: CatalogHistory, sink: Sink) -> None:
+        self.targets = [history, *targets_of(sink)]
+        self._history = history
+        self._sink = sink
+
+    def __call__(self, batch: Batch) -> None:
+        is_new = batch.beyond(self._history.offset) is batch.rows
+        self._history(batch)
+        if is_new:
+            stored = self._history.partition(batch.offset).select(batch.rows.columns)
+            if stored.dtypes == batch.rows.dtypes:
+                batch = replace(batch, rows=stored)
+        self._sink(batch)
+
 
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
