@@ -96,7 +96,9 @@ class ReportingSink:
         ]
         all_bounds = F.from_json(F.lit(json.dumps(texts)), "array<array<string>>")
         bounds = F.get(all_bounds, number - min(upcoming.ranges))
-        writer = _with_range(upcoming.rows, number, bounds[0], bounds[1]).write
+        # The write needs this order. Sorting first keeps the range's texts out of the sort.
+        in_order = upcoming.rows.sortWithinPartitions(UPCOMING_NO)
+        writer = _with_range(in_order, number, bounds[0], bounds[1]).write
         folder, drafts = new_folder(self._spark, "drafts"), files.OwnPaths(self._spark)
         drafts.add(folder)
 
