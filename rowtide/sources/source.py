replicate_table_stream: stage a backlog with one scan

Symptom: Copying a backlog into offset order took three passes over its rows.
Evidence: On 1,307,070 changes, range partitioning read every row with all columns to sample it and again to shuffle it, and a third scan read the copy to find each file's offsets.
Fix: The cuts between files are drawn from the stored transaction counts and serve as the files' bounds. A hash of the row still spreads a very large transaction over several files.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1408 -> 918 s, shuffle 5.24 -> 5.24 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 2.85 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 5598 -> 3976 s, shuffle 36.35 -> 36.34 GB, spill 0.00 -> 0.00 GB, read 21.32 -> 18.56 GB, longest task 14 -> 21 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1298 -> 892 s, shuffle 5.35 -> 5.34 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 2.86 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -6,7 +6,7 @@ import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import replace
-from urllib.parse import unquote
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from rowtide.plans.transactions import transaction_sizes
 from rowtide.scratch import new_folder, write_and_read
 from rowtide.sources.rules import Backlog, Offset
 from rowtide.sources.spec import SourceSpec
+from rowtide.sources.staging import FILE_NO, deal_into_files, file_cuts
 
 Loader = Callable[[], DataFrame]
 """Returns a table as it stands at the time of the call."""
@@ -165,7 +166,7 @@ class TableSource(Source):
         self._counts = files.OwnPaths(self.spark)
         self._sizes: DataFrame | None = None
         self._staged: OffsetRange | None = None
-        self._staged_files: list[Row] = []
+        self._staged_files: list[tuple[str, Offset, Offset]] = []
 
     def poll(self, after: Offset | None, through: Offset | None = None) -> Backlog | None:
         backlog = super().poll(after, through)
@@ -188,14 +189,18 @@ class TableSource(Source):
         offset, folder = self.spec.offset_column, new_folder(self.spark, "backlog")
         per_core = backlog.n_rows / self.spark.sparkContext.defaultParallelism
         per_file = min(max(per_core, LEAST_ROWS_PER_STAGED_FILE), ROWS_PER_STAGED_FILE)
-        n_files = math.ceil(backlog.n_rows / per_file)
-        # The partition that a row comes from lets a very large transaction fill several files.
-        rows = self._scan(backlog.after, backlog.last).withColumn("_origin", F.spark_partition_id())
-        in_order = rows.repartitionByRange(n_files, offset, "_origin").sortWithinPartitions(offset)
-        copy = write_and_read(in_order.drop("_origin"), folder)
+        cuts = file_cuts(backlog, math.ceil(backlog.n_rows / per_file))
+        in_order = deal_into_files(self._scan(backlog.after, backlog.last), offset, cuts)
+        in_order.write.parquet(folder, partitionBy=FILE_NO)
         self._copies.add(folder)
-        extents = copy.groupBy("_metadata.file_path").agg(F.min(offset), F.max(offset))
-        self._staged, self._staged_files = (backlog.after, backlog.last), extents.collect()
+        written = set(files.list_names(self.spark, folder))
+        bounds = pairwise([backlog.first, *[cut.offset for cut in cuts], backlog.last])
+        self._staged = backlog.after, backlog.last
+        self._staged_files = [
+            (f"{folder}/{name}", first, last)
+            for number, (first, last) in enumerate(bounds)
+            if (name := f"{FILE_NO}={number}") in written
+        ]
 
     def is_staged(self, after: Offset | None, through: Offset | None) -> bool:
         if self._staged is None or through is None:
@@ -227,7 +232,7 @@ class TableSource(Source):
         rows = self._table
         if self.is_staged(after, through):
             paths = [
-                unquote(path)
+                path
                 for path, first, last in self._staged_files
                 if first <= through and (after is None or last > after)
             ]

@@ -1,18 +1,33 @@
 """A staged source must find the same backlog, batches and rows as a plain one, in fewer scans."""
 
+from datetime import datetime
 from itertools import pairwise
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from rowtide.plans.batches import BudgetPolicy
-from rowtide.sources import RowBudget, SourceSpec, TableSource, parquet_table
-from tests.support import bag, inserts, land, lsn, random_log
+from rowtide.sources import (
+    NUMBER_OFFSETS,
+    TIMESTAMP_OFFSETS,
+    RowBudget,
+    SourceSpec,
+    TableSource,
+    parquet_table,
+)
+from tests.support import bag, frame, inserts, land, lsn, random_log
 
 # Besides copies and null keys, there is a row without an offset, which is never read.
 LOG = [*random_log(seed=11, n_transactions=30), inserts([1])[0]._replace(start_lsn=None)]
 
 
+@pytest.fixture(autouse=True)
+def small_files(monkeypatch):
+    monkeypatch.setattr("rowtide.sources.source.ROWS_PER_STAGED_FILE", 10)
+
+
 @pytest.fixture
 def load(spark, tmp_path):
     return parquet_table(spark, land(tmp_path / "log", LOG))
@@ -66,3 +81,43 @@ def test_polls_leave_no_counts_behind(staged):
     assert not counts.exists()
     staged.release()
     assert set(counts.parent.glob("counts-*")) == others
+
+
+def test_a_backlog_is_read_once_to_count_it_and_once_to_copy_it(spark):
+    n_read, log = spark.sparkContext.accumulator(0), frame(LOG)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    rows = log.mapInArrow(counted, log.schema)
+    source = TableSource("log", SourceSpec(), lambda: rows, stage_backlog=True)
+    backlog = source.poll(None)
+    assert source.read(None, backlog.last).count() == len(LOG) - 1
+    assert n_read.value == 2 * len(LOG)
+
+
+@pytest.mark.parametrize(("value", "n_inputs"), [("id", 1), ("0", 200)], ids=["distinct", "copies"])
+def test_a_huge_transaction_fills_several_files(spark, monkeypatch, value, n_inputs):
+    monkeypatch.setattr("rowtide.sources.source.ROWS_PER_STAGED_FILE", 2_000)
+    ids = spark.range(0, 20_000, numPartitions=n_inputs)
+    rows = ids.selectExpr("if(id BETWEEN 5000 AND 15000, 5000, id) AS at", f"{value} AS v")
+    source = TableSource("rows", SourceSpec("at", NUMBER_OFFSETS), lambda: rows, stage_backlog=True)
+    paths = source.read(None, source.poll(None).last).inputFiles()
+    sizes = [pq.read_metadata(path.removeprefix("file://")).num_rows for path in paths]
+    assert sum(sizes) == 20_000 and max(sizes) < 4_000
+    assert source.read(4_999, 5_000).count() == 10_001
+
+
+def test_close_times_maps_and_empty_files_lose_no_row(monkeypatch):
+    monkeypatch.setattr("rowtide.sources.source.ROWS_PER_STAGED_FILE", 1)
+    times = [datetime(2025, 3, 9, 2, 30, 0, n) for n in range(4)]
+    rows = frame([(time,) for time in times] * 3, "at timestamp_ntz").coalesce(1)
+    rows = rows.withColumns({"tags": F.create_map(F.lit(1), F.lit(2)), "a.b": F.lit(0)})
+    spec = SourceSpec("at", TIMESTAMP_OFFSETS)
+    source = TableSource("rows", spec, lambda: rows, stage_backlog=True)
+    source.poll(None)
+    for after, through in pairwise([None, *times]):
+        found = source.read(after, through).drop("strlsn").collect()
+        assert found == [(through, {1: 2}, 0)] * 3
