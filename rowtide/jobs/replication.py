@@ -96,7 +96,8 @@ def replicate_to_catalog_table(
         replica.create(billing.table("adjustment_target"), ADJUSTMENTS.keys, ADJUSTMENT_BUCKETS)
     if not history.exists:
         history.create(source.schema)
-    quarantine = set_aside(ADJUSTMENTS, billing.warehouse.quarantine(replica.name))
+    # Batches are few and large, so an empty part costs less than a scan to avoid it.
+    quarantine = set_aside(ADJUSTMENTS, billing.warehouse.quarantine(replica.name), sparse=False)
     sink = HistoryFirst(history, AllOf(replica, quarantine))
     ChangeStream(source, sink, billing.warehouse, app_name=replica.name).catch_up()
 

@@ -90,9 +90,12 @@ class AppendSink:
         return rows
 
 
-def set_aside(layout: ChangeLayout, quarantine: StoredTable) -> Sink:
-    """The sink that keeps the changes without a whole key, unaltered, in the quarantine."""
-    return AppendSink(quarantine, partial(keyless, layout=layout), sparse=True)
+def set_aside(layout: ChangeLayout, quarantine: StoredTable, *, sparse: bool = True) -> Sink:
+    """The sink that keeps the changes without a whole key, unaltered, in the quarantine.
+
+    Unless it is ``sparse``, it scans each batch only once, but may add an empty part.
+    """
+    return AppendSink(quarantine, partial(keyless, layout=layout), sparse=sparse)
 
 
 @dataclass(frozen=True)

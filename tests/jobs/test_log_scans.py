@@ -15,3 +15,9 @@ def test_the_catalog_replica_and_its_quarantine_do_not_scan_the_log(spark, billi
     for sink in (merge, set_aside):
         plans = [plan_of(call.args[1].rows) for call in sink.call_args_list]
         assert plans and not any("adjustment_changes.parquet" in plan for plan in plans)
+
+
+def test_the_catalog_quarantine_is_written_without_a_probe(spark, billing_dir):
+    with spy_on(type(spark.range(0)), "isEmpty") as probe:
+        replication.replicate_to_catalog_table(spark, billing_dir)
+    assert not probe.called

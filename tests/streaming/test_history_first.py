@@ -1,4 +1,4 @@
-"""Sinks behind a catalog history read each batch from it, and end up as if they had read the log."""
+"""Sinks behind a catalog history read each batch from it, and get the same rows as from the log."""
 
 import uuid
 from unittest.mock import patch
@@ -68,7 +68,7 @@ def test_a_crash_behind_the_history_loses_and_doubles_nothing(spark, history, so
     replica = CatalogReplica(spark, f"{history.name}_rows", warehouse.root)
     replica.create(table_frame(LOADED), ["k"], Buckets("k", 4))
     quarantine = warehouse.quarantine("rows")
-    sink = HistoryFirst(history, AllOf(replica, set_aside(LAYOUT, quarantine)))
+    sink = HistoryFirst(history, AllOf(replica, set_aside(LAYOUT, quarantine, sparse=False)))
     stream = ChangeStream(source, sink, warehouse, app_name="app")
     with patch.object(replica, "_write_version", side_effect=OSError), pytest.raises(OSError):
         stream.catch_up()

@@ -11,6 +11,7 @@ from rowtide.sources import FixedEnds, SourceSpec, TableSource
 from rowtide.streaming import AppendSink, ChangeStream, LiveTotalsSink, ReplicaSink, SoftDeleteSink
 from rowtide.streaming.catalog import CatalogHistory, CatalogReplica
 from rowtide.streaming.feed import EventFeed
+from rowtide.streaming.sinks import set_aside
 from rowtide.tables import Buckets
 from tests.support import (
     LAYOUT,
@@ -155,6 +156,15 @@ def test_catalog_tables_answer_plain_sql_after_every_batch(spark, deliver, wareh
     assert bag(spark.table("shop.history").select(frame(LOG).columns)) == bag(LOG)
 
 
+@pytest.mark.parametrize("sparse", [True, False])
+def test_a_quarantine_moves_over_batches_without_keyless_changes(deliver, warehouse, sparse):
+    log = [change(1, 1, INSERT, 1), change(2, 1, DELETE, None), change(2, 1, DELETE, None)]
+    quarantine = warehouse.quarantine("rows")
+    deliver(set_aside(LAYOUT, quarantine, sparse=sparse), (0, 1), (1, 2), (1, 2), (2, 3), log=log)
+    assert bag(quarantine.read().drop("strlsn", "lsn_time")) == bag(log[1:])
+    assert quarantine.offset == lsn_text(3)
+
+
 def test_a_feed_publishes_each_event_once(deliver, warehouse):
     log = [change(2, 1, INSERT, 2, ""), change(2, 1, DELETE, None), change(2, 2, 7, 1)] * 2
     feed = EventFeed(warehouse.table("events"), LAYOUT, warehouse.quarantine("events"))
