@@ -19,7 +19,7 @@ from rowtide.operators.changes import offset_range, with_commit_time
 from rowtide.operators.skew import NO_HOT_KEYS, find_hot_keys
 from rowtide.plans.transactions import transaction_sizes
 from rowtide.scratch import new_folder, write_and_read
-from rowtide.sources.rules import Backlog, Offset
+from rowtide.sources.rules import Backlog, Offset, RowBudget
 from rowtide.sources.spec import SourceSpec
 from rowtide.sources.staging import FILE_NO, deal_into_files, file_cuts
 
@@ -147,8 +147,8 @@ class TableSource(Source):
 
     A range is read by a pushed-down filter, which skips little if the files aren't in offset
     order. With ``stage_backlog``, each backlog is first copied to the shared folder in that order,
-    and a batch reads only the files that it lies in. Such a backlog's transactions are counted
-    once, for the poll and the batch rule alike. The copy and the counts are removed after use.
+    and a batch reads only the files that it lies in. Under a row budget, its transactions are
+    counted once, for the poll and the plan alike. The copy and the counts are removed after use.
     """
 
     def __init__(
@@ -162,6 +162,7 @@ class TableSource(Source):
     ) -> None:
         super().__init__(name, spec, load, commit_times)
         self._stage_backlog = stage_backlog
+        self._keeps_counts = stage_backlog and isinstance(spec.batch_rule, RowBudget)
         self._copies = files.OwnPaths(self.spark)
         self._counts = files.OwnPaths(self.spark)
         self._sizes: DataFrame | None = None
@@ -174,7 +175,7 @@ class TableSource(Source):
             return backlog
         if not self.is_staged(after, backlog.last):
             self._stage(backlog)
-        return replace(backlog, is_counted=True)
+        return replace(backlog, is_counted=self._keeps_counts)
 
     def release(self) -> None:
         self._unstage()
@@ -214,7 +215,7 @@ class TableSource(Source):
 
     def _extent(self, after: Offset | None, through: Offset | None) -> Row:
         offsets, ends = self._offsets(after, through), [F.min("offset"), F.max("offset")]
-        if not self._stage_backlog:
+        if not self._keeps_counts:
             return offsets.agg(*ends, F.count("*")).first()
         self._counts.remove_all()
         extent, folder = Observation(), new_folder(self.spark, "counts")
@@ -224,7 +225,7 @@ class TableSource(Source):
         return Row(**extent.get)
 
     def _weights(self, after: Offset | None, through: Offset, n_rows: int) -> DataFrame:
-        if self._stage_backlog:
+        if self._keeps_counts:
             return self._sizes
         return self._offsets(after, through).withColumn("n_rows", F.lit(1))
 

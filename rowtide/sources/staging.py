@@ -1,7 +1,7 @@
 """Deal a backlog's rows out to files of about equal size, in the order of their offsets.
 
 Spark's range partitioning would read all rows to sample them, and doesn't tell where it has cut.
-Here the cuts are drawn from the transaction counts, and so give each file's bounds too. Within a
+Here the cuts are drawn from the backlog's weights, and so give each file's bounds too. Within a
 transaction, rows are ordered by a hash, the *salt*, which lets a very large one fill several files.
 """
 
